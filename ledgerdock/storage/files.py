@@ -1,0 +1,91 @@
+"""The few file operations that Spark has no API for, on any file system that Spark can read."""
+
+from __future__ import annotations
+
+import time
+from pathlib import Path
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A path on the cluster's shared storage."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def absolute(self) -> str:
+        """The path in full, with its scheme."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._fs.exists(self._path)
+
+    def child_names(self) -> list[str]:
+        """The names in this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+
+    def size_in_bytes(self) -> int:
+        """The size of everything at or below this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def age_in_seconds(self) -> float:
+        """The time since the last modification; zero if the file is gone."""
+        try:
+            return time.time() - self._fs.getFileStatus(self._path).getModificationTime() / 1000
+        except Py4JJavaError as error:
+            if "FileNotFound" not in _java_class(error):
+                raise
+            return 0.0
+
+    def make_folder(self) -> None:
+        """Create this folder and its parents, if absent."""
+        self._fs.mkdirs(self._path)
+
+    def create_if_absent(self) -> bool:
+        """Create an empty file, and tell whether this call was the one that did."""
+        if self._fs.getScheme() == "file":
+            return _create_local_file(Path(self._path.toUri().getPath()))
+        try:
+            self._fs.create(self._path, False).close()
+        except Py4JJavaError as error:
+            if "Already" not in _java_class(error) and not self.exists():
+                raise
+            return False
+        return True
+
+    def touch(self) -> None:
+        """Set the modification time to now."""
+        self._fs.setTimes(self._path, int(time.time() * 1000), -1)
+
+    def move_to(self, destination: SharedPath) -> None:
+        """Rename this file or folder."""
+        if not self._fs.rename(self._path, destination._path):
+            raise OSError(f"could not move {self.absolute()} to {destination.absolute()}")
+
+    def delete(self) -> None:
+        """Remove a file or folder that this process created."""
+        self._fs.delete(self._path, True)
+
+    def delete_at_exit(self) -> None:
+        """Have a folder that this process created removed when the application ends."""
+        self._fs.deleteOnExit(self._path)
+
+
+def _java_class(error: Py4JJavaError) -> str:
+    return error.java_exception.getClass().getSimpleName()
+
+
+def _create_local_file(path: Path) -> bool:
+    """Hadoop's local file system checks and creates in two steps, so ask the operating system."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    try:
+        path.touch(exist_ok=False)
+    except FileExistsError:
+        return False
+    return True

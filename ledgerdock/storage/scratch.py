@@ -1,0 +1,75 @@
+"""Intermediate results in the cluster's shared checkpoint folder.
+
+Writing a result there cuts its lineage, lets it outlive any executor, and measures it. That
+measure decides whether it may be broadcast.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerdock.functions.sql import named
+from ledgerdock.storage.files import SharedPath
+
+MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    folder = SharedPath(spark, f"{_checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}")
+    folder.make_folder()
+    folder.delete_at_exit()
+    return folder.absolute()
+
+
+def _checkpoint_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerdock-"))
+    return context.getCheckpointDir()
+
+
+@dataclass(frozen=True)
+class Materialized:
+    """A result that was written to shared storage, with its measured size."""
+
+    rows: DataFrame
+    row_count: int
+    byte_count: int
+
+    @property
+    def join_side(self) -> DataFrame:
+        """The rows, to be joined to a table that may be large and skewed.
+
+        They are broadcast if they measured small. Otherwise they enter the join through a shuffle
+        of their own, which is the form in which adaptive execution can split a hot key.
+        """
+        small = self.row_count <= MAX_BROADCAST_ROWS and self.byte_count <= MAX_BROADCAST_BYTES
+        return F.broadcast(self.rows) if small else self.rows
+
+
+def materialize(rows: DataFrame) -> Materialized:
+    """Compute ``rows`` once, into scratch space."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "result")
+    observed = Observation()
+    rows.observe(observed, *named(row_count="count(*)")).write.mode("append").parquet(folder)
+    return Materialized(
+        rows=spark.read.schema(rows.schema).parquet(folder),
+        row_count=observed.get["row_count"],
+        byte_count=SharedPath(spark, folder).size_in_bytes(),
+    )
+
+
+def measure(rows: DataFrame, folder: str) -> Materialized:
+    """Measure rows that are stored already, as Parquet in ``folder``. Only file metadata is read."""
+    return Materialized(rows, rows.count(), SharedPath(rows.sparkSession, folder).size_in_bytes())
