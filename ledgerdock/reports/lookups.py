@@ -1,0 +1,58 @@
+"""How the bank's tables relate: validity periods, rates, and the two sides of a posting."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from ledgerdock.functions.sql import named
+from ledgerdock.operators.as_of import Timeline, Versions
+from ledgerdock.operators.dedupe import LATEST_DELIVERY
+
+
+def account_versions(accounts: DataFrame) -> Versions:
+    """The account table as versions of each account."""
+    return Versions(accounts, "account_rk", "data_actual_date", "data_actual_end_date")
+
+
+def currency_versions(currencies: DataFrame) -> Versions:
+    """The currency list as versions of each currency."""
+    return Versions(currencies, "currency_rk", "data_actual_date", "data_actual_end_date")
+
+
+def chart_versions(chart: DataFrame) -> Versions:
+    """The chart of accounts as versions of each ledger account."""
+    return Versions(chart, "ledger_account", "start_date", "end_date")
+
+
+def rate_timeline(rates: DataFrame, blocks: Sequence[int]) -> Timeline:
+    """Each currency's ``rate`` by day. Of two quotes that start together, the latest delivery counts.
+
+    ``rates`` needs the ``file_id`` and ``row_no`` of its rows, as current rows and the target have them.
+    """
+    quotes = rates.where("reduced_cource IS NOT NULL").withColumnRenamed("reduced_cource", "rate")
+    versions = Versions(quotes, "currency_rk", "data_actual_date", "data_actual_end_date", LATEST_DELIVERY)
+    return versions.timeline(["rate"], blocks)
+
+
+def posting_sides(postings: DataFrame) -> DataFrame:
+    """Two rows per posting, from one scan: ``oper_date``, ``side``, ``account_rk`` and ``amount``."""
+    return postings.selectExpr(
+        "oper_date",
+        """stack(2, 'debet', debet_account_rk, debet_amount, 'credit', credit_account_rk, credit_amount)
+           AS (side, account_rk, amount)""",
+    )
+
+
+def daily_movements(postings: DataFrame) -> DataFrame:
+    """Debits minus credits, as ``net``, per ``account_rk`` and ``on_date``.
+
+    However many postings an account has, it has at most one movement a day, so a window over an
+    account's movements is bounded by the calendar.
+    """
+    return (
+        posting_sides(postings)
+        .groupBy("account_rk", *named(on_date="oper_date"))
+        .agg(*named(net="sum(if(side = 'debet', amount, -amount))"))
+    )
