@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from ledgerdock.functions.sql import key_text, named, no_rows
 from ledgerdock.loading.loader import staged_rows
 from ledgerdock.loading.verdicts import Strictness, judge_files, rows_of_loaded_files
-from ledgerdock.operators.dedupe import FIRST_DELIVERY, dedupe_by_key
-from ledgerdock.operators.merge import rows_with_new_keys, union_all
+from ledgerdock.operators.dedupe import FIRST_DELIVERY
+from ledgerdock.operators.merge import union_all
 from ledgerdock.sources.delivery import Delivery
 from ledgerdock.storage.audit import LOADED, MISSING, WRITE_FAILED, Attempt, append_audit
 from ledgerdock.storage.scratch import Materialized, materialize
@@ -25,9 +25,7 @@ def insert_new_keys(warehouse: Warehouse, delivery: Delivery) -> None:
     feed = delivery.feed
     target = warehouse.target(feed)
     with staged_rows(warehouse, delivery) as staged, warehouse.locked(feed.name):
-        offered = staged.where("reasons IS NULL")
-        first_offers = dedupe_by_key(offered, feed.key, FIRST_DELIVERY)
-        target.append(rows_with_new_keys(target.read_rivals(offered), first_offers, feed.key))
+        target.append_new(staged.where("reasons IS NULL"), FIRST_DELIVERY)
 
 
 def append_files(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
@@ -47,7 +45,7 @@ def append_files(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
         with warehouse.locked(feed.name):
             rows_before = target.read().count()
             conflicts = _conflicts(_contests(target.read_rivals(offered), offered, feed.key))
-            target.append(offered.join(conflicts.join_side, "file_id", "left_anti"))
+            target.append(offered.join(conflicts.join_side, "file_id", "left_anti"), at_most=staged.count())
 
     outcomes = verdicts.rows.join(conflicts.join_side, "file_id", "left").selectExpr(
         "table_name",

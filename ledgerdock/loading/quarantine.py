@@ -9,7 +9,7 @@ from ledgerdock.functions.sql import named, text_literal
 from ledgerdock.loading.loader import staged_rows
 from ledgerdock.operators.conform import invalid_rows
 from ledgerdock.operators.dedupe import dedupe_by_key
-from ledgerdock.operators.merge import rows_with_new_keys, upsert_latest
+from ledgerdock.operators.merge import upsert_latest
 from ledgerdock.sources.delivery import Delivery
 from ledgerdock.storage.audit import LOADED, Attempt, append_audit
 from ledgerdock.storage.scratch import materialize
@@ -38,8 +38,7 @@ def load_with_quarantine(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     with staged_rows(warehouse, delivery) as staged, warehouse.locked(feed.name):
         sound = staged.where("reasons IS NULL").drop("reasons")
         lines = materialize(_line_outcomes(staged, sound, target.read_rivals(sound), feed)).rows
-        faulty = invalid_rows(delivery.rows, feed).distinct()
-        quarantine.append(rows_with_new_keys(quarantine.read(), faulty, _LINE))
+        quarantine.append_new(invalid_rows(delivery.rows, feed))
         target.merge(sound, upsert_latest)
 
     files = lines.groupBy("file_id").agg(

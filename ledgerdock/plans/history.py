@@ -14,7 +14,8 @@ def warehouse_with_history(inputs: TableFolder, *feeds: Feed) -> Warehouse:
     warehouse.create(feeds)
 
     def take_over(feed: Feed) -> None:
-        warehouse.target(feed).append(inputs.history(feed))
+        history = inputs.history(feed)
+        warehouse.target(feed).append(history, at_most=history.count())
 
     side_by_side(inputs.spark, take_over, [feed for feed in feeds if feed in HISTORY_TABLES])
     return warehouse

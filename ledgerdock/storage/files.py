@@ -35,7 +35,9 @@ class SharedPath:
         return self._fs.getContentSummary(self._path).getLength()
 
     def age_in_seconds(self) -> float:
-        """The time since the last modification; zero if the file is gone."""
+        """The time since the last modification; zero if the file is absent or vanishes meanwhile."""
+        if not self.exists():
+            return 0.0
         try:
             return time.time() - self._fs.getFileStatus(self._path).getModificationTime() / 1000
         except Py4JJavaError as error:

@@ -15,12 +15,18 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.sql import Columns, is_on_dates, no_rows, schema_text, text_literal
+from ledgerdock.operators.dedupe import dedupe_by_key
+from ledgerdock.operators.merge import rows_with_new_keys
 from ledgerdock.storage import scratch
 from ledgerdock.storage.files import SharedPath
 
 Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 """Takes stored rows, a batch and their key, and returns the rows to store in their place."""
 
+# Up to this many rows, no date is worth splitting among tasks.
+FEW_ROWS = 1_000_000
+_MAX_TASKS_FOR_FEW_ROWS = 64
+
 
 class SchemaDriftError(RuntimeError):
     """A table exists with other columns than declared. It is never migrated."""
@@ -72,11 +78,19 @@ class Table:
         """All stored rows that can share a key with ``batch``, and as few others as the layout allows."""
         return self.read()
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, leaving the stored files as they are."""
+    def append(self, rows: DataFrame, at_most: int | None = None) -> None:
+        """Add rows, leaving the stored files as they are. ``at_most`` is their number, if roughly known."""
         self._conform(rows).write.mode("append").parquet(self.location)
         self.spark.catalog.refreshTable(self.name)
 
+    def append_new(self, batch: DataFrame, order: str | None = None) -> None:
+        """Add the rows whose key is not stored: of each such key, the first by the SQL sort ``order``, if given."""
+        self.append(self._new_rows(self.read(), batch, order))
+
+    def _new_rows(self, stored: DataFrame, batch: DataFrame, order: str | None) -> DataFrame:
+        unique = dedupe_by_key(batch, self.key, order) if order else batch.dropDuplicates(list(self.key))
+        return rows_with_new_keys(stored, unique, self.key)
+
     def _data_folder(self) -> str:
         return self.location
 
@@ -150,8 +164,12 @@ class DatedTable(Table):
     def read_rivals(self, batch: DataFrame) -> DataFrame:
         return self.read_dates(count_by_date(batch, self.date_column))
 
-    def append(self, rows: DataFrame) -> None:
-        self._write(self._clustered(rows), "append")
+    def append(self, rows: DataFrame, at_most: int | None = None) -> None:
+        self._write(self._clustered(rows, at_most), "append")
+
+    def append_new(self, batch: DataFrame, order: str | None = None) -> None:
+        batch_rows = count_by_date(batch, self.date_column)
+        self.append(self._new_rows(self.read_dates(batch_rows), batch, order), sum(batch_rows.values()))
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace the dates that occur in ``rows``; the files of other dates stay as they are."""
@@ -167,16 +185,25 @@ class DatedTable(Table):
         batch_rows = count_by_date(batch, self.date_column)
         revisited = self.dates() & batch_rows.keys()
         stored = self.read_dates(revisited)
-        unaffected = no_rows(self.spark, self.stored_columns)
-        if 0 < sum(batch_rows[day] for day in revisited) <= scratch.MAX_BROADCAST_ROWS:
+        unaffected, at_most = no_rows(self.spark, self.stored_columns), None
+        if sum(batch_rows[day] for day in revisited) <= scratch.MAX_BROADCAST_ROWS:
             keys = F.broadcast(batch.where(is_on_dates(self.date_column, revisited)).select(*self.key))
             unaffected = stored.join(keys, list(self.key), "left_anti")
             stored = stored.join(keys, list(self.key), "left_semi")
-        self._write(self._clustered(combine(stored, batch, self.key)).unionByName(unaffected), "overwrite")
+            at_most = sum(batch_rows.values())
+        merged = self._clustered(combine(stored, batch, self.key), at_most)
+        self._write(merged.unionByName(unaffected), "overwrite")
         return set(batch_rows)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each date into few files. Unlike a repartition, a rebalance splits a large date."""
+    def _clustered(self, rows: DataFrame, at_most: int | None = None) -> DataFrame:
+        """Gather each date into few files.
+
+        A rebalance splits large dates, but would leave many small ones to a single task, file after
+        file. Rows that are known to be few are therefore spread by date instead.
+        """
+        if at_most is not None and at_most <= FEW_ROWS:
+            tasks = min(self.spark.sparkContext.defaultParallelism, _MAX_TASKS_FOR_FEW_ROWS)
+            return self._conform(rows).repartition(tasks, self.date_column)
         return self._conform(rows).hint("rebalance", self.date_column)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
@@ -231,7 +258,7 @@ class SnapshotTable(Table):
             SharedPath(self.spark, self._own_folders.pop(0)).delete()
         return version
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, at_most: int | None = None) -> None:
         self.publish(self.read().unionByName(self._conform(rows)))
 
     def merge(self, batch: DataFrame, combine: Combine) -> int:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerdock.feeds import ORIGIN, Feed
 from ledgerdock.functions.sql import named, text_literal
 from ledgerdock.operators.conform import invalid_rows, typed_rows, valid_rows
-from ledgerdock.operators.merge import rows_with_new_keys, upsert_latest
+from ledgerdock.operators.merge import upsert_latest
 from ledgerdock.storage.audit import LOADED, Attempt, append_audit, audit_rows_of
 from ledgerdock.storage.tables import DatedTable, Table
 from ledgerdock.storage.warehouse import DETAIL, LOGS, STAGING
@@ -70,8 +70,7 @@ class DistinctVersionStream:
 
     def apply(self, valid: DataFrame, batch_id: int) -> None:
         """Append the versions that the table lacks, of which a repeated batch has none."""
-        staged = self._streams.warehouse.replace(STAGING, self.name, valid.select(*self._feed.columns).distinct())
-        self.versions.append(rows_with_new_keys(self.versions.read_rivals(staged), staged, self.versions.key))
+        self.versions.append_new(self._streams.warehouse.replace(STAGING, self.name, valid.select(*self._feed.columns)))
 
 
 class QuarantineStream:

@@ -11,7 +11,7 @@ from ledgerdock.feeds import ACCOUNTS, POSTINGS
 from ledgerdock.functions.accounting import total
 from ledgerdock.functions.sql import Columns, named
 from ledgerdock.operators.conform import valid_rows
-from ledgerdock.operators.merge import rows_with_new_keys, union_all, upsert
+from ledgerdock.operators.merge import union_all, upsert
 from ledgerdock.storage.scratch import measure
 from ledgerdock.storage.tables import DatedTable, SnapshotTable, Table
 from ledgerdock.storage.warehouse import MARTS, STAGING
@@ -83,8 +83,7 @@ class PendingPostingStream:
 
     def add_known_accounts(self, accounts: DataFrame) -> None:
         """Make accounts known, such as those that were stored before the stream began."""
-        arrived = accounts.select("account_rk").dropna().distinct()
-        self._known.append(rows_with_new_keys(self._known.read(), arrived, self._known.key))
+        self._known.append_new(accounts.select("account_rk").dropna())
 
     def start(self, raw_postings: DataFrame, raw_accounts: DataFrame) -> list[StreamingQuery]:
         """Start or resume on both streams. They share one query, and so one checkpoint."""
