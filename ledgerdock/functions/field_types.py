@@ -54,6 +54,10 @@ class FieldType(ABC):
         """Whether the text has a value of this type."""
         return f"({self.well_formed(text)} AND {self.convert(text)} IS NOT NULL)"
 
+    def spell(self, value: str) -> str:
+        """The text from which `convert` gets a stored value back."""
+        return f"string({value})"
+
 
 @dataclass(frozen=True)
 class Date(FieldType):
@@ -71,6 +75,10 @@ class Date(FieldType):
     def fault(self, text: str) -> str:
         return "'bad_date'"
 
+    def spell(self, value: str) -> str:
+        iso = f"string({value})"
+        return f"concat(substr({iso}, 9), '.', substr({iso}, 6, 2), '.', substr({iso}, 1, 4))"
+
 
 @dataclass(frozen=True)
 class Integer(FieldType):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerdock.functions.sql import named
 from ledgerdock.operators.ordered import with_preceding, with_sort_position
@@ -14,9 +15,16 @@ SUCCEEDED = f"(contains(condition_text, '{TARGET_UPDATED}') IS TRUE)"
 WAS_READ = f"(contains(condition_text, '{READ_OK}') IS TRUE)"
 BANK_TIME_ZONE = "Europe/Moscow"
 
+_TIMES = ("time_start_load", "time_end_load")
 _MICROS_PER_MINUTE = 60_000_000
 
 
+def in_local_time(audit: DataFrame, time_zone: str = BANK_TIME_ZONE) -> DataFrame:
+    """The audit trail, newest row first, with its UTC times as the clocks of a time zone showed them."""
+    local = {name: F.convert_timezone(F.lit("UTC"), F.lit(time_zone), name) for name in _TIMES}
+    return audit.withColumns(local).orderBy(F.desc("id"))
+
+
 def daily_summary(audit: DataFrame, time_zone: str = BANK_TIME_ZONE) -> DataFrame:
     """Per local calendar day and table: the attempts by outcome, and how long they took."""
     duration = _micros_between("time_start_load", "time_end_load")

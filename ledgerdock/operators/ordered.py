@@ -84,6 +84,33 @@ def with_serial_numbers(rows: DataFrame, order: Sequence[str], name: str, first:
     return placed.selectExpr(*rows.columns, f"{first_of_partition} + _index AS {name}")
 
 
+def with_group_numbers(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows from 1 in ``order``. A large group is spread over the tasks of one sort."""
+    placed = with_sort_position(rows, [*group, *order], name)
+    partitions = placed.selectExpr("*", f"shiftright({name}, {_PARTITION_SHIFT}) AS _partition")
+    return close_gaps(partitions, group, ["_partition"], name).select(*rows.columns, name)
+
+
+def close_gaps(rows: DataFrame, group: Sequence[str], stretch: Sequence[str], counter: str) -> DataFrame:
+    """Turn a counter that is consecutive only within each stretch of a group into one that runs through it from 1.
+
+    The sizes of the stretches give each its offset, so the rows stay where they are.
+
+    Args:
+        rows: They are read twice and must have the same counter both times, so store them first.
+        stretch: The columns that name a stretch within its group, and put the stretches in order.
+    """
+    stretch_key = [*group, *stretch]
+    up_to_here = f"OVER (PARTITION BY {', '.join(group)} ORDER BY {', '.join(stretch)})"
+    shifts = (
+        rows.groupBy(*stretch_key)
+        .agg(*named(_lowest=f"min({counter})", _size="count(*)"))
+        .selectExpr(*stretch_key, f"sum(_size) {up_to_here} - _size + 1 - _lowest AS _shift")
+    )
+    shifted = rows.join(materialize(shifts).join_side, stretch_key)
+    return shifted.withColumn(counter, F.col(counter) + F.col("_shift")).drop("_shift")
+
+
 def share_number(rows: DataFrame, column: str, shares: int) -> str:
     """An expression that numbers, from 0, about equal and consecutive shares of a numeric column."""
     bounds = rows.approxQuantile(column, [share / shares for share in range(1, shares)], 0.01)

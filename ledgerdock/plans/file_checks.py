@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.feeds import BALANCES, LEDGER_ACCOUNTS, POSTINGS
 from ledgerdock.quality import csv_checks, feed_checks, profiles
-from ledgerdock.sources.export import export_balances, read_exported_lines
+from ledgerdock.sources.export import export_files, read_exported_lines
 from ledgerdock.sources.table_folder import TableFolder
 from ledgerdock.storage.scratch import scratch_folder
 
@@ -71,5 +71,5 @@ def reconcile_feed_with_target(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_balances_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored balances as one feed file per date, and return the lines read back."""
     folder = f"{scratch_folder(spark, 'export')}/{BALANCES.name}"
-    export_balances(TableFolder(spark, data_dir).history(BALANCES), folder)
-    return read_exported_lines(spark, folder)
+    export_files(TableFolder(spark, data_dir).history(BALANCES), BALANCES, folder)
+    return read_exported_lines(spark, BALANCES, folder)

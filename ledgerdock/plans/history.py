@@ -1,21 +1,24 @@
-"""Starting a temporary warehouse from the history in a folder of input tables."""
+"""Starting a warehouse from the history in a folder of input tables."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from ledgerdock.feeds import Feed
+from ledgerdock.loading.takeover import take_over_history
 from ledgerdock.session import side_by_side
 from ledgerdock.sources.table_folder import HISTORY_TABLES, TableFolder
 from ledgerdock.storage.warehouse import Warehouse
 
 
-def warehouse_with_history(inputs: TableFolder, *feeds: Feed) -> Warehouse:
-    """A new warehouse in which the targets of these feeds hold their history, if they have any."""
-    warehouse = Warehouse.temporary(inputs.spark)
+def create_with_history(warehouse: Warehouse, inputs: TableFolder, feeds: Sequence[Feed]) -> Warehouse:
+    """Create what is absent, and give each new target of these feeds its history, if it has any."""
     warehouse.create(feeds)
+    with_history = [feed for feed in feeds if feed in HISTORY_TABLES]
+    side_by_side(inputs.spark, lambda feed: take_over_history(warehouse, feed, inputs.history(feed)), with_history)
+    return warehouse
 
-    def take_over(feed: Feed) -> None:
-        history = inputs.history(feed)
-        warehouse.target(feed).append(history, at_most=history.count())
 
-    side_by_side(inputs.spark, take_over, [feed for feed in feeds if feed in HISTORY_TABLES])
-    return warehouse
+def warehouse_with_history(inputs: TableFolder, *feeds: Feed) -> Warehouse:
+    """A temporary warehouse in which the targets of these feeds hold their history."""
+    return create_with_history(Warehouse.temporary(inputs.spark), inputs, feeds)

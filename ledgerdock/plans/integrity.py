@@ -6,8 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.feeds import ACCOUNTS, BALANCES, CURRENCIES, LEDGER_ACCOUNTS, POSTINGS
 from ledgerdock.loading.changes import state_after
+from ledgerdock.operators.merge import union_all
 from ledgerdock.quality import accounts, bookings
-from ledgerdock.sources.table_folder import TableFolder
+from ledgerdock.quality.constraints import constraint_breaches
+from ledgerdock.sources.table_folder import HISTORY_TABLES, TableFolder
+
+
+def check_stored_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored rows that break a declared key, required field, length or range, which Parquet lets pass."""
+    inputs = TableFolder(spark, data_dir)
+    return union_all(constraint_breaches(inputs.history(feed), feed) for feed in HISTORY_TABLES)
 
 
 def find_orphan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,12 @@ from ledgerdock.functions.sql import text_literal
 from ledgerdock.loading.loader import LoadOptions, load_all, load_feed, only_files, staged_rows
 from ledgerdock.loading.quarantine import load_with_quarantine
 from ledgerdock.loading.resumable import ResumableLoad
+from ledgerdock.loading.takeover import take_over_audit_trail
 from ledgerdock.loading.verdicts import Strictness, judge_expected_files
 from ledgerdock.operators.ordered import share_number
-from ledgerdock.plans.history import warehouse_with_history
+from ledgerdock.plans.history import create_with_history, warehouse_with_history
 from ledgerdock.session import side_by_side
-from ledgerdock.sources.csv_files import CsvArchive
+from ledgerdock.sources.csv_files import CsvArchive, Dialect
 from ledgerdock.sources.table_folder import TableFolder
 from ledgerdock.sources.text_files import write_text_files
 from ledgerdock.storage.audit import Attempt, append_audit, audit_rows_of, new_run_id
@@ -23,19 +24,24 @@ from ledgerdock.storage.scratch import materialize, scratch_folder
 from ledgerdock.storage.warehouse import MAX_ACTIVE_RUNS, Warehouse
 
 _GO_ON = LoadOptions(on_error="record")
+_UNQUOTED = Dialect(quoted=False)
 
 
-def run_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the warehouse, load and audit every file of all feeds, and summarise the run per feed."""
+def run_daily_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Create the warehouse, load and audit every file of all feeds, and summarise the run per feed.
+
+    Running it again on the same ``warehouse`` adds audit rows and leaves the targets as they are.
+    """
     inputs = TableFolder(spark, data_dir)
-    return load_all(warehouse_with_history(inputs, *FEEDS), inputs.expected_delivery, _GO_ON)
+    warehouse = create_with_history(warehouse or Warehouse.temporary(spark), inputs, FEEDS)
+    return load_all(warehouse, inputs.expected_delivery, _GO_ON)
 
 
 def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create all tables, take over the history, create them again as the next run would, and describe them."""
     inputs = TableFolder(spark, data_dir)
     warehouse = warehouse_with_history(inputs, *FEEDS)
-    warehouse.audit_table().append(inputs.audit_history())
+    take_over_audit_trail(warehouse, inputs.audit_history())
     reopened = Warehouse(spark, warehouse.root, warehouse.prefix)
     reopened.create()
     return reopened.describe()
@@ -79,13 +85,29 @@ def upsert_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_balance_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the uploaded balance files into a folder, load them from there, and return the balance table."""
-    return _target_after_uploads(TableFolder(spark, data_dir), BALANCES, _GO_ON)
+    inputs = TableFolder(spark, data_dir)
+    warehouse = warehouse_with_history(inputs, BALANCES)
+    load_feed(warehouse, BALANCES, _unpacked_uploads(inputs, BALANCES, _UNQUOTED).delivery, _GO_ON)
+    return warehouse.read(BALANCES)
 
 
 def load_posting_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the uploaded posting files into a folder and load them into an empty table, first column as id."""
-    options = replace(_GO_ON, strictness=Strictness.ALL_ROWS)
-    return _target_after_uploads(TableFolder(spark, data_dir), POSTINGS, options, with_history=False)
+    archive = _unpacked_uploads(TableFolder(spark, data_dir), POSTINGS, _UNQUOTED)
+    warehouse = Warehouse.temporary(spark)
+    load_feed(warehouse, POSTINGS, archive.delivery, replace(_GO_ON, strictness=Strictness.ALL_ROWS))
+    return warehouse.read(POSTINGS)
+
+
+def load_chart_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sound records of the uploaded charts of accounts, whose quoted text may span lines, and return the table.
+
+    Records that are badly quoted, ragged or faulty are set aside in the quarantine.
+    """
+    archive = _unpacked_uploads(TableFolder(spark, data_dir), LEDGER_ACCOUNTS, Dialect(allow_ragged=False))
+    warehouse = Warehouse.temporary(spark)
+    load_with_quarantine(warehouse, archive.delivery(LEDGER_ACCOUNTS))
+    return warehouse.read(LEDGER_ACCOUNTS)
 
 
 def stage_typed_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +127,7 @@ def append_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the audit trail by one row per expected file, judged by the rules of the daily load."""
     inputs, attempt = TableFolder(spark, data_dir), Attempt()
     warehouse = Warehouse.temporary(spark)
-    warehouse.audit_table().append(inputs.audit_history())
+    take_over_audit_trail(warehouse, inputs.audit_history())
     append_audit(warehouse, judge_expected_files(inputs.expected_files(), inputs.all_raw()), attempt)
     return audit_rows_of(warehouse, attempt.run_id).selectExpr(
         "file_id", "id AS audit_id", "table_name", "csv_path", "status", "rows_read", "rows_written"
@@ -152,12 +174,8 @@ def _target_after_load(inputs: TableFolder, feed: Feed, options: LoadOptions = _
     return warehouse.read(feed)
 
 
-def _target_after_uploads(
-    inputs: TableFolder, feed: Feed, options: LoadOptions, with_history: bool = True
-) -> DataFrame:
-    archive = CsvArchive(inputs.spark, scratch_folder(inputs.spark, "uploads"))
+def _unpacked_uploads(inputs: TableFolder, feed: Feed, dialect: Dialect) -> CsvArchive:
+    archive = CsvArchive(inputs.spark, scratch_folder(inputs.spark, "uploads"), dialect)
     uploads = inputs.uploads().where(f"table_name = {text_literal(feed.name)}")
     write_text_files(uploads.withColumnRenamed("upload_id", "file_id"), archive.folder(feed))
-    warehouse = warehouse_with_history(inputs, feed) if with_history else Warehouse.temporary(inputs.spark)
-    load_feed(warehouse, feed, archive.delivery, options)
-    return warehouse.read(feed)
+    return archive

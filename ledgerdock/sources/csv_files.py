@@ -28,11 +28,11 @@ class Dialect:
     """How to read a sender's UTF-8, ``;``-separated files.
 
     Attributes:
-        quoted: Whether double quotes enclose fields. Leaving this off saves a shuffle.
+        quoted: Whether double quotes enclose fields, or are ordinary characters.
         allow_ragged: Whether short records are padded and long ones cut, or fail their file.
     """
 
-    quoted: bool = False
+    quoted: bool = True
     allow_ragged: bool = True
 
 
@@ -47,28 +47,12 @@ class LandingFolder:
 
     spark: SparkSession
     path: str
-    dialect: Dialect = Dialect(quoted=True)
+    dialect: Dialect = Dialect()
     file_id: int = field(default_factory=lambda: time.time_ns() // 1000)
 
     def delivery(self, feed: Feed) -> Delivery:
         """The feed's file, or the note that it is missing."""
-        path = f"{self.path}/{feed.name}.csv"
-        location = SharedPath(self.spark, path)
-        if not location.exists():
-            return self._without_rows(feed, path, arrived=False)
-        if location.size_in_bytes() == 0:
-            return self._without_rows(feed, path, arrived=True)
-        lines = read_text_file(self.spark, path, self.file_id)
-        return _delivery(lines, feed, self.dialect, path, csv_path=text_literal(path))
-
-    def _without_rows(self, feed: Feed, path: str, arrived: bool) -> Delivery:
-        entry = named(
-            file_id=f"{self.file_id}L",
-            csv_path=text_literal(path),
-            arrived=str(arrived),
-            file_fault="'the file has no header'" if arrived else "string(NULL)",
-        )
-        return Delivery(feed, no_rows(self.spark, feed.raw_columns), path, self.spark.range(1).select(*entry))
+        return read_csv_file(self.spark, f"{self.path}/{feed.name}.csv", feed, self.file_id, self.dialect)
 
 
 @dataclass(frozen=True)
@@ -90,6 +74,21 @@ class CsvArchive:
         return _delivery(read_text_files(self.spark, folder), feed, self.dialect, folder, csv_path)
 
 
+def read_csv_file(spark: SparkSession, path: str, feed: Feed, file_id: int, dialect: Dialect = Dialect()) -> Delivery:
+    """One file, or a folder of its parts, as a delivery. A file that is absent or empty gives one without rows."""
+    location = SharedPath(spark, path)
+    arrived = location.exists()
+    if arrived and location.size_in_bytes() > 0:
+        return _delivery(read_text_file(spark, path, file_id), feed, dialect, path, csv_path=text_literal(path))
+    entry = named(
+        file_id=f"{file_id}L",
+        csv_path=text_literal(path),
+        arrived=str(arrived),
+        file_fault="'the file has no header'" if arrived else "string(NULL)",
+    )
+    return Delivery(feed, no_rows(spark, feed.raw_columns), path, spark.range(1).select(*entry))
+
+
 def _delivery(lines: DataFrame, feed: Feed, dialect: Dialect, path: str, csv_path: str) -> Delivery:
     """Split lines into the feed's fields. ``row_no`` is the line number, so the earliest line wins."""
     split = delimited.quoted_records if dialect.quoted else delimited.plain_records

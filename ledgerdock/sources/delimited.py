@@ -12,15 +12,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ledgerdock.functions.field_types import matches
 from ledgerdock.functions.sql import named, text_literal
-from ledgerdock.operators.dedupe import dedupe_by_key
 from ledgerdock.operators.merge import union_all
 from ledgerdock.operators.ordered import with_preceding
 from ledgerdock.storage.scratch import Materialized, materialize
 
 _WITHOUT_CR = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+_QUOTE_PARITY = """((octet_length(line_text) - octet_length(replace(line_text, '"'))) & 1)"""
 _FIELD = '(?:"(?:[^"]++|"")*+"|[^";]*+)'
 _UNQUOTED_FIELDS = f"""
     if(contains(record_text, '"'),
@@ -46,11 +47,30 @@ def quoted_records(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
     A record ends at the first line end at which it holds an even number of quotes. One that uses
     quotes in any other way is ``malformed`` and has no text, so the lines that a stray quote
     swallows, possibly the rest of the file, are counted but never gathered.
+
+    Unless some line leaves a quote open, each line is a record and nothing is shuffled.
     """
+    if lines.where(f"{_QUOTE_PARITY} = 1").isEmpty():
+        records = plain_records(lines, file_key).withColumn("malformed", F.expr(f"NOT {_is_sound('record_text')}"))
+    else:
+        records = _joined_records(lines, file_key)
+    texts = records.selectExpr(
+        *file_key, "line_no", "line_count", "malformed", "if(malformed, NULL, record_text) AS record_text"
+    )
+    return texts.selectExpr("*", f"{_UNQUOTED_FIELDS} AS fields")
+
+
+def _is_sound(text: str) -> str:
+    """Whether a text is UTF-8 and has quotes only around whole fields, or doubled inside such."""
+    well_quoted = matches(text, f"{_FIELD}(?:;{_FIELD})*+")
+    return f"""(is_valid_utf8({text}) AND (NOT contains({text}, '"') OR {well_quoted}))"""
+
+
+def _joined_records(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
     record_key = [*file_key, "first_line"]
     marked = materialize(_mark_records(lines, file_key)).rows
     single = marked.where("NOT spans_lines").selectExpr(
-        *record_key, "1 AS line_count", "malformed", "if(malformed, NULL, text) AS record_text"
+        *record_key, "1 AS line_count", "malformed", "text AS record_text"
     )
     pieces = marked.where("spans_lines")
     spanning = materialize(
@@ -65,9 +85,7 @@ def quoted_records(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
         .groupBy(*record_key, "line_count", "malformed")
         .agg(*named(record_text=rf"array_join({in_line_order}, '\n')"))
     )
-    return union_all([single, joined, spanning.rows.where("malformed")]).selectExpr(
-        *file_key, "first_line AS line_no", "line_count", "malformed", "record_text", f"{_UNQUOTED_FIELDS} AS fields"
-    )
+    return union_all([single, joined, spanning.rows.where("malformed")]).withColumnRenamed("first_line", "line_no")
 
 
 def _mark_records(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
@@ -76,13 +94,7 @@ def _mark_records(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
     Lines with an odd number of quotes take turns to open and close a quoted text. So a line starts
     inside quotes if an odd number of such lines precede it, and the last of them began its record.
     """
-    counted = lines.selectExpr(
-        *file_key,
-        "line_no",
-        "is_valid_utf8(line_text) AS decodable",
-        f"{_WITHOUT_CR} AS text",
-        """(octet_length(line_text) - octet_length(replace(line_text, '"'))) & 1 AS odd""",
-    )
+    counted = lines.selectExpr(*file_key, "line_no", f"{_WITHOUT_CR} AS text", f"{_QUOTE_PARITY} AS odd")
     placed = with_preceding(
         counted,
         file_key,
@@ -98,7 +110,7 @@ def _mark_records(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
         "ends_inside",
         "starts_inside OR ends_inside AS spans_lines",
         "if(starts_inside, last_odd_line, line_no) AS first_line",
-        f"NOT (decodable AND {matches(completed, f'{_FIELD}(?:;{_FIELD})*+')}) AS malformed",
+        f"NOT {_is_sound(completed)} AS malformed",
     )
 
 
@@ -106,10 +118,12 @@ def headers(records: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """Each file's first record that is not empty, as ``header_line``, ``width`` and ``names``.
 
     The first field heads the row numbers, whatever it says. The names are the other fields in lower
-    case; a file whose header is absent or malformed has none.
+    case; a file whose header is absent or malformed has none. Only line numbers are aggregated, so
+    no text is sorted or shuffled.
     """
-    first = dedupe_by_key(records, file_key, "record_text <=> '', line_no")
-    return first.selectExpr(
+    header_line = "nvl(min(if(record_text <=> '', NULL, line_no)), min(line_no))"
+    places = materialize(records.groupBy(*file_key).agg(*named(line_no=header_line)))
+    return records.join(places.join_side, [*file_key, "line_no"]).selectExpr(
         *file_key,
         "line_no AS header_line",
         "array_size(fields) AS width",

@@ -1,41 +1,48 @@
-"""Writing balances back out as feed files that a load reads without loss."""
+"""Writing a target back out as feed files that a load reads without loss."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerdock.feeds import BALANCES
+from ledgerdock.feeds import Feed
+from ledgerdock.functions.field_types import Field, Text
 from ledgerdock.functions.sql import text_literal
-from ledgerdock.operators.ordered import with_preceding
+from ledgerdock.operators.ordered import with_group_numbers
 from ledgerdock.sources.text_files import scan_text_folders
 
 LINES_PER_PART = 2_000_000
 
 _LINE_END = "\r\n"
-_HEADER = ";".join(["", *BALANCES.field_names]).upper()
-_RECORD = """concat_ws(';', string(earlier + 1), date_format(on_date, 'dd.MM.yyyy'), string(account_rk),
-                       nvl(string(currency_rk), ''), nvl(string(balance_out), ''))"""
 
 
-def export_balances(balances: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write one CSV file per date below a new folder, with records numbered in account order.
+def export_files(rows: DataFrame, feed: Feed, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+    """Write one CSV file per key date below a new folder, with the records in key order.
 
-    A date with more than ``lines_per_part`` lines is written by several tasks, as parts that form the
-    file when joined in name order.
+    The first column is the ``id`` if the target keeps one, and else numbers the records from 1. A date
+    with more than ``lines_per_part`` lines is written by several tasks, as parts that form the file when
+    joined in name order.
     """
-    records = with_preceding(balances, ["on_date"], "account_rk", sums={"earlier": "1"}).selectExpr(
-        "on_date", "earlier + 1 AS line_no", f"{_RECORD} AS line_text"
+    day = feed.key_date
+    numbered = with_group_numbers(rows, [day], [name for name in feed.key if name != day], "line_no")
+    cells = ["string(id)" if feed.keeps_row_number else "string(line_no)", *map(_cell, feed.fields)]
+    records = numbered.selectExpr(day, "line_no", f"concat_ws(';', {', '.join(cells)}) AS line_text")
+    header = text_literal(";".join(["", *feed.field_names]).upper())
+    lines = records.union(rows.select(day).distinct().selectExpr(day, "0L", header))
+    parts = lines.repartitionByRange(day, F.expr(f"line_no div {lines_per_part}"))
+    in_order = parts.sortWithinPartitions(day, "line_no").select(day, "line_text")
+    in_order.write.partitionBy(day).text(folder, lineSep=_LINE_END)
+
+
+def read_exported_lines(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
+    """The lines of exported files: the key date, the first column as ``line_no`` (0 for a header), ``line_text``."""
+    return scan_text_folders(spark, folder, {feed.key_date: "date"}, _LINE_END).selectExpr(
+        feed.key_date, "nvl(bigint(nullif(substring_index(line_text, ';', 1), '')), 0) AS line_no", "line_text"
     )
-    dates = balances.select("on_date").distinct()
-    lines = records.union(dates.selectExpr("on_date", "0L", text_literal(_HEADER)))
-    parts = lines.repartitionByRange("on_date", F.expr(f"line_no div {lines_per_part}"))
-    in_order = parts.sortWithinPartitions("on_date", "line_no").select("on_date", "line_text")
-    in_order.write.partitionBy("on_date").text(folder, lineSep=_LINE_END)
 
 
-def read_exported_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of exported files as ``on_date``, ``line_no`` and ``line_text``; a header is line 0."""
-    return scan_text_folders(spark, folder, {"on_date": "date"}, _LINE_END).selectExpr(
-        "on_date", "bigint('0' || substring_index(line_text, ';', 1)) AS line_no", "line_text"
-    )
+def _cell(field: Field) -> str:
+    text = f"nvl({field.type.spell(field.name)}, '')"
+    if not isinstance(field.type, Text):
+        return text
+    return rf"""if({text} RLIKE '[;"\r\n]', '"' || replace({text}, '"', '""') || '"', {text})"""

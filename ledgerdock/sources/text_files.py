@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerdock.functions.sql import Columns, named, no_rows, schema_text
+from ledgerdock.functions.sql import Columns, no_rows, schema_text
+from ledgerdock.operators.ordered import close_gaps
 from ledgerdock.storage.files import SharedPath
 from ledgerdock.storage.scratch import materialize
 
@@ -46,13 +47,6 @@ def _numbered(scanned: DataFrame) -> DataFrame:
     A task reads a split's lines in order and so can count them, but cannot know how many lines the
     splits before it hold. The text is read once and kept; the splits' sizes then give the offsets.
     """
-    split_key = ["file_id", "part", "split"]
-    lines = materialize(scanned.selectExpr("*", "monotonically_increasing_id() AS counter")).rows
-    up_to_here = "OVER (PARTITION BY file_id ORDER BY length(part), part, split)"
-    offsets = (
-        lines.groupBy(*split_key)
-        .agg(*named(first_counter="min(counter)", size="count(*)"))
-        .selectExpr(*split_key, f"sum(size) {up_to_here} - size + 1 - first_counter AS shift")
-    )
-    numbered = lines.join(materialize(offsets).join_side, split_key)
-    return numbered.selectExpr("file_id", "counter + shift AS line_no", "line_text")
+    counted = scanned.selectExpr("*", "length(part) AS name_length", "monotonically_increasing_id() AS line_no")
+    numbered = close_gaps(materialize(counted).rows, ["file_id"], ["name_length", "part", "split"], "line_no")
+    return numbered.select("file_id", "line_no", "line_text")

@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,12 +62,17 @@ class Table:
 
     def create(self) -> None:
         """Create the table if absent, taking over any files that are in its folder already."""
-        registered = self.spark.catalog.tableExists(self.name)
-        existing = self.spark.table(self.name) if registered else self._existing_files()
-        if existing is not None:
-            self._check_columns(existing)
-        if not registered:
-            self._register()
+        if self.spark.catalog.tableExists(self.name):
+            self._check_columns(self.spark.table(self.name))
+            return
+        if self.has_files():
+            self._check_columns(self.spark.read.parquet(self._data_folder()))
+        self._register()
+
+    def has_files(self) -> bool:
+        """Whether a write has ever been committed. The leftovers of one that broke off do not count."""
+        names = SharedPath(self.spark, self._data_folder()).child_names()
+        return any(not name.startswith(("_", ".")) for name in names)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Read again after every change of the table."""
@@ -106,17 +110,6 @@ class Table:
             )
         )
 
-    def _existing_files(self) -> DataFrame | None:
-        folder = self._data_folder()
-        if not SharedPath(self.spark, folder).child_names():
-            return None
-        try:
-            return self.spark.read.parquet(folder)
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            return None
-
     def _check_columns(self, existing: DataFrame) -> None:
         found, declared = set(existing.dtypes), set(self.stored_columns.items())
         if found != declared:
