@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 Columns = Mapping[str, str]
 """Column names with their SQL types, in table order."""
 
+PRECEDING_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+"""The window frame of all rows before the current one."""
+
 
 def named(**expressions: str) -> list[Column]:
     """Turn ``name="SQL expression"`` pairs into columns for ``select`` or ``agg``."""
@@ -18,8 +21,8 @@ def named(**expressions: str) -> list[Column]:
 
 
 def text_literal(text: str) -> str:
-    """Quote text for use inside an expression."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    """Quote text for use inside an expression. ``$`` is escaped too, or Spark would fill in ``${...}``."""
+    escaped = text.replace("\\", r"\\").replace("'", r"\'").replace("$", r"\u0024")
     return f"'{escaped}'"
 
 

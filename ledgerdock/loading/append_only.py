@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerdock.functions.sql import key_text, named, no_rows
-from ledgerdock.loading.loader import staged_rows
+from ledgerdock.loading.staging import staged_rows
 from ledgerdock.loading.verdicts import Strictness, judge_files, rows_of_loaded_files
 from ledgerdock.operators.dedupe import FIRST_DELIVERY
 from ledgerdock.operators.merge import union_all

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from ledgerdock.feeds import Feed
-from ledgerdock.functions.sql import named
+from ledgerdock.functions.sql import is_on_dates, named
 from ledgerdock.operators.dedupe import dedupe_by_key
-from ledgerdock.operators.merge import pair_by_key, union_all
+from ledgerdock.operators.merge import pair_by_key, union_all, upsert
 from ledgerdock.storage.scratch import materialize
+from ledgerdock.storage.tables import DatedTable
 
 
 def change_log(stored: DataFrame, delivered: DataFrame, feed: Feed) -> DataFrame:
@@ -44,14 +45,37 @@ def version_changes(old: DataFrame, new: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def effect_by_date(stored: DataFrame, batch: DataFrame, feed: Feed) -> DataFrame:
-    """Per date of a batch with unique keys: how many rows an upsert inserts, updates and leaves unchanged."""
-    pairs = pair_by_key(stored, batch, feed.key, feed.value_names, how="right")
-    return pairs.groupBy(feed.key_date).agg(
-        *named(
-            inserted="count_if(old IS NULL)",
-            updated="count_if(old IS NOT NULL AND NOT old <=> new)",
-            unchanged="count_if(old <=> new)",
+def upsert_by_date(target: DatedTable, batch: DataFrame, feed: Feed, **totals: str) -> DataFrame:
+    """Upsert a batch with unique keys, rewriting only its dates, and report on every date of the target.
+
+    Args:
+        totals: Column names with SQL aggregates to take over each date's final rows.
+
+    Returns:
+        The date, ``rows_before``, the numbers of rows ``inserted``, ``updated`` and sent again
+        ``unchanged``, ``rows_after``, the ``totals``, and whether the date was ``touched``.
+    """
+    batch = materialize(batch).rows
+    counts = {
+        "inserted": "count_if(old IS NULL)",
+        "updated": "count_if(old IS NOT NULL AND NOT old <=> new)",
+        "unchanged": "count_if(old <=> new)",
+    }
+    pairs = pair_by_key(target.read_rivals(batch), batch, feed.key, feed.value_names, how="right")
+    effect = materialize(pairs.groupBy(feed.key_date).agg(*named(**counts)))
+    target.merge(batch, upsert)
+
+    after = target.read().groupBy(feed.key_date).agg(*named(rows_after="count(*)", **totals))
+    return (
+        after.join(effect.join_side, feed.key_date, "left")
+        .fillna(0, list(counts))
+        .selectExpr(
+            feed.key_date,
+            "rows_after - inserted AS rows_before",
+            *counts,
+            "rows_after",
+            *totals,
+            "inserted + updated + unchanged > 0 AS touched",
         )
     )
 
@@ -61,21 +85,43 @@ def state_after(stored: DataFrame, delivered: DataFrame, feed: Feed) -> DataFram
     return dedupe_by_key(union_all([stored.select(*feed.columns), delivered]), feed.key)
 
 
-def delivered_by(delivered: DataFrame, expected_files: DataFrame, last_run_date: date) -> DataFrame:
-    """The rows of the files that are listed with a run date up to the given one."""
-    early_files = materialize(expected_files.where(f"run_date <= DATE '{last_run_date}'").select("file_id"))
-    return delivered.join(early_files.join_side, "file_id", "left_semi")
+def touched_dates_after(stored: DataFrame, batch: DataFrame, feed: Feed) -> DataFrame:
+    """All rows of the dates that a batch with unique keys touches, as they are once it has been upserted."""
+    written = materialize(batch, dates=f"collect_set({feed.key_date})")
+    return upsert(stored.where(is_on_dates(feed.key_date, written.measures["dates"])), written.rows, feed.key)
 
 
-def undo_actions(present: DataFrame, wanted: DataFrame, feed: Feed) -> DataFrame:
-    """The keys to ``delete`` or ``restore`` to get from the present state back to an earlier one.
+@dataclass(frozen=True)
+class Rollback:
+    """The way back to an earlier state of a target.
 
-    Returns the key, ``action``, the wanted values, and the present ones as ``undone_`` columns.
+    Attributes:
+        wanted: That state.
+        actions: The keys to ``delete`` or ``restore`` to get there, with the ``action``, the wanted
+            values, and the present ones as ``undone_`` columns.
     """
-    pairs = pair_by_key(present, wanted, feed.key, feed.value_names, how="left")
-    return pairs.where("NOT old <=> new").selectExpr(
+
+    wanted: DataFrame
+    actions: DataFrame
+
+
+def plan_rollback(stored: DataFrame, delivered: DataFrame, kept_files: DataFrame, feed: Feed) -> Rollback:
+    """Undo the upserts of all delivered files but those whose ``file_id`` is among ``kept_files``.
+
+    One pass leaves at most two rows per key: its latest kept row and its latest undone one. The latter
+    is what the target holds now, unless the former came later still.
+    """
+    kept = materialize(kept_files.selectExpr("file_id", "true AS is_kept")).join_side
+    rows = union_all([stored.selectExpr(*feed.columns, "true AS is_kept"), delivered.join(kept, "file_id", "left")])
+    latest = materialize(dedupe_by_key(rows, [*feed.key, "is_kept"])).rows
+    wanted, undone = latest.where("is_kept").drop("is_kept"), latest.where("is_kept IS NULL")
+
+    differs = " OR ".join(f"NOT old.{name} <=> new.{name}" for name in feed.value_names)
+    pairs = pair_by_key(undone, wanted, feed.key, ["file_id", *feed.value_names], how="left")
+    actions = pairs.where(f"new IS NULL OR (nvl(old.file_id > new.file_id, true) AND ({differs}))").selectExpr(
         *feed.key,
         "if(new IS NULL, 'delete', 'restore') AS action",
         *(f"new.{name}" for name in feed.value_names),
         *(f"old.{name} AS undone_{name}" for name in feed.value_names),
     )
+    return Rollback(wanted, actions)

@@ -8,17 +8,16 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
 from ledgerdock.feeds import FEEDS, Feed
 from ledgerdock.functions.sql import named, text_literal
+from ledgerdock.loading.staging import staged_rows
 from ledgerdock.loading.verdicts import Strictness, judge_files, rows_of_loaded_files
-from ledgerdock.operators.conform import typed_rows
 from ledgerdock.operators.merge import union_all, upsert_latest
 from ledgerdock.session import side_by_side
 from ledgerdock.sources.delivery import Delivery, Source
@@ -26,7 +25,7 @@ from ledgerdock.storage import audit
 from ledgerdock.storage.audit import Attempt, append_audit, audit_rows_of, new_run_id
 from ledgerdock.storage.scratch import materialize
 from ledgerdock.storage.tables import SchemaDriftError
-from ledgerdock.storage.warehouse import STAGING, Warehouse
+from ledgerdock.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -123,22 +122,6 @@ def summarize_run(warehouse: Warehouse, run_id: str, feeds: Sequence[Feed] = FEE
     )
 
 
-@contextmanager
-def staged_rows(warehouse: Warehouse, delivery: Delivery) -> Iterator[DataFrame]:
-    """Replace a staging table with the delivery's typed rows, and keep other runs off it meanwhile.
-
-    The text is parsed this once. The table stays behind, for a look at what a failed load read.
-    """
-    with warehouse.staging_slot(delivery.feed) as slot:
-        yield warehouse.replace(STAGING, slot, typed_rows(delivery.rows, delivery.feed))
-
-
-def only_files(delivery: Delivery, condition: str) -> Delivery:
-    """The part of a delivery whose ``file_id`` meets a SQL condition."""
-    files = None if delivery.files is None else delivery.files.where(condition)
-    return replace(delivery, rows=delivery.rows.where(condition), files=files)
-
-
 def _load_with_retries(
     warehouse: Warehouse, feed: Feed, source: Source, options: LoadOptions, run_id: str
 ) -> DataFrame:
@@ -162,10 +145,12 @@ def _load_once(warehouse: Warehouse, delivery: Delivery, options: LoadOptions, a
         if options.preview:
             for row in staged.orderBy("file_id", "row_no").take(PREVIEW_ROWS):
                 logger.info("%s: %s", feed.name, row)
-        verdicts = materialize(judge_files(delivery, staged, options.strictness))
-        with warehouse.locked(feed.name):
-            target.merge(rows_of_loaded_files(staged, verdicts), upsert_latest)
+        verdicts = materialize(judge_files(delivery, staged, options.strictness), keys="nvl(sum(rows_written), 0)")
+        if verdicts.measures["keys"]:
+            with warehouse.locked(feed.name):
+                target.merge(rows_of_loaded_files(staged, verdicts), upsert_latest)
     append_audit(warehouse, verdicts.rows, attempt)
+    logger.info("%s: judged %d files, upserted %d rows", feed.name, verdicts.row_count, verdicts.measures["keys"])
     return verdicts.rows
 
 

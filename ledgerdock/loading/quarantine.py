@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgerdock.feeds import ORIGIN, Feed
-from ledgerdock.functions.sql import named, text_literal
-from ledgerdock.loading.loader import staged_rows
-from ledgerdock.operators.conform import invalid_rows
+from ledgerdock.functions.sql import named
+from ledgerdock.loading.staging import staged_rows
+from ledgerdock.loading.verdicts import tally_files
 from ledgerdock.operators.dedupe import dedupe_by_key
 from ledgerdock.operators.merge import upsert_latest
 from ledgerdock.sources.delivery import Delivery
-from ledgerdock.storage.audit import LOADED, Attempt, append_audit
+from ledgerdock.storage.audit import Attempt, append_audit
 from ledgerdock.storage.scratch import materialize
 from ledgerdock.storage.tables import Table
 from ledgerdock.storage.warehouse import LOGS, Warehouse
@@ -21,7 +21,8 @@ _LINE = list(ORIGIN)
 
 def quarantine_table(warehouse: Warehouse, feed: Feed) -> Table:
     """The table of a feed's faulty lines, as delivered, with their ``reasons``."""
-    return warehouse.table(Table, LOGS, f"{feed.name}_quarantine", {**feed.raw_columns, "reasons": "string"}, _LINE)
+    columns = {**feed.with_id_field().raw_columns, "reasons": "string"}
+    return warehouse.table(Table, LOGS, f"{feed.name}_quarantine", columns, _LINE)
 
 
 def load_with_quarantine(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
@@ -34,25 +35,13 @@ def load_with_quarantine(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
         (``inserted``, ``replaced``, ``superseded`` by another line, or ``quarantined``) and ``reasons``.
     """
     attempt, feed = Attempt(), delivery.feed
-    target, quarantine = warehouse.target(feed), quarantine_table(warehouse, feed)
+    target = warehouse.target(feed)
     with staged_rows(warehouse, delivery) as staged, warehouse.locked(feed.name):
         sound = staged.where("reasons IS NULL").drop("reasons")
         lines = materialize(_line_outcomes(staged, sound, target.read_rivals(sound), feed)).rows
-        quarantine.append_new(invalid_rows(delivery.rows, feed))
+        quarantine_table(warehouse, feed).append_new(_as_delivered(lines.where("reasons IS NOT NULL"), delivery))
         target.merge(sound, upsert_latest)
-
-    files = lines.groupBy("file_id").agg(
-        *named(
-            table_name=text_literal(feed.name),
-            csv_path=text_literal(delivery.path),
-            status=text_literal(LOADED),
-            reason="count_if(reasons IS NULL) || ' rows loaded, ' || count(reasons) || ' quarantined'",
-            rows_read="sum(copies)",
-            rows_written="count_if(reasons IS NULL)",
-            rows_quarantined="count(reasons)",
-        )
-    )
-    append_audit(warehouse, files, attempt)
+    append_audit(warehouse, tally_files(delivery, lines), attempt)
     return lines
 
 
@@ -66,3 +55,9 @@ def _line_outcomes(staged: DataFrame, sound: DataFrame, stored: DataFrame, feed:
     return lines.join(winners, _LINE, "left").selectExpr(
         *_LINE, "copies", "if(reasons IS NULL, nvl(effect, 'superseded'), 'quarantined') AS outcome", "reasons"
     )
+
+
+def _as_delivered(faulty_lines: DataFrame, delivery: Delivery) -> DataFrame:
+    """Fetch the text of the lines that staging found faulty, which is cheaper than checking all text again."""
+    raw = delivery.rows.selectExpr("*", "string(row_no) AS id") if delivery.feed.keeps_row_number else delivery.rows
+    return raw.join(materialize(faulty_lines.select(*_LINE, "reasons")).join_side, _LINE)

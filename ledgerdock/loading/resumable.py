@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import itertools
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from ledgerdock.functions.sql import Columns, named, text_literal
-from ledgerdock.loading.loader import only_files, staged_rows
+from ledgerdock.loading.staging import staged_rows
 from ledgerdock.loading.verdicts import Strictness, judge_files, rows_of_loaded_files
 from ledgerdock.operators.merge import rows_with_new_keys, upsert_latest
 from ledgerdock.sources.delivery import Delivery
@@ -91,13 +90,8 @@ class ResumableLoad:
         return self._warehouse.audit_table().read().where(self._this_run).select("file_id", "attempt", "status")
 
     def _unfinished(self, files: str) -> Delivery:
-        chosen = only_files(self._delivery, files)
         finished = materialize(self._finished().select("file_id")).join_side
-        return replace(
-            chosen,
-            rows=chosen.rows.join(finished, "file_id", "left_anti"),
-            files=None if chosen.files is None else chosen.files.join(finished, "file_id", "left_anti"),
-        )
+        return self._delivery.only_files(files).narrowed(lambda rows: rows.join(finished, "file_id", "left_anti"))
 
     def _record_effects(self, verdicts: DataFrame, batch: DataFrame) -> None:
         """A key that the target lacks is inserted by the first file that holds it, and replaced by later ones."""

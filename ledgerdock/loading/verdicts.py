@@ -18,6 +18,8 @@ from ledgerdock.storage.audit import LOADED, MISSING, READ_FAILED, WRITE_FAILED
 from ledgerdock.storage.scratch import Materialized, materialize
 
 _UNREADABLE = "contains(reasons, ':bad_date') OR startswith(reasons, 'record:')"
+_NEVER_CAME = "rows_read IS NULL AND NOT arrived"
+_FILE_PROBLEM = f"if({_NEVER_CAME}, 'no file at ' || csv_path, file_fault)"
 
 
 class Strictness(Enum):
@@ -44,13 +46,24 @@ def judge_files(delivery: Delivery, staged: DataFrame, strictness: Strictness =
         ``repeats_key`` if a repeated key is the only ground for it, ``rows_read``, and
         ``rows_written``: the file's number of keys if it may be loaded, else 0.
     """
-    listed = delivery.files if delivery.files is not None else no_rows(staged.sparkSession, FILE_COLUMNS)
-    files = _findings(staged, delivery.feed, strictness).join(listed, "file_id", "full")
-    return _verdicts(
-        files.withColumns(
-            {"table_name": F.lit(delivery.feed.name), "csv_path": F.coalesce("csv_path", F.lit(delivery.path))}
-        )
+    return _verdicts(_with_listed_files(_findings(staged, delivery.feed, strictness), delivery))
+
+
+def tally_files(delivery: Delivery, lines: DataFrame) -> DataFrame:
+    """The outcome of each file in a load that leaves out faulty rows and takes the rest.
+
+    Args:
+        lines: Each delivered line once, with its ``file_id``, ``reasons`` and number of ``copies``.
+    """
+    counts = lines.groupBy("file_id").agg(
+        *named(rows_read="sum(copies)", rows_written="count_if(reasons IS NULL)", rows_quarantined="count(reasons)")
     )
+    status = f"""CASE WHEN {_NEVER_CAME} THEN '{MISSING}'
+                      WHEN file_fault IS NOT NULL THEN '{READ_FAILED}'
+                      ELSE '{LOADED}' END"""
+    reason = f"nvl({_FILE_PROBLEM}, rows_written || ' rows loaded, ' || rows_quarantined || ' quarantined')"
+    outcomes = _with_listed_files(counts, delivery).select("*", *named(status=status, reason=reason))
+    return outcomes.fillna(0, ["rows_read", "rows_written", "rows_quarantined"])
 
 
 def judge_expected_files(expected_files: DataFrame, raw_by_feed: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -72,12 +85,19 @@ def rows_of_loaded_files(staged: DataFrame, verdicts: Materialized) -> DataFrame
     return staged.where("reasons IS NULL").drop("reasons").join(passed, "file_id", "left_semi")
 
 
+def _with_listed_files(per_file: DataFrame, delivery: Delivery) -> DataFrame:
+    listed = delivery.files if delivery.files is not None else no_rows(per_file.sparkSession, FILE_COLUMNS)
+    return per_file.join(listed, "file_id", "full").withColumns(
+        {"table_name": F.lit(delivery.feed.name), "csv_path": F.coalesce("csv_path", F.lit(delivery.path))}
+    )
+
+
 def _verdicts(files: DataFrame) -> DataFrame:
-    status = f"""CASE WHEN rows_read IS NULL AND NOT arrived THEN '{MISSING}'
+    status = f"""CASE WHEN {_NEVER_CAME} THEN '{MISSING}'
                       WHEN file_fault IS NOT NULL OR unreadable THEN '{READ_FAILED}'
                       WHEN blamed_row IS NOT NULL OR repeated_key IS NOT NULL THEN '{WRITE_FAILED}'
                       ELSE '{LOADED}' END"""
-    reason = f"""coalesce(if(status = '{MISSING}', 'no file at ' || csv_path, file_fault),
+    reason = f"""coalesce({_FILE_PROBLEM},
                           'row ' || blamed_row || ' has ' || reasons,
                           'key ' || repeated_key || ' occurs more than once')"""
     return files.selectExpr("*", f"{status} AS status").selectExpr(

@@ -6,19 +6,26 @@ from pyspark.sql import DataFrame
 
 from ledgerdock.functions.sql import named
 
-# 2^15 registers: at most 32 KiB a day, and a standard error of 0.6%.
-DISTINCT_SKETCH_BITS = 15
-# A count is off by less than 0.03% of all rows.
-TRACKED_ACCOUNTS = 10_000
+# 2^14 registers: at most 16 KiB a day, and a standard error of 0.8%.
+DISTINCT_SKETCH_BITS = 14
+# A count is off by less than 0.1% of all rows.
+TRACKED_ACCOUNTS = 3000
 # Halfway between accounts that clearly dominate (1% of the rows) and those that clearly do not (0.5%).
 HOT_SHARE = 0.0075
 
+_SIDES = ("debet", "credit")
+# Sketches are merged in groups first, so that no task takes in one from each of a million others.
+_TASK_GROUP = "spark_partition_id() div 1000"
+
 
 def daily_sketches(postings: DataFrame) -> DataFrame:
     """Per date: the number of ``postings`` and a HyperLogLog sketch of the ``accounts`` on either side."""
-    sketch = {side: f"hll_sketch_agg({side}_account_rk, {DISTINCT_SKETCH_BITS})" for side in ("debet", "credit")}
-    return postings.groupBy("oper_date").agg(
-        *named(postings="count(*)", accounts=f"hll_union({sketch['debet']}, {sketch['credit']})")
+    sketches = ", ".join(f"hll_sketch_agg({side}_account_rk, {DISTINCT_SKETCH_BITS})" for side in _SIDES)
+    return (
+        postings.groupBy("oper_date", *named(task_group=_TASK_GROUP))
+        .agg(*named(postings="count(*)", accounts=f"hll_union({sketches})"))
+        .groupBy("oper_date")
+        .agg(*named(postings="sum(postings)", accounts="hll_union_agg(accounts)"))
     )
 
 
@@ -35,12 +42,16 @@ def active_accounts(sketches: DataFrame) -> DataFrame:
 def hot_accounts(postings: DataFrame, share: float = HOT_SHARE) -> DataFrame:
     """The accounts that are on one side of at least ``share`` of all postings, found in a single pass."""
     most_that_can_qualify = int(1 / share) + 1
+    sketches = {side: f"approx_top_k_accumulate({side}_account_rk, {TRACKED_ACCOUNTS})" for side in _SIDES}
     top = {
-        side: f"approx_top_k({side}_account_rk, {most_that_can_qualify}, {TRACKED_ACCOUNTS})"
-        for side in ("debet", "credit")
+        side: f"approx_top_k_estimate(approx_top_k_combine({side}, {TRACKED_ACCOUNTS}), {most_that_can_qualify})"
+        for side in _SIDES
     }
     return (
-        postings.agg(*named(total_rows="count(*)", **top))
+        postings.groupBy(*named(task_group=_TASK_GROUP))
+        .agg(*named(row_count="count(*)", **sketches))
+        .groupBy(*named(has_rows="row_count > 0"))
+        .agg(*named(total_rows="sum(row_count)", **top))
         .selectExpr("total_rows", "stack(2, 'debet', debet, 'credit', credit) AS (side, top)")
         .selectExpr("side", "inline(top) AS (account_rk, estimated_rows)", "total_rows")
         .where(f"estimated_rows >= {share} * total_rows")

@@ -88,20 +88,19 @@ def overlapping_attempts(audit: DataFrame) -> DataFrame:
     changes = (
         attempts.selectExpr("*", "explode(array('table', path_scope)) AS scope")
         .where("scope IS NOT NULL")
-        .selectExpr("table_name", "scope", "stack(2, instant, 1, end_instant, -1) AS (instant, step)")
+        .selectExpr("table_name", "scope", "stack(2, instant, true, end_instant, false) AS (instant, is_start)")
         .groupBy("table_name", "scope", "instant")
-        .agg(*named(change="sum(step)", has_start="bool_or(step > 0)"))
+        .agg(*named(starts="count_if(is_start)", ends="count_if(NOT is_start)"))
     )
     running = with_preceding(
-        changes, ["table_name", "scope"], "instant", sums={"before": "change"}, chunk_size=_MICROS_PER_MINUTE
+        changes, ["table_name", "scope"], "instant", sums={"before": "starts - ends"}, chunk_size=_MICROS_PER_MINUTE
     )
-    crowded = materialize(
-        running.where("has_start AND before + change > 1").selectExpr(
-            "table_name", "scope", "instant", "before + change - 1 AS others"
-        )
+    at_starts = running.where("starts > 0").selectExpr(
+        "table_name", "scope", "instant", "before + starts - ends - 1 AS others"
     )
-    on_table = crowded.join_side.where("scope = 'table'").selectExpr("table_name", "instant", "others AS running_same_table")
-    on_path = crowded.join_side.withColumnRenamed("scope", "path_scope")
+    crowded = materialize(at_starts.where("others > 0")).join_side
+    on_table = crowded.where("scope = 'table'").selectExpr("table_name", "instant", "others AS running_same_table")
+    on_path = crowded.withColumnRenamed("scope", "path_scope")
     return (
         attempts.join(on_table, ["table_name", "instant"])
         .join(on_path, ["table_name", "path_scope", "instant"], "left")
@@ -143,7 +142,7 @@ def failure_causes(audit: DataFrame) -> DataFrame:
 
 def _micros_between(start: str, end: str) -> str:
     """Subtracting keeps zoneless times zoneless; ``timestampdiff`` would read them in the session's zone."""
-    return f"bigint(CAST({end} - {start} AS decimal(19,6)) * 1000000)"
+    return f"(({end} - {start}) div INTERVAL '0.000001' SECOND)"
 
 
 def _epoch_micros(moment: str) -> str:

@@ -30,13 +30,15 @@ def freshness(expected_files: DataFrame, raw_by_feed: Mapping[Feed, DataFrame])
 
     def files_of(feed: Feed, raw: DataFrame) -> DataFrame:
         key_date = feed.field(feed.key_date).type.convert(feed.key_date)
+        newest = f"max(if({is_valid(feed)}, {key_date}, NULL))"
         return raw.groupBy("file_id").agg(
-            *named(table_name=text_literal(feed.name), row_count="count(*)", newest=f"max(if({is_valid(feed)}, {key_date}, NULL))")
+            *named(table_name=text_literal(feed.name), row_count="count(*)", newest=newest)
         )
 
     names = text_list(feed.name for feed in raw_by_feed)
-    arrivals_so_far = "count(arrived_at) OVER (PARTITION BY table_name ORDER BY file_id)"
-    listed = expected_files.where(f"table_name IN ({names})").selectExpr(*_FILE, "arrived_at", f"{arrivals_so_far} AS spell")
+    # An arrival and the outage that follows it share the number of arrivals so far.
+    spell = "count(arrived_at) OVER (PARTITION BY table_name ORDER BY file_id) AS spell"
+    listed = expected_files.where(f"table_name IN ({names})").selectExpr(*_FILE, "arrived_at", spell)
     files = listed.join(union_all(files_of(feed, raw) for feed, raw in raw_by_feed.items()), _FILE, "full")
     every_feed = expected_files.sparkSession.range(1).selectExpr(f"explode(array({names})) AS table_name")
     spells = (
@@ -82,8 +84,8 @@ def resent_files(raw_by_feed: Mapping[Feed, DataFrame]) -> DataFrame:
         .groupBy(*_FILE)
         .agg(*named(distinct_rows="count(*)", high="bit_xor(high)", low="bit_xor(low)"))
     )
-    original = "min(file_id) OVER (PARTITION BY table_name, distinct_rows, high, low)"
-    return files.selectExpr(*_FILE, f"{original} AS original_file_id", "distinct_rows").where("original_file_id < file_id")
+    original = "min(file_id) OVER (PARTITION BY table_name, distinct_rows, high, low) AS original_file_id"
+    return files.selectExpr(*_FILE, original, "distinct_rows").where("original_file_id < file_id")
 
 
 def nearly_resent_files(delivered: DataFrame, feed: Feed, threshold: float = NEAR_COPY_SIMILARITY) -> DataFrame:

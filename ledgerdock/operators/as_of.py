@@ -7,15 +7,18 @@ nest, and a long version comes back into force when a later, shorter one ends.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerdock.functions.sql import PRECEDING_ROWS
 from ledgerdock.operators.dedupe import dedupe_by_key
 from ledgerdock.storage.scratch import Materialized, materialize
 
+_EPOCH = date(1970, 1, 1)
 _LAST_DAY_NUMBER = 2**31 - 1
 
 
@@ -24,6 +27,12 @@ def blocks_of(days: DataFrame) -> list[int]:
     return [block for (block,) in days.selectExpr(_block(days.columns[0])).dropna().distinct().collect()]
 
 
+def blocks_around(days: Iterable[date], days_before: int, days_after: int) -> list[int]:
+    """The blocks of some days and of those around them."""
+    offsets = range(-days_before, days_after + 1)
+    return sorted({((day - _EPOCH).days + offset) // 64 for day in days for offset in offsets})
+
+
 @dataclass(frozen=True)
 class Versions:
     """Rows that describe a ``key`` from ``start`` to ``end``.
@@ -58,8 +67,7 @@ class Versions:
         touched = f"filter({wanted}, block -> block >= shiftright(_first, 6) AND block <= shiftright(_last, 6))"
         covered = """shiftleft(-1L, int(greatest(_first - _block * 64, 0)))
                      & shiftrightunsigned(-1L, 63 - int(least(_last - _block * 64, 63)))"""
-        taken = f"""bit_or(_covered) OVER (PARTITION BY {self.key}, _block ORDER BY {self._precedence}
-                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+        taken = f"bit_or(_covered) OVER (PARTITION BY {self.key}, _block ORDER BY {self._precedence} {PRECEDING_ROWS})"
         in_force = (
             periods.selectExpr("*", f"explode({touched}) AS _block")
             .selectExpr("*", f"{covered} AS _covered")

@@ -7,6 +7,8 @@ analysis", ICDE 2020. Neighbours are only ever aggregated, never listed, so a hu
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from ledgerdock.functions.sql import named, no_rows
@@ -25,22 +27,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     if not contractions:
         return no_rows(links.sparkSession, dict.fromkeys(["node", "lowest", "size"], "bigint"))
 
+    # Relabelling leaves a step's labels the size that they measured, so they need not be written again.
     final = contractions.pop()
     for earlier in reversed(contractions):
-        final = materialize(_relabel(earlier.rows, "label", final))
-    components = materialize(final.rows.groupBy("label").agg(*named(lowest="min(node)", size="count(*)")))
-    return final.rows.join(components.join_side, "label").select("node", "lowest", "size")
+        final = replace(earlier, rows=_relabel(earlier.rows, "label", final))
+    labelled = materialize(final.rows).rows
+    components = materialize(labelled.groupBy("label").agg(*named(lowest="min(node)", size="count(*)")))
+    return labelled.join(components.join_side, "label").select("node", "lowest", "size")
 
 
 def _choose_labels(edges: DataFrame, seed: int) -> Materialized:
-    """Each node picks the first of itself and its neighbours in a random order, then that one's pick."""
+    """Each node picks the first of itself and its neighbours in a random order, and follows the picks twice more."""
 
     def rank(node: str) -> str:
         return f"xxhash64({seed}, {node})"
 
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"if({rank('a')} < {rank('b')}, a, b) AS label")
     picks = materialize(offers.groupBy("node").agg(*named(label=f"min_by(label, {rank('label')})")))
-    return materialize(_relabel(picks.rows, "label", picks))
+    return materialize(_relabel(_relabel(picks.rows, "label", picks), "label", picks))
 
 
 def _relabel(rows: DataFrame, column: str, labels: Materialized) -> DataFrame:

@@ -12,7 +12,7 @@ from ledgerdock.feeds import ORIGIN, Feed
 from ledgerdock.functions.field_types import Field
 from ledgerdock.operators.dedupe import LATEST_DELIVERY, dedupe_by_key
 
-# An optional column of raw rows: why a source could not split the record and left its fields null.
+# An optional column of raw rows: why a source could not tell the record's fields apart. Such a row is invalid.
 RECORD_FAULT = "record_fault"
 
 
@@ -38,13 +38,13 @@ def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
         return converted if _is_mandatory(feed, field) else f"if({field.is_present}, {converted}, NULL)"
 
     values = (f"{known_sound_value(field)} AS {field.name}" for field in feed.fields)
-    return raw.where(is_valid(feed)).selectExpr(*_origin(feed), *values)
+    return raw.where(_is_usable(raw, feed)).selectExpr(*_origin(feed), *values)
 
 
 def invalid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """The rows with a fault, as delivered, with their ``reasons``."""
     faults = {field.name: fault_of(feed, field) for field in feed.fields}
-    return raw.where(f"NOT {is_valid(feed)}").selectExpr("*", f"{_reasons(raw, faults)} AS reasons")
+    return raw.where(f"NOT {_is_usable(raw, feed)}").selectExpr("*", f"{_reasons(raw, faults)} AS reasons")
 
 
 def current_rows(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -89,6 +89,10 @@ def _reasons(raw: DataFrame, faults: dict[str, str]) -> str:
     return f"coalesce('record:' || {RECORD_FAULT}, {of_fields})" if RECORD_FAULT in raw.columns else of_fields
 
 
+def _is_usable(raw: DataFrame, feed: Feed) -> str:
+    return f"({RECORD_FAULT} IS NULL AND {is_valid(feed)})" if RECORD_FAULT in raw.columns else is_valid(feed)
+
+
 def _is_mandatory(feed: Feed, field: Field) -> bool:
     return field.required or field.name in feed.key
 

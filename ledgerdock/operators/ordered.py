@@ -12,14 +12,13 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerdock.functions.sql import named
+from ledgerdock.functions.sql import PRECEDING_ROWS, named
 from ledgerdock.storage.scratch import materialize
 
 CHUNK_SIZE = 65_536
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _PARTITION_SHIFT = 33
-_PRECEDING = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def with_preceding(
@@ -44,8 +43,8 @@ def with_preceding(
     aggregates = {name: ("sum", value) for name, value in sums.items()}
     aggregates |= {name: ("max", value) for name, value in maxima.items()}
     chunk_key = [*group, "_chunk"]
-    earlier_chunks = f"OVER (PARTITION BY {', '.join(group)} ORDER BY _chunk {_PRECEDING})"
-    earlier_rows = f"OVER (PARTITION BY {', '.join(chunk_key)} ORDER BY {position} {_PRECEDING})"
+    earlier_chunks = f"OVER (PARTITION BY {', '.join(group)} ORDER BY _chunk {PRECEDING_ROWS})"
+    earlier_rows = f"OVER (PARTITION BY {', '.join(chunk_key)} ORDER BY {position} {PRECEDING_ROWS})"
 
     chunked = rows.selectExpr("*", f"{position} div {chunk_size} AS _chunk")
     carried = (

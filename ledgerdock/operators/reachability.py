@@ -63,6 +63,6 @@ def _still_useful(routes: DataFrame, best: Materialized) -> DataFrame:
 
 def _doubled(shortcuts: Materialized) -> Materialized:
     """Extend each node's one shortcut backwards by that of its source, so their number never grows."""
-    before = shortcuts.join_side.selectExpr("source AS origin", "target AS via", "departs AS sets_out", "arrives AS ready")
+    before = shortcuts.join_side.select(*named(origin="source", via="target", sets_out="departs", ready="arrives"))
     joined = shortcuts.rows.join(before, F.expr("source = via AND ready <= departs AND origin != target"))
     return materialize(joined.selectExpr("origin AS source", "target", "sets_out AS departs", "arrives"))

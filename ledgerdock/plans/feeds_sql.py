@@ -44,7 +44,7 @@ def _fault(feed: Feed, field: Field) -> str:
 
 
 def typed(feed: Feed, source: str | None = None) -> str:
-    """``typed_<feed>``: per field its value, ``_text`` and ``_fault``; per row ``reasons``, ``valid`` and ``has_key``."""
+    """``typed_<feed>``: each field with ``_text`` and ``_fault``; per row ``reasons``, ``valid``, ``has_key``."""
     row_id = "row_no AS id," if feed.keeps_row_number else ""
     texts = ", ".join(f"{name} AS {name}_text" for name in feed.field_names)
     values = ", ".join(f"{_value(field)} AS {field.name}" for field in feed.fields)
@@ -58,15 +58,15 @@ def typed(feed: Feed, source: str | None = None) -> str:
                     FROM (SELECT file_id, row_no, {row_id} {texts} FROM {source or feed.name}))))"""
 
 
-def current(feed: Feed) -> str:
+def current(feed: Feed, source: str | None = None) -> str:
     """`typed`, and ``current_<feed>``: per key, the valid row of the latest file on its earliest line."""
-    return f"""{typed(feed)}, current_{feed.name} AS (
+    return f"""{typed(feed, source)}, current_{feed.name} AS (
         SELECT DISTINCT ON ({", ".join(feed.key)}) file_id, row_no, {", ".join(feed.columns)}
         FROM typed_{feed.name} WHERE valid ORDER BY file_id DESC, row_no)"""
 
 
 def judged(feed: Feed, source: str | None = None) -> str:
-    """`typed`, ``kept_<feed>`` with each file's first row per key, and ``files_<feed>`` with what is wrong with each."""
+    """`typed`, ``kept_<feed>`` with each file's first row per key, and ``files_<feed>`` with each file's flaws."""
     name = feed.name
     return f"""{typed(feed, source)},
     kept_{name} AS (SELECT DISTINCT ON (file_id, {", ".join(feed.key)}) * FROM typed_{name} ORDER BY row_no),
@@ -90,6 +90,11 @@ def upserted(feed: Feed, history: str | None, batch: str) -> str:
     return f"SELECT * FROM {latest} UNION ALL SELECT {columns} FROM {history} ANTI JOIN {latest} USING ({key})"
 
 
+def fields_by_name(feed: Feed) -> str:
+    """The feed's fields as columns, each taken from a record's ``fields`` by its place among the ``header_names``."""
+    return ", ".join(f"fields[list_position(header_names, '{name}') + 1] AS {name}" for name in feed.field_names)
+
+
 def for_all_feeds(expression: Callable[[Feed], str]) -> str:
     """One kind of common table expression for every feed."""
     return ", ".join(expression(feed) for feed in FEEDS)
@@ -157,3 +162,19 @@ UPLOADS = r"""upload_texts AS (
     upload_records AS (
         SELECT * FROM upload_texts JOIN upload_headers USING (upload_id, table_name)
         WHERE content <> '' AND line_no > header_line)"""
+
+CHART_RECORDS = f"""{UPLOADS},
+quoted AS (
+    SELECT *, sum(len(regexp_extract_all(content, '"'))) OVER (PARTITION BY upload_id ORDER BY line_no) % 2 = 0 AS ends
+    FROM upload_texts WHERE table_name = 'md_ledger_account_s'),
+numbered AS (
+    SELECT *, sum(ends::INT) OVER (PARTITION BY upload_id ORDER BY line_no) - ends::INT AS record_no FROM quoted),
+joined AS (
+    SELECT upload_id, min(line_no) AS line_no, count(*)::INT AS line_count,
+           string_agg(content, chr(10) ORDER BY line_no) AS record
+    FROM numbered GROUP BY upload_id, record_no HAVING record <> ''),
+chart_records AS (
+    SELECT *, NOT regexp_full_match(record || ';', '(("([^"]|"")*"|[^";]*);)*') AS malformed,
+           [if(f[1] = '"', replace(f[2:-2], '""', '"'), f)
+            FOR f IN regexp_extract_all(record || ';', '("(?:[^"]|"")*"|[^";]*);', 1)] AS fields
+    FROM joined)"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.feeds import BALANCES, LEDGER_ACCOUNTS, POSTINGS
 from ledgerdock.quality import csv_checks, feed_checks, profiles
+from ledgerdock.sources.csv_files import Dialect
 from ledgerdock.sources.export import export_files, read_exported_lines
 from ledgerdock.sources.table_folder import TableFolder
 from ledgerdock.storage.scratch import scratch_folder
@@ -27,6 +28,12 @@ def find_ragged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_checks.ragged_records(TableFolder(spark, data_dir).uploads(), [BALANCES, POSTINGS])
 
 
+def preflight_balance_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell each office whether its balance upload would pass a load that refuses ragged records, and if not, why."""
+    strict = Dialect(quoted=False, allow_ragged=False)
+    return csv_checks.upload_verdicts(TableFolder(spark, data_dir).uploads(), BALANCES, strict)
+
+
 def infer_staging_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the column types that inference would give each file, and the leading zeros it would lose."""
     return profiles.inferred_types(TableFolder(spark, data_dir).all_raw())

@@ -3,7 +3,19 @@
 from __future__ import annotations
 
 from ledgerdock.feeds import BALANCES, LEDGER_ACCOUNTS, Feed
-from ledgerdock.plans.feeds_sql import UPLOADS, cells, current, for_all_feeds, missing, total, typed, union_of_feeds
+from ledgerdock.plans.feeds_sql import (
+    CHART_RECORDS,
+    UPLOADS,
+    cells,
+    current,
+    fields_by_name,
+    for_all_feeds,
+    judged,
+    missing,
+    total,
+    typed,
+    union_of_feeds,
+)
 
 
 def _quoted_field(name: str) -> str:
@@ -27,24 +39,10 @@ def _duplicate_keys(feed: Feed) -> str:
 
 
 SCAN_QUOTED_CSV = f"""
-WITH {UPLOADS},
-quoted AS (
-    SELECT *, sum(len(regexp_extract_all(content, '"'))) OVER (PARTITION BY upload_id ORDER BY line_no) % 2 = 0 AS ends
-    FROM upload_texts WHERE table_name = 'md_ledger_account_s'),
-numbered AS (
-    SELECT *, sum(ends::INT) OVER (PARTITION BY upload_id ORDER BY line_no) - ends::INT AS record_no FROM quoted),
-joined AS (
-    SELECT upload_id, min(line_no) AS line_no, count(*)::INT AS line_count,
-           string_agg(content, chr(10) ORDER BY line_no) AS record
-    FROM numbered GROUP BY upload_id, record_no HAVING record <> ''),
-records AS (
-    SELECT *, NOT regexp_full_match(record || ';', '(("([^"]|"")*"|[^";]*);)*') AS malformed,
-           [if(f[1] = '"', replace(f[2:-2], '""', '"'), f)
-            FOR f IN regexp_extract_all(record || ';', '("(?:[^"]|"")*"|[^";]*);', 1)] AS fields
-    FROM joined)
+WITH {CHART_RECORDS}
 SELECT r.upload_id, r.line_no, r.line_count, r.malformed,
        {_quoted_field("ledger_account")}, {_quoted_field("ledger_account_name")}
-FROM records r JOIN (SELECT DISTINCT ON (upload_id) * FROM records ORDER BY line_no) h
+FROM chart_records r JOIN (SELECT DISTINCT ON (upload_id) * FROM chart_records ORDER BY line_no) h
 ON r.upload_id = h.upload_id AND r.line_no > h.line_no"""
 
 CHECK_CSV_HEADERS = f"""
@@ -140,3 +138,18 @@ UNION ALL
 SELECT on_date, row_number() OVER (PARTITION BY on_date ORDER BY account_rk) AS line_no,
        concat(line_no, ';', strftime(on_date, '%d.%m.%Y'), ';', account_rk, ';', currency_rk, ';', balance_out)
 FROM ds_balance"""
+
+# This states every column of `preflight_balance_uploads` but the wording of ``reason``.
+BALANCE_UPLOAD_VERDICTS = f"""
+WITH {UPLOADS},
+balance_records AS (
+    SELECT upload_id AS file_id, line_no AS row_no, len(fields) <> width AS ragged, {fields_by_name(BALANCES)}
+    FROM upload_records WHERE table_name = 'ft_balance_f'),
+{judged(BALANCES, "balance_records")}
+SELECT upload_id, table_name,
+       CASE WHEN list_sort(header_names) IS DISTINCT FROM {sorted(BALANCES.field_names)} THEN 'read_failed'
+            WHEN bad_date OR ragged THEN 'read_failed' WHEN rejected THEN 'write_failed' ELSE 'loaded' END AS status,
+       coalesce(f.rows_read, 0) AS rows_read, if(status = 'loaded', coalesce(key_count, 0), 0) AS rows_written
+FROM (SELECT DISTINCT upload_id, table_name FROM upload_lines WHERE table_name = 'ft_balance_f')
+LEFT JOIN (SELECT DISTINCT file_id AS upload_id, ragged FROM balance_records WHERE ragged) USING (upload_id)
+LEFT JOIN upload_headers USING (upload_id, table_name) LEFT JOIN files_ft_balance_f f ON file_id = upload_id"""

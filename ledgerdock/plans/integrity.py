@@ -27,7 +27,8 @@ def find_orphan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_account_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report account versions that disagree with the currency list or the chart of accounts."""
     inputs = TableFolder(spark, data_dir)
-    return accounts.unlisted_codes(inputs.history(ACCOUNTS), inputs.current(CURRENCIES), inputs.current(LEDGER_ACCOUNTS))
+    currencies, chart = inputs.current(CURRENCIES), inputs.current(LEDGER_ACCOUNTS)
+    return accounts.unlisted_codes(inputs.history(ACCOUNTS), currencies, chart)
 
 
 def check_account_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,53 @@ from __future__ import annotations
 from ledgerdock.feeds import CURRENCIES, LEDGER_ACCOUNTS, POSTINGS
 from ledgerdock.plans.feeds_sql import current, in_force, ledger_of, upserted
 
+_BROKEN = {
+    "null_key": "{} IS NULL",
+    "null_required": "{} IS NULL",
+    "int_range": "{} NOT BETWEEN -2147483648 AND 2147483647",
+}
+
+
+def _breaches(feed_name: str, table: str, key: str, lengths: dict[str, int], **columns_by_rule: str) -> str:
+    bad_rows = {(key, "duplicate_key"): f"count(*) - count(DISTINCT ({key}))"}
+    for rule, columns in {"null_key": key, **columns_by_rule}.items():
+        bad_rows |= {(name, rule): f"count_if({_BROKEN[rule].format(name)})" for name in columns.split(",")}
+    bad_rows |= {(name, "too_long"): f"count_if(length({name}) > {limit})" for name, limit in lengths.items()}
+    return " UNION ALL ".join(
+        f"""SELECT '{feed_name}' AS table_name, '{name}' AS column_name, '{rule}' AS rule,
+                   coalesce({count}, 0)::BIGINT AS bad_rows, count(*) AS checked_rows FROM {table}"""
+        for (name, rule), count in bad_rows.items()
+    )
+
+
+CHECK_STORED_CONSTRAINTS = " UNION ALL ".join(
+    [
+        _breaches("ft_balance_f", "ds_balance", "on_date,account_rk", {}, int_range="account_rk,currency_rk"),
+        _breaches(
+            "ft_posting_f",
+            "ds_posting",
+            "id,oper_date,credit_account_rk,debet_account_rk",
+            {},
+            int_range="credit_account_rk,debet_account_rk",
+        ),
+        _breaches(
+            "md_account_d",
+            "ds_account",
+            "data_actual_date,account_rk",
+            {"account_number": 20, "char_type": 1, "currency_code": 3},
+            int_range="account_rk,currency_rk",
+            null_required="data_actual_end_date,account_number,char_type,currency_rk,currency_code",
+        ),
+    ]
+)
+
 FIND_ORPHAN_ACCOUNTS = """
 WITH uses AS (
     SELECT debet_account_rk AS account_rk, 'debet' AS used_as, oper_date AS day FROM ds_posting
     UNION ALL SELECT credit_account_rk, 'credit', oper_date FROM ds_posting
     UNION ALL SELECT account_rk, 'balance', on_date FROM ds_balance)
-SELECT account_rk, used_as, if(account_rk IN (SELECT account_rk FROM ds_account), 'out_of_period', 'unknown') AS problem,
+SELECT account_rk, used_as,
+       if(account_rk IN (SELECT account_rk FROM ds_account), 'out_of_period', 'unknown') AS problem,
        count(*) AS broken_references, min(day) AS first_date, max(day) AS last_date
 FROM uses u
 WHERE NOT EXISTS (SELECT 1 FROM ds_account a

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.feeds import ACCOUNTS, BALANCES, CURRENCIES, EXCHANGE_RATES, FEEDS, LEDGER_ACCOUNTS, POSTINGS, Feed
 from ledgerdock.functions.sql import text_literal
-from ledgerdock.loading.loader import LoadOptions, load_all, load_feed, only_files, staged_rows
+from ledgerdock.loading.loader import LoadOptions, load_all, load_feed
 from ledgerdock.loading.quarantine import load_with_quarantine
 from ledgerdock.loading.resumable import ResumableLoad
+from ledgerdock.loading.staging import staged_rows
 from ledgerdock.loading.takeover import take_over_audit_trail
 from ledgerdock.loading.verdicts import Strictness, judge_expected_files
 from ledgerdock.operators.ordered import share_number
@@ -100,9 +101,9 @@ def load_posting_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_chart_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the sound records of the uploaded charts of accounts, whose quoted text may span lines, and return the table.
+    """Unpack the uploaded charts of accounts into a folder, load their sound records, and return the chart table.
 
-    Records that are badly quoted, ragged or faulty are set aside in the quarantine.
+    Quoted text may span lines. Records that are badly quoted, ragged or faulty go to the quarantine.
     """
     archive = _unpacked_uploads(TableFolder(spark, data_dir), LEDGER_ACCOUNTS, Dialect(allow_ragged=False))
     warehouse = Warehouse.temporary(spark)
@@ -162,7 +163,7 @@ def overlapping_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     share = share_number(delivery.rows, "file_id", MAX_ACTIVE_RUNS)
 
     def run(number: int) -> None:
-        load_feed(warehouse, BALANCES, lambda _: only_files(delivery, f"{share} = {number}"), _GO_ON)
+        load_feed(warehouse, BALANCES, lambda _: delivery.only_files(f"{share} = {number}"), _GO_ON)
 
     side_by_side(spark, run, range(MAX_ACTIVE_RUNS))
     return warehouse.target(BALANCES).read().selectExpr(*BALANCES.columns, "file_id AS source_file_id")

@@ -3,7 +3,17 @@
 from __future__ import annotations
 
 from ledgerdock.feeds import ACCOUNTS, BALANCES, CURRENCIES, EXCHANGE_RATES, LEDGER_ACCOUNTS, POSTINGS, Feed
-from ledgerdock.plans.feeds_sql import UPLOADS, for_all_feeds, judged, typed, union_of_feeds, upserted
+from ledgerdock.plans.feeds_sql import (
+    CHART_RECORDS,
+    UPLOADS,
+    current,
+    fields_by_name,
+    for_all_feeds,
+    judged,
+    typed,
+    union_of_feeds,
+    upserted,
+)
 from ledgerdock.sources.table_folder import HISTORY_TABLES
 
 
@@ -17,8 +27,8 @@ def _after_load(feed: Feed, refused: str = "rejected") -> str:
 
 
 def _after_uploads(feed: Feed, history: str | None, refused: str) -> str:
-    fields = ", ".join(f"fields[list_position(header_names, '{name}') + 1] AS {name}" for name in feed.field_names)
-    rows = f"""(SELECT upload_id AS file_id, line_no AS row_no, fields[1] AS id, {fields} FROM upload_records
+    rows = f"""(SELECT upload_id AS file_id, line_no AS row_no, fields[1] AS id, {fields_by_name(feed)}
+                FROM upload_records
                 WHERE table_name = '{feed.name}' AND list_sort(header_names) = {sorted(feed.field_names)})"""
     return f"WITH {UPLOADS}, {judged(feed.with_id_field(), rows)} {_final_target(feed, history, refused)}"
 
@@ -57,6 +67,20 @@ UPSERT_STRICT = _after_load(BALANCES, refused="any_invalid OR any_duplicate")
 LOAD_BALANCE_CSV_FILES = _after_uploads(BALANCES, "ds_balance", refused="rejected")
 LOAD_POSTING_CSV_FILES = _after_uploads(POSTINGS, None, refused="any_invalid")
 
+LOAD_CHART_CSV_FILES = f"""
+WITH {CHART_RECORDS},
+headers AS (
+    SELECT DISTINCT ON (upload_id) upload_id, line_no AS header_line, malformed AS bad_header,
+           [lower(f) FOR f IN fields[2:]] AS header_names
+    FROM chart_records ORDER BY line_no),
+readable AS (
+    SELECT upload_id AS file_id, line_no AS row_no, {fields_by_name(LEDGER_ACCOUNTS)}
+    FROM chart_records JOIN headers USING (upload_id)
+    WHERE line_no > header_line AND NOT malformed AND NOT bad_header AND len(fields) = len(header_names) + 1
+      AND list_sort(header_names) = {sorted(LEDGER_ACCOUNTS.field_names)}),
+{current(LEDGER_ACCOUNTS, "readable")}
+SELECT * EXCLUDE (file_id, row_no) FROM current_md_ledger_account_s"""
+
 STAGE_TYPED_POSTINGS = f"""
 WITH {typed(POSTINGS)}
 SELECT file_id, id, oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount, valid AS is_valid

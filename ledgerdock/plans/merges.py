@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.feeds import ACCOUNTS, BALANCES, POSTINGS
 from ledgerdock.functions.accounting import total
-from ledgerdock.functions.sql import named
 from ledgerdock.loading import changes
 from ledgerdock.loading.append_only import append_files, insert_new_keys
 from ledgerdock.loading.serial_ids import number_new_keys
 from ledgerdock.operators.merge import upsert, upsert_columns
 from ledgerdock.plans.history import warehouse_with_history
 from ledgerdock.sources.table_folder import TableFolder
-from ledgerdock.storage.scratch import materialize
 from ledgerdock.storage.tables import SnapshotTable
 from ledgerdock.storage.warehouse import DETAIL, LOGS, Warehouse
 
@@ -45,25 +43,7 @@ def upsert_touched_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the current postings, rewriting only the dates that they touch, and report the effect per date."""
     inputs = TableFolder(spark, data_dir)
     target = warehouse_with_history(inputs, POSTINGS).target(POSTINGS)
-    batch = materialize(inputs.current(POSTINGS)).rows
-    effect = materialize(changes.effect_by_date(target.read_rivals(batch), batch, POSTINGS))
-    target.merge(batch, upsert)
-
-    after = target.read().groupBy("oper_date").agg(*named(rows_after="count(*)", debet_total=total("debet_amount")))
-    return (
-        after.join(effect.join_side, "oper_date", "left")
-        .fillna(0, ["inserted", "updated", "unchanged"])
-        .selectExpr(
-            "oper_date",
-            "rows_after - inserted AS rows_before",
-            "inserted",
-            "updated",
-            "unchanged",
-            "rows_after",
-            "debet_total",
-            "inserted + updated + unchanged > 0 AS touched",
-        )
-    )
+    return changes.upsert_by_date(target, inputs.current(POSTINGS), POSTINGS, debet_total=total("debet_amount"))
 
 
 def publish_account_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +72,7 @@ def balance_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def roll_back_balance_loads(spark: SparkSession, data_dir: str, cut_off: date = date(2024, 3, 5)) -> DataFrame:
     """Rebuild the balance table without the runs after a date, and list the rows deleted and restored."""
     inputs = TableFolder(spark, data_dir)
-    history, delivered = inputs.history(BALANCES), inputs.valid(BALANCES)
-    early = changes.delivered_by(delivered, inputs.expected_files(), cut_off)
-    wanted = Warehouse.temporary(spark).replace(DETAIL, BALANCES.name, changes.state_after(history, early, BALANCES))
-    present = changes.state_after(history, delivered, BALANCES)
-    return changes.undo_actions(present, wanted, BALANCES).drop("undone_currency_rk")
+    early_files = inputs.expected_files().where(f"run_date <= DATE '{cut_off}'")
+    rollback = changes.plan_rollback(inputs.history(BALANCES), inputs.valid(BALANCES), early_files, BALANCES)
+    Warehouse.temporary(spark).replace(DETAIL, BALANCES.name, rollback.wanted)
+    return rollback.actions.drop("undone_currency_rk")

@@ -7,12 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.feeds import ACCOUNTS, BALANCES, CURRENCIES, EXCHANGE_RATES, LEDGER_ACCOUNTS, POSTINGS
-from ledgerdock.functions.sql import is_on_dates
-from ledgerdock.operators.merge import upsert
+from ledgerdock.loading.changes import touched_dates_after
 from ledgerdock.reports import positions, registers, turnover
 from ledgerdock.sources.table_folder import TableFolder
-from ledgerdock.storage.scratch import materialize
-from ledgerdock.storage.tables import count_by_date
 from ledgerdock.storage.warehouse import Warehouse
 
 
@@ -33,13 +30,10 @@ def enrich_postings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_daily_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of daily turnover per account, then refresh only the dates that the feed touches."""
     inputs, warehouse = TableFolder(spark, data_dir), Warehouse.temporary(spark)
-    name, key = "account_daily_turnover", ["oper_date", "account_rk"]
     history = inputs.history(POSTINGS)
-    warehouse.refresh_mart(name, turnover.daily_turnover(history), key)
-
-    batch = materialize(inputs.current(POSTINGS)).rows
-    touched = history.where(is_on_dates("oper_date", count_by_date(batch, "oper_date")))
-    return warehouse.refresh_mart(name, turnover.daily_turnover(upsert(touched, batch, POSTINGS.key)), key).read()
+    turnover.refresh_daily_turnover(warehouse, history)
+    changed = touched_dates_after(history, inputs.current(POSTINGS), POSTINGS)
+    return turnover.refresh_daily_turnover(warehouse, changed).read()
 
 
 def roll_forward_daily_balances(

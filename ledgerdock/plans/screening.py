@@ -25,7 +25,8 @@ def approx_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of debit amounts in each posting file, so that a shift of unit shows before loading."""
-    return amount_quantiles(TableFolder(spark, data_dir).valid(POSTINGS), "file_id", "debet_amount", [1, 25, 50, 75, 99])
+    postings = TableFolder(spark, data_dir).valid(POSTINGS)
+    return amount_quantiles(postings, "file_id", "debet_amount", [1, 25, 50, 75, 99])
 
 
 def approx_hot_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,8 @@ def approx_existing_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_postings_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable random sample of one percent of each day's stored postings."""
     postings = TableFolder(spark, data_dir).history(POSTINGS)
-    return sample_per_group(postings, "oper_date", POSTINGS.key, one_in=100).withColumnRenamed("group_rows", "date_rows")
+    sample = sample_per_group(postings, "oper_date", POSTINGS.key, one_in=100)
+    return sample.withColumnRenamed("group_rows", "date_rows")
 
 
 def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:

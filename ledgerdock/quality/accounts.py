@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerdock.functions.accounting import LEDGER_ACCOUNT
-from ledgerdock.functions.sql import named
+from ledgerdock.functions.sql import PRECEDING_ROWS, named
 from ledgerdock.operators.as_of import blocks_of
 from ledgerdock.operators.merge import union_all
 from ledgerdock.reports.lookups import chart_versions, currency_versions
@@ -25,7 +25,8 @@ def orphan_accounts(postings: DataFrame, balances: DataFrame, accounts: DataFram
     Uses are counted per account and day first, then laid on one time axis with the account's versions.
     """
     sides = "stack(2, 'debet', debet_account_rk, 'credit', credit_account_rk) AS (used_as, account_rk)"
-    uses = postings.selectExpr("oper_date AS day", sides).union(balances.selectExpr("on_date", "'balance'", "account_rk"))
+    in_balances = balances.selectExpr("on_date AS day", "'balance' AS used_as", "account_rk")
+    uses = postings.selectExpr("oper_date AS day", sides).unionByName(in_balances)
     versions = accounts.selectExpr("account_rk", "data_actual_date AS day", "data_actual_end_date AS last_day")
     timeline = union_all([uses.groupBy("account_rk", "used_as", "day").count(), versions]).selectExpr(
         "*",
@@ -99,9 +100,10 @@ def merged_periods(accounts: DataFrame) -> DataFrame:
     """Join an account's versions with equal values that overlap or touch into one period each."""
     state = ["account_rk", *_STATE]
     starts_period = "if(datediff(data_actual_date, covered_until) <= 1, 0, 1)"
+    period = f"sum({starts_period}) OVER (PARTITION BY {', '.join(state)} ORDER BY data_actual_date)"
     return (
         _with_covered_until(accounts.where(f"NOT {_IS_REVERSED}"), state)
-        .selectExpr("*", f"sum({starts_period}) OVER (PARTITION BY {', '.join(state)} ORDER BY data_actual_date) AS period")
+        .selectExpr("*", f"{period} AS period")
         .groupBy(*state, "period")
         .agg(*named(valid_from="min(data_actual_date)", valid_to="max(data_actual_end_date)", version_count="count(*)"))
         .select("account_rk", "valid_from", "valid_to", *_STATE, "version_count")
@@ -110,5 +112,6 @@ def merged_periods(accounts: DataFrame) -> DataFrame:
 
 def _with_covered_until(accounts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add the latest end among the group's versions that start earlier and are not reversed."""
-    earlier = f"PARTITION BY {', '.join(group)} ORDER BY data_actual_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return accounts.selectExpr("*", f"max(if({_IS_REVERSED}, NULL, data_actual_end_date)) OVER ({earlier}) AS covered_until")
+    earlier = f"OVER (PARTITION BY {', '.join(group)} ORDER BY data_actual_date {PRECEDING_ROWS})"
+    sound_end = f"if({_IS_REVERSED}, NULL, data_actual_end_date)"
+    return accounts.selectExpr("*", f"max({sound_end}) {earlier} AS covered_until")

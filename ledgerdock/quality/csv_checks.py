@@ -9,9 +9,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerdock.feeds import FEEDS, Feed
+from ledgerdock.feeds import FEEDS, ORIGIN, Feed
 from ledgerdock.functions.sql import text_list, text_literal
+from ledgerdock.loading.verdicts import judge_files
+from ledgerdock.operators.conform import typed_rows
 from ledgerdock.sources import delimited
+from ledgerdock.sources.csv_files import Dialect, split_lines
 from ledgerdock.storage.scratch import materialize
 
 _UPLOAD = ["upload_id", "table_name"]
@@ -59,5 +62,15 @@ def quoted_fields(uploads: DataFrame, feed: Feed, names: Sequence[str]) -> DataF
     )
 
 
+def upload_verdicts(uploads: DataFrame, feed: Feed, dialect: Dialect) -> DataFrame:
+    """What a load would make of each of a feed's uploads: its ``status``, the ``reason`` and its row counts."""
+    lines = _of_feeds(uploads, [feed]).withColumnRenamed("upload_id", "file_id")
+    delivery = split_lines(lines, feed, dialect, "uploads", csv_path="'upload ' || file_id")
+    typed = materialize(typed_rows(delivery.rows, delivery.feed).select(*ORIGIN, *feed.key, "reasons")).rows
+    return judge_files(delivery, typed).selectExpr(
+        "file_id AS upload_id", "table_name", "status", "reason", "rows_read", "rows_written"
+    )
+
+
 def _of_feeds(uploads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return uploads.where(f"table_name IN ({text_list(feed.name for feed in feeds)})")

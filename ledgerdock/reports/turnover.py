@@ -7,14 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from ledgerdock.functions.accounting import DEBIT_SIGN, LEDGER_ACCOUNT, at_rate, money, total
-from ledgerdock.functions.sql import date_list, is_on_dates, named
-from ledgerdock.operators.as_of import Versions, blocks_of
+from ledgerdock.functions.sql import is_on_dates, named
+from ledgerdock.operators.as_of import Versions, blocks_around
 from ledgerdock.operators.merge import union_all
 from ledgerdock.reports.lookups import daily_movements, posting_sides, rate_timeline
-from ledgerdock.storage.tables import count_by_date
+from ledgerdock.storage.tables import DatedTable, count_by_date
+from ledgerdock.storage.warehouse import Warehouse
 
 NO_LEDGER_ACCOUNT = -1
 
+_LONGEST_MONTH = 31
+
 
 def daily_turnover(postings: DataFrame) -> DataFrame:
     """Per date and account: the number and the sum of its debits and of its credits."""
@@ -32,6 +35,11 @@ def daily_turnover(postings: DataFrame) -> DataFrame:
     )
 
 
+def refresh_daily_turnover(warehouse: Warehouse, postings: DataFrame) -> DatedTable:
+    """Replace the stored `daily_turnover` of some dates, given all postings of those dates."""
+    return warehouse.refresh_mart("account_daily_turnover", daily_turnover(postings), ["oper_date", "account_rk"])
+
+
 def daily_balances(
     balances: DataFrame, postings: DataFrame, accounts: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
@@ -70,8 +78,7 @@ def turnover_sheet(postings: DataFrame, balances: DataFrame, accounts: DataFrame
     """
     months = count_by_date(postings.selectExpr("trunc(oper_date, 'month') AS month_start"), "month_start")
     entries = union_all([_turnover_entries(postings), _balance_entries(balances, list(months))])
-    days = postings.sparkSession.range(1).selectExpr(f"explode(CAST(array({date_list(months)}) AS array<date>)) AS month")
-    blocks = blocks_of(days.selectExpr("explode(array(date_sub(month, 1), last_day(month))) AS day"))
+    blocks = blocks_around(months, days_before=1, days_after=_LONGEST_MONTH - 1)
 
     until_next = "date_sub(lead(data_actual_date) OVER (PARTITION BY account_rk ORDER BY data_actual_date), 1)"
     latest = accounts.selectExpr("*", f"{until_next} AS latest_until", f"{LEDGER_ACCOUNT} AS ledger_account")

@@ -15,6 +15,7 @@ Result = TypeVar("Result")
 # Results depend on none of these. Joins that are too large to broadcast count on adaptive
 # execution to split hot keys.
 SETTINGS = {
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -23,6 +24,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_POOL = "spark.scheduler.pool"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, the one that ``spark-submit`` chose is used."""
@@ -33,8 +36,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Run ``job`` for all items at once, each in a thread that inherits the caller's job group.
 
-    All jobs run to their end; only then is the first failure raised.
+    Each has a scheduler pool of its own, so that a small job does not queue behind a large one. All jobs
+    run to their end; only then is the first failure raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    context = spark.sparkContext
+    own_pool = context.getLocalProperty(_POOL) or "ledgerdock"
+
+    def run(number: int, item: Item) -> Result:
+        context.setLocalProperty(_POOL, f"{own_pool}-{number}")
+        return job(item)
+
+    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as threads:
+        futures = [threads.submit(inheritable_thread_target(spark)(run), *entry) for entry in enumerate(items)]
     return [future.result() for future in futures]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +12,12 @@ from ledgerdock.functions.sql import named, no_rows, text_list, text_literal
 from ledgerdock.operators.conform import RECORD_FAULT
 from ledgerdock.sources import delimited
 from ledgerdock.sources.delivery import Delivery
-from ledgerdock.sources.text_files import read_text_file, read_text_files
+from ledgerdock.sources.text_files import list_text_files, read_text_file, read_text_files
 from ledgerdock.storage.files import SharedPath
 from ledgerdock.storage.scratch import materialize
 
 _FILE_KEY = ["file_id"]
+_NO_HEADER = "'the file has no header'"
 _HEADER_FAULT = """if(verdict = 'rejected',
     format_string('header lacks [%s], has %d unknown and %d doubled names',
                   missing_names, unknown_names, doubled_names),
@@ -71,7 +72,10 @@ class CsvArchive:
         """All files of the feed, read in one scan."""
         folder = self.folder(feed)
         csv_path = f"{text_literal(f'{folder}/file_id=')} || file_id"
-        return _delivery(read_text_files(self.spark, folder), feed, self.dialect, folder, csv_path)
+        delivery = split_lines(read_text_files(self.spark, folder), feed, self.dialect, folder, csv_path)
+        without_lines = list_text_files(self.spark, folder).join(delivery.files, "file_id", "left_anti")
+        empty = without_lines.select("file_id", *named(csv_path=csv_path, arrived="true", file_fault=_NO_HEADER))
+        return replace(delivery, files=delivery.files.unionByName(empty))
 
 
 def read_csv_file(spark: SparkSession, path: str, feed: Feed, file_id: int, dialect: Dialect = Dialect()) -> Delivery:
@@ -79,18 +83,22 @@ def read_csv_file(spark: SparkSession, path: str, feed: Feed, file_id: int, dial
     location = SharedPath(spark, path)
     arrived = location.exists()
     if arrived and location.size_in_bytes() > 0:
-        return _delivery(read_text_file(spark, path, file_id), feed, dialect, path, csv_path=text_literal(path))
+        return split_lines(read_text_file(spark, path, file_id), feed, dialect, path, csv_path=text_literal(path))
     entry = named(
         file_id=f"{file_id}L",
         csv_path=text_literal(path),
         arrived=str(arrived),
-        file_fault="'the file has no header'" if arrived else "string(NULL)",
+        file_fault=_NO_HEADER if arrived else "string(NULL)",
     )
     return Delivery(feed, no_rows(spark, feed.raw_columns), path, spark.range(1).select(*entry))
 
 
-def _delivery(lines: DataFrame, feed: Feed, dialect: Dialect, path: str, csv_path: str) -> Delivery:
-    """Split lines into the feed's fields. ``row_no`` is the line number, so the earliest line wins."""
+def split_lines(lines: DataFrame, feed: Feed, dialect: Dialect, path: str, csv_path: str) -> Delivery:
+    """Turn ``file_id``, ``line_no`` and ``line_text`` into a delivery whose ``row_no`` is the line number.
+
+    Args:
+        csv_path: A SQL expression over ``file_id`` for the path under which a file is audited.
+    """
     split = delimited.quoted_records if dialect.quoted else delimited.plain_records
     records = split(lines, _FILE_KEY)
     headers = materialize(
@@ -106,18 +114,13 @@ def _delivery(lines: DataFrame, feed: Feed, dialect: Dialect, path: str, csv_pat
     )
 
     is_ragged = "false" if dialect.allow_ragged else "array_size(fields) != width"
-    record_fault = f"CASE WHEN malformed THEN 'malformed' WHEN {is_ragged} THEN 'ragged' END"
+    record_fault = f"""CASE WHEN file_fault IS NOT NULL THEN 'bad_header'
+                            WHEN malformed THEN 'malformed'
+                            WHEN {is_ragged} THEN 'ragged' END"""
     texts = {"id": "get(fields, 0)"} if feed.keeps_row_number else {}
     texts |= {name: delimited.field_under(name) for name in feed.field_names}
-    rows = (
-        delimited.below_header(records, headers, _FILE_KEY)
-        .selectExpr("*", f"{record_fault} AS {RECORD_FAULT}")
-        .selectExpr(
-            "file_id",
-            "line_no AS row_no",
-            *(f"if({RECORD_FAULT} IS NULL, {text}, NULL) AS {name}" for name, text in texts.items()),
-            RECORD_FAULT,
-        )
+    rows = delimited.below_header(records, headers, _FILE_KEY).select(
+        "file_id", *named(row_no="line_no", **texts, **{RECORD_FAULT: record_fault})
     )
     files = headers.rows.selectExpr("file_id", f"{csv_path} AS csv_path", "true AS arrived", "file_fault")
     return Delivery(feed.with_id_field(), rows, path, files)

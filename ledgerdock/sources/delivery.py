@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -30,6 +30,15 @@ class Delivery:
     path: str
     files: DataFrame | None = None
 
+    def narrowed(self, choose_files: Callable[[DataFrame], DataFrame]) -> Delivery:
+        """The part of the delivery that a filter on ``file_id`` lets through."""
+        files = None if self.files is None else choose_files(self.files)
+        return replace(self, rows=choose_files(self.rows), files=files)
+
+    def only_files(self, condition: str) -> Delivery:
+        """The part of the delivery whose ``file_id`` meets a SQL condition."""
+        return self.narrowed(lambda rows: rows.where(condition))
+
 
 Source = Callable[[Feed], Delivery]
 """Fetches a feed's delivery. A load calls it inside each attempt, so that a failure is audited."""

@@ -6,6 +6,8 @@ are written as parts, so that none has to pass through a single task.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.functions.sql import Columns, no_rows, schema_text
@@ -28,6 +30,13 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     return _numbered(scan_text_folders(spark, folder, {"file_id": "bigint"}, "\n"))
 
 
+def list_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_id`` of all files ``file_id=N`` in a folder, also of those without a line."""
+    named_ids = (re.fullmatch(r"file_id=(-?[0-9]+)", name) for name in SharedPath(spark, folder).child_names())
+    file_ids = ", ".join(f"{found[1]}L" for found in named_ids if found)
+    return spark.range(1).selectExpr(f"explode(CAST(array({file_ids}) AS array<bigint>)) AS file_id")
+
+
 def read_text_file(spark: SparkSession, path: str, file_id: int) -> DataFrame:
     """The numbered lines of one file, which is given ``file_id``."""
     return _numbered(spark.read.text(path, lineSep="\n").selectExpr(*_SCANNED, f"{file_id}L AS file_id"))

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,11 +42,12 @@ def _checkpoint_root(spark: SparkSession) -> str:
 
 @dataclass(frozen=True)
 class Materialized:
-    """A result that was written to shared storage, with its measured size."""
+    """A result that was written to shared storage, with its measured size and any further ``measures``."""
 
     rows: DataFrame
     row_count: int
     byte_count: int
+    measures: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def join_side(self) -> DataFrame:
@@ -57,16 +60,18 @@ class Materialized:
         return F.broadcast(self.rows) if small else self.rows
 
 
-def materialize(rows: DataFrame) -> Materialized:
-    """Compute ``rows`` once, into scratch space."""
+def materialize(rows: DataFrame, **measures: str) -> Materialized:
+    """Compute ``rows`` once, into scratch space. ``measures`` are SQL aggregates to take along the way."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "result")
     observed = Observation()
-    rows.observe(observed, *named(row_count="count(*)")).write.mode("append").parquet(folder)
+    rows.observe(observed, *named(row_count="count(*)", **measures)).write.mode("append").parquet(folder)
+    measured = observed.get
     return Materialized(
         rows=spark.read.schema(rows.schema).parquet(folder),
-        row_count=observed.get["row_count"],
+        row_count=measured.pop("row_count"),
         byte_count=SharedPath(spark, folder).size_in_bytes(),
+        measures=measured,
     )
 
 

@@ -99,7 +99,8 @@ class PendingPostingStream:
         checked = union_all([self.pending.read(), staged.where("account_rk IS NULL")])
         for side in ("debet", "credit"):
             account = f"{side}_account_rk"
-            checked = checked.join(known.selectExpr(f"account_rk AS {account}", f"true AS {side}_known"), account, "left")
+            flags = known.selectExpr(f"account_rk AS {account}", f"true AS {side}_known")
+            checked = checked.join(flags, account, "left")
         unknown_side = "CASE WHEN debet_known THEN 'credit' WHEN credit_known THEN 'debet' ELSE 'both' END"
         self.pending.publish(
             checked.where("debet_known IS NULL OR credit_known IS NULL")
