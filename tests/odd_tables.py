@@ -110,11 +110,13 @@ class _Maker(random.Random):
             return self.choice([str(value), f"{value:%d.%m.%Y}"])
         if isinstance(value, str):
             return self.choice([value, value, value.ljust(field.type.limit + 2)])
-        return self.choice([f"{value:f}", f"{value:+f}"] if isinstance(value, Decimal) else [str(value), f"{value:+03}"])
+        if isinstance(value, Decimal):
+            return self.choice([f"{value:f}", f"{value:+f}"])
+        return self.choice([str(value), f"{value:+03}"])
 
     def faulty_text(self, field: Field) -> str | None:
         if isinstance(field.type, Text):
-            return self.choice(["NULL", *("x" * field.type.limit + excess for excess in ("x", "\t", " "))])
+            return self.choice(["NULL", *("x" * field.type.limit + excess for excess in ("x", "\t", "\u00a0"))])
         return self.choice([None, *_FAULTY_TEXTS[type(field.type)]])
 
     def texts(self, feed: Feed, fault_chance: float) -> list[str | None]:
@@ -175,7 +177,7 @@ class _Maker(random.Random):
         if self.chance(0.25):
             names = self.choice([names[1:], [*names, "EXTRA"], [*names, names[0].lower()], [*names[:-1], "X "]])
         yield from [""] * self.choice([0, 0, 2])
-        yield ";".join([self.choice(["", "\t", "   ", "﻿"]), *names])
+        yield ";".join([self.choice(["", "\t", "   ", "\ufeff"]), *names])
         trouble = self.choice([0, 0, 0.15])
         for _ in range(self.choice([0, 3, 12])):
             texts = self.texts(feed, trouble)

@@ -48,6 +48,6 @@ def run_sql(folder: Path, query: str) -> pa.Table:
 
 
 def executed_plan(result: DataFrame) -> str:
-    """Run a query, and return the physical plan that adaptive execution ended up with."""
+    """Run a query that shuffles or joins, and return the physical plan that adaptive execution ended up with."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return result._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()

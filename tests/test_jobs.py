@@ -18,7 +18,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from ledgerdock.plans import loads_sql, screening_sql
+from ledgerdock.plans import file_checks_sql, loads_sql, screening_sql
 from ledgerdock.plans.catalog import JOBS
 from tests.support import run_sql
 
@@ -105,6 +105,13 @@ def test_each_expected_file_is_audited_under_a_fresh_rising_id(rows, exact):
     assert _comparable(rows) == _comparable(exact(loads_sql.EXPECTED_FILE_OUTCOMES))
 
 
+@_of_job("preflight_balance_uploads")
+def test_each_upload_gets_a_verdict_and_each_refusal_a_reason(rows, exact):
+    for row in rows:
+        assert (row.pop("reason") is None) == (row["status"] == "loaded")
+    assert _comparable(rows) == _comparable(exact(file_checks_sql.BALANCE_UPLOAD_VERDICTS))
+
+
 @_of_job("group_audit_errors")
 def test_each_failure_has_one_cause_without_values(rows, exact):
     failures = exact("FROM load_audit WHERE coalesce(condition_text, '') NOT LIKE '%target updated%'")
