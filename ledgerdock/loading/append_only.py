@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ledgerdock.functions.sql import key_text, named, no_rows
 from ledgerdock.loading.staging import staged_rows
-from ledgerdock.loading.verdicts import Strictness, judge_files, rows_of_loaded_files
+from ledgerdock.loading.verdicts import Strictness, judge, tally_files
 from ledgerdock.operators.dedupe import FIRST_DELIVERY
 from ledgerdock.operators.merge import union_all
 from ledgerdock.sources.delivery import Delivery
@@ -21,11 +21,14 @@ _STORED = f"{-(2**63)}L"
 
 
 def insert_new_keys(warehouse: Warehouse, delivery: Delivery) -> None:
-    """Append the valid rows whose key the target lacks, each key as it was first delivered."""
-    feed = delivery.feed
+    """Append the valid rows whose key the target lacks, each key as it was first delivered, and audit each file."""
+    attempt, feed = Attempt(), delivery.feed
     target = warehouse.target(feed)
-    with staged_rows(warehouse, delivery) as staged, warehouse.locked(feed.name):
-        target.append_new(staged.where("reasons IS NULL"), FIRST_DELIVERY)
+    with staged_rows(warehouse, delivery) as staged:
+        with warehouse.locked(feed.name):
+            target.append_new(staged.where("reasons IS NULL").drop("reasons"), FIRST_DELIVERY)
+        summary = "count_if(reasons IS NULL) || ' rows offered, ' || count(reasons) || ' skipped as faulty'"
+        append_audit(warehouse, tally_files(delivery, staged, summary, rows_read="count(*)"), attempt)
 
 
 def append_files(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
@@ -40,14 +43,14 @@ def append_files(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     attempt, feed = Attempt(), delivery.feed
     target = warehouse.target(feed)
     with staged_rows(warehouse, delivery) as staged:
-        verdicts = materialize(judge_files(delivery, staged, Strictness.UNIQUE_KEYS))
-        offered = rows_of_loaded_files(staged, verdicts)
+        judgement = judge(delivery, staged, Strictness.UNIQUE_KEYS)
+        offered = judgement.accepted
         with warehouse.locked(feed.name):
             rows_before = target.read().count()
             conflicts = _conflicts(_contests(target.read_rivals(offered), offered, feed.key))
-            target.append(offered.join(conflicts.join_side, "file_id", "left_anti"), at_most=staged.count())
+            target.append(offered.join(conflicts.join_side, "file_id", "left_anti"))
 
-    outcomes = verdicts.rows.join(conflicts.join_side, "file_id", "left").selectExpr(
+    outcomes = judgement.verdicts.join(conflicts.join_side, "file_id", "left").selectExpr(
         "table_name",
         "file_id",
         "csv_path",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from ledgerdock.feeds import Feed
 from ledgerdock.functions.sql import is_on_dates, named
 from ledgerdock.operators.dedupe import dedupe_by_key
-from ledgerdock.operators.merge import pair_by_key, union_all, upsert
+from ledgerdock.operators.merge import batch_wins, pair_by_key, union_all, upsert
 from ledgerdock.storage.scratch import materialize
 from ledgerdock.storage.tables import DatedTable
 
@@ -63,7 +63,7 @@ def upsert_by_date(target: DatedTable, batch: DataFrame, feed: Feed, **totals: s
     }
     pairs = pair_by_key(target.read_rivals(batch), batch, feed.key, feed.value_names, how="right")
     effect = materialize(pairs.groupBy(feed.key_date).agg(*named(**counts)))
-    target.merge(batch, upsert)
+    target.merge(batch, batch_wins, rows_per_key=1)
 
     after = target.read().groupBy(feed.key_date).agg(*named(rows_after="count(*)", **totals))
     return (
@@ -80,11 +80,6 @@ def upsert_by_date(target: DatedTable, batch: DataFrame, feed: Feed, **totals: s
     )
 
 
-def state_after(stored: DataFrame, delivered: DataFrame, feed: Feed) -> DataFrame:
-    """A target as it is once valid delivered rows have been upserted into it."""
-    return dedupe_by_key(union_all([stored.select(*feed.columns), delivered]), feed.key)
-
-
 def touched_dates_after(stored: DataFrame, batch: DataFrame, feed: Feed) -> DataFrame:
     """All rows of the dates that a batch with unique keys touches, as they are once it has been upserted."""
     written = materialize(batch, dates=f"collect_set({feed.key_date})")

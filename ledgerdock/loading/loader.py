@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame
 from ledgerdock.feeds import FEEDS, Feed
 from ledgerdock.functions.sql import named, text_literal
 from ledgerdock.loading.staging import staged_rows
-from ledgerdock.loading.verdicts import Strictness, judge_files, rows_of_loaded_files
-from ledgerdock.operators.merge import union_all, upsert_latest
+from ledgerdock.loading.verdicts import Strictness, judge
+from ledgerdock.operators.merge import latest_delivery_wins, union_all
 from ledgerdock.session import side_by_side
 from ledgerdock.sources.delivery import Delivery, Source
 from ledgerdock.storage import audit
 from ledgerdock.storage.audit import Attempt, append_audit, audit_rows_of, new_run_id
-from ledgerdock.storage.scratch import materialize
 from ledgerdock.storage.tables import SchemaDriftError
 from ledgerdock.storage.warehouse import Warehouse
 
@@ -145,13 +144,13 @@ def _load_once(warehouse: Warehouse, delivery: Delivery, options: LoadOptions, a
         if options.preview:
             for row in staged.orderBy("file_id", "row_no").take(PREVIEW_ROWS):
                 logger.info("%s: %s", feed.name, row)
-        verdicts = materialize(judge_files(delivery, staged, options.strictness), keys="nvl(sum(rows_written), 0)")
-        if verdicts.measures["keys"]:
+        judgement = judge(delivery, staged, options.strictness)
+        if judgement.key_count:
             with warehouse.locked(feed.name):
-                target.merge(rows_of_loaded_files(staged, verdicts), upsert_latest)
-    append_audit(warehouse, verdicts.rows, attempt)
-    logger.info("%s: judged %d files, upserted %d rows", feed.name, verdicts.row_count, verdicts.measures["keys"])
-    return verdicts.rows
+                target.merge(judgement.accepted, latest_delivery_wins, judgement.rows_per_key)
+    append_audit(warehouse, judgement.verdicts, attempt)
+    logger.info("%s: upserted %d rows", feed.name, judgement.key_count)
+    return judgement.verdicts
 
 
 def _aborted(warehouse: Warehouse, feed: Feed, error: Exception) -> DataFrame:

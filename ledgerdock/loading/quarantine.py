@@ -9,7 +9,7 @@ from ledgerdock.functions.sql import named
 from ledgerdock.loading.staging import staged_rows
 from ledgerdock.loading.verdicts import tally_files
 from ledgerdock.operators.dedupe import dedupe_by_key
-from ledgerdock.operators.merge import upsert_latest
+from ledgerdock.operators.merge import latest_delivery_wins
 from ledgerdock.sources.delivery import Delivery
 from ledgerdock.storage.audit import Attempt, append_audit
 from ledgerdock.storage.scratch import materialize
@@ -38,11 +38,21 @@ def load_with_quarantine(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     target = warehouse.target(feed)
     with staged_rows(warehouse, delivery) as staged, warehouse.locked(feed.name):
         sound = staged.where("reasons IS NULL").drop("reasons")
-        lines = materialize(_line_outcomes(staged, sound, target.read_rivals(sound), feed)).rows
-        quarantine_table(warehouse, feed).append_new(_as_delivered(lines.where("reasons IS NOT NULL"), delivery))
-        target.merge(sound, upsert_latest)
-    append_audit(warehouse, tally_files(delivery, lines), attempt)
-    return lines
+        outcomes = _line_outcomes(staged, sound, target.read_rivals(sound), feed)
+        lines = materialize(outcomes, losers="nvl(sum(copies - int(outcome != 'superseded')), 0)")
+        faulty = _as_delivered(lines.rows.where("reasons IS NOT NULL"), delivery)
+        quarantine_table(warehouse, feed).append_new(faulty)
+        target.merge(sound, latest_delivery_wins, rows_per_key=lines.measures["losers"] + 1)
+    files = tally_files(
+        delivery,
+        lines.rows,
+        summary="count_if(reasons IS NULL) || ' rows loaded, ' || count(reasons) || ' quarantined'",
+        rows_read="sum(copies)",
+        rows_written="count_if(reasons IS NULL)",
+        rows_quarantined="count(reasons)",
+    )
+    append_audit(warehouse, files, attempt)
+    return lines.rows
 
 
 def _line_outcomes(staged: DataFrame, sound: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from ledgerdock.functions.sql import Columns, named, text_literal
 from ledgerdock.loading.staging import staged_rows
-from ledgerdock.loading.verdicts import Strictness, judge_files, rows_of_loaded_files
-from ledgerdock.operators.merge import rows_with_new_keys, upsert_latest
+from ledgerdock.loading.verdicts import Strictness, judge
+from ledgerdock.operators.merge import latest_delivery_wins, rows_with_new_keys
 from ledgerdock.sources.delivery import Delivery
 from ledgerdock.storage.audit import READ_FAILED, WRITE_FAILED, Attempt, append_audit
 from ledgerdock.storage.files import SharedPath
@@ -42,6 +42,7 @@ class ResumableLoad:
         self._warehouse = warehouse
         self._delivery = delivery
         self._feed = delivery.feed
+        self._target = warehouse.target(delivery.feed)
         self._strictness = strictness
         self._this_run = f"run_id = {text_literal(run_id)} AND table_name = {text_literal(self._feed.name)}"
         self._progress = warehouse.table(
@@ -53,12 +54,11 @@ class ResumableLoad:
         """Load the unfinished files whose ``file_id`` meets the SQL condition ``files``."""
         remaining = self._unfinished(files)
         with staged_rows(self._warehouse, remaining) as staged:
-            verdicts = materialize(judge_files(remaining, staged, self._strictness))
-            batch = rows_of_loaded_files(staged, verdicts)
+            judgement = judge(remaining, staged, self._strictness)
             with self._warehouse.locked(self._feed.name):
-                self._record_effects(verdicts.rows, batch)
-                self._warehouse.target(self._feed).merge(batch, upsert_latest)
-        append_audit(self._warehouse, verdicts.rows, self.attempt)
+                self._record_effects(judgement.verdicts, judgement.accepted)
+                self._target.merge(judgement.accepted, latest_delivery_wins, judgement.rows_per_key)
+        append_audit(self._warehouse, judgement.verdicts, self.attempt)
 
     def stage(self, files: str = "true") -> DataFrame:
         """Stage those unfinished files and go no further. The next `finish` replaces what is staged."""
@@ -95,7 +95,7 @@ class ResumableLoad:
 
     def _record_effects(self, verdicts: DataFrame, batch: DataFrame) -> None:
         """A key that the target lacks is inserted by the first file that holds it, and replaced by later ones."""
-        key, target = self._feed.key, self._warehouse.target(self._feed)
+        key, target = self._feed.key, self._target
         first_deliveries = batch.groupBy(*key).agg(*named(file_id="min(file_id)"))
         inserted = rows_with_new_keys(target.read_rivals(batch), first_deliveries, key).groupBy("file_id").count()
         effects = verdicts.join(inserted, "file_id", "left").fillna(0, ["count"]).selectExpr(

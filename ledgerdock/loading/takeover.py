@@ -24,5 +24,5 @@ def take_over_audit_trail(warehouse: Warehouse, history: DataFrame) -> bool:
 def _fill_once(table: Table, rows: DataFrame) -> bool:
     if table.has_files():
         return False
-    table.append(rows, at_most=rows.count())
+    table.append(rows)
     return True

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from ledgerdock.operators.merge import union_all
 from ledgerdock.session import side_by_side
 from ledgerdock.sources.delivery import FILE_COLUMNS, Delivery
 from ledgerdock.storage.audit import LOADED, MISSING, READ_FAILED, WRITE_FAILED
-from ledgerdock.storage.scratch import Materialized, materialize
+from ledgerdock.storage.scratch import materialize
 
 _UNREADABLE = "contains(reasons, ':bad_date') OR startswith(reasons, 'record:')"
 _NEVER_CAME = "rows_read IS NULL AND NOT arrived"
@@ -35,6 +36,36 @@ class Strictness(Enum):
     """Any fault in any row, or a key that occurs twice, even on copies of one line."""
 
 
+@dataclass(frozen=True)
+class Judgement:
+    """What may be loaded of a delivery.
+
+    Attributes:
+        verdicts: The stored result of `judge_files`.
+        accepted: The valid rows of the files that passed.
+        key_count: The sum of those files' numbers of keys.
+        rows_per_key: No key has more accepted rows than this.
+    """
+
+    verdicts: DataFrame
+    accepted: DataFrame
+    key_count: int
+    rows_per_key: int
+
+
+def judge(delivery: Delivery, staged: DataFrame, strictness: Strictness) -> Judgement:
+    """Judge the files of a staged delivery once, and pick the rows to load."""
+    passed = f"status = '{LOADED}'"
+    verdicts = materialize(
+        judge_files(delivery, staged, strictness),
+        key_count="nvl(sum(rows_written), 0)",
+        rows_per_key=f"nvl(sum(if({passed}, most_copies, 0)), 0)",
+    )
+    sound = staged.where("reasons IS NULL").drop("reasons")
+    accepted = sound.join(verdicts.join_side.where(passed), "file_id", "left_semi")
+    return Judgement(verdicts.rows, accepted, **verdicts.measures)
+
+
 def judge_files(delivery: Delivery, staged: DataFrame, strictness: Strictness = Strictness.KEPT_ROWS) -> DataFrame:
     """One verdict per file that has rows or was expected.
 
@@ -43,27 +74,26 @@ def judge_files(delivery: Delivery, staged: DataFrame, strictness: Strictness =
 
     Returns:
         ``table_name``, ``file_id``, ``csv_path``, ``status``, the ``reason`` for a refusal,
-        ``repeats_key`` if a repeated key is the only ground for it, ``rows_read``, and
-        ``rows_written``: the file's number of keys if it may be loaded, else 0.
+        ``repeats_key`` if a repeated key is the only ground for it, the ``most_copies`` of one key,
+        ``rows_read``, and ``rows_written``: the file's number of keys if it may be loaded, else 0.
     """
     return _verdicts(_with_listed_files(_findings(staged, delivery.feed, strictness), delivery))
 
 
-def tally_files(delivery: Delivery, lines: DataFrame) -> DataFrame:
+def tally_files(delivery: Delivery, rows: DataFrame, summary: str, rows_read: str, **counts: str) -> DataFrame:
     """The outcome of each file in a load that leaves out faulty rows and takes the rest.
 
     Args:
-        lines: Each delivered line once, with its ``file_id``, ``reasons`` and number of ``copies``.
+        summary: A SQL aggregate over a file's ``rows`` that tells in words what became of them.
+        rows_read: Such an aggregate for the number of delivered rows.
+        counts: Such aggregates for further counts of the audit table.
     """
-    counts = lines.groupBy("file_id").agg(
-        *named(rows_read="sum(copies)", rows_written="count_if(reasons IS NULL)", rows_quarantined="count(reasons)")
-    )
+    files = rows.groupBy("file_id").agg(*named(summary=summary, rows_read=rows_read, **counts))
     status = f"""CASE WHEN {_NEVER_CAME} THEN '{MISSING}'
                       WHEN file_fault IS NOT NULL THEN '{READ_FAILED}'
                       ELSE '{LOADED}' END"""
-    reason = f"nvl({_FILE_PROBLEM}, rows_written || ' rows loaded, ' || rows_quarantined || ' quarantined')"
-    outcomes = _with_listed_files(counts, delivery).select("*", *named(status=status, reason=reason))
-    return outcomes.fillna(0, ["rows_read", "rows_written", "rows_quarantined"])
+    outcome = named(status=status, reason=f"nvl({_FILE_PROBLEM}, summary)")
+    return _with_listed_files(files, delivery).select("*", *outcome).fillna(0, ["rows_read", *counts])
 
 
 def judge_expected_files(expected_files: DataFrame, raw_by_feed: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -79,12 +109,6 @@ def judge_expected_files(expected_files: DataFrame, raw_by_feed: Mapping[Feed, D
     return _verdicts(listed.join(findings, ["table_name", "file_id"], "left"))
 
 
-def rows_of_loaded_files(staged: DataFrame, verdicts: Materialized) -> DataFrame:
-    """The valid staged rows of the files that passed."""
-    passed = verdicts.join_side.where(f"status = '{LOADED}'")
-    return staged.where("reasons IS NULL").drop("reasons").join(passed, "file_id", "left_semi")
-
-
 def _with_listed_files(per_file: DataFrame, delivery: Delivery) -> DataFrame:
     listed = delivery.files if delivery.files is not None else no_rows(per_file.sparkSession, FILE_COLUMNS)
     return per_file.join(listed, "file_id", "full").withColumns(
@@ -107,6 +131,7 @@ def _verdicts(files: DataFrame) -> DataFrame:
         "status",
         f"{reason} AS reason",
         "repeated_key IS NOT NULL AND blamed_row IS NULL AND file_fault IS NULL AS repeats_key",
+        "most_copies",
         "coalesce(rows_read, 0) AS rows_read",
         f"if(status = '{LOADED}', coalesce(key_count, 0), 0) AS rows_written",
     )
@@ -135,6 +160,7 @@ def _findings(staged: DataFrame, feed: Feed, strictness: Strictness) -> DataFram
         *named(
             rows_read="sum(copies)",
             key_count="count(*)",
+            most_copies="max(copies)",
             unreadable="min(unreadable_row) IS NOT NULL",
             blamed_row=f"coalesce(min(unreadable_row), min(fatal_row), min(if({fault_counts}, invalid_row, NULL)))",
             repeated_key=f"nullif({first_repeated}, '')",

@@ -23,11 +23,8 @@ def typed_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """
     parsed = raw.selectExpr("*", *(f"{field.value} AS _{field.name}" for field in feed.fields))
     faults = {field.name: _fault(feed, field, f"_{field.name} IS NOT NULL") for field in feed.fields}
-    return parsed.selectExpr(
-        *_origin(feed),
-        *(f"_{name} AS {name}" for name in feed.field_names),
-        f"{_reasons(raw, faults)} AS reasons",
-    )
+    values = (f"_{name} AS {name}" for name in feed.field_names)
+    return _with_reasons(parsed, faults).selectExpr(*_origin(feed), *values, "reasons")
 
 
 def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -44,7 +41,7 @@ def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
 def invalid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """The rows with a fault, as delivered, with their ``reasons``."""
     faults = {field.name: fault_of(feed, field) for field in feed.fields}
-    return raw.where(f"NOT {_is_usable(raw, feed)}").selectExpr("*", f"{_reasons(raw, faults)} AS reasons")
+    return _with_reasons(raw.where(f"NOT {_is_usable(raw, feed)}"), faults)
 
 
 def current_rows(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -83,10 +80,12 @@ def _fault(feed: Feed, field: Field, has_value: str) -> str:
     )
 
 
-def _reasons(raw: DataFrame, faults: dict[str, str]) -> str:
+def _with_reasons(rows: DataFrame, faults: dict[str, str]) -> DataFrame:
+    """The list gets a column of its own first. Inlined twice, it makes the generated code too long for the JIT."""
     labelled = ", ".join(f"'{name}:' || {fault}" for name, fault in faults.items())
-    of_fields = f"nullif(concat_ws(',', {labelled}), '')"
-    return f"coalesce('record:' || {RECORD_FAULT}, {of_fields})" if RECORD_FAULT in raw.columns else of_fields
+    of_record = f"'record:' || {RECORD_FAULT}" if RECORD_FAULT in rows.columns else "NULL"
+    listed = rows.selectExpr("*", f"coalesce({of_record}, concat_ws(',', {labelled})) AS _reasons")
+    return listed.selectExpr(*rows.columns, "nullif(_reasons, '') AS reasons")
 
 
 def _is_usable(raw: DataFrame, feed: Feed) -> str:

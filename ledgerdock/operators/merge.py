@@ -2,56 +2,70 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerdock.functions.sql import named
 from ledgerdock.operators.dedupe import LATEST_DELIVERY, dedupe_by_key
 
+MergeRule = Callable[[DataFrame, Sequence[str]], DataFrame]
+"""Takes `rival_rows` and their key, and returns the one row to store for each key."""
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+def rival_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored and new rows together, told apart by ``is_stored``."""
+    return union_all([stored.selectExpr("*", "true AS is_stored"), batch.selectExpr("*", "false AS is_stored")])
+
+
+def merge_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str], rule: MergeRule) -> DataFrame:
+    """The stored rows merged with a batch, in one shuffle."""
+    return rule(rival_rows(stored, batch), key).drop("is_stored")
+
+
+def batch_wins(rivals: DataFrame, key: Sequence[str]) -> DataFrame:
     """Insert new keys and replace the rows of existing keys whole. The batch holds each key once."""
-    kept = stored.join(batch.select(*key), list(key), "left_anti")
-    return kept.unionByName(batch.select(*stored.columns)).select(*stored.columns)
+    return dedupe_by_key(rivals, key, "is_stored")
 
 
-def upsert_latest(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Deduplicate and upsert in one shuffle: each key gets the row of its latest delivery.
+def latest_delivery_wins(rivals: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give each key the row of its latest delivery, however often the batch holds the key.
 
     Stored rows compete by the ``file_id`` and ``row_no`` that wrote them. So batches can be applied
     in any order and any number of times, and an old file never undoes a correction.
     """
-    rivals = union_all([stored.selectExpr("*", "1 AS _side"), batch.selectExpr("*", "0 AS _side")])
-    return dedupe_by_key(rivals, key, f"{LATEST_DELIVERY}, _side").select(*stored.columns)
+    return dedupe_by_key(rivals, key, f"{LATEST_DELIVERY}, is_stored")
 
 
-def upsert_columns(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], update_columns: Sequence[str]
-) -> DataFrame:
-    """Insert new keys whole, but overwrite only ``update_columns`` of existing ones, also by null.
+def update_only(columns: Sequence[str]) -> MergeRule:
+    """Insert new keys whole, but overwrite only ``columns`` of existing ones, also by null.
 
     The batch holds each key once. ``outcome`` tells what happened to each row: ``inserted``,
     ``matched`` or ``untouched``.
     """
-    values = [name for name in stored.columns if name not in key]
-    if unknown := [name for name in update_columns if name not in values]:
-        raise ValueError(f"only stored columns outside the key can be updated, not {unknown}")
-
-    def merged(name: str) -> str:
-        takes_batch = "new IS NOT NULL" if name in update_columns else "old IS NULL"
-        return f"if({takes_batch}, new.{name}, old.{name}) AS {name}"
-
-    return pair_by_key(stored, batch, key, values).selectExpr(
-        *(name if name in key else merged(name) for name in stored.columns),
-        "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'untouched' ELSE 'matched' END AS outcome",
-    )
+
+    def rule(rivals: DataFrame, key: Sequence[str]) -> DataFrame:
+        values = [name for name in rivals.columns if name not in (*key, "is_stored")]
+        if unknown := [name for name in columns if name not in values]:
+            raise ValueError(f"only columns outside the key can be updated, not {unknown}")
+        chosen = {name: f"{'min_by' if name in columns else 'max_by'}({name}, is_stored)" for name in values}
+        outcome = "CASE WHEN every(is_stored) THEN 'untouched' WHEN any(is_stored) THEN 'matched' ELSE 'inserted' END"
+        return rivals.groupBy(*key).agg(*named(**chosen, outcome=outcome))
+
+    return rule
+
+
+def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Merge like `batch_wins`, by a join. Of the batch, only the keys are shuffled or broadcast."""
+    kept = stored.join(batch.select(*key), list(key), "left_anti")
+    return kept.unionByName(batch.select(*stored.columns)).select(*stored.columns)
 
 
 def rows_with_new_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.sql import PRECEDING_ROWS, named
-from ledgerdock.storage.scratch import materialize
+from ledgerdock.storage.scratch import Materialized, materialize
 
 CHUNK_SIZE = 65_536
 
@@ -87,27 +87,26 @@ def with_group_numbers(rows: DataFrame, group: Sequence[str], order: Sequence[st
     """Number each group's rows from 1 in ``order``. A large group is spread over the tasks of one sort."""
     placed = with_sort_position(rows, [*group, *order], name)
     partitions = placed.selectExpr("*", f"shiftright({name}, {_PARTITION_SHIFT}) AS _partition")
-    return close_gaps(partitions, group, ["_partition"], name).select(*rows.columns, name)
+    shifts = stretch_shifts(partitions, group, ["_partition"], name).join_side
+    return partitions.join(shifts, [*group, "_partition"]).selectExpr(*rows.columns, f"{name} + _shift AS {name}")
 
 
-def close_gaps(rows: DataFrame, group: Sequence[str], stretch: Sequence[str], counter: str) -> DataFrame:
-    """Turn a counter that is consecutive only within each stretch of a group into one that runs through it from 1.
-
-    The sizes of the stretches give each its offset, so the rows stay where they are.
+def stretch_shifts(
+    rows: DataFrame, group: Sequence[str], stretch: Sequence[str], counter: str, **summaries: str
+) -> Materialized:
+    """The ``_shift`` that makes a counter, consecutive only within each stretch of a group, run through it from 1.
 
     Args:
-        rows: They are read twice and must have the same counter both times, so store them first.
+        rows: Stored rows, so that they have the same counter when they are joined with the result.
         stretch: The columns that name a stretch within its group, and put the stretches in order.
+        summaries: Further columns, as SQL aggregates over a stretch.
     """
-    stretch_key = [*group, *stretch]
     up_to_here = f"OVER (PARTITION BY {', '.join(group)} ORDER BY {', '.join(stretch)})"
-    shifts = (
-        rows.groupBy(*stretch_key)
-        .agg(*named(_lowest=f"min({counter})", _size="count(*)"))
-        .selectExpr(*stretch_key, f"sum(_size) {up_to_here} - _size + 1 - _lowest AS _shift")
+    return materialize(
+        rows.groupBy(*group, *stretch)
+        .agg(*named(_lowest=f"min({counter})", _size="count(*)", **summaries))
+        .selectExpr(*group, *stretch, *summaries, f"sum(_size) {up_to_here} - _size + 1 - _lowest AS _shift")
     )
-    shifted = rows.join(materialize(shifts).join_side, stretch_key)
-    return shifted.withColumn(counter, F.col(counter) + F.col("_shift")).drop("_shift")
 
 
 def share_number(rows: DataFrame, column: str, shares: int) -> str:

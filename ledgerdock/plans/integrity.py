@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.feeds import ACCOUNTS, BALANCES, CURRENCIES, LEDGER_ACCOUNTS, POSTINGS
-from ledgerdock.loading.changes import state_after
-from ledgerdock.operators.merge import union_all
+from ledgerdock.operators.merge import latest_delivery_wins, merge_rows, union_all
 from ledgerdock.quality import accounts, bookings
 from ledgerdock.quality.constraints import constraint_breaches
 from ledgerdock.sources.table_folder import HISTORY_TABLES, TableFolder
@@ -44,7 +43,8 @@ def merge_account_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_double_booked_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find postings that are stored twice under different ids once the feed is loaded."""
     inputs = TableFolder(spark, data_dir)
-    return bookings.double_booked_postings(state_after(inputs.history(POSTINGS), inputs.valid(POSTINGS), POSTINGS))
+    loaded = merge_rows(inputs.history(POSTINGS), inputs.valid(POSTINGS), POSTINGS.key, latest_delivery_wins)
+    return bookings.double_booked_postings(loaded)
 
 
 def find_missing_balances(spark: SparkSession, data_dir: str) -> DataFrame:

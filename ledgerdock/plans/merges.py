@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +12,18 @@ from ledgerdock.functions.accounting import total
 from ledgerdock.loading import changes
 from ledgerdock.loading.append_only import append_files, insert_new_keys
 from ledgerdock.loading.serial_ids import number_new_keys
-from ledgerdock.operators.merge import upsert, upsert_columns
+from ledgerdock.operators.merge import batch_wins, merge_rows, update_only
 from ledgerdock.plans.history import warehouse_with_history
 from ledgerdock.sources.table_folder import TableFolder
 from ledgerdock.storage.tables import SnapshotTable
 from ledgerdock.storage.warehouse import DETAIL, LOGS, Warehouse
 
 
-def upsert_amount_only(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_amount_only(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("balance_out",)) -> DataFrame:
     """Upsert the current balances, correcting the amount of stored rows but keeping their currency."""
     inputs = TableFolder(spark, data_dir)
-    merged = upsert_columns(inputs.history(BALANCES), inputs.current(BALANCES), BALANCES.key, ["balance_out"])
-    return Warehouse.temporary(spark).replace(DETAIL, BALANCES.name, merged)
+    merged = merge_rows(inputs.history(BALANCES), inputs.current(BALANCES), BALANCES.key, update_only(columns))
+    return Warehouse.temporary(spark).replace(DETAIL, BALANCES.name, merged.select(*BALANCES.columns, "outcome"))
 
 
 def insert_ignore_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def publish_account_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = TableFolder(spark, data_dir)
     table = Warehouse.temporary(spark).table(SnapshotTable, DETAIL, ACCOUNTS.name, ACCOUNTS.columns, ACCOUNTS.key)
     before = table.publish(inputs.history(ACCOUNTS))
-    after = table.merge(inputs.current(ACCOUNTS), upsert)
+    after = table.merge(inputs.current(ACCOUNTS), batch_wins)
     return changes.version_changes(table.read_version(before), table.read_version(after), ACCOUNTS)
 
 

@@ -8,9 +8,9 @@ from ledgerdock.feeds import POSTINGS
 from ledgerdock.functions.accounting import DEBIT_SIGN, money
 from ledgerdock.functions.sql import date_list, named
 from ledgerdock.operators.as_of import blocks_of
+from ledgerdock.operators.by_date import count_by_date
 from ledgerdock.operators.merge import union_all
 from ledgerdock.reports.lookups import account_versions, daily_movements
-from ledgerdock.storage.tables import count_by_date
 
 # An account has at most a few rows a day in these windows, so the calendar bounds them.
 _BY_ACCOUNT_AND_DAY = "PARTITION BY account_rk ORDER BY on_date"

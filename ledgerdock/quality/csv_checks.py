@@ -15,6 +15,7 @@ from ledgerdock.loading.verdicts import judge_files
 from ledgerdock.operators.conform import typed_rows
 from ledgerdock.sources import delimited
 from ledgerdock.sources.csv_files import Dialect, split_lines
+from ledgerdock.sources.text_files import Lines
 from ledgerdock.storage.scratch import materialize
 
 _UPLOAD = ["upload_id", "table_name"]
@@ -23,7 +24,7 @@ _UPLOAD = ["upload_id", "table_name"]
 def header_drift(uploads: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Compare each upload's header with its feed's fields: ``exact``, ``reordered`` or ``rejected``, and why."""
     cases = " ".join(f"WHEN {text_literal(feed.name)} THEN array({text_list(feed.field_names)})" for feed in feeds)
-    headers = delimited.headers(delimited.plain_records(_of_feeds(uploads, feeds), _UPLOAD), _UPLOAD)
+    headers = _headers(delimited.plain_records(_of_feeds(uploads, feeds), _UPLOAD), _UPLOAD)
     return headers.selectExpr("*", f"CASE table_name {cases} END AS declared").select(
         *_UPLOAD, *delimited.compare_names("declared")
     )
@@ -32,7 +33,7 @@ def header_drift(uploads: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame
 def ragged_records(uploads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The unquoted records with fewer or more fields than their header, which a load would pad or cut."""
     records = delimited.plain_records(_of_feeds(uploads, feeds), _UPLOAD)
-    headers = materialize(delimited.headers(records, _UPLOAD).drop("names"))
+    headers = materialize(_headers(records, _UPLOAD).drop("names"))
     return (
         delimited.below_header(records, headers, _UPLOAD)
         .where("array_size(fields) != width")
@@ -52,7 +53,7 @@ def quoted_fields(uploads: DataFrame, feed: Feed, names: Sequence[str]) -> DataF
     """Read a feed's uploads with quoting: each record's place, whether it is malformed, and the named fields."""
     records = delimited.quoted_records(_of_feeds(uploads, [feed]), ["upload_id"])
     headers = materialize(
-        delimited.headers(records, ["upload_id"]).select("upload_id", "header_line", *delimited.positions_of(names))
+        _headers(records, ["upload_id"]).select("upload_id", "header_line", *delimited.positions_of(names))
     )
     record = ["upload_id", "line_no", "line_count", "malformed"]
     return (
@@ -65,12 +66,16 @@ def quoted_fields(uploads: DataFrame, feed: Feed, names: Sequence[str]) -> DataF
 def upload_verdicts(uploads: DataFrame, feed: Feed, dialect: Dialect) -> DataFrame:
     """What a load would make of each of a feed's uploads: its ``status``, the ``reason`` and its row counts."""
     lines = _of_feeds(uploads, [feed]).withColumnRenamed("upload_id", "file_id")
-    delivery = split_lines(lines, feed, dialect, "uploads", csv_path="'upload ' || file_id")
+    delivery = split_lines(Lines(lines), feed, dialect, "uploads", csv_path="'upload ' || file_id")
     typed = materialize(typed_rows(delivery.rows, delivery.feed).select(*ORIGIN, *feed.key, "reasons")).rows
     return judge_files(delivery, typed).selectExpr(
         "file_id AS upload_id", "table_name", "status", "reason", "rows_read", "rows_written"
     )
 
 
+def _headers(records: DataFrame, upload: Sequence[str]) -> DataFrame:
+    return delimited.headers(delimited.leading_records(records, upload), upload)
+
+
 def _of_feeds(uploads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return uploads.where(f"table_name IN ({text_list(feed.name for feed in feeds)})")

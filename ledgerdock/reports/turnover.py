@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from ledgerdock.functions.accounting import DEBIT_SIGN, LEDGER_ACCOUNT, at_rate, money, total
 from ledgerdock.functions.sql import is_on_dates, named
 from ledgerdock.operators.as_of import Versions, blocks_around
+from ledgerdock.operators.by_date import count_by_date
 from ledgerdock.operators.merge import union_all
 from ledgerdock.reports.lookups import daily_movements, posting_sides, rate_timeline
-from ledgerdock.storage.tables import DatedTable, count_by_date
+from ledgerdock.storage.tables import DatedTable
 from ledgerdock.storage.warehouse import Warehouse
 
 NO_LEDGER_ACCOUNT = -1

@@ -12,13 +12,20 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results depend on none of these. Joins that are too large to broadcast count on adaptive
-# execution to split hot keys.
+# Results depend on none of these.
 SETTINGS = {
+    # Feeds that load side by side share the cluster.
     "spark.scheduler.mode": "FAIR",
+    # Joins that are too large to broadcast have their hot keys split.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The checks of a wide feed would fuse into a method too long for the JIT compiler.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Feeds and stream batches run the same small steps over and over.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # A year of date folders is listed sooner than a job for it starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

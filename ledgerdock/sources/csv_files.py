@@ -5,14 +5,14 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from ledgerdock.feeds import Feed
 from ledgerdock.functions.sql import named, no_rows, text_list, text_literal
 from ledgerdock.operators.conform import RECORD_FAULT
 from ledgerdock.sources import delimited
 from ledgerdock.sources.delivery import Delivery
-from ledgerdock.sources.text_files import list_text_files, read_text_file, read_text_files
+from ledgerdock.sources.text_files import Lines, list_text_files, read_text_file, read_text_files
 from ledgerdock.storage.files import SharedPath
 from ledgerdock.storage.scratch import materialize
 
@@ -93,16 +93,20 @@ def read_csv_file(spark: SparkSession, path: str, feed: Feed, file_id: int, dial
     return Delivery(feed, no_rows(spark, feed.raw_columns), path, spark.range(1).select(*entry))
 
 
-def split_lines(lines: DataFrame, feed: Feed, dialect: Dialect, path: str, csv_path: str) -> Delivery:
-    """Turn ``file_id``, ``line_no`` and ``line_text`` into a delivery whose ``row_no`` is the line number.
+def split_lines(lines: Lines, feed: Feed, dialect: Dialect, path: str, csv_path: str) -> Delivery:
+    """Turn lines into a delivery whose ``row_no`` is the line number, so that the earliest line wins.
 
     Args:
         csv_path: A SQL expression over ``file_id`` for the path under which a file is audited.
     """
-    split = delimited.quoted_records if dialect.quoted else delimited.plain_records
-    records = split(lines, _FILE_KEY)
+    quoted = dialect.quoted and lines.has_quotes
+    records = (delimited.quoted_records if quoted else delimited.plain_records)(lines.rows, _FILE_KEY)
+    if quoted or lines.leading is None:
+        leading = delimited.leading_records(records, _FILE_KEY)
+    else:
+        leading = delimited.plain_records(lines.leading, _FILE_KEY)
     headers = materialize(
-        delimited.headers(records, _FILE_KEY)
+        delimited.headers(leading, _FILE_KEY)
         .select("*", *delimited.compare_names(f"array({text_list(feed.field_names)})"))
         .select(
             "file_id",

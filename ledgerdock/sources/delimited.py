@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from ledgerdock.functions.field_types import matches
 from ledgerdock.functions.sql import named, text_literal
+from ledgerdock.operators.dedupe import dedupe_by_key
 from ledgerdock.operators.merge import union_all
 from ledgerdock.operators.ordered import with_preceding
 from ledgerdock.storage.scratch import Materialized, materialize
 
-_WITHOUT_CR = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+# Cutting bytes spares counting characters.
+_WITHOUT_CR = r"string(left(binary(line_text), octet_length(line_text) - int(endswith(line_text, '\r'))))"
 _QUOTE_PARITY = """((octet_length(line_text) - octet_length(replace(line_text, '"'))) & 1)"""
 _FIELD = '(?:"(?:[^"]++|"")*+"|[^";]*+)'
 _UNQUOTED_FIELDS = f"""
@@ -114,16 +116,21 @@ def _mark_records(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
     )
 
 
-def headers(records: DataFrame, file_key: Sequence[str]) -> DataFrame:
-    """Each file's first record that is not empty, as ``header_line``, ``width`` and ``names``.
+def leading_records(records: DataFrame, file_key: Sequence[str]) -> DataFrame:
+    """Each file's first record with text, or its very first. Only line numbers are aggregated, and no text moves."""
+    first_text = "nvl(min(if(record_text <=> '', NULL, line_no)), min(line_no))"
+    places = materialize(records.groupBy(*file_key).agg(*named(line_no=first_text)))
+    return records.join(places.join_side, [*file_key, "line_no"], "left_semi")
+
+
+def headers(leading: DataFrame, file_key: Sequence[str]) -> DataFrame:
+    """Each file's first ``leading`` record that is not empty, as ``header_line``, ``width`` and ``names``.
 
     The first field heads the row numbers, whatever it says. The names are the other fields in lower
-    case; a file whose header is absent or malformed has none. Only line numbers are aggregated, so
-    no text is sorted or shuffled.
+    case; a file whose header is absent or malformed has none.
     """
-    header_line = "nvl(min(if(record_text <=> '', NULL, line_no)), min(line_no))"
-    places = materialize(records.groupBy(*file_key).agg(*named(line_no=header_line)))
-    return records.join(places.join_side, [*file_key, "line_no"]).selectExpr(
+    first = dedupe_by_key(leading, file_key, "record_text <=> '', line_no")
+    return first.selectExpr(
         *file_key,
         "line_no AS header_line",
         "array_size(fields) AS width",

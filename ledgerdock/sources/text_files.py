@@ -7,11 +7,12 @@ are written as parts, so that none has to pass through a single task.
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.functions.sql import Columns, no_rows, schema_text
-from ledgerdock.operators.ordered import close_gaps
+from ledgerdock.operators.ordered import stretch_shifts
 from ledgerdock.storage.files import SharedPath
 from ledgerdock.storage.scratch import materialize
 
@@ -19,14 +20,29 @@ _SCANNED = ("value AS line_text", "_metadata.file_name AS part", "_metadata.file
 _SCANNED_COLUMNS: Columns = {"line_text": "string", "part": "string", "split": "bigint"}
 
 
+@dataclass(frozen=True)
+class Lines:
+    """The lines of some files, and what reading them showed on the way.
+
+    Attributes:
+        rows: ``file_id``, ``line_no`` and ``line_text``.
+        leading: A few of the rows, if known, among them each file's first with text or else its very first.
+        has_quotes: False if no line has a double quote.
+    """
+
+    rows: DataFrame
+    leading: DataFrame | None = None
+    has_quotes: bool = True
+
+
 def write_text_files(lines: DataFrame, folder: str) -> None:
     """Write ``file_id``, ``line_no`` and ``line_text`` as the files ``file_id=N`` of a new folder."""
     in_order = lines.repartitionByRange("file_id", "line_no").sortWithinPartitions("file_id", "line_no")
     in_order.select("file_id", "line_text").write.partitionBy("file_id").text(folder)
 
 
-def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_id``, ``line_no`` and ``line_text`` of all files ``file_id=N`` in a folder."""
+def read_text_files(spark: SparkSession, folder: str) -> Lines:
+    """The numbered lines of all files ``file_id=N`` in a folder."""
     return _numbered(scan_text_folders(spark, folder, {"file_id": "bigint"}, "\n"))
 
 
@@ -37,7 +53,7 @@ def list_text_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.range(1).selectExpr(f"explode(CAST(array({file_ids}) AS array<bigint>)) AS file_id")
 
 
-def read_text_file(spark: SparkSession, path: str, file_id: int) -> DataFrame:
+def read_text_file(spark: SparkSession, path: str, file_id: int) -> Lines:
     """The numbered lines of one file, which is given ``file_id``."""
     return _numbered(spark.read.text(path, lineSep="\n").selectExpr(*_SCANNED, f"{file_id}L AS file_id"))
 
@@ -50,12 +66,20 @@ def scan_text_folders(spark: SparkSession, folder: str, partition: Columns, line
     return reader.text(folder, lineSep=line_end).selectExpr(*_SCANNED, *partition)
 
 
-def _numbered(scanned: DataFrame) -> DataFrame:
+def _numbered(scanned: DataFrame) -> Lines:
     """Number lines from 1 in each file, without shuffling them.
 
     A task reads a split's lines in order and so can count them, but cannot know how many lines the
     splits before it hold. The text is read once and kept; the splits' sizes then give the offsets.
     """
-    counted = scanned.selectExpr("*", "length(part) AS name_length", "monotonically_increasing_id() AS line_no")
-    numbered = close_gaps(materialize(counted).rows, ["file_id"], ["name_length", "part", "split"], "line_no")
-    return numbered.select("file_id", "line_no", "line_text")
+    counted = scanned.selectExpr("*", "length(part) AS name_length", "monotonically_increasing_id() AS counter")
+    kept = materialize(counted, has_quotes="""any(contains(line_text, '"'))""")
+    split = ["name_length", "part", "split"]
+    first_text = r"nvl(min(if(line_text IN ('', '\r'), NULL, counter)), min(counter))"
+    shifts = stretch_shifts(kept.rows, ["file_id"], split, "counter", first_text=first_text).join_side
+    numbered = ("file_id", "counter + _shift AS line_no", "line_text")
+    return Lines(
+        rows=kept.rows.join(shifts, ["file_id", *split]).selectExpr(*numbered),
+        leading=kept.rows.join(shifts.selectExpr("first_text AS counter", "_shift"), "counter").selectExpr(*numbered),
+        has_quotes=bool(kept.measures["has_quotes"]),
+    )

@@ -65,7 +65,8 @@ def materialize(rows: DataFrame, **measures: str) -> Materialized:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "result")
     observed = Observation()
-    rows.observe(observed, *named(row_count="count(*)", **measures)).write.mode("append").parquet(folder)
+    writer = rows.observe(observed, *named(row_count="count(*)", **measures)).write.mode("append")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     measured = observed.get
     return Materialized(
         rows=spark.read.schema(rows.schema).parquet(folder),

@@ -6,7 +6,8 @@ other's work even without a shared metastore. The catalog entry is kept in step
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -14,28 +15,17 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.sql import Columns, is_on_dates, no_rows, schema_text, text_literal
+from ledgerdock.operators import by_date
 from ledgerdock.operators.dedupe import dedupe_by_key
-from ledgerdock.operators.merge import rows_with_new_keys
+from ledgerdock.operators.merge import MergeRule, merge_rows, rival_rows, rows_with_new_keys
 from ledgerdock.storage import scratch
 from ledgerdock.storage.files import SharedPath
 
-Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
-"""Takes stored rows, a batch and their key, and returns the rows to store in their place."""
-
-# Up to this many rows, no date is worth splitting among tasks.
-FEW_ROWS = 1_000_000
-_MAX_TASKS_FOR_FEW_ROWS = 64
-
 
 class SchemaDriftError(RuntimeError):
     """A table exists with other columns than declared. It is never migrated."""
 
 
-def count_by_date(rows: DataFrame, column: str) -> dict[date, int]:
-    """The number of rows on each date. The calendar bounds the size of the answer."""
-    return dict(rows.groupBy(column).count().collect())
-
-
 @dataclass
 class Table:
     """A table that only grows.
@@ -82,8 +72,8 @@ class Table:
         """All stored rows that can share a key with ``batch``, and as few others as the layout allows."""
         return self.read()
 
-    def append(self, rows: DataFrame, at_most: int | None = None) -> None:
-        """Add rows, leaving the stored files as they are. ``at_most`` is their number, if roughly known."""
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, leaving the stored ones as they are."""
         self._conform(rows).write.mode("append").parquet(self.location)
         self.spark.catalog.refreshTable(self.name)
 
@@ -131,7 +121,10 @@ class Table:
 
 
 class DatedTable(Table):
-    """A table partitioned by the date in its key, so that a change costs only the dates it touches."""
+    """A table partitioned by the date in its key, so that a change costs only the dates it touches.
+
+    New rows are counted by date before they are written, and so read more than once. Stage costly ones first.
+    """
 
     @property
     def date_column(self) -> str:
@@ -155,55 +148,64 @@ class DatedTable(Table):
         return self._reader().option("basePath", self.location).parquet(*folders).select(*self.stored_columns)
 
     def read_rivals(self, batch: DataFrame) -> DataFrame:
-        return self.read_dates(count_by_date(batch, self.date_column))
+        return self.read_dates(self._count(batch))
 
-    def append(self, rows: DataFrame, at_most: int | None = None) -> None:
-        self._write(self._clustered(rows, at_most), "append")
+    def append(self, rows: DataFrame) -> None:
+        if counts := self._count(rows):
+            self._write(self._spread(rows, counts), "append", counts)
 
     def append_new(self, batch: DataFrame, order: str | None = None) -> None:
-        batch_rows = count_by_date(batch, self.date_column)
-        self.append(self._new_rows(self.read_dates(batch_rows), batch, order), sum(batch_rows.values()))
+        if counts := self._count(batch):
+            self._write(self._spread(self._new_rows(self.read_dates(counts), batch, order), counts), "append", counts)
 
     def replace_dates(self, rows: DataFrame) -> None:
-        """Replace the dates that occur in ``rows``; the files of other dates stay as they are."""
-        self._write(self._clustered(rows), "overwrite")
+        """Replace the dates that occur in ``rows``, which are read only once. Other dates stay as they are."""
+        self._write(rows.hint("rebalance", self.date_column), "overwrite")
 
-    def merge(self, batch: DataFrame, combine: Combine) -> set[date]:
+    def merge(self, batch: DataFrame, rule: MergeRule, rows_per_key: int | None = None) -> set[date]:
         """Merge a batch into the dates that it touches, and return those dates.
 
         A batch is typically one large new date and a few corrections of stored ones. While those
         corrections count few enough, their keys are broadcast, and all stored rows with other keys
-        are copied across without a shuffle. The batch is read more than once, so stage it first.
+        are copied across without a shuffle.
+
+        Args:
+            rows_per_key: The most rows that the batch can hold of one key, if that is known. If it rules
+                out a hot key, one shuffle serves both to merge and to lay out the files. Otherwise the
+                rule gets a shuffle of its own, ahead of which it shrinks each key in every task.
         """
-        batch_rows = count_by_date(batch, self.date_column)
-        revisited = self.dates() & batch_rows.keys()
-        stored = self.read_dates(revisited)
-        unaffected, at_most = no_rows(self.spark, self.stored_columns), None
-        if sum(batch_rows[day] for day in revisited) <= scratch.MAX_BROADCAST_ROWS:
+        counts = self._count(batch)
+        if not counts:
+            return set()
+        revisited = self.dates() & counts.keys()
+        stored, unaffected = self.read_dates(revisited), no_rows(self.spark, self.stored_columns)
+        if sum(counts[day] for day in revisited) <= scratch.MAX_BROADCAST_ROWS:
             keys = F.broadcast(batch.where(is_on_dates(self.date_column, revisited)).select(*self.key))
-            unaffected = stored.join(keys, list(self.key), "left_anti")
-            stored = stored.join(keys, list(self.key), "left_semi")
-            at_most = sum(batch_rows.values())
-        merged = self._clustered(combine(stored, batch, self.key), at_most)
-        self._write(merged.unionByName(unaffected), "overwrite")
-        return set(batch_rows)
-
-    def _clustered(self, rows: DataFrame, at_most: int | None = None) -> DataFrame:
-        """Gather each date into few files.
-
-        A rebalance splits large dates, but would leave many small ones to a single task, file after
-        file. Rows that are known to be few are therefore spread by date instead.
-        """
-        if at_most is not None and at_most <= FEW_ROWS:
-            tasks = min(self.spark.sparkContext.defaultParallelism, _MAX_TASKS_FOR_FEW_ROWS)
-            return self._conform(rows).repartition(tasks, self.date_column)
-        return self._conform(rows).hint("rebalance", self.date_column)
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        known = self.dates()
-        writer = rows.write.mode(mode).partitionBy(self.date_column)
+            stored, unaffected = (stored.join(keys, list(self.key), how) for how in ("left_semi", "left_anti"))
+        else:
+            counts += self._count(stored)
+
+        rivals = rival_rows(stored, batch)
+        # A task holds few dates, so its sort is quicker if it looks at the rest of the key first.
+        key = sorted(self.key, key=lambda name: name == self.date_column)
+        if rows_per_key is not None and rows_per_key <= by_date.ROWS_PER_TASK:
+            merged = rule(self._spread(rivals, counts), [*key, by_date.TASK])
+        else:
+            merged = self._spread(rule(rivals, key), counts)
+        self._write(self._conform(merged).unionByName(unaffected), "overwrite", counts)
+        return set(counts)
+
+    def _count(self, rows: DataFrame) -> Counter[date]:
+        return Counter(by_date.count_by_date(rows, self.date_column))
+
+    def _spread(self, rows: DataFrame, counts: Mapping[date, int]) -> DataFrame:
+        return by_date.spread_by_date(rows, self.date_column, self.key, counts)
+
+    def _write(self, rows: DataFrame, mode: str, dates: Iterable[date] | None = None) -> None:
+        """Write rows, and make their ``dates`` known to the catalog, or else all that the folder has."""
+        writer = self._conform(rows).write.mode(mode).partitionBy(self.date_column)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.location)
-        self._register_dates(self.dates() - known)
+        self._register_dates(self.dates() if dates is None else dates)
 
     def _partitioning(self) -> str:
         return f"PARTITIONED BY ({self.date_column})"
@@ -251,12 +253,15 @@ class SnapshotTable(Table):
             SharedPath(self.spark, self._own_folders.pop(0)).delete()
         return version
 
-    def append(self, rows: DataFrame, at_most: int | None = None) -> None:
+    def append(self, rows: DataFrame) -> None:
         self.publish(self.read().unionByName(self._conform(rows)))
 
-    def merge(self, batch: DataFrame, combine: Combine) -> int:
-        """Publish the current version merged with a batch, and return the new version's number."""
-        return self.publish(combine(self.read(), batch, self.key))
+    def merge(self, batch: DataFrame, rule: MergeRule, rows_per_key: int | None = None) -> int:
+        """Publish the current version merged with a batch, and return the new version's number.
+
+        That takes one shuffle whatever ``rows_per_key`` is; see `DatedTable.merge`.
+        """
+        return self.publish(merge_rows(self.read(), batch, self.key, rule))
 
     def _data_folder(self) -> str:
         return self._version_folder(self.version())

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerdock.functions.sql import Columns, named
 from ledgerdock.monitoring.audit_trail import SUCCEEDED
-from ledgerdock.operators.merge import upsert
+from ledgerdock.operators.merge import batch_wins
 from ledgerdock.storage.tables import SnapshotTable
 from ledgerdock.storage.warehouse import LOGS, STAGING
 from ledgerdock.streaming.landing import VERSIONS_KEPT, Streams
@@ -61,4 +61,4 @@ class FailureWindowStream:
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
         """Overwrite the windows that a batch changed with their new counts."""
-        self.windows.merge(self._streams.warehouse.replace(STAGING, self.name, changed), upsert)
+        self.windows.merge(self._streams.warehouse.replace(STAGING, self.name, changed), batch_wins)

@@ -11,7 +11,7 @@ from ledgerdock.feeds import ACCOUNTS, POSTINGS
 from ledgerdock.functions.accounting import total
 from ledgerdock.functions.sql import Columns, named
 from ledgerdock.operators.conform import valid_rows
-from ledgerdock.operators.merge import union_all, upsert
+from ledgerdock.operators.merge import batch_wins, union_all
 from ledgerdock.storage.scratch import measure
 from ledgerdock.storage.tables import DatedTable, SnapshotTable, Table
 from ledgerdock.storage.warehouse import MARTS, STAGING
@@ -56,13 +56,13 @@ class DailyTotalsStream:
             credit_total=total("credit_amount"),
             debet_total=total("debet_amount"),
         )
-        self.totals.merge(self._latest.read_dates(touched).groupBy("oper_date").agg(*sums), upsert)
+        self.totals.merge(self._latest.read_dates(touched).groupBy("oper_date").agg(*sums), batch_wins)
 
 
-def _latest_amounts(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+def _latest_amounts(rivals: DataFrame, key: Sequence[str]) -> DataFrame:
     amounts = {name: f"max_by({name}, file_id)" for name in POSTINGS.value_names}
     merged = named(**amounts, first_file_id="min(first_file_id)", file_id="max(file_id)")
-    return union_all([stored, batch]).groupBy(*key).agg(*merged)
+    return rivals.groupBy(*key).agg(*merged)
 
 
 class PendingPostingStream:

@@ -114,7 +114,7 @@ def test_lines_are_numbered_through_all_splits_of_a_file(spark, tmp_path, tiny_s
     lines = [f"line {number}\rstill the same" * (number % 4) for number in range(200)]
     (tmp_path / "long.txt").write_bytes("\n".join(lines).encode())
     numbered = read_text_file(spark, str(tmp_path / "long.txt"), file_id=3)
-    assert bag(numbered) == bag((3, number, line) for number, line in enumerate(lines, 1))
+    assert bag(numbered.rows) == bag((3, number, line) for number, line in enumerate(lines, 1))
 
 
 def test_quoted_text_is_read_as_the_csv_module_wrote_it_across_splits(spark, tmp_path, tiny_splits):

@@ -79,7 +79,7 @@ def test_only_appended_files_block_later_ones(spark, stocked):
 
 @pytest.mark.parametrize(
     ("owner", "step"),
-    [(resumable, "judge_files"), (DatedTable, "merge"), (resumable, "append_audit")],
+    [(resumable, "judge"), (DatedTable, "merge"), (resumable, "append_audit")],
     ids=["after staging", "before the upsert", "before the audit"],
 )
 def test_a_load_that_dies_at_any_step_resumes_with_the_right_counts(spark, stocked, monkeypatch, owner, step):

@@ -7,7 +7,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerdock.operators.dedupe import FIRST_DELIVERY, dedupe_by_key
-from ledgerdock.operators.merge import rows_with_new_keys, upsert, upsert_columns, upsert_latest
+from ledgerdock.operators.merge import (
+    batch_wins,
+    latest_delivery_wins,
+    merge_rows,
+    rows_with_new_keys,
+    update_only,
+    upsert,
+)
 from tests.support import bag, executed_plan, frame
 
 ROW = {"k": "int", "a": "int", "b": "int"}
@@ -39,6 +46,7 @@ def test_upsert_replaces_whole_rows_and_can_be_repeated(spark, stored, batch):
     merged = upsert(frame(spark, ROW, rows_of(stored)), batch_rows, ["k"])
     assert bag(merged) == bag(rows_of(stored | batch))
     assert bag(upsert(merged, batch_rows, ["k"])) == bag(rows_of(stored | batch))
+    assert bag(merge_rows(frame(spark, ROW, rows_of(stored)), batch_rows, ["k"], batch_wins)) == bag(merged)
 
 
 @few_examples
@@ -47,8 +55,8 @@ def test_restricted_upsert_overwrites_only_the_listed_columns(spark, stored, bat
     expected = {key: (*row, "untouched") for key, row in stored.items()}
     for key, (a, b) in batch.items():
         expected[key] = (stored[key][0], b, "matched") if key in stored else (a, b, "inserted")
-    merged = upsert_columns(frame(spark, ROW, rows_of(stored)), frame(spark, ROW, rows_of(batch)), ["k"], ["b"])
-    assert bag(merged) == bag(rows_of(expected))
+    stored_rows, batch_rows = frame(spark, ROW, rows_of(stored)), frame(spark, ROW, rows_of(batch))
+    assert bag(merge_rows(stored_rows, batch_rows, ["k"], update_only(["b"]))) == bag(rows_of(expected))
 
 
 @few_examples
@@ -59,13 +67,13 @@ def test_latest_delivery_wins_however_rows_are_batched_or_repeated(spark, delive
     cut = chance.randrange(len(rows))
     state = frame(spark, DELIVERED, [])
     for batch in (rows[:cut], rows[cut:]):
-        state = upsert_latest(state, frame(spark, DELIVERED, batch).repartition(3), ["k"])
+        state = merge_rows(state, frame(spark, DELIVERED, batch).repartition(3), ["k"], latest_delivery_wins)
     assert bag(state) == bag(applied_in_order(rows))
 
 
 def test_history_yields_to_any_delivery(spark):
     stored, batch = frame(spark, DELIVERED, [(None, None, 1, 10)]), frame(spark, DELIVERED, [(-5, 1, 1, None)])
-    assert bag(upsert_latest(stored, batch, ["k"])) == bag([(-5, 1, 1, None)])
+    assert bag(merge_rows(stored, batch, ["k"], latest_delivery_wins)) == bag([(-5, 1, 1, None)])
 
 
 def test_first_delivery_can_be_kept_instead_and_null_keys_are_one_key(spark):
@@ -81,7 +89,7 @@ def test_stored_keys_are_not_new_even_with_nulls_in_them(spark):
 @pytest.mark.parametrize("column", ["k", "absent"])
 def test_only_stored_value_columns_can_be_updated(spark, column):
     with pytest.raises(ValueError, match=column):
-        upsert_columns(frame(spark, ROW, []), frame(spark, ROW, []), ["k"], [column])
+        merge_rows(frame(spark, ROW, []), frame(spark, ROW, []), ["k"], update_only([column]))
 
 
 def test_copies_are_dropped_before_the_shuffle(spark):

@@ -7,13 +7,13 @@ import threading
 import time
 from datetime import date
 from decimal import Decimal
-from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
 
 from ledgerdock.feeds import BALANCES, CURRENCIES
-from ledgerdock.operators.merge import upsert, upsert_columns
+from ledgerdock.operators import by_date
+from ledgerdock.operators.merge import batch_wins, update_only
 from ledgerdock.session import side_by_side
 from ledgerdock.storage import locks, scratch
 from ledgerdock.storage.tables import DatedTable, SchemaDriftError, SnapshotTable
@@ -35,18 +35,29 @@ def stocked(warehouse, kind, **options):
 
 
 @pytest.mark.parametrize("broadcast_limit", [1000, 0], ids=["few corrections", "many corrections"])
-def test_merge_rewrites_only_the_dates_that_it_touches(spark, warehouse, monkeypatch, broadcast_limit):
+@pytest.mark.parametrize("rows_per_key", [1, None], ids=["unique keys", "any keys"])
+def test_merge_rewrites_only_the_dates_that_it_touches(spark, warehouse, monkeypatch, broadcast_limit, rows_per_key):
     monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", broadcast_limit)
     table = stocked(warehouse, DatedTable)
     before = data_files(table)
-    assert table.merge(frame(spark, COLUMNS, BATCH), upsert) == {TUESDAY, FRIDAY}
+    assert table.merge(frame(spark, COLUMNS, BATCH), batch_wins, rows_per_key) == {TUESDAY, FRIDAY}
     assert bag(table.read()) == bag(spark.table(table.name).select(*COLUMNS)) == bag(STORED[:2] + BATCH)
     assert {path.parent.name for path, _ in before.items() & data_files(table).items()} == {f"day={MONDAY}"}
 
 
+def test_a_huge_date_is_split_and_small_ones_share_a_task_within_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(by_date, "ROWS_PER_TASK", 500)
+    rows = spark.range(20_000).selectExpr(f"date_add(DATE '{MONDAY}', int(greatest(id div 100, 149))) AS day", "id")
+    spread = by_date.spread_by_date(rows, "day", ["day", "id"], by_date.count_by_date(rows, "day"))
+    files = spread.groupBy(by_date.TASK, "day").count()
+    assert executed_plan(files).count("ShuffleQueryStage") == 1
+    assert files.count() <= 40 + 51
+    assert [size for _, size in spread.groupBy(by_date.TASK).count().collect()] == pytest.approx([500] * 40, rel=0.2)
+
+
 def test_merge_can_update_some_columns_only(spark, warehouse):
     table = stocked(warehouse, DatedTable)
-    table.merge(frame(spark, COLUMNS, BATCH), partial(upsert_columns, update_columns=["b"]))
+    table.merge(frame(spark, COLUMNS, BATCH), update_only(["b"]), rows_per_key=1)
     assert bag(table.read_dates([TUESDAY])) == bag([(TUESDAY, 1, 0, 0), (TUESDAY, 2, 0, None)])
 
 
@@ -57,21 +68,21 @@ def test_only_the_files_of_a_batchs_dates_are_read(spark, warehouse):
 
 @pytest.mark.parametrize("kind", [DatedTable, SnapshotTable])
 def test_a_write_that_fails_changes_nothing_and_can_be_repeated(spark, warehouse, kind):
-    def failing(stored, batch, key):
-        return upsert(stored, batch, key).selectExpr(*KEY, "a", "if(b = 5, raise_error('lost'), b) AS b")
+    def failing(rivals, key):
+        return batch_wins(rivals, key).selectExpr(*KEY, "a", "if(b = 5, raise_error('lost'), b) AS b")
 
     table, batch = stocked(warehouse, kind), scratch.materialize(frame(spark, COLUMNS, BATCH)).rows
     with pytest.raises(PySparkException, match="lost"):
         table.merge(batch, failing)
     assert bag(table.read()) == bag(spark.table(table.name).select(*COLUMNS)) == bag(STORED)
-    table.merge(batch, upsert)
+    table.merge(batch, batch_wins)
     assert bag(table.read()) == bag(STORED[:2] + BATCH)
 
 
 def test_a_reader_keeps_its_snapshot_while_the_next_is_published(spark, warehouse):
     table = stocked(warehouse, SnapshotTable)
     reader = table.read()
-    assert table.merge(frame(spark, COLUMNS, BATCH), upsert) == table.version() == 2
+    assert table.merge(frame(spark, COLUMNS, BATCH), batch_wins) == table.version() == 2
     assert bag(reader) == bag(table.read_version(1)) == bag(STORED)
     assert bag(spark.table(table.name)) == bag(STORED[:2] + BATCH)
 
