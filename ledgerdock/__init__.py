@@ -1 +1,25 @@
 """Load a bank's CSV feeds into a typed, audited Parquet warehouse with Spark."""
+
+from ledgerdock.feeds import FEEDS, Feed
+from ledgerdock.loading.loader import LoadError, LoadOptions, load_all, load_feed
+from ledgerdock.loading.verdicts import Strictness
+from ledgerdock.session import build_session
+from ledgerdock.sources.csv_files import CsvArchive, Dialect, LandingFolder
+from ledgerdock.storage.scratch import scratch_scope
+from ledgerdock.storage.warehouse import Warehouse
+
+__all__ = [
+    "FEEDS",
+    "CsvArchive",
+    "Dialect",
+    "Feed",
+    "LandingFolder",
+    "LoadError",
+    "LoadOptions",
+    "Strictness",
+    "Warehouse",
+    "build_session",
+    "load_all",
+    "load_feed",
+    "scratch_scope",
+]

@@ -26,6 +26,7 @@ from ledgerdock.sources.csv_files import CsvArchive, Dialect, LandingFolder
 from ledgerdock.sources.delivery import Source
 from ledgerdock.sources.export import export_files
 from ledgerdock.sources.table_folder import TableFolder
+from ledgerdock.storage.scratch import scratch_scope
 from ledgerdock.storage.warehouse import Warehouse
 
 Report = Callable[[Warehouse], DataFrame]
@@ -66,7 +67,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerdock").setLevel(logging.INFO)
-    return options.command(options)
+    with scratch_scope():
+        return options.command(options)
 
 
 def _create(options: argparse.Namespace) -> int:

@@ -18,10 +18,11 @@ class Feed:
     Attributes:
         name: The name of the feed and of its target.
         fields: The file's columns after the leading row number.
-        key: The target's primary key. It must include a date field.
+        key: The target's primary key.
         keeps_row_number: Whether the target stores the leading row number, as ``id``.
-        stored_by_date: Whether the target is partitioned by its key date. Short lists are
-            published as whole snapshots instead.
+        stored_by_date: Whether the target is partitioned by the date in its key. Short lists, and
+            feeds without such a date, are published as whole snapshots instead.
+        update_columns: The columns that a correction overwrites. By default it replaces the whole row.
     """
 
     name: str
@@ -29,12 +30,13 @@ class Feed:
     key: tuple[str, ...]
     keeps_row_number: bool = False
     stored_by_date: bool = True
+    update_columns: tuple[str, ...] | None = None
 
     def __post_init__(self) -> None:
         if unknown := [name for name in self.key if name not in self.columns]:
             raise ValueError(f"the key of {self.name} names undeclared columns: {unknown}")
-        if not any(field.type == DATE and field.name in self.key for field in self.fields):
-            raise ValueError(f"the key of {self.name} must include a date field")
+        if self.stored_by_date and not any(field.type == DATE and field.name in self.key for field in self.fields):
+            raise ValueError(f"the key of {self.name} must include a date field for it to be stored by date")
 
     @property
     def field_names(self) -> list[str]:
@@ -54,7 +56,7 @@ class Feed:
 
     @property
     def value_names(self) -> list[str]:
-        """The columns outside the key, which a correction overwrites."""
+        """The columns outside the key."""
         return [name for name in self.columns if name not in self.key]
 
     @property

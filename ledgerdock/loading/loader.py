@@ -18,7 +18,7 @@ from ledgerdock.feeds import FEEDS, Feed
 from ledgerdock.functions.sql import named, text_literal
 from ledgerdock.loading.staging import staged_rows
 from ledgerdock.loading.verdicts import Strictness, judge
-from ledgerdock.operators.merge import latest_delivery_wins, union_all
+from ledgerdock.operators.merge import rule_of, union_all
 from ledgerdock.session import side_by_side
 from ledgerdock.sources.delivery import Delivery, Source
 from ledgerdock.storage import audit
@@ -147,7 +147,7 @@ def _load_once(warehouse: Warehouse, delivery: Delivery, options: LoadOptions, a
         judgement = judge(delivery, staged, options.strictness)
         if judgement.key_count:
             with warehouse.locked(feed.name):
-                target.merge(judgement.accepted, latest_delivery_wins, judgement.rows_per_key)
+                target.merge(judgement.accepted, rule_of(feed), judgement.rows_per_key)
     append_audit(warehouse, judgement.verdicts, attempt)
     logger.info("%s: upserted %d rows", feed.name, judgement.key_count)
     return judgement.verdicts

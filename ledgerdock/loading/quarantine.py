@@ -9,7 +9,7 @@ from ledgerdock.functions.sql import named
 from ledgerdock.loading.staging import staged_rows
 from ledgerdock.loading.verdicts import tally_files
 from ledgerdock.operators.dedupe import dedupe_by_key
-from ledgerdock.operators.merge import latest_delivery_wins
+from ledgerdock.operators.merge import rule_of
 from ledgerdock.sources.delivery import Delivery
 from ledgerdock.storage.audit import Attempt, append_audit
 from ledgerdock.storage.scratch import materialize
@@ -42,7 +42,7 @@ def load_with_quarantine(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
         lines = materialize(outcomes, losers="nvl(sum(copies - int(outcome != 'superseded')), 0)")
         faulty = _as_delivered(lines.rows.where("reasons IS NOT NULL"), delivery)
         quarantine_table(warehouse, feed).append_new(faulty)
-        target.merge(sound, latest_delivery_wins, rows_per_key=lines.measures["losers"] + 1)
+        target.merge(sound, rule_of(feed), rows_per_key=lines.measures["losers"] + 1)
     files = tally_files(
         delivery,
         lines.rows,

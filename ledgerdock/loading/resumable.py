@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from ledgerdock.functions.sql import Columns, named, text_literal
 from ledgerdock.loading.staging import staged_rows
 from ledgerdock.loading.verdicts import Strictness, judge
-from ledgerdock.operators.merge import latest_delivery_wins, rows_with_new_keys
+from ledgerdock.operators.merge import rows_with_new_keys, rule_of
 from ledgerdock.sources.delivery import Delivery
 from ledgerdock.storage.audit import READ_FAILED, WRITE_FAILED, Attempt, append_audit
 from ledgerdock.storage.files import SharedPath
@@ -57,7 +57,7 @@ class ResumableLoad:
             judgement = judge(remaining, staged, self._strictness)
             with self._warehouse.locked(self._feed.name):
                 self._record_effects(judgement.verdicts, judgement.accepted)
-                self._target.merge(judgement.accepted, latest_delivery_wins, judgement.rows_per_key)
+                self._target.merge(judgement.accepted, rule_of(self._feed), judgement.rows_per_key)
         append_audit(self._warehouse, judgement.verdicts, self.attempt)
 
     def stage(self, files: str = "true") -> DataFrame:

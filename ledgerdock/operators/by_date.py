@@ -33,7 +33,7 @@ def spread_by_date(rows: DataFrame, column: str, key: Sequence[str], counts: Map
     key needs no further shuffle.
 
     Args:
-        counts: About how many rows each date has. It must not be empty, and must name every date of ``rows``.
+        counts: About how many rows each date has. It must not be empty.
     """
     spark = rows.sparkSession
     total = sum(counts.values())
@@ -42,4 +42,5 @@ def spread_by_date(rows: DataFrame, column: str, key: Sequence[str], counts: Map
     spans = ", ".join(f"(DATE '{day}', {start}L, {count}L)" for (day, count), start in zip(counts.items(), starts))
     calendar = F.broadcast(spark.sql(f"VALUES {spans} AS spans({column}, _start, _count)"))
     task = f"int((_start + pmod({row_hash(key)}, _count)) div {math.ceil(total / tasks)})"
-    return rows.join(calendar, column).selectExpr(*rows.columns, f"{task} AS {TASK}").repartitionById(tasks, TASK)
+    placed = rows.join(calendar, column, "left").selectExpr(*rows.columns, f"nvl({task}, 0) AS {TASK}")
+    return placed.repartitionById(tasks, TASK)

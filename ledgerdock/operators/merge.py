@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerdock.feeds import Feed
 from ledgerdock.functions.sql import named
 from ledgerdock.operators.dedupe import LATEST_DELIVERY, dedupe_by_key
 
@@ -45,23 +46,32 @@ def latest_delivery_wins(rivals: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def update_only(columns: Sequence[str]) -> MergeRule:
-    """Insert new keys whole, but overwrite only ``columns`` of existing ones, also by null.
+    """Like `latest_delivery_wins` for ``columns``, nulls included. The others stay as stored or first delivered.
 
-    The batch holds each key once. ``outcome`` tells what happened to each row: ``inserted``,
-    ``matched`` or ``untouched``.
+    ``outcome`` tells what happened to each row: ``inserted``, ``matched`` or ``untouched``.
     """
 
     def rule(rivals: DataFrame, key: Sequence[str]) -> DataFrame:
-        values = [name for name in rivals.columns if name not in (*key, "is_stored")]
+        values = [name for name in rivals.columns if name not in key]
         if unknown := [name for name in columns if name not in values]:
             raise ValueError(f"only columns outside the key can be updated, not {unknown}")
-        chosen = {name: f"{'min_by' if name in columns else 'max_by'}({name}, is_stored)" for name in values}
-        outcome = "CASE WHEN every(is_stored) THEN 'untouched' WHEN any(is_stored) THEN 'matched' ELSE 'inserted' END"
-        return rivals.groupBy(*key).agg(*named(**chosen, outcome=outcome))
+        updated = [*columns, "file_id", "row_no"]
+        kept = [name for name in values if name not in updated]
+        ends = named(
+            latest=f"max_by(struct({', '.join(updated)}), struct(file_id, ~row_no, NOT is_stored))",
+            earliest=f"min_by(struct({', '.join(kept)}), struct(NOT is_stored, file_id, row_no))",
+            outcome="if(every(is_stored), 'untouched', if(any(is_stored), 'matched', 'inserted'))",
+        )
+        return rivals.groupBy(*key).agg(*ends).select(*key, "earliest.*", "latest.*", "outcome")
 
     return rule
 
 
+def rule_of(feed: Feed) -> MergeRule:
+    """The rule by which a feed's deliveries are merged into its target."""
+    return latest_delivery_wins if feed.update_columns is None else update_only(feed.update_columns)
+
+
 def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Merge like `batch_wins`, by a join. Of the batch, only the keys are shuffled or broadcast."""
     kept = stored.join(batch.select(*key), list(key), "left_anti")

@@ -16,7 +16,7 @@ from ledgerdock.loading.takeover import take_over_audit_trail
 from ledgerdock.loading.verdicts import Strictness, judge_expected_files
 from ledgerdock.operators.ordered import share_number
 from ledgerdock.plans.history import create_with_history, warehouse_with_history
-from ledgerdock.session import side_by_side
+from ledgerdock.session import at_once, side_by_side
 from ledgerdock.sources.csv_files import CsvArchive, Dialect
 from ledgerdock.sources.table_folder import TableFolder
 from ledgerdock.sources.text_files import write_text_files
@@ -87,8 +87,10 @@ def upsert_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_balance_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the uploaded balance files into a folder, load them from there, and return the balance table."""
     inputs = TableFolder(spark, data_dir)
-    warehouse = warehouse_with_history(inputs, BALANCES)
-    load_feed(warehouse, BALANCES, _unpacked_uploads(inputs, BALANCES, _UNQUOTED).delivery, _GO_ON)
+    warehouse, archive = at_once(
+        spark, lambda: warehouse_with_history(inputs, BALANCES), lambda: _unpacked_uploads(inputs, BALANCES, _UNQUOTED)
+    )
+    load_feed(warehouse, BALANCES, archive.delivery, _GO_ON)
     return warehouse.read(BALANCES)
 
 

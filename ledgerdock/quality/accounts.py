@@ -14,6 +14,7 @@ from ledgerdock.functions.sql import PRECEDING_ROWS, named
 from ledgerdock.operators.as_of import blocks_of
 from ledgerdock.operators.merge import union_all
 from ledgerdock.reports.lookups import chart_versions, currency_versions
+from ledgerdock.session import at_once
 
 _IS_REVERSED = "data_actual_end_date < data_actual_date"
 _STATE = ["account_number", "char_type", "currency_rk", "currency_code"]
@@ -50,8 +51,11 @@ def orphan_accounts(postings: DataFrame, balances: DataFrame, accounts: DataFram
 def unlisted_codes(accounts: DataFrame, currencies: DataFrame, chart: DataFrame) -> DataFrame:
     """Versions whose currency or ledger account is not listed on their first day, or has another code there."""
     blocks = blocks_of(accounts.select("data_actual_date"))
-    listed_currencies = currency_versions(currencies).timeline(["currency_code"], blocks)
-    listed_ledgers = chart_versions(chart).timeline([], blocks)
+    listed_currencies, listed_ledgers = at_once(
+        accounts.sparkSession,
+        lambda: currency_versions(currencies).timeline(["currency_code"], blocks),
+        lambda: chart_versions(chart).timeline([], blocks),
+    )
     checked = listed_currencies.attach(
         accounts, "currency_rk", "data_actual_date", has_currency="true", listed_code="currency_code"
     )

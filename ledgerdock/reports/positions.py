@@ -8,6 +8,7 @@ from ledgerdock.functions.accounting import LEDGER_ACCOUNT, at_rate, total, tota
 from ledgerdock.functions.sql import named
 from ledgerdock.operators.as_of import blocks_of
 from ledgerdock.reports.lookups import account_versions, chart_versions, rate_timeline
+from ledgerdock.session import at_once
 
 CHART_LEVELS = ("chapter", "section_number", "ledger1_account", "ledger_account")
 
@@ -15,11 +16,13 @@ CHART_LEVELS = ("chapter", "section_number", "ledger1_account", "ledger_account"
 def currency_positions(balances: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Per date and currency: assets, liabilities, and their difference in home currency if there is a rate."""
     blocks = blocks_of(balances.select("on_date"))
-    typed = (
-        account_versions(accounts)
-        .timeline(["char_type"], blocks)
-        .attach(balances.dropna(subset=["currency_rk", "balance_out"]), "account_rk", "on_date", char_type="char_type")
+    types, daily_rates = at_once(
+        balances.sparkSession,
+        lambda: account_versions(accounts).timeline(["char_type"], blocks),
+        lambda: rate_timeline(rates, blocks),
     )
+    usable = balances.dropna(subset=["currency_rk", "balance_out"])
+    typed = types.attach(usable, "account_rk", "on_date", char_type="char_type")
     positions = (
         typed.where("char_type IN ('A', 'P')")
         .groupBy("on_date", "currency_rk")
@@ -31,7 +34,7 @@ def currency_positions(balances: DataFrame, accounts: DataFrame, rates: DataFram
             )
         )
     )
-    valued = rate_timeline(rates, blocks).attach(positions, "currency_rk", "on_date", rate="rate")
+    valued = daily_rates.attach(positions, "currency_rk", "on_date", rate="rate")
     return valued.selectExpr("*", f"{total_at_rate('assets - liabilities', 'rate')} AS net_home")
 
 
@@ -42,18 +45,16 @@ def chart_rollup(balances: DataFrame, accounts: DataFrame, chart: DataFrame, rat
     """
     blocks = blocks_of(balances.select("on_date"))
     versions = account_versions(accounts.selectExpr("*", f"{LEDGER_ACCOUNT} AS ledger"))
-    placed = versions.timeline(["char_type", "ledger"], blocks).attach(
-        balances, "account_rk", "on_date", char_type="char_type", ledger="ledger"
-    )
-    placed = (
-        chart_versions(chart)
-        .timeline(CHART_LEVELS, blocks)
-        .attach(placed, "ledger", "on_date", **{level: level for level in CHART_LEVELS})
-        .where("ledger_account IS NOT NULL")
+    ledgers, levels, daily_rates = at_once(
+        balances.sparkSession,
+        lambda: versions.timeline(["char_type", "ledger"], blocks),
+        lambda: chart_versions(chart).timeline(CHART_LEVELS, blocks),
+        lambda: rate_timeline(rates, blocks),
     )
+    placed = ledgers.attach(balances, "account_rk", "on_date", char_type="char_type", ledger="ledger")
+    placed = levels.attach(placed, "ledger", "on_date", **{level: level for level in CHART_LEVELS})
     leaves = (
-        rate_timeline(rates, blocks)
-        .attach(placed, "currency_rk", "on_date", rate="rate")
+        daily_rates.attach(placed.where("ledger_account IS NOT NULL"), "currency_rk", "on_date", rate="rate")
         .selectExpr("*", f"{at_rate('balance_out', 'rate')} AS value")
         .groupBy("on_date", "char_type", *CHART_LEVELS)
         .agg(*named(row_count="count(*)", unvalued="count_if(value IS NULL)", amount="sum(value)"))

@@ -11,6 +11,7 @@ from ledgerdock.functions.accounting import LEDGER_ACCOUNT, at_rate
 from ledgerdock.functions.sql import named
 from ledgerdock.operators.as_of import blocks_of
 from ledgerdock.reports.lookups import account_versions, chart_versions, currency_versions, rate_timeline
+from ledgerdock.session import at_once, side_by_side
 from ledgerdock.storage.scratch import materialize
 
 
@@ -19,8 +20,11 @@ def account_register(
 ) -> DataFrame:
     """The accounts in force on a day, with their currency, ledger account and last known balance."""
     on_day = f"DATE '{day}'"
-    codes = materialize(currency_versions(currencies).in_force_on(on_day).select("currency_rk", "code_iso_char"))
-    names = materialize(chart_versions(chart).in_force_on(on_day).select("ledger_account", "ledger_account_name"))
+    listed = [
+        currency_versions(currencies).in_force_on(on_day).select("currency_rk", "code_iso_char"),
+        chart_versions(chart).in_force_on(on_day).select("ledger_account", "ledger_account_name"),
+    ]
+    codes, names = side_by_side(accounts.sparkSession, materialize, listed)
     last_balances = (
         balances.where(f"on_date <= {on_day} AND balance_out IS NOT NULL")
         .groupBy("account_rk")
@@ -41,8 +45,11 @@ def account_register(
 def enriched_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Each posting's key with, for both sides, the account's number and currency and the amount in home currency."""
     blocks = blocks_of(postings.select("oper_date"))
-    versions = account_versions(accounts).timeline(["account_number", "currency_rk"], blocks)
-    daily_rates = rate_timeline(rates, blocks)
+    versions, daily_rates = at_once(
+        postings.sparkSession,
+        lambda: account_versions(accounts).timeline(["account_number", "currency_rk"], blocks),
+        lambda: rate_timeline(rates, blocks),
+    )
     enriched, columns = postings, list(POSTINGS.key)
     for side in ("debet", "credit"):
         number, currency, rate = f"{side}_account_number", f"{side}_currency_rk", f"{side}_rate"

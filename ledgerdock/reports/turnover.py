@@ -12,6 +12,7 @@ from ledgerdock.operators.as_of import Versions, blocks_around
 from ledgerdock.operators.by_date import count_by_date
 from ledgerdock.operators.merge import union_all
 from ledgerdock.reports.lookups import daily_movements, posting_sides, rate_timeline
+from ledgerdock.session import at_once
 from ledgerdock.storage.tables import DatedTable
 from ledgerdock.storage.warehouse import Warehouse
 
@@ -84,10 +85,15 @@ def turnover_sheet(postings: DataFrame, balances: DataFrame, accounts: DataFrame
     until_next = "date_sub(lead(data_actual_date) OVER (PARTITION BY account_rk ORDER BY data_actual_date), 1)"
     latest = accounts.selectExpr("*", f"{until_next} AS latest_until", f"{LEDGER_ACCOUNT} AS ledger_account")
     versions = Versions(latest, "account_rk", "data_actual_date", "latest_until")
-    entries = versions.timeline(["currency_rk", "ledger_account"], blocks).attach(
+    ledgers, daily_rates = at_once(
+        postings.sparkSession,
+        lambda: versions.timeline(["currency_rk", "ledger_account"], blocks),
+        lambda: rate_timeline(rates, blocks),
+    )
+    entries = ledgers.attach(
         entries, "account_rk", "last_day(month_start)", currency_rk="currency_rk", ledger_account="ledger_account"
     )
-    entries = rate_timeline(rates, blocks).attach(entries, "currency_rk", "day", rate="rate")
+    entries = daily_rates.attach(entries, "currency_rk", "day", rate="rate")
     return (
         entries.selectExpr("*", f"{at_rate('amount', 'rate')} AS value")
         .groupBy("month_start", *named(ledger_account=f"nvl(ledger_account, {NO_LEDGER_ACCOUNT})"))

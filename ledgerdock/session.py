@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextvars import copy_context
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -54,5 +55,13 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Sequ
         return job(item)
 
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as threads:
-        futures = [threads.submit(inheritable_thread_target(spark)(run), *entry) for entry in enumerate(items)]
+        futures = [
+            threads.submit(copy_context().run, inheritable_thread_target(spark)(run), number, item)
+            for number, item in enumerate(items)
+        ]
     return [future.result() for future in futures]
+
+
+def at_once(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, run `side_by_side`."""
+    return side_by_side(spark, lambda step: step(), steps)

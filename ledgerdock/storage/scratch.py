@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -21,12 +23,29 @@ from ledgerdock.storage.files import SharedPath
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free, on leaving, the scratch space that was taken inside. Results that lie there cannot be read afterwards."""
+    with ExitStack() as clean_ups:
+        clean_ups.callback(_scope.reset, _scope.set(clean_ups))
+        yield
+
+
+def at_end_of_scope(clean_up: Callable[[], object]) -> None:
+    """Have something done when the enclosing `scratch_scope` is left, if there is one."""
+    if (clean_ups := _scope.get()) is not None:
+        clean_ups.callback(clean_up)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """Make a new folder under ``spark.checkpoint.dir``. It lasts until the `scratch_scope` or the application ends."""
     folder = SharedPath(spark, f"{_checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}")
     folder.make_folder()
     folder.delete_at_exit()
+    at_end_of_scope(folder.delete)
     return folder.absolute()
 
 

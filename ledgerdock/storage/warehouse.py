@@ -16,7 +16,7 @@ from ledgerdock.feeds import FEEDS, ORIGIN, Feed
 from ledgerdock.functions.sql import Columns, named, text_literal
 from ledgerdock.storage.files import SharedPath
 from ledgerdock.storage.locks import hold_any
-from ledgerdock.storage.scratch import scratch_folder
+from ledgerdock.storage.scratch import at_end_of_scope, scratch_folder
 from ledgerdock.storage.tables import DatedTable, SchemaDriftError, SnapshotTable, Table
 
 logger = logging.getLogger(__name__)
@@ -71,7 +71,14 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in scratch space, for rehearsals and one-off jobs."""
-        return cls(spark, scratch_folder(spark, "warehouse"), prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
+        warehouse = cls(spark, scratch_folder(spark, "warehouse"), prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
+
+        def leave_catalog() -> None:
+            for layer in warehouse._layers:
+                spark.sql(f"DROP DATABASE IF EXISTS {warehouse.prefix}{layer} CASCADE")
+
+        at_end_of_scope(leave_catalog)
+        return warehouse
 
     def create(self, feeds: Iterable[Feed] = FEEDS) -> list[SchemaDriftError]:
         """Create the namespaces, targets and audit table that are absent.

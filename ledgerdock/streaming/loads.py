@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerdock.feeds import ORIGIN, Feed
 from ledgerdock.functions.sql import named, text_literal
 from ledgerdock.operators.conform import invalid_rows, typed_rows, valid_rows
-from ledgerdock.operators.merge import latest_delivery_wins
+from ledgerdock.operators.merge import rule_of
 from ledgerdock.storage.audit import LOADED, Attempt, append_audit, audit_rows_of
 from ledgerdock.storage.tables import DatedTable, Table
 from ledgerdock.storage.warehouse import DETAIL, LOGS, STAGING
@@ -39,7 +39,7 @@ class UpsertStream:
         warehouse, attempt = self._streams.warehouse, Attempt(run_id=self.name)
         staged = warehouse.replace(STAGING, self.name, typed)
         with warehouse.locked(self._feed.name):
-            self.target.merge(staged.where("reasons IS NULL"), latest_delivery_wins)
+            self.target.merge(staged.where("reasons IS NULL").drop("reasons"), rule_of(self._feed))
         if audit_rows_of(warehouse, self.name).where(f"batch_id = {batch_id}").isEmpty():
             outcome = named(
                 table_name=text_literal(self._feed.name),

@@ -105,7 +105,7 @@ def test_null_tokens_can_be_switched_off_for_a_field(spark):
 
 
 @pytest.mark.parametrize("key", [("day", "absent"), ("number",)])
-def test_a_feed_needs_a_declared_key_with_a_date(key):
+def test_a_feed_stored_by_date_needs_a_declared_key_with_a_date(key):
     with pytest.raises(ValueError, match="the key of limits"):
         Feed("limits", (Field("day", DATE), Field("number", INT)), key)
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import logging
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 import pytest
 
-from ledgerdock.feeds import ACCOUNTS, BALANCES, CURRENCIES, EXCHANGE_RATES, FEEDS
+from ledgerdock.feeds import ACCOUNTS, BALANCES, CURRENCIES, EXCHANGE_RATES, FEEDS, Feed
+from ledgerdock.functions.field_types import INT, Field, Text
 from ledgerdock.functions.sql import named
 from ledgerdock.loading.loader import LoadError, LoadOptions, load_all, load_feed
 from ledgerdock.loading.verdicts import Strictness, judge_files
@@ -44,6 +46,20 @@ def test_corrections_replace_rows_whole_and_an_older_file_cannot_undo_them(wareh
     assert bag(staging.select("file_id")) == bag([(1,)] * 4)
 
 
+def test_a_feed_can_limit_what_corrections_overwrite(spark, warehouse):
+    feed = replace(BALANCES, update_columns=("balance_out",))
+    for file_id, record in enumerate(["09.02.2024;1;34;10", "09.02.2024;1;35;"]):
+        load_feed(warehouse, feed, partial(delivery, spark, {file_id: [record]}))
+    assert bag(warehouse.read(feed).select("currency_rk", "balance_out")) == bag([(34, None)])
+
+
+def test_declaring_a_feed_is_enough_to_load_it(spark, warehouse):
+    offices = Feed("offices", (Field("code", Text(4)), Field("staff", INT)), key=("code",), stored_by_date=False)
+    summary = load_all(warehouse, partial(delivery, spark, {1: ["007;3", "7;4", "007;5"]}), feeds=[offices])
+    assert bag(summary) == bag([("offices", 1, 0, 0, 2, 2)])
+    assert bag(warehouse.read(offices)) == bag([("007", 3), ("7", 4)])
+
+
 def test_refused_files_are_audited_before_the_error_and_leave_no_trace(warehouse):
     load(warehouse, {1: [balance(1, 1)]})
     before = data_files(warehouse.target(BALANCES))

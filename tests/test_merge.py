@@ -50,13 +50,16 @@ def test_upsert_replaces_whole_rows_and_can_be_repeated(spark, stored, batch):
 
 
 @few_examples
-@given(states, states)
-def test_restricted_upsert_overwrites_only_the_listed_columns(spark, stored, batch):
+@given(states, lines)
+def test_restricted_upsert_equals_applying_file_after_file(spark, stored, delivered):
+    rows = [(file_id, row_no, key, a, row_no) for (file_id, row_no), (key, a) in delivered.items()]
     expected = {key: (*row, "untouched") for key, row in stored.items()}
-    for key, (a, b) in batch.items():
-        expected[key] = (stored[key][0], b, "matched") if key in stored else (a, b, "inserted")
-    stored_rows, batch_rows = frame(spark, ROW, rows_of(stored)), frame(spark, ROW, rows_of(batch))
-    assert bag(merge_rows(stored_rows, batch_rows, ["k"], update_only(["b"]))) == bag(rows_of(expected))
+    for file_id in (1, 2, 3):
+        for _, _, key, a, b in applied_in_order(row for row in rows if row[0] == file_id):
+            expected[key] = (a, expected[key][1] if key in expected else b, "matched" if key in stored else "inserted")
+    batch = frame(spark, {**DELIVERED, "b": "int"}, rows)
+    merged = merge_rows(frame(spark, ROW, rows_of(stored)), batch, ["k"], update_only(["a"]))
+    assert bag(merged.select(*ROW, "outcome")) == bag(rows_of(expected))
 
 
 @few_examples

@@ -13,9 +13,10 @@ from pyspark.errors import PySparkException
 
 from ledgerdock.feeds import BALANCES, CURRENCIES
 from ledgerdock.operators import by_date
-from ledgerdock.operators.merge import batch_wins, update_only
+from ledgerdock.operators.merge import batch_wins
 from ledgerdock.session import side_by_side
 from ledgerdock.storage import locks, scratch
+from ledgerdock.storage.files import SharedPath
 from ledgerdock.storage.tables import DatedTable, SchemaDriftError, SnapshotTable
 from ledgerdock.storage.warehouse import DETAIL, MARTS, Warehouse
 from tests.balances import data_files
@@ -55,12 +56,6 @@ def test_a_huge_date_is_split_and_small_ones_share_a_task_within_one_shuffle(spa
     assert [size for _, size in spread.groupBy(by_date.TASK).count().collect()] == pytest.approx([500] * 40, rel=0.2)
 
 
-def test_merge_can_update_some_columns_only(spark, warehouse):
-    table = stocked(warehouse, DatedTable)
-    table.merge(frame(spark, COLUMNS, BATCH), update_only(["b"]), rows_per_key=1)
-    assert bag(table.read_dates([TUESDAY])) == bag([(TUESDAY, 1, 0, 0), (TUESDAY, 2, 0, None)])
-
-
 def test_only_the_files_of_a_batchs_dates_are_read(spark, warehouse):
     rivals = stocked(warehouse, DatedTable).read_rivals(frame(spark, COLUMNS, BATCH))
     assert {path.split("/")[-2] for path in rivals.inputFiles()} == {f"day={TUESDAY}"}
@@ -145,6 +140,17 @@ def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in result.rows.inputFiles())
 
 
+def test_a_scope_frees_the_scratch_space_taken_inside_and_no_other(spark):
+    outside = scratch.materialize(spark.range(3)).rows
+    with scratch.scratch_scope():
+        (temporary,) = side_by_side(spark, Warehouse.temporary, [spark])
+        table = temporary.target(BALANCES)
+        assert spark.catalog.tableExists(table.name)
+    assert not spark.catalog.databaseExists(f"{temporary.prefix}{DETAIL}")
+    assert not SharedPath(spark, temporary.root).exists()
+    assert outside.count() == 3
+
+
 @pytest.mark.parametrize("limit", [None, "MAX_BROADCAST_ROWS", "MAX_BROADCAST_BYTES"])
 def test_a_result_is_broadcast_only_within_both_limits(spark, settings, monkeypatch, limit):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
