@@ -38,21 +38,19 @@ def load_with_quarantine(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     target = warehouse.target(feed)
     with staged_rows(warehouse, delivery) as staged, warehouse.locked(feed.name):
         sound = staged.where("reasons IS NULL").drop("reasons")
-        outcomes = _line_outcomes(staged, sound, target.read_rivals(sound), feed)
-        lines = materialize(outcomes, losers="nvl(sum(copies - int(outcome != 'superseded')), 0)")
-        faulty = _as_delivered(lines.rows.where("reasons IS NOT NULL"), delivery)
-        quarantine_table(warehouse, feed).append_new(faulty)
-        target.merge(sound, rule_of(feed), rows_per_key=lines.measures["losers"] + 1)
+        lines = materialize(_line_outcomes(staged, sound, target.read_rivals(sound), feed)).rows
+        quarantine_table(warehouse, feed).append_new(_as_delivered(lines.where("reasons IS NOT NULL"), delivery))
+        target.merge(sound, rule_of(feed))
     files = tally_files(
         delivery,
-        lines.rows,
+        lines,
         summary="count_if(reasons IS NULL) || ' rows loaded, ' || count(reasons) || ' quarantined'",
         rows_read="sum(copies)",
         rows_written="count_if(reasons IS NULL)",
         rows_quarantined="count(reasons)",
     )
     append_audit(warehouse, files, attempt)
-    return lines.rows
+    return lines
 
 
 def _line_outcomes(staged: DataFrame, sound: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.sql import row_hash
+from ledgerdock.limits import ROWS_PER_TASK
 
-ROWS_PER_TASK = 2_000_000
 # A small batch is shared among this many tasks at most, so that its files do not get tiny.
 MAX_TASKS_FOR_FEW_ROWS = 32
 
@@ -37,7 +37,8 @@ def spread_by_date(rows: DataFrame, column: str, key: Sequence[str], counts: Map
     """
     spark = rows.sparkSession
     total = sum(counts.values())
-    tasks = max(math.ceil(total / ROWS_PER_TASK), min(spark.sparkContext.defaultParallelism, MAX_TASKS_FOR_FEW_ROWS))
+    at_least = min(spark.sparkContext.defaultParallelism, MAX_TASKS_FOR_FEW_ROWS)
+    tasks = max(math.ceil(total / ROWS_PER_TASK.of(spark)), at_least)
     starts = accumulate(counts.values(), initial=0)
     spans = ", ".join(f"(DATE '{day}', {start}L, {count}L)" for (day, count), start in zip(counts.items(), starts))
     calendar = F.broadcast(spark.sql(f"VALUES {spans} AS spans({column}, _start, _count)"))

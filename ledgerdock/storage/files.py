@@ -13,6 +13,7 @@ class SharedPath:
     """A path on the cluster's shared storage."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,6 +25,10 @@ class SharedPath:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
 
+    def child(self, name: str) -> SharedPath:
+        """The path of a name in this folder."""
+        return SharedPath(self._spark, f"{self.absolute()}/{name}")
+
     def child_names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():

@@ -8,15 +8,19 @@ ticket of a run that died goes stale and is stepped over; nobody removes another
 from __future__ import annotations
 
 import itertools
+import logging
 import threading
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from ledgerdock.storage.files import SharedPath
 
+logger = logging.getLogger(__name__)
+
 STALE_AFTER_SECONDS = 600
 _REFRESH_SECONDS = 30
 _FIRST_PAUSE_SECONDS = 0.02
@@ -31,7 +35,10 @@ def hold_any(spark: SparkSession, folder: str, names: Sequence[str]) -> Iterator
 
     def keep_fresh() -> None:
         while not released.wait(_REFRESH_SECONDS):
-            ticket.touch()
+            try:
+                ticket.touch()
+            except Py4JJavaError:
+                logger.warning("could not refresh the lock %s; trying again", name, exc_info=True)
 
     refresher = threading.Thread(target=keep_fresh, name=f"lock-{name}", daemon=True)
     refresher.start()

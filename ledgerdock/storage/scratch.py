@@ -18,11 +18,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.sql import named
+from ledgerdock.limits import BROADCAST_BYTES, BROADCAST_ROWS
 from ledgerdock.storage.files import SharedPath
 
-MAX_BROADCAST_ROWS = 1_000_000
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -75,7 +73,8 @@ class Materialized:
         They are broadcast if they measured small. Otherwise they enter the join through a shuffle
         of their own, which is the form in which adaptive execution can split a hot key.
         """
-        small = self.row_count <= MAX_BROADCAST_ROWS and self.byte_count <= MAX_BROADCAST_BYTES
+        spark = self.rows.sparkSession
+        small = self.row_count <= BROADCAST_ROWS.of(spark) and self.byte_count <= BROADCAST_BYTES.of(spark)
         return F.broadcast(self.rows) if small else self.rows
 
 

@@ -10,20 +10,24 @@ from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.sql import Columns, is_on_dates, no_rows, schema_text, text_literal
+from ledgerdock.limits import BROADCAST_ROWS, ROWS_PER_KEY
 from ledgerdock.operators import by_date
 from ledgerdock.operators.dedupe import dedupe_by_key
 from ledgerdock.operators.merge import MergeRule, merge_rows, rival_rows, rows_with_new_keys
-from ledgerdock.storage import scratch
 from ledgerdock.storage.files import SharedPath
 
+# Where Spark keeps the new partitions of an overwrite until it moves them into place.
+_UNCOMMITTED_PREFIX = ".spark-staging-"
+
 
 class SchemaDriftError(RuntimeError):
-    """A table exists with other columns than declared. It is never migrated."""
+    """A table exists with other columns than declared, or in another folder. It is never migrated."""
 
 
 @dataclass
@@ -54,6 +58,7 @@ class Table:
         """Create the table if absent, taking over any files that are in its folder already."""
         if self.spark.catalog.tableExists(self.name):
             self._check_columns(self.spark.table(self.name))
+            self._check_location()
             return
         if self.has_files():
             self._check_columns(self.spark.read.parquet(self._data_folder()))
@@ -108,6 +113,12 @@ class Table:
                 f"{self.name} lacks ({schema_text(lacking)}) and has ({schema_text(surplus)}) instead"
             )
 
+    def _check_location(self) -> None:
+        details = {name: value for name, value, _ in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
+        found = SharedPath(self.spark, unquote(details["Location"])).absolute()
+        if not f"{found}/".startswith(f"{self.location}/"):
+            raise SchemaDriftError(f"{self.name} lies in {found}, not in {self.location}; choose another prefix")
+
     def _partitioning(self) -> str:
         return ""
 
@@ -133,19 +144,14 @@ class DatedTable(Table):
 
     def dates(self) -> set[date]:
         """The dates that have rows."""
-        prefix = f"{self.date_column}="
-        names = SharedPath(self.spark, self.location).child_names()
-        return {date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
+        return self._dates_among(SharedPath(self.spark, self.location).child_names())
 
     def read(self) -> DataFrame:
         return super().read().select(*self.stored_columns)
 
     def read_dates(self, dates: Iterable[date]) -> DataFrame:
         """The rows of some dates. The folders of other dates are not even listed."""
-        folders = [f"{self.location}/{self.date_column}={day}" for day in sorted(self.dates() & set(dates))]
-        if not folders:
-            return no_rows(self.spark, self.stored_columns)
-        return self._reader().option("basePath", self.location).parquet(*folders).select(*self.stored_columns)
+        return self._read_folders(self.dates() & set(dates))
 
     def read_rivals(self, batch: DataFrame) -> DataFrame:
         return self.read_dates(self._count(batch))
@@ -177,9 +183,9 @@ class DatedTable(Table):
         counts = self._count(batch)
         if not counts:
             return set()
-        revisited = self.dates() & counts.keys()
-        stored, unaffected = self.read_dates(revisited), no_rows(self.spark, self.stored_columns)
-        if sum(counts[day] for day in revisited) <= scratch.MAX_BROADCAST_ROWS:
+        revisited = self._repaired_dates() & counts.keys()
+        stored, unaffected = self._read_folders(revisited), no_rows(self.spark, self.stored_columns)
+        if sum(counts[day] for day in revisited) <= BROADCAST_ROWS.of(self.spark):
             keys = F.broadcast(batch.where(is_on_dates(self.date_column, revisited)).select(*self.key))
             stored, unaffected = (stored.join(keys, list(self.key), how) for how in ("left_semi", "left_anti"))
         else:
@@ -188,13 +194,42 @@ class DatedTable(Table):
         rivals = rival_rows(stored, batch)
         # A task holds few dates, so its sort is quicker if it looks at the rest of the key first.
         key = sorted(self.key, key=lambda name: name == self.date_column)
-        if rows_per_key is not None and rows_per_key <= by_date.ROWS_PER_TASK:
+        if rows_per_key is not None and rows_per_key <= ROWS_PER_KEY.of(self.spark):
             merged = rule(self._spread(rivals, counts), [*key, by_date.TASK])
         else:
             merged = self._spread(rule(rivals, key), counts)
         self._write(self._conform(merged).unionByName(unaffected), "overwrite", counts)
         return set(counts)
 
+    def _repaired_dates(self) -> set[date]:
+        """Like `dates`, after putting back any that a dead writer had removed and not yet replaced.
+
+        An overwrite commits date by date, deleting the old folder and then moving the new one in. If the
+        application dies in between, the new folder is the only copy of that date's rows.
+        """
+        root = SharedPath(self.spark, self.location)
+        names = root.child_names()
+        dates = self._dates_among(names)
+        leftovers = [root.child(name) for name in names if name.startswith(_UNCOMMITTED_PREFIX)]
+        for leftover in sorted(leftovers, key=SharedPath.age_in_seconds):
+            for day in self._dates_among(leftover.child_names()) - dates:
+                leftover.child(self._folder_name(day)).move_to(root.child(self._folder_name(day)))
+                dates.add(day)
+        return dates
+
+    def _folder_name(self, day: date) -> str:
+        return f"{self.date_column}={day}"
+
+    def _dates_among(self, names: Iterable[str]) -> set[date]:
+        prefix = f"{self.date_column}="
+        return {date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
+
+    def _read_folders(self, dates: set[date]) -> DataFrame:
+        if not dates:
+            return no_rows(self.spark, self.stored_columns)
+        folders = [f"{self.location}/{self._folder_name(day)}" for day in sorted(dates)]
+        return self._reader().option("basePath", self.location).parquet(*folders).select(*self.stored_columns)
+
     def _count(self, rows: DataFrame) -> Counter[date]:
         return Counter(by_date.count_by_date(rows, self.date_column))
 

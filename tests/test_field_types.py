@@ -64,9 +64,11 @@ def near_misses(*texts):
     ],
     ids=["date", "integer", "amount", "rate", "text"],
 )
-def test_values_follow_the_plain_rule(spark, kind, plain, examples):
+def test_values_follow_the_plain_rule(spark, settings, kind, plain, examples):
+    settings({"spark.sql.codegen.wholeStage": "true"})
     texts = near_misses(*examples)
-    typed = frame(spark, {"cell": "string"}, zip(texts)).selectExpr("cell", f"{Field('cell', kind).value} AS value")
+    cells = frame(spark, {"cell": "string"}, zip(texts)).repartition(2)
+    typed = cells.selectExpr("cell", f"{Field('cell', kind).value} AS value")
     assert dict(typed.collect()) == {text: plain(text) for text in texts}
 
     respelled = typed.where("value IS NOT NULL").selectExpr("value", kind.spell("value"))

@@ -6,15 +6,16 @@ import pytest
 
 from ledgerdock.feeds import ORIGIN
 from ledgerdock.functions.sql import named
+from ledgerdock.limits import BROADCAST_ROWS
 from ledgerdock.quality.bookings import unbalanced_postings
 from ledgerdock.quality.models import fit_amount_models, score_amounts
 from ledgerdock.reports.registers import enriched_postings
 from ledgerdock.reports.turnover import turnover_sheet
-from ledgerdock.storage import scratch
 from tests.support import bag, executed_plan
 
 # Adaptive execution, scaled down to a few thousand rows.
 WITHOUT_BROADCASTS = {
+    BROADCAST_ROWS.name: "0",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
@@ -55,13 +56,12 @@ def tables(spark):
 
 
 @pytest.mark.parametrize("report", REPORTS)
-def test_hot_account_is_split_and_the_result_stays_the_same(tables, settings, monkeypatch, report):
+def test_hot_account_is_split_and_the_result_stays_the_same(tables, settings, report):
     def exact_columns(result):
         return bag(result.select(*(name for name, sql_type in result.dtypes if sql_type != "double")))
 
     expected = exact_columns(REPORTS[report](tables))
     settings(WITHOUT_BROADCASTS)
-    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 0)
     result = REPORTS[report](tables)
     plan = executed_plan(result)
     assert "Broadcast" not in plan

@@ -18,13 +18,21 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from ledgerdock.limits import BROADCAST_ROWS, ROWS_PER_KEY
 from ledgerdock.plans import file_checks_sql, loads_sql, screening_sql
 from ledgerdock.plans.catalog import JOBS
 from tests.support import run_sql
 
 JOBS_AT_ONCE = 6
 
-pytestmark = pytest.mark.parametrize("tables", ["odd", "sample", "empty"])
+# The sample takes the paths for small data, in generated code. The hostile tables take those for large data.
+SETTINGS_BY_TABLES = {
+    "sample": {"spark.sql.codegen.wholeStage": "true"},
+    "odd": {BROADCAST_ROWS.name: "0", ROWS_PER_KEY.name: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"},
+    "empty": {},
+}
+
+pytestmark = pytest.mark.parametrize("tables", SETTINGS_BY_TABLES)
 
 
 def _sql_of(name: str) -> str | None:
@@ -48,7 +56,10 @@ def outcomes(
     """The jobs of the selected tests, run side by side, since one small job cannot keep the machine busy."""
 
     def run(job: str, tables: str) -> Outcome:
-        result = JOBS[job](spark, str(table_folders[tables]))
+        session = spark.newSession()
+        for name, value in SETTINGS_BY_TABLES[tables].items():
+            session.conf.set(name, value)
+        result = JOBS[job](session, str(table_folders[tables]))
         return Outcome(result.toArrow(), result._jdf.queryExecution().executedPlan().toString())
 
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
@@ -92,7 +103,7 @@ def test_result_equals_sql(outcome, rows, job, tables, table_folders):
 
 
 @_of_job(*JOBS)
-def test_plan_stays_in_the_jvm_and_pairs_rows_only_by_key(outcome):
+def test_final_plan_stays_in_the_jvm_and_pairs_rows_only_by_key(outcome):
     for operator in ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert operator not in outcome.plan
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from ledgerdock.feeds import BALANCES, CURRENCIES
+from ledgerdock.limits import BROADCAST_BYTES, BROADCAST_ROWS, ROWS_PER_TASK
 from ledgerdock.operators import by_date
 from ledgerdock.operators.merge import batch_wins
 from ledgerdock.session import side_by_side
@@ -35,10 +36,10 @@ def stocked(warehouse, kind, **options):
     return table
 
 
-@pytest.mark.parametrize("broadcast_limit", [1000, 0], ids=["few corrections", "many corrections"])
+@pytest.mark.parametrize("broadcast_limit", ["1000", "0"], ids=["few corrections", "many corrections"])
 @pytest.mark.parametrize("rows_per_key", [1, None], ids=["unique keys", "any keys"])
-def test_merge_rewrites_only_the_dates_that_it_touches(spark, warehouse, monkeypatch, broadcast_limit, rows_per_key):
-    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", broadcast_limit)
+def test_merge_rewrites_only_the_dates_that_it_touches(spark, warehouse, settings, broadcast_limit, rows_per_key):
+    settings({BROADCAST_ROWS.name: broadcast_limit})
     table = stocked(warehouse, DatedTable)
     before = data_files(table)
     assert table.merge(frame(spark, COLUMNS, BATCH), batch_wins, rows_per_key) == {TUESDAY, FRIDAY}
@@ -46,8 +47,8 @@ def test_merge_rewrites_only_the_dates_that_it_touches(spark, warehouse, monkeyp
     assert {path.parent.name for path, _ in before.items() & data_files(table).items()} == {f"day={MONDAY}"}
 
 
-def test_a_huge_date_is_split_and_small_ones_share_a_task_within_one_shuffle(spark, monkeypatch):
-    monkeypatch.setattr(by_date, "ROWS_PER_TASK", 500)
+def test_a_huge_date_is_split_and_small_ones_share_a_task_within_one_shuffle(spark, settings):
+    settings({ROWS_PER_TASK.name: "500"})
     rows = spark.range(20_000).selectExpr(f"date_add(DATE '{MONDAY}', int(greatest(id div 100, 149))) AS day", "id")
     spread = by_date.spread_by_date(rows, "day", ["day", "id"], by_date.count_by_date(rows, "day"))
     files = spread.groupBy(by_date.TASK, "day").count()
@@ -74,6 +75,19 @@ def test_a_write_that_fails_changes_nothing_and_can_be_repeated(spark, warehouse
     assert bag(table.read()) == bag(STORED[:2] + BATCH)
 
 
+def test_repeating_a_merge_that_died_within_its_commit_loses_no_stored_row(spark, warehouse):
+    table, batch = stocked(warehouse, DatedTable), frame(spark, COLUMNS, BATCH)
+    table.merge(batch, batch_wins)
+    root = SharedPath(spark, table.location)
+    uncommitted = root.child(".spark-staging-1")
+    uncommitted.make_folder()
+    for day in (TUESDAY, FRIDAY):
+        root.child(f"day={day}").move_to(uncommitted.child(f"day={day}"))
+
+    table.merge(batch, batch_wins)
+    assert bag(table.read()) == bag(STORED[:2] + BATCH)
+
+
 def test_a_reader_keeps_its_snapshot_while_the_next_is_published(spark, warehouse):
     table = stocked(warehouse, SnapshotTable)
     reader = table.read()
@@ -99,6 +113,14 @@ def test_a_new_catalog_finds_the_tables_in_their_folders(spark, warehouse):
     assert bag(spark.table(elsewhere.target(BALANCES).name).select(*BALANCES.columns)) == bag([row])
 
 
+def test_two_warehouses_cannot_share_a_catalog_name(spark, warehouse, tmp_path):
+    first, second = (Warehouse(spark, str(tmp_path / name), warehouse.prefix) for name in ("main site", "main site 2"))
+    first.target(CURRENCIES)
+    Warehouse(spark, first.root, first.prefix).target(CURRENCIES)
+    with pytest.raises(SchemaDriftError, match="choose another prefix"):
+        second.target(CURRENCIES)
+
+
 def test_a_table_with_other_columns_is_reported_and_left_alone(spark, warehouse):
     name = f"{warehouse.namespace(DETAIL)}.{CURRENCIES.name}"
     spark.sql(f"CREATE TABLE {name} USING parquet AS SELECT 36 AS currency_code")
@@ -151,10 +173,10 @@ def test_a_scope_frees_the_scratch_space_taken_inside_and_no_other(spark):
     assert outside.count() == 3
 
 
-@pytest.mark.parametrize("limit", [None, "MAX_BROADCAST_ROWS", "MAX_BROADCAST_BYTES"])
-def test_a_result_is_broadcast_only_within_both_limits(spark, settings, monkeypatch, limit):
+@pytest.mark.parametrize("limit", [None, BROADCAST_ROWS.name, BROADCAST_BYTES.name])
+def test_a_result_is_broadcast_only_within_both_limits(spark, settings, limit):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     if limit:
-        monkeypatch.setattr(scratch, limit, 9)
+        settings({limit: "9"})
     joined = spark.range(100).join(scratch.materialize(spark.range(10)).join_side, "id")
     assert ("Broadcast" in executed_plan(joined)) == (limit is None)
