@@ -8,7 +8,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.feeds import ACCOUNTS, BALANCES, CURRENCIES, EXCHANGE_RATES, FEEDS, LEDGER_ACCOUNTS, POSTINGS, Feed
 from ledgerdock.loading.loader import LoadError, LoadOptions, load_all
@@ -115,7 +115,7 @@ def _export(options: argparse.Namespace) -> int:
 
 def _run(options: argparse.Namespace) -> int:
     """Run a named job on a folder of input tables."""
-    return _hand_over(JOBS[options.job](build_session(), options.tables), options.output)
+    return _hand_over(JOBS[options.job](_session(options), options.tables), options.output)
 
 
 def _jobs(_: argparse.Namespace) -> int:
@@ -125,8 +125,17 @@ def _jobs(_: argparse.Namespace) -> int:
     return 0
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    return build_session(settings=dict(options.conf))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _warehouse(options: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(), options.warehouse, options.prefix)
+    return Warehouse(_session(options), options.warehouse, options.prefix)
 
 
 def _source(warehouse: Warehouse, options: argparse.Namespace) -> Source:
@@ -148,6 +157,9 @@ def _hand_over(result: DataFrame, output: str | None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerdock", description=__doc__)
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting to override"
+    )
     commands = parser.add_subparsers(required=True)
 
     in_warehouse = argparse.ArgumentParser(add_help=False)

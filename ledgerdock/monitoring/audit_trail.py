@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.sql import named
-from ledgerdock.operators.ordered import with_preceding, with_sort_position
+from ledgerdock.operators.ordered import with_running_sum
 from ledgerdock.operators.templates import learn_templates, masked
 from ledgerdock.storage.audit import READ_OK, TARGET_UPDATED
 from ledgerdock.storage.scratch import materialize
@@ -16,7 +16,6 @@ WAS_READ = f"(contains(condition_text, '{READ_OK}') IS TRUE)"
 BANK_TIME_ZONE = "Europe/Moscow"
 
 _TIMES = ("time_start_load", "time_end_load")
-_MICROS_PER_MINUTE = 60_000_000
 
 
 def in_local_time(audit: DataFrame, time_zone: str = BANK_TIME_ZONE) -> DataFrame:
@@ -55,8 +54,7 @@ def failure_streaks(audit: DataFrame, min_failures: int = 2) -> DataFrame:
     attempts = audit.dropna(subset=["csv_path", "time_start_load"]).selectExpr(
         "csv_path", "time_start_load AS start", "id", f"{SUCCEEDED} AS ok"
     )
-    in_order = with_sort_position(attempts, ["csv_path", "start", "id"], "position")
-    runs = with_preceding(in_order, ["csv_path"], "position", sums={"successes": "int(ok)"})
+    runs = with_running_sum(attempts, ["csv_path"], ["start", "id"], successes="int(ok)")
     return (
         runs.groupBy("csv_path", "successes")
         .agg(
@@ -92,9 +90,7 @@ def overlapping_attempts(audit: DataFrame) -> DataFrame:
         .groupBy("table_name", "scope", "instant")
         .agg(*named(starts="count_if(is_start)", ends="count_if(NOT is_start)"))
     )
-    running = with_preceding(
-        changes, ["table_name", "scope"], "instant", sums={"before": "starts - ends"}, chunk_size=_MICROS_PER_MINUTE
-    )
+    running = with_running_sum(changes, ["table_name", "scope"], ["instant"], before="starts - ends")
     at_starts = running.where("starts > 0").selectExpr(
         "table_name", "scope", "instant", "before + starts - ends - 1 AS others"
     )

@@ -33,6 +33,7 @@ def with_preceding(
     """Add sums and maxima over the rows that come before each row in its group.
 
     Args:
+        rows: They are read twice.
         group: Columns without nulls.
         position: An integer column that orders a group and is unique within it.
         sums: New column names with the expressions to add up; 0 for a group's first row.
@@ -70,6 +71,11 @@ def with_sort_position(rows: DataFrame, order: Sequence[str], name: str) -> Data
     return materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())).rows
 
 
+def with_running_sum(rows: DataFrame, group: Sequence[str], order: Sequence[str], **sums: str) -> DataFrame:
+    """Like `with_preceding`, for any ``order``. Chunks follow the added sort ``position``, so no burst crowds one."""
+    return with_preceding(with_sort_position(rows, [*group, *order], "position"), group, "position", sums=sums)
+
+
 def with_serial_numbers(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
     """Number all rows in ``order`` without gaps. Only one count per sorted partition is collected."""
     placed = with_sort_position(rows, order, "_position").selectExpr(

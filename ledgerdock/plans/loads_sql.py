@@ -100,6 +100,8 @@ SELECT file_id, row_no, count(*) AS copies,
        reasons
 FROM lines GROUP BY ALL"""
 
+EARLIER_AUDIT_IDS = "SELECT id FROM load_audit ORDER BY id"
+
 # Audit ids may have gaps, so this states every column of `append_load_audit` but ``audit_id``.
 EXPECTED_FILE_OUTCOMES = f"""
 WITH {for_all_feeds(judged)},

@@ -93,3 +93,5 @@ FROM attempts a JOIN attempts b
 ON a.table_name = b.table_name AND a.id <> b.id
    AND b.time_start_load <= a.time_start_load AND a.time_start_load < b.time_end_load
 GROUP BY a.id, a.table_name"""
+
+FAILED_ATTEMPTS = "SELECT id FROM load_audit WHERE coalesce(condition_text, '') NOT LIKE '%target updated%'"

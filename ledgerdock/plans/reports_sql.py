@@ -54,10 +54,12 @@ days AS (
 moves AS (
     SELECT debet_account_rk AS account_rk, oper_date, debet_amount AS amount FROM ds_posting
     UNION ALL SELECT credit_account_rk, oper_date, -credit_amount FROM ds_posting)
-SELECT on_date, d.account_rk,
-       (opening + coalesce(sum(if(char_type = 'A', amount, -amount)), 0))::DECIMAL(38,2) AS balance_out
-FROM days d LEFT JOIN moves m ON m.account_rk = d.account_rk AND oper_date > opened AND oper_date <= on_date
-WHERE on_date >= opened GROUP BY on_date, d.account_rk, opening"""
+SELECT on_date, account_rk, sum(amount)::DECIMAL(38,2) AS balance_out
+FROM (SELECT on_date, account_rk, opening AS amount FROM days WHERE on_date >= opened
+      UNION ALL
+      SELECT on_date, account_rk, if(char_type = 'A', amount, -amount)
+      FROM days JOIN moves USING (account_rk) WHERE oper_date > opened AND oper_date <= on_date)
+GROUP BY on_date, account_rk"""
 
 LEDGER_TURNOVER_SHEET = f"""
 WITH {RATES},

@@ -38,6 +38,8 @@ WITH {current(POSTINGS)}
 SELECT id, oper_date, credit_account_rk, debet_account_rk, s.id IS NOT NULL AS is_stored
 FROM current_ft_posting_f LEFT JOIN ds_posting s USING (id, oper_date, credit_account_rk, debet_account_rk)"""
 
+POSTINGS_WITH_DATE_ROWS = "SELECT *, count(*) OVER (PARTITION BY oper_date) AS date_rows FROM ds_posting"
+
 LINKED_ACCOUNT_GROUPS = """
 WITH RECURSIVE links AS (
     SELECT debet_account_rk AS a, credit_account_rk AS b FROM ds_posting

@@ -69,10 +69,12 @@ class CsvArchive:
         return f"{self.path}/{feed.name}"
 
     def delivery(self, feed: Feed) -> Delivery:
-        """All files of the feed, read in one scan."""
+        """All files of the feed, read in one scan. Files without any line are found by listing the folder."""
         folder = self.folder(feed)
         csv_path = f"{text_literal(f'{folder}/file_id=')} || file_id"
         delivery = split_lines(read_text_files(self.spark, folder), feed, self.dialect, folder, csv_path)
+        if delivery.files.count() == SharedPath(self.spark, folder).subfolder_count():
+            return delivery
         without_lines = list_text_files(self.spark, folder).join(delivery.files, "file_id", "left_anti")
         empty = without_lines.select("file_id", *named(csv_path=csv_path, arrived="true", file_fault=_NO_HEADER))
         return replace(delivery, files=delivery.files.unionByName(empty))

@@ -11,7 +11,7 @@ from ledgerdock.functions.sql import text_literal
 from ledgerdock.operators.ordered import with_group_numbers
 from ledgerdock.sources.text_files import scan_text_folders
 
-LINES_PER_PART = 2_000_000
+LINES_PER_PART = 250_000
 
 _LINE_END = "\r\n"
 
@@ -20,8 +20,8 @@ def export_files(rows: DataFrame, feed: Feed, folder: str, lines_per_part: int =
     """Write one CSV file per key date below a new folder, with the records in key order.
 
     The first column is the ``id`` if the target keeps one, and else numbers the records from 1. A date
-    with more than ``lines_per_part`` lines is written by several tasks, as parts that form the file when
-    joined in name order.
+    with more than ``lines_per_part`` lines may be written by several tasks, as parts that form the file
+    when joined in name order.
     """
     day = feed.key_date
     numbered = with_group_numbers(rows, [day], [name for name in feed.key if name != day], "line_no")

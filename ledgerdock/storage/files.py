@@ -39,6 +39,10 @@ class SharedPath:
         """The size of everything at or below this path."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def subfolder_count(self) -> int:
+        """The number of folders at any depth below this one."""
+        return self._fs.getContentSummary(self._path).getDirectoryCount() - 1 if self.exists() else 0
+
     def age_in_seconds(self) -> float:
         """The time since the last modification; zero if the file is absent or vanishes meanwhile."""
         if not self.exists():

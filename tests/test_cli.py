@@ -16,7 +16,7 @@ BALANCE_FILE = b";ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT\r\n1;09.01.2018;7;3
 
 @pytest.fixture(autouse=True)
 def own_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
 
 
 @pytest.fixture

@@ -19,7 +19,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ledgerdock.limits import BROADCAST_ROWS, ROWS_PER_KEY
-from ledgerdock.plans import file_checks_sql, loads_sql, screening_sql
+from ledgerdock.plans import file_checks_sql, loads_sql, monitoring_sql, screening_sql
 from ledgerdock.plans.catalog import JOBS
 from tests.support import run_sql
 
@@ -111,7 +111,7 @@ def test_final_plan_stays_in_the_jvm_and_pairs_rows_only_by_key(outcome):
 @_of_job("append_load_audit")
 def test_each_expected_file_is_audited_under_a_fresh_rising_id(rows, exact):
     ids = [row.pop("audit_id") for row in sorted(rows, key=lambda row: row["file_id"])]
-    earlier = [row["id"] for row in exact("SELECT id FROM load_audit ORDER BY id")]
+    earlier = [row["id"] for row in exact(loads_sql.EARLIER_AUDIT_IDS)]
     assert earlier + ids == sorted(set(earlier + ids))
     assert _comparable(rows) == _comparable(exact(loads_sql.EXPECTED_FILE_OUTCOMES))
 
@@ -125,7 +125,7 @@ def test_each_upload_gets_a_verdict_and_each_refusal_a_reason(rows, exact):
 
 @_of_job("group_audit_errors")
 def test_each_failure_has_one_cause_without_values(rows, exact):
-    failures = exact("FROM load_audit WHERE coalesce(condition_text, '') NOT LIKE '%target updated%'")
+    failures = exact(monitoring_sql.FAILED_ATTEMPTS)
     assert sum(row["failures"] for row in rows) == len(failures)
     assert len(_by_key(rows, "cause")) <= 15
     assert not any(character.isdigit() or character == "/" for row in rows for character in row["cause"])
@@ -189,7 +189,7 @@ def test_screen_misses_no_stored_key_and_suspects_few_new_ones(rows, exact):
 
 @_of_job("sample_postings_for_review")
 def test_sample_holds_one_percent_of_each_date(rows, exact):
-    stored = exact("SELECT *, count(*) OVER (PARTITION BY oper_date) AS date_rows FROM ds_posting")
+    stored = exact(screening_sql.POSTINGS_WITH_DATE_ROWS)
     assert _comparable(rows) <= _comparable(stored)
     quotas = {row["oper_date"]: math.ceil(row["date_rows"] / 100) for row in stored}
     assert Counter(row["oper_date"] for row in rows) == quotas
