@@ -59,6 +59,11 @@ class Feed:
         """The columns outside the key."""
         return [name for name in self.columns if name not in self.key]
 
+    @property
+    def has_key_per_line(self) -> bool:
+        """Whether the row number is in the key, so that within a file only copies of a line share a key."""
+        return self.keeps_row_number and "id" in self.key
+
     @property
     def key_date(self) -> str:
         """The date column of the key."""

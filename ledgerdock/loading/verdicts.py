@@ -74,8 +74,8 @@ def judge_files(delivery: Delivery, staged: DataFrame, strictness: Strictness =
 
     Returns:
         ``table_name``, ``file_id``, ``csv_path``, ``status``, the ``reason`` for a refusal,
-        ``repeats_key`` if a repeated key is the only ground for it, the ``most_copies`` of one key,
-        ``rows_read``, and ``rows_written``: the file's number of keys if it may be loaded, else 0.
+        ``repeats_key`` if a repeated key is the only ground for it, ``most_copies`` as a bound on the
+        rows of one key, ``rows_read``, and ``rows_written``: its number of keys if it may be loaded, else 0.
     """
     return _verdicts(_with_listed_files(_findings(staged, delivery.feed, strictness), delivery))
 
@@ -140,31 +140,55 @@ def _verdicts(files: DataFrame) -> DataFrame:
 def _findings(staged: DataFrame, feed: Feed, strictness: Strictness) -> DataFrame:
     """Per file: its size, the row that it fails on, and a repeated key if those are forbidden.
 
-    Rows are summed up by key first and by file only then, so a huge file or a much copied line is
-    spread over all tasks. Only fixed-width values are aggregated, which keeps both steps hash-based.
+    Rows are summed up in small groups first and by file only then, so a huge file or a much copied line
+    is spread over all tasks. Only fixed-width values are aggregated, which keeps both steps hash-based.
     """
-    fatal = f"contains(reasons, ':bad_number') OR NOT {has_key(feed)}"
-    keys = staged.groupBy("file_id", *feed.key).agg(
+    if strictness is Strictness.UNIQUE_KEYS:
+        groups = _groups_by_key(staged, feed, strictness)
+        repeated_key = key_text(f"min_by({name}, if(row_count > 1, kept_row, NULL))" for name in feed.key)
+    else:
+        groups = _groups_of_lines(staged) if feed.has_key_per_line else _groups_by_key(staged, feed, strictness)
+        repeated_key = "''"
+    files = groups.groupBy("file_id").agg(
         *named(
-            copies="count(*)",
+            rows_read="sum(row_count)",
+            key_count="sum(key_count)",
+            most_copies="max(row_count - key_count + 1)",
+            unreadable="min(unreadable_row) IS NOT NULL",
+            blamed_row="nvl(min(unreadable_row), min(fatal_row))",
+            repeated_key=f"nullif({repeated_key}, '')",
+        )
+    )
+    faulty = staged.where("reasons IS NOT NULL").selectExpr("file_id", "row_no AS blamed_row", "reasons")
+    return files.join(faulty.distinct(), ["file_id", "blamed_row"], "left")
+
+
+def _groups_by_key(staged: DataFrame, feed: Feed, strictness: Strictness) -> DataFrame:
+    first_invalid = _first_row("reasons IS NOT NULL")
+    never_excused = _first_row(f"contains(reasons, ':bad_number') OR NOT {has_key(feed)}")
+    excuses = f"{first_invalid} > min(row_no)" if strictness is Strictness.KEPT_ROWS else "false"
+    return staged.groupBy("file_id", *feed.key).agg(
+        *named(
+            row_count="count(*)",
+            key_count="1",
             kept_row="min(row_no)",
-            unreadable_row=f"min(if({_UNREADABLE}, row_no, NULL))",
-            fatal_row=f"min(if({fatal}, row_no, NULL))",
-            invalid_row="min(if(reasons IS NOT NULL, row_no, NULL))",
+            unreadable_row=_first_row(_UNREADABLE),
+            fatal_row=f"if({excuses}, {never_excused}, {first_invalid})",
         )
     )
-    fault_counts = "invalid_row = kept_row" if strictness is Strictness.KEPT_ROWS else "true"
-    repeat_counts = "copies > 1" if strictness is Strictness.UNIQUE_KEYS else "false"
-    first_repeated = key_text(f"min_by({name}, if({repeat_counts}, kept_row, NULL))" for name in feed.key)
-    files = keys.groupBy("file_id").agg(
+
+
+def _groups_of_lines(staged: DataFrame) -> DataFrame:
+    """Where each line is its own key, every row is kept, and 64 lines are counted as the bits of one number."""
+    return staged.groupBy("file_id", F.shiftright("row_no", 6)).agg(
         *named(
-            rows_read="sum(copies)",
-            key_count="count(*)",
-            most_copies="max(copies)",
-            unreadable="min(unreadable_row) IS NOT NULL",
-            blamed_row=f"coalesce(min(unreadable_row), min(fatal_row), min(if({fault_counts}, invalid_row, NULL)))",
-            repeated_key=f"nullif({first_repeated}, '')",
+            row_count="count(*)",
+            key_count="bit_count(bit_or(shiftleft(1L, int(row_no & 63))))",
+            unreadable_row=_first_row(_UNREADABLE),
+            fatal_row=_first_row("reasons IS NOT NULL"),
         )
     )
-    faulty = staged.where("reasons IS NOT NULL").selectExpr("file_id", "row_no AS blamed_row", "reasons")
-    return files.join(faulty.distinct(), ["file_id", "blamed_row"], "left")
+
+
+def _first_row(condition: str) -> str:
+    return f"min(if({condition}, row_no, NULL))"

@@ -37,8 +37,7 @@ def duplicate_keys(raw_by_feed: Mapping[Feed, DataFrame]) -> DataFrame:
     """The keys that occur more than once within a file, with the number of rows and of different lines."""
 
     def duplicates_of(feed: Feed, raw: DataFrame) -> DataFrame:
-        # A key that includes the row number lies on one line, which saves the largest feed a shuffle.
-        distinct_lines = "1L" if feed.keeps_row_number else "count(DISTINCT row_no)"
+        distinct_lines = "1L" if feed.has_key_per_line else "count(DISTINCT row_no)"
         return (
             _keyed_rows(raw, feed)
             .groupBy("file_id", *feed.key)

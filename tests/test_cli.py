@@ -5,13 +5,30 @@ from __future__ import annotations
 import pytest
 
 from ledgerdock import cli
-from ledgerdock.feeds import BALANCES
+from ledgerdock.feeds import ACCOUNTS, BALANCES, CURRENCIES, EXCHANGE_RATES, LEDGER_ACCOUNTS, POSTINGS
 from ledgerdock.plans.catalog import JOBS
 from ledgerdock.session import side_by_side
 from tests.balances import amounts, audited
 from tests.support import run_sql
 
-BALANCE_FILE = b";ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT\r\n1;09.01.2018;7;35;120.50\r\n"
+# Per feed: the header of the row numbers, a delivered record, and the row that it must become.
+DAILY_FILES = {
+    BALANCES: ("\t", "1;09.01.2018;007;35;120.5", "2018-01-09|7|35|120.50"),
+    POSTINGS: ("", "42;09.01.2018;7;8;NA;-3", "42|2018-01-09|7|8|None|-3.00"),
+    ACCOUNTS: (
+        "   ",
+        "1;2018-01-01;2018-01-31;7;99999840700000000001;A;35;810",
+        "2018-01-01|2018-01-31|7|99999840700000000001|A|35|810",
+    ),
+    CURRENCIES: ("   ", "1;35;2011-09-06;2050-12-31;036;   ", "35|2011-09-06|2050-12-31|036|   "),
+    EXCHANGE_RATES: ("", "5;2018-01-09;;35;44.12345678;036", "5|2018-01-09|None|35|44.12345678|036"),
+    LEDGER_ACCOUNTS: (
+        "",
+        "1;Я;Шестнадцать букв;9;Раздел;Часть;999;Группа;99999;Счёт, прочий ;П;1;0;0;0;0;0;0;99998;2014-01-01;;0;;;;;;;",
+        "Я|Шестнадцать букв|9|Раздел|Часть|999|Группа|99999|Счёт, прочий |П|1|0|0|0|0|0|0|99998|2014-01-01|None|0"
+        + "|None" * 7,
+    ),
+}
 
 
 @pytest.fixture(autouse=True)
@@ -24,17 +41,28 @@ def command(warehouse):
     return lambda name, *rest: cli.main([name, warehouse.root, *map(str, rest), "--prefix", warehouse.prefix])
 
 
-def test_load_goes_on_past_a_missing_file_and_says_so_in_its_status(command, warehouse, tmp_path, capsys):
-    (tmp_path / "ft_balance_f.csv").write_bytes(BALANCE_FILE)
-    assert command("load", "--landing", tmp_path, "--feed", "ft_balance_f", "--feed", "ft_posting_f") == 1
+def test_a_days_files_are_loaded_past_a_missing_one_and_can_be_exported(command, warehouse, tmp_path, capsys):
+    def deliver(feed):
+        first_header, record, _ = DAILY_FILES[feed]
+        header = ";".join([first_header, *feed.field_names]).upper()
+        (tmp_path / f"{feed.name}.csv").write_bytes(f"{header}\r\n{record}".encode())
+
+    for feed in DAILY_FILES.keys() - {POSTINGS}:
+        deliver(feed)
+    assert command("load", "--landing", tmp_path) == 1
     assert "ft_posting_f.csv is missing" in capsys.readouterr().err
     assert amounts(warehouse) == [(7, "120.50")]
+    assert command("load", "--landing", tmp_path, "--feed", POSTINGS.name, "--record-failures") == 0
 
-    assert command("load", "--landing", tmp_path, "--feed", "ft_posting_f", "--record-failures") == 0
-    assert sorted(audited(warehouse, "status")) == [("loaded",), ("missing",), ("missing",)]
+    deliver(POSTINGS)
+    assert command("load", "--landing", tmp_path, "--feed", POSTINGS.name) == 0
+    for feed, (_, _, stored) in DAILY_FILES.items():
+        assert ["|".join(map(str, row)) for row in warehouse.read(feed).collect()] == [stored]
+    assert sorted(audited(warehouse, "status")) == [("loaded",)] * 6 + [("missing",)] * 2
 
     assert command("export", BALANCES.name, tmp_path / "out") == 0
-    assert b"".join(part.read_bytes() for part in sorted(tmp_path.glob("out/*/part-*"))) == BALANCE_FILE
+    (exported,) = tmp_path.glob("out/*/part-*")
+    assert exported.read_bytes() == b";ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT\r\n1;09.01.2018;7;35;120.50\r\n"
 
 
 def test_every_report_runs_on_a_loaded_warehouse(spark, command, table_folders, tmp_path):

@@ -57,6 +57,12 @@ def test_a_huge_date_is_split_and_small_ones_share_a_task_within_one_shuffle(spa
     assert [size for _, size in spread.groupBy(by_date.TASK).count().collect()] == pytest.approx([500] * 40, rel=0.2)
 
 
+def test_a_small_date_is_written_as_one_file(spark, warehouse):
+    table = warehouse.table(DatedTable, MARTS, "things", COLUMNS, KEY)
+    table.append(frame(spark, COLUMNS, [(MONDAY, k, 0, 0) for k in range(500)]))
+    assert len(data_files(table)) == 1
+
+
 def test_only_the_files_of_a_batchs_dates_are_read(spark, warehouse):
     rivals = stocked(warehouse, DatedTable).read_rivals(frame(spark, COLUMNS, BATCH))
     assert {path.split("/")[-2] for path in rivals.inputFiles()} == {f"day={TUESDAY}"}
