@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerdock.feeds import ORIGIN, Feed
 from ledgerdock.functions.sql import key_text, named, no_rows
 from ledgerdock.operators.conform import has_key, typed_rows
+from ledgerdock.operators.lookup import look_up
 from ledgerdock.operators.merge import union_all
 from ledgerdock.session import side_by_side
 from ledgerdock.sources.delivery import FILE_COLUMNS, Delivery
@@ -62,7 +63,7 @@ def judge(delivery: Delivery, staged: DataFrame, strictness: Strictness) -> Judg
         rows_per_key=f"nvl(sum(if({passed}, most_copies, 0)), 0)",
     )
     sound = staged.where("reasons IS NULL").drop("reasons")
-    accepted = sound.join(verdicts.join_side.where(passed), "file_id", "left_semi")
+    accepted = look_up(sound, verdicts.select("file_id", where=passed), {"file_id": "file_id"}, "left_semi")
     return Judgement(verdicts.rows, accepted, **verdicts.measures)
 
 

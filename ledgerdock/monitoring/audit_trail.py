@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.sql import named
+from ledgerdock.operators.lookup import look_up
 from ledgerdock.operators.ordered import with_running_sum
 from ledgerdock.operators.templates import learn_templates, masked
 from ledgerdock.storage.audit import READ_OK, TARGET_UPDATED
@@ -94,13 +95,12 @@ def overlapping_attempts(audit: DataFrame) -> DataFrame:
     at_starts = running.where("starts > 0").selectExpr(
         "table_name", "scope", "instant", "before + starts - ends - 1 AS others"
     )
-    crowded = materialize(at_starts.where("others > 0")).join_side
-    on_table = crowded.where("scope = 'table'").selectExpr("table_name", "instant", "others AS running_same_table")
-    on_path = crowded.withColumnRenamed("scope", "path_scope")
-    return (
-        attempts.join(on_table, ["table_name", "instant"])
-        .join(on_path, ["table_name", "path_scope", "instant"], "left")
-        .selectExpr("id", "table_name", "running_same_table", "nvl(others, 0) AS running_same_path")
+    crowded = materialize(at_starts.where("others > 0"))
+    moment = {"table_name": "table_name", "instant": "instant"}
+    on_table = crowded.select(*moment, "others AS running_same_table", where="scope = 'table'")
+    overlapping = look_up(attempts, on_table, moment, "inner")
+    return look_up(overlapping, crowded, {**moment, "scope": "path_scope"}, skew_of=attempts).selectExpr(
+        "id", "table_name", "running_same_table", "nvl(others, 0) AS running_same_path"
     )
 
 

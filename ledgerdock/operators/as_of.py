@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerdock.functions.sql import PRECEDING_ROWS
 from ledgerdock.operators.dedupe import dedupe_by_key
+from ledgerdock.operators.lookup import look_up
 from ledgerdock.storage.scratch import Materialized, materialize
 
 _EPOCH = date(1970, 1, 1)
@@ -86,16 +86,18 @@ class Timeline:
 
     in_force: Materialized
 
-    def attach(self, facts: DataFrame, key: str, day: str, **values: str) -> DataFrame:
+    def attach(
+        self, facts: DataFrame, key: str, day: str, skew_of: DataFrame | None = None, **values: str
+    ) -> DataFrame:
         """Add ``name=value column`` of the version in force for each fact, or null if there is none.
 
         No fact is dropped or multiplied, and none meets more than 64 versions however long its key's
-        history is. ``key`` and ``day`` are SQL expressions over the facts.
+        history is. ``key`` and ``day`` are SQL expressions over the facts; for ``skew_of``, see `look_up`.
         """
         renamed = (f"{column} AS {name}" for name, column in values.items())
-        versions = self.in_force.join_side.selectExpr("_key", "_block", "_days", *renamed)
-        applies = f"_key = {key} AND _block = {_block(day)} AND getbit(_days, unix_date({day}) & 63) = 1"
-        return facts.join(versions, F.expr(applies), "left").drop("_key", "_block", "_days")
+        versions = self.in_force.select("_key", "_block", "_days", *renamed)
+        applies = f"getbit(_days, unix_date({day}) & 63) = 1"
+        return look_up(facts, versions, {"_key": key, "_block": _block(day)}, "left", applies, skew_of).drop("_days")
 
 
 def _block(day: str) -> str:

@@ -10,8 +10,10 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerdock.functions.sql import named, no_rows
+from ledgerdock.operators.lookup import look_up
 from ledgerdock.storage.scratch import Materialized, materialize
 
 
@@ -22,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while edges.row_count:
         labels = _choose_labels(edges.rows, seed=len(contractions))
         contractions.append(labels)
-        moved = _relabel(_relabel(edges.rows, "a", labels), "b", labels).where("a != b")
+        moved = _relabel(edges.rows, labels, "a", "b").where("a != b")
         edges = materialize(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     if not contractions:
         return no_rows(links.sparkSession, dict.fromkeys(["node", "lowest", "size"], "bigint"))
@@ -30,10 +32,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     # Relabelling leaves a step's labels the size that they measured, so they need not be written again.
     final = contractions.pop()
     for earlier in reversed(contractions):
-        final = replace(earlier, rows=_relabel(earlier.rows, "label", final))
+        final = replace(earlier, rows=_relabel(earlier.rows, final, "label"))
     labelled = materialize(final.rows).rows
     components = materialize(labelled.groupBy("label").agg(*named(lowest="min(node)", size="count(*)")))
-    return labelled.join(components.join_side, "label").select("node", "lowest", "size")
+    return look_up(labelled, components, {"label": "label"}).select("node", "lowest", "size")
 
 
 def _choose_labels(edges: DataFrame, seed: int) -> Materialized:
@@ -44,10 +46,13 @@ def _choose_labels(edges: DataFrame, seed: int) -> Materialized:
 
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"if({rank('a')} < {rank('b')}, a, b) AS label")
     picks = materialize(offers.groupBy("node").agg(*named(label=f"min_by(label, {rank('label')})")))
-    return materialize(_relabel(_relabel(picks.rows, "label", picks), "label", picks))
+    return materialize(_relabel(_relabel(picks.rows, picks, "label"), picks, "label"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: Materialized) -> DataFrame:
-    """Replace the nodes in a column by their labels; one that has none stays."""
-    joined = rows.join(labels.join_side.selectExpr(f"node AS {column}", "label AS _new"), column, "left")
-    return joined.selectExpr(*(f"nvl(_new, {name}) AS {name}" if name == column else name for name in rows.columns))
+def _relabel(rows: DataFrame, labels: Materialized, *columns: str) -> DataFrame:
+    """Replace the nodes in each of the columns, in turn, by their labels; one that has none stays."""
+    moved, new_labels = rows, labels.select("node", "label AS _new")
+    for column in columns:
+        joined = look_up(moved, new_labels, {"node": column}, skew_of=rows)
+        moved = joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
+    return moved

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerdock.functions.sql import named
 from ledgerdock.operators.dedupe import dedupe_by_key
+from ledgerdock.operators.lookup import look_up
 from ledgerdock.storage.scratch import Materialized, materialize
 
 STEPS_BETWEEN_PRUNINGS = 6
@@ -46,7 +46,7 @@ def _earliest(arrivals: DataFrame) -> DataFrame:
 
 
 def _improvements(routes: DataFrame, improved: Materialized, reached: DataFrame) -> DataFrame:
-    taken = routes.join(improved.join_side, F.expr("source = node AND departs >= day"), "left_semi")
+    taken = look_up(routes, improved, {"node": "source"}, "left_semi", "departs >= day")
     offers = taken.selectExpr("target AS node", "arrives AS offered", "date(NULL) AS known")
     return (
         offers.union(reached.selectExpr("node", "date(NULL)", "day"))
@@ -58,11 +58,11 @@ def _improvements(routes: DataFrame, improved: Materialized, reached: DataFrame)
 
 
 def _still_useful(routes: DataFrame, best: Materialized) -> DataFrame:
-    return routes.join(best.join_side, F.expr("target = node AND day <= arrives"), "left_anti")
+    return look_up(routes, best, {"node": "target"}, "left_anti", "day <= arrives")
 
 
 def _doubled(shortcuts: Materialized) -> Materialized:
     """Extend each node's one shortcut backwards by that of its source, so their number never grows."""
-    before = shortcuts.join_side.select(*named(origin="source", via="target", sets_out="departs", ready="arrives"))
-    joined = shortcuts.rows.join(before, F.expr("source = via AND ready <= departs AND origin != target"))
+    before = shortcuts.select("source AS origin", "target AS via", "departs AS sets_out", "arrives AS ready")
+    joined = look_up(shortcuts.rows, before, {"via": "source"}, "inner", "ready <= departs AND origin != target")
     return materialize(joined.selectExpr("origin AS source", "target", "sets_out AS departs", "arrives"))

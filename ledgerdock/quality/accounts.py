@@ -13,7 +13,7 @@ from ledgerdock.functions.accounting import LEDGER_ACCOUNT
 from ledgerdock.functions.sql import PRECEDING_ROWS, named
 from ledgerdock.operators.as_of import blocks_of
 from ledgerdock.operators.merge import union_all
-from ledgerdock.reports.lookups import chart_versions, currency_versions
+from ledgerdock.reports.relations import chart_versions, currency_versions
 from ledgerdock.session import at_once
 
 _IS_REVERSED = "data_actual_end_date < data_actual_date"

@@ -10,7 +10,7 @@ from ledgerdock.functions.sql import date_list, named
 from ledgerdock.operators.as_of import blocks_of
 from ledgerdock.operators.by_date import count_by_date
 from ledgerdock.operators.merge import union_all
-from ledgerdock.reports.lookups import account_versions, daily_movements
+from ledgerdock.reports.relations import account_versions, daily_movements
 
 # An account has at most a few rows a day in these windows, so the calendar bounds them.
 _BY_ACCOUNT_AND_DAY = "PARTITION BY account_rk ORDER BY on_date"
@@ -41,13 +41,13 @@ def unbalanced_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     currencies = account_versions(accounts).timeline(["currency_rk"], blocks_of(postings.select("oper_date")))
     suspects = postings.where("(debet_amount = credit_amount) IS NOT TRUE")
-    suspects = currencies.attach(suspects, "debet_account_rk", "oper_date", debet_currency="currency_rk")
-    suspects = currencies.attach(suspects, "credit_account_rk", "oper_date", credit_currency="currency_rk")
+    placed = currencies.attach(suspects, "debet_account_rk", "oper_date", debet_currency="currency_rk")
+    placed = currencies.attach(placed, "credit_account_rk", "oper_date", suspects, credit_currency="currency_rk")
     problem = """CASE WHEN debet_amount IS NULL OR credit_amount IS NULL THEN 'missing_amount'
                       WHEN sign(debet_amount) * sign(credit_amount) < 0 THEN 'opposite_signs'
                       WHEN debet_currency = credit_currency THEN 'unequal' END"""
     return (
-        suspects.selectExpr(*POSTINGS.columns, f"{problem} AS problem")
+        placed.selectExpr(*POSTINGS.columns, f"{problem} AS problem")
         .where("problem IS NOT NULL")
         .selectExpr("*", f"if(problem = 'unequal', {money('debet_amount - credit_amount')}, NULL) AS difference")
     )

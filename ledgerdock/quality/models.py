@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from ledgerdock.feeds import ACCOUNTS, POSTINGS
 from ledgerdock.functions.sql import named
+from ledgerdock.operators.lookup import look_up
 from ledgerdock.storage.scratch import materialize
 
 MIN_POSTINGS_FOR_OWN_MODEL = 20
@@ -47,8 +48,7 @@ def score_amounts(postings: DataFrame, models: DataFrame) -> DataFrame:
     overall = models.where("debet_account_rk IS NULL").agg(*named(overall=f"first({model})")).scalar()
     own = materialize(models.where("debet_account_rk IS NOT NULL").selectExpr("debet_account_rk", f"{model} AS own"))
     return (
-        postings.where("debet_amount > 0")
-        .join(own.join_side, "debet_account_rk", "left")
+        look_up(postings.where("debet_amount > 0"), own, {"debet_account_rk": "debet_account_rk"})
         .withColumn("overall", overall)
         .selectExpr("*", "coalesce(own, overall) AS model")
         .selectExpr(

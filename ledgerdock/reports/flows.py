@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from ledgerdock.functions.sql import named
 from ledgerdock.operators.components import connected_components
+from ledgerdock.operators.lookup import look_up
 from ledgerdock.operators.reachability import earliest_arrivals
 from ledgerdock.storage.scratch import materialize
 
@@ -32,14 +33,13 @@ def funds_from_unknown_accounts(postings: DataFrame, accounts: DataFrame) -> Dat
     A chain that passes through another unknown account could as well start there, so only postings
     to known accounts are followed.
     """
-    known = materialize(accounts.select("account_rk").distinct()).join_side
-    payments = materialize(
-        postings.where("debet_amount > 0")
-        .selectExpr("debet_account_rk AS source", "credit_account_rk AS target", "oper_date AS day")
-        .distinct()
-        .join(known.toDF("target"), "target")
-        .join(known.selectExpr("account_rk AS source", "true AS from_known"), "source", "left")
-    ).rows
+    known = materialize(accounts.select("account_rk").distinct())
+    paid = postings.where("debet_amount > 0").selectExpr(
+        "debet_account_rk AS source", "credit_account_rk AS target", "oper_date AS day"
+    )
+    to_known = look_up(paid.distinct(), known, {"account_rk": "target"}, "inner", skew_of=paid)
+    flags = known.select("account_rk", "true AS from_known")
+    payments = materialize(look_up(to_known, flags, {"account_rk": "source"}, skew_of=paid)).rows
     direct = payments.where("from_known IS NULL").selectExpr("target AS node", "day")
     reached = earliest_arrivals(payments.where("from_known"), direct)
     return reached.join(direct.selectExpr("node", "true AS direct").distinct(), "node", "left").selectExpr(

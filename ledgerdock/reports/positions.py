@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ledgerdock.functions.accounting import LEDGER_ACCOUNT, at_rate, total, total_at_rate
 from ledgerdock.functions.sql import named
 from ledgerdock.operators.as_of import blocks_of
-from ledgerdock.reports.lookups import account_versions, chart_versions, rate_timeline
+from ledgerdock.reports.relations import account_versions, chart_versions, rate_timeline
 from ledgerdock.session import at_once
 
 CHART_LEVELS = ("chapter", "section_number", "ledger1_account", "ledger_account")

@@ -10,7 +10,7 @@ from ledgerdock.feeds import POSTINGS
 from ledgerdock.functions.accounting import LEDGER_ACCOUNT, at_rate
 from ledgerdock.functions.sql import named
 from ledgerdock.operators.as_of import blocks_of
-from ledgerdock.reports.lookups import account_versions, chart_versions, currency_versions, rate_timeline
+from ledgerdock.reports.relations import account_versions, chart_versions, currency_versions, rate_timeline
 from ledgerdock.session import at_once, side_by_side
 from ledgerdock.storage.scratch import materialize
 
@@ -53,9 +53,8 @@ def enriched_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame
     enriched, columns = postings, list(POSTINGS.key)
     for side in ("debet", "credit"):
         number, currency, rate = f"{side}_account_number", f"{side}_currency_rk", f"{side}_rate"
-        enriched = versions.attach(
-            enriched, f"{side}_account_rk", "oper_date", **{number: "account_number", currency: "currency_rk"}
-        )
+        of_account = {number: "account_number", currency: "currency_rk"}
+        enriched = versions.attach(enriched, f"{side}_account_rk", "oper_date", skew_of=postings, **of_account)
         enriched = daily_rates.attach(enriched, currency, "oper_date", **{rate: "rate"})
         columns += [number, currency, f"{at_rate(f'{side}_amount', rate)} AS {side}_home_amount"]
     return enriched.selectExpr(*columns)

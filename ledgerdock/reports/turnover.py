@@ -11,7 +11,7 @@ from ledgerdock.functions.sql import is_on_dates, named
 from ledgerdock.operators.as_of import Versions, blocks_around
 from ledgerdock.operators.by_date import count_by_date
 from ledgerdock.operators.merge import union_all
-from ledgerdock.reports.lookups import daily_movements, posting_sides, rate_timeline
+from ledgerdock.reports.relations import daily_movements, posting_sides, rate_timeline
 from ledgerdock.session import at_once
 from ledgerdock.storage.tables import DatedTable
 from ledgerdock.storage.warehouse import Warehouse

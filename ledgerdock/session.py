@@ -17,7 +17,8 @@ Result = TypeVar("Result")
 SETTINGS = {
     # Feeds that load side by side share the cluster.
     "spark.scheduler.mode": "FAIR",
-    # Joins that are too large to broadcast have their hot keys split.
+    # Spark splits the oversized partitions that salting does not see to, also among thousands of others.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerdock.functions.field_types import matches
 from ledgerdock.functions.sql import named, text_literal
 from ledgerdock.operators.dedupe import dedupe_by_key
+from ledgerdock.operators.lookup import look_up
 from ledgerdock.operators.merge import union_all
 from ledgerdock.operators.ordered import with_preceding
 from ledgerdock.storage.scratch import Materialized, materialize
@@ -162,5 +163,5 @@ def field_under(name: str) -> str:
 
 def below_header(records: DataFrame, file_headers: Materialized, file_key: Sequence[str]) -> DataFrame:
     """The records that follow their file's header and are not empty, with that header's columns."""
-    joined = records.join(file_headers.join_side, list(file_key))
+    joined = look_up(records, file_headers, {name: name for name in file_key}, "inner")
     return joined.where("line_no > header_line AND NOT record_text <=> ''")

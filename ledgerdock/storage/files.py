@@ -82,6 +82,7 @@ class SharedPath:
     def delete(self) -> None:
         """Remove a file or folder that this process created."""
         self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
     def delete_at_exit(self) -> None:
         """Have a folder that this process created removed when the application ends."""

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -66,16 +66,20 @@ class Materialized:
     byte_count: int
     measures: Mapping[str, Any] = field(default_factory=dict)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows may be broadcast."""
+        spark = self.rows.sparkSession
+        return self.row_count <= BROADCAST_ROWS.of(spark) and self.byte_count <= BROADCAST_BYTES.of(spark)
+
     @property
     def join_side(self) -> DataFrame:
-        """The rows, to be joined to a table that may be large and skewed.
+        """The rows, marked for broadcast if they are small. See `operators.lookup` for facts with hot keys."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
-        They are broadcast if they measured small. Otherwise they enter the join through a shuffle
-        of their own, which is the form in which adaptive execution can split a hot key.
-        """
-        spark = self.rows.sparkSession
-        small = self.row_count <= BROADCAST_ROWS.of(spark) and self.byte_count <= BROADCAST_BYTES.of(spark)
-        return F.broadcast(self.rows) if small else self.rows
+    def select(self, *expressions: str, where: str = "true") -> Materialized:
+        """Some of the columns and rows, for which the measured size is still a bound."""
+        return replace(self, rows=self.rows.where(where).selectExpr(*expressions))
 
 
 def materialize(rows: DataFrame, **measures: str) -> Materialized:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ledgerdock.functions.sql import Columns, schema_text
 from ledgerdock.operators.ordered import share_number
 from ledgerdock.storage.files import SharedPath
-from ledgerdock.storage.scratch import scratch_folder
+from ledgerdock.storage.scratch import scratch_folder, scratch_scope
 from ledgerdock.storage.warehouse import Warehouse
 
 # How many published versions of a running result stay readable, for readers that are still on one.
@@ -45,7 +45,12 @@ class Streams:
 
     def for_each_batch(self, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand each batch of new or updated rows to ``apply``, which must bear seeing a batch twice."""
-        return self.writer(name, rows).outputMode("update").foreachBatch(apply).start()
+
+        def apply_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                apply(batch, batch_id)
+
+        return self.writer(name, rows).outputMode("update").foreachBatch(apply_and_clean_up).start()
 
 
 def replay(

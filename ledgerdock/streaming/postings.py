@@ -11,6 +11,7 @@ from ledgerdock.feeds import ACCOUNTS, POSTINGS
 from ledgerdock.functions.accounting import total
 from ledgerdock.functions.sql import Columns, named
 from ledgerdock.operators.conform import valid_rows
+from ledgerdock.operators.lookup import look_up
 from ledgerdock.operators.merge import batch_wins, union_all
 from ledgerdock.storage.scratch import measure
 from ledgerdock.storage.tables import DatedTable, SnapshotTable, Table
@@ -95,12 +96,11 @@ class PendingPostingStream:
         """Take in a batch's accounts, then check its postings and those still pending against all known ones."""
         staged = self._streams.warehouse.replace(STAGING, self.name, arrivals)
         self.add_known_accounts(staged)
-        known = measure(self._known.read(), self._known.location).join_side
-        checked = union_all([self.pending.read(), staged.where("account_rk IS NULL")])
+        known = measure(self._known.read(), self._known.location)
+        checked = postings = union_all([self.pending.read(), staged.where("account_rk IS NULL")])
         for side in ("debet", "credit"):
-            account = f"{side}_account_rk"
-            flags = known.selectExpr(f"account_rk AS {account}", f"true AS {side}_known")
-            checked = checked.join(flags, account, "left")
+            flags = known.select("account_rk", f"true AS {side}_known")
+            checked = look_up(checked, flags, {"account_rk": f"{side}_account_rk"}, skew_of=postings)
         unknown_side = "CASE WHEN debet_known THEN 'credit' WHEN credit_known THEN 'debet' ELSE 'both' END"
         self.pending.publish(
             checked.where("debet_known IS NULL OR credit_known IS NULL")

@@ -1,69 +1,81 @@
-"""Lookups that are too large to broadcast must split a hot account instead of sending it to one task."""
+"""Lookups that are too large to broadcast must split a hot key instead of sending it to one task."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerdock.feeds import ORIGIN
 from ledgerdock.functions.sql import named
 from ledgerdock.limits import BROADCAST_ROWS
+from ledgerdock.operators.lookup import look_up
 from ledgerdock.quality.bookings import unbalanced_postings
 from ledgerdock.quality.models import fit_amount_models, score_amounts
 from ledgerdock.reports.registers import enriched_postings
-from ledgerdock.reports.turnover import turnover_sheet
-from tests.support import bag, executed_plan
+from ledgerdock.storage.scratch import materialize
+from tests.support import bag
 
-# Adaptive execution, scaled down to a few thousand rows.
-WITHOUT_BROADCASTS = {
-    BROADCAST_ROWS.name: "0",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+# Tables of more than ten rows count as large, and Spark itself does nothing about skew.
+AS_IF_LARGE = {
+    BROADCAST_ROWS.name: "10",
+    "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "16",
 }
 
 REPORTS = {
-    "enriched": lambda tables: enriched_postings(tables["postings"], tables["accounts"], tables["rates"]),
-    "unbalanced": lambda tables: unbalanced_postings(tables["postings"], tables["accounts"]),
-    "scored": lambda tables: score_amounts(tables["postings"], fit_amount_models(tables["postings"])),
-    "sheet": lambda tables: turnover_sheet(*tables.values()),
+    "enriched": enriched_postings,
+    "unbalanced": lambda postings, accounts, _: unbalanced_postings(postings, accounts),
+    "scored": lambda postings, *_: score_amounts(postings, materialize(fit_amount_models(postings)).rows),
 }
 
 
+def share_of_largest_task(rows):
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @pytest.fixture(scope="module")
 def tables(spark):
-    """Made-up tables in which account 0 is the debit side of a third of all postings."""
+    """Made-up postings, accounts and rates. Each side of the postings has an account with a third of them."""
     since = "DATE '2024-01-01'"
-    amount = "CAST(1 + pmod(hash(id), 99999) AS decimal(20,2))"
     postings = named(
         id="id",
-        oper_date=f"date_add({since}, int(id % 31))",
-        credit_account_rk="id % 997",
-        debet_account_rk="if(id % 3 = 0, 0, id % 1000)",
-        credit_amount="CAST(1 AS decimal(20,2))",
-        debet_amount=amount,
+        oper_date=f"date_add({since}, int(id % 5))",
+        credit_account_rk="if(id % 3 = 1, 1, id % 199)",
+        debet_account_rk="if(id % 3 = 0, 0, id % 200)",
+        credit_amount="CAST(0.5 AS decimal(20,2))",
+        debet_amount="CAST(1 + id % 997 AS decimal(20,2))",
     )
-    balances = named(on_date="DATE '2024-01-31'", account_rk="id", currency_rk="id % 2", balance_out=amount)
-    period = {"data_actual_date": since, "data_actual_end_date": "DATE '2024-12-31'", "currency_rk": "id % 2"}
-    accounts = named(**period, account_rk="id", account_number="'30102' || id", char_type="'A'")
+    period = {"data_actual_date": since, "data_actual_end_date": "DATE '2024-12-31'", "currency_rk": "34L"}
+    accounts = named(**period, account_rk="id", account_number="'30102' || id")
     rates = named(**period, **dict.fromkeys(ORIGIN, "id"), reduced_cource="CAST(2 AS decimal(16,8))")
-    return {
-        "postings": spark.range(30_000).select(*postings),
-        "balances": spark.range(1000).select(*balances),
-        "accounts": spark.range(1000).select(*accounts),
-        "rates": spark.range(2).select(*rates),
-    }
+    return (
+        spark.range(9000, numPartitions=20).select(*postings),
+        spark.range(200).select(*accounts),
+        spark.range(1).select(*rates),
+    )
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_lookup_equals_a_join_and_parts_copies_and_nulls(spark, settings, how):
+    facts = spark.range(3000, numPartitions=20).selectExpr("CASE id % 3 WHEN 0 THEN 4 WHEN 1 THEN id END AS k")
+    table = spark.range(0, 3000, 2).selectExpr("id AS key", "explode(array(1, 2, 3)) AS v")
+    expected = bag(facts.join(table, F.expr("k = key AND v < 3"), how).drop("key"))
+
+    settings(AS_IF_LARGE)
+    joined = look_up(facts, materialize(table), {"key": "k"}, how, "v < 3")
+    assert bag(joined) == expected
+    assert share_of_largest_task(joined) < 0.2
 
 
 @pytest.mark.parametrize("report", REPORTS)
-def test_hot_account_is_split_and_the_result_stays_the_same(tables, settings, report):
+def test_reports_split_a_hot_account_and_give_the_same_result(tables, settings, report):
     def exact_columns(result):
         return bag(result.select(*(name for name, sql_type in result.dtypes if sql_type != "double")))
 
-    expected = exact_columns(REPORTS[report](tables))
-    settings(WITHOUT_BROADCASTS)
-    result = REPORTS[report](tables)
-    plan = executed_plan(result)
-    assert "Broadcast" not in plan
-    assert any("skew=true" in line and "account_rk" in line for line in plan.splitlines()), plan
+    expected = exact_columns(REPORTS[report](*tables))
+    settings(AS_IF_LARGE)
+    result = REPORTS[report](*tables)
     assert exact_columns(result) == expected
+    assert share_of_largest_task(result) < 0.2
