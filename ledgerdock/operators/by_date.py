@@ -15,7 +15,7 @@ from ledgerdock.limits import ROWS_PER_TASK
 
 # Even a small batch is shared among up to this many tasks, as each writes its dates one after the other.
 MAX_TASKS_FOR_FEW_ROWS = 32
-# A date is cut no finer than this many pieces to a full task, so a small one stays a single file.
+# Starting a file costs about as much as writing one such piece, so a date is cut no finer.
 PIECES_PER_TASK = 200
 
 TASK = "_task"
@@ -29,19 +29,19 @@ def count_by_date(rows: DataFrame, column: str) -> dict[date, int]:
 def spread_by_date(rows: DataFrame, column: str, key: Sequence[str], counts: Mapping[date, int]) -> DataFrame:
     """Shuffle rows into tasks of equal size, so that each date is in as few tasks as it fits in.
 
-    The dates are laid end to end, each as long as its count, and that line is cut into equal parts. A
-    hash of the key places a row within its date. So small dates share a task, a huge date is split
-    among many, and all rows of a key meet. The added column `TASK` says where; grouping by it and the
-    key needs no further shuffle.
+    The dates are laid end to end, each as long as it takes to write, and that line is cut into equal
+    parts. A hash of the key places a row within its date. So small dates share a task, a huge date is
+    split among many, and all rows of a key meet. The added column `TASK` says where; grouping by it and
+    the key needs no further shuffle.
 
     Args:
         counts: About how many rows each date has. It must not be empty.
     """
     spark = rows.sparkSession
-    total, rows_per_task = sum(counts.values()), ROWS_PER_TASK.of(spark)
-    tasks = max(math.ceil(total / rows_per_task), min(spark.sparkContext.defaultParallelism, MAX_TASKS_FOR_FEW_ROWS))
+    rows_per_task = ROWS_PER_TASK.of(spark)
     piece = math.ceil(rows_per_task / PIECES_PER_TASK)
-    starts = accumulate(counts.values(), initial=0)
+    *starts, total = accumulate((count + piece for count in counts.values()), initial=0)
+    tasks = max(math.ceil(total / rows_per_task), min(spark.sparkContext.defaultParallelism, MAX_TASKS_FOR_FEW_ROWS))
     spans = ", ".join(f"(DATE '{day}', {start}L, {count}L)" for (day, count), start in zip(counts.items(), starts))
     calendar = F.broadcast(spark.sql(f"VALUES {spans} AS spans({column}, _start, _count)"))
     task = f"int((_start + pmod({row_hash(key)}, _count) div {piece} * {piece}) div {math.ceil(total / tasks)})"

@@ -53,8 +53,10 @@ def test_a_huge_date_is_split_and_small_ones_share_a_task_within_one_shuffle(spa
     spread = by_date.spread_by_date(rows, "day", ["day", "id"], by_date.count_by_date(rows, "day"))
     files = spread.groupBy(by_date.TASK, "day").count()
     assert executed_plan(files).count("ShuffleQueryStage") == 1
-    assert files.count() <= 40 + 51
-    assert [size for _, size in spread.groupBy(by_date.TASK).count().collect()] == pytest.approx([500] * 40, rel=0.2)
+    tasks, dates = 41, 51
+    assert files.count() <= tasks + dates
+    sizes = [size for _, size in spread.groupBy(by_date.TASK).count().collect()]
+    assert sizes == pytest.approx([500] * tasks, rel=0.2)
 
 
 def test_a_small_date_is_written_as_one_file(spark, warehouse):
