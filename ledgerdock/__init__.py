@@ -3,9 +3,9 @@
 from ledgerdock.feeds import FEEDS, Feed
 from ledgerdock.loading.loader import LoadError, LoadOptions, load_all, load_feed
 from ledgerdock.loading.verdicts import Strictness
+from ledgerdock.scratch import scratch_scope
 from ledgerdock.session import build_session
 from ledgerdock.sources.csv_files import CsvArchive, Dialect, LandingFolder
-from ledgerdock.storage.scratch import scratch_scope
 from ledgerdock.storage.warehouse import Warehouse
 
 __all__ = [

@@ -21,12 +21,12 @@ from ledgerdock.plans.history import create_with_history
 from ledgerdock.quality import accounts, bookings
 from ledgerdock.quality.constraints import constraint_breaches
 from ledgerdock.reports import positions, turnover
+from ledgerdock.scratch import scratch_scope
 from ledgerdock.session import build_session
 from ledgerdock.sources.csv_files import CsvArchive, Dialect, LandingFolder
 from ledgerdock.sources.delivery import Source
 from ledgerdock.sources.export import export_files
 from ledgerdock.sources.table_folder import TableFolder
-from ledgerdock.storage.scratch import scratch_scope
 from ledgerdock.storage.warehouse import Warehouse
 
 Report = Callable[[Warehouse], DataFrame]

@@ -11,9 +11,9 @@ from ledgerdock.loading.staging import staged_rows
 from ledgerdock.loading.verdicts import Strictness, judge, tally_files
 from ledgerdock.operators.dedupe import FIRST_DELIVERY
 from ledgerdock.operators.merge import union_all
+from ledgerdock.scratch import Materialized, materialize
 from ledgerdock.sources.delivery import Delivery
 from ledgerdock.storage.audit import LOADED, MISSING, WRITE_FAILED, Attempt, append_audit
-from ledgerdock.storage.scratch import Materialized, materialize
 from ledgerdock.storage.warehouse import Warehouse
 
 # Stored rows claim their keys as if they were a file that came before all others.

@@ -10,7 +10,7 @@ from ledgerdock.feeds import Feed
 from ledgerdock.functions.sql import is_on_dates, named
 from ledgerdock.operators.dedupe import dedupe_by_key
 from ledgerdock.operators.merge import batch_wins, pair_by_key, union_all, upsert
-from ledgerdock.storage.scratch import materialize
+from ledgerdock.scratch import materialize
 from ledgerdock.storage.tables import DatedTable
 
 

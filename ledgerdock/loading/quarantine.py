@@ -10,9 +10,9 @@ from ledgerdock.loading.staging import staged_rows
 from ledgerdock.loading.verdicts import tally_files
 from ledgerdock.operators.dedupe import dedupe_by_key
 from ledgerdock.operators.merge import rule_of
+from ledgerdock.scratch import materialize
 from ledgerdock.sources.delivery import Delivery
 from ledgerdock.storage.audit import Attempt, append_audit
-from ledgerdock.storage.scratch import materialize
 from ledgerdock.storage.tables import Table
 from ledgerdock.storage.warehouse import LOGS, Warehouse
 

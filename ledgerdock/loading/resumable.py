@@ -10,10 +10,10 @@ from ledgerdock.functions.sql import Columns, named, text_literal
 from ledgerdock.loading.staging import staged_rows
 from ledgerdock.loading.verdicts import Strictness, judge
 from ledgerdock.operators.merge import rows_with_new_keys, rule_of
+from ledgerdock.scratch import materialize
+from ledgerdock.shared_path import SharedPath
 from ledgerdock.sources.delivery import Delivery
 from ledgerdock.storage.audit import READ_FAILED, WRITE_FAILED, Attempt, append_audit
-from ledgerdock.storage.files import SharedPath
-from ledgerdock.storage.scratch import materialize
 from ledgerdock.storage.tables import Table
 from ledgerdock.storage.warehouse import LOGS, Warehouse
 

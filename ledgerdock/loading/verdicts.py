@@ -14,10 +14,10 @@ from ledgerdock.functions.sql import key_text, named, no_rows
 from ledgerdock.operators.conform import has_key, typed_rows
 from ledgerdock.operators.lookup import look_up
 from ledgerdock.operators.merge import union_all
+from ledgerdock.scratch import materialize
 from ledgerdock.session import side_by_side
 from ledgerdock.sources.delivery import FILE_COLUMNS, Delivery
 from ledgerdock.storage.audit import LOADED, MISSING, READ_FAILED, WRITE_FAILED
-from ledgerdock.storage.scratch import materialize
 
 _UNREADABLE = "contains(reasons, ':bad_date') OR startswith(reasons, 'record:')"
 _NEVER_CAME = "rows_read IS NULL AND NOT arrived"

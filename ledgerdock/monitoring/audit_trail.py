@@ -9,8 +9,8 @@ from ledgerdock.functions.sql import named
 from ledgerdock.operators.lookup import look_up
 from ledgerdock.operators.ordered import with_running_sum
 from ledgerdock.operators.templates import learn_templates, masked
+from ledgerdock.scratch import materialize
 from ledgerdock.storage.audit import READ_OK, TARGET_UPDATED
-from ledgerdock.storage.scratch import materialize
 
 SUCCEEDED = f"(contains(condition_text, '{TARGET_UPDATED}') IS TRUE)"
 WAS_READ = f"(contains(condition_text, '{READ_OK}') IS TRUE)"

@@ -13,9 +13,9 @@ from ledgerdock.loading.verdicts import judge_files
 from ledgerdock.operators.conform import has_key, is_valid, typed_rows
 from ledgerdock.operators.merge import rows_with_new_keys, union_all
 from ledgerdock.operators.minhash import similar_sets
+from ledgerdock.scratch import materialize
 from ledgerdock.sources.delivery import Delivery
 from ledgerdock.storage.audit import LOADED
-from ledgerdock.storage.scratch import materialize
 
 # A posting is on time if it comes with the run of the next day.
 ALLOWED_LAG_DAYS = 1

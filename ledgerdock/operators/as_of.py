@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from ledgerdock.functions.sql import PRECEDING_ROWS
 from ledgerdock.operators.dedupe import dedupe_by_key
 from ledgerdock.operators.lookup import look_up
-from ledgerdock.storage.scratch import Materialized, materialize
+from ledgerdock.scratch import Materialized, materialize
 
 _EPOCH = date(1970, 1, 1)
 _LAST_DAY_NUMBER = 2**31 - 1

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerdock.functions.sql import named, row_hash
-from ledgerdock.storage.scratch import materialize
+from ledgerdock.scratch import materialize
 
 KEYS_PER_WORD = 4
 BITS_SET_PER_KEY = 6

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerdock.functions.sql import named, no_rows
 from ledgerdock.operators.lookup import look_up
-from ledgerdock.storage.scratch import Materialized, materialize
+from ledgerdock.scratch import Materialized, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.sql import named
-from ledgerdock.storage.scratch import Materialized, materialize
+from ledgerdock.scratch import Materialized, materialize
 
 BUCKETS_PER_PARTITION = 4
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerdock.functions.sql import named, row_hash
-from ledgerdock.storage.scratch import materialize
+from ledgerdock.scratch import materialize
 
 # Estimates have a standard error of at most 0.023. Sets with a similarity of 0.7 share no band with a
 # probability below 1e-15; sets with 0.1 are compared once in 80 times.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ledgerdock.functions.field_types import AMOUNT
 from ledgerdock.functions.sql import named
-from ledgerdock.storage.scratch import materialize
+from ledgerdock.scratch import materialize
 
 # A quantile's rank is off by at most one part in this many.
 ACCURACY = 2000

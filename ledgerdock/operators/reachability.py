@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ledgerdock.functions.sql import named
 from ledgerdock.operators.dedupe import dedupe_by_key
 from ledgerdock.operators.lookup import look_up
-from ledgerdock.storage.scratch import Materialized, materialize
+from ledgerdock.scratch import Materialized, materialize
 
 STEPS_BETWEEN_PRUNINGS = 6
 STEPS_BEFORE_SHORTCUTS = 24

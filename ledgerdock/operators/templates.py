@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgerdock.functions.sql import named
-from ledgerdock.storage.scratch import materialize
+from ledgerdock.scratch import materialize
 
 # What is a value by its look alone, in the order of masking: a line that dumps rows, quoted text,
 # brackets, and a word with a digit, slash or underscore. Last, white space and runs of masks shrink.

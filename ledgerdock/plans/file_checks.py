@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.feeds import BALANCES, LEDGER_ACCOUNTS, POSTINGS
 from ledgerdock.quality import csv_checks, feed_checks, profiles
+from ledgerdock.scratch import scratch_folder
 from ledgerdock.sources.csv_files import Dialect
 from ledgerdock.sources.export import export_files, read_exported_lines
 from ledgerdock.sources.table_folder import TableFolder
-from ledgerdock.storage.scratch import scratch_folder
 
 
 def scan_quoted_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,12 +19,18 @@ def scan_quoted_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each upload's header with its feed's declared fields."""
+    """Compare each upload's header with its feed's declared fields.
+
+    A renamed or dropped column then shows before a load refuses the file.
+    """
     return csv_checks.header_drift(TableFolder(spark, data_dir).uploads())
 
 
 def find_ragged_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the records of balance and posting uploads that have too few or too many fields."""
+    """List the records of balance and posting uploads that have too few or too many fields.
+
+    A load would pad or cut them without a word.
+    """
     return csv_checks.ragged_records(TableFolder(spark, data_dir).uploads(), [BALANCES, POSTINGS])
 
 
@@ -35,7 +41,10 @@ def preflight_balance_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_staging_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the column types that inference would give each file, and the leading zeros it would lose."""
+    """Show the column types that inference would give each file, and the leading zeros it would lose.
+
+    It tells what to expect from tools that guess types, and why the feeds declare theirs.
+    """
     return profiles.inferred_types(TableFolder(spark, data_dir).all_raw())
 
 
@@ -45,7 +54,10 @@ def preview_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every field of every feed: missing values, blanks, distinct values and lengths."""
+    """Profile every field of every feed: missing values, blanks, distinct values and lengths.
+
+    It shows whether the declared types and limits still fit what is sent.
+    """
     return profiles.column_profiles(TableFolder(spark, data_dir).all_raw())
 
 
@@ -55,12 +67,18 @@ def profile_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report every broken key, required-field, date, number and length rule, by file and column."""
+    """Report every broken key, required-field, date, number and length rule, by file and column.
+
+    A load names only the first fault of a file; this dry run lets the sender mend all at once.
+    """
     return feed_checks.rule_violations(TableFolder(spark, data_dir).all_raw())
 
 
 def report_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the primary keys that occur more than once within a file, for all feeds."""
+    """List the primary keys that occur more than once within a file, for all feeds.
+
+    A load keeps the first such row and drops the others silently.
+    """
     return feed_checks.duplicate_keys(TableFolder(spark, data_dir).all_raw())
 
 
@@ -70,7 +88,10 @@ def dedupe_balance_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_feed_with_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare delivered and stored balances per date, by key and by control totals."""
+    """Compare delivered and stored balances per date, by key and by control totals.
+
+    Nothing is loaded, so it tells beforehand how much a load would change.
+    """
     inputs = TableFolder(spark, data_dir)
     return feed_checks.compare_with_target(inputs.current(BALANCES), inputs.history(BALANCES), BALANCES, "balance_out")
 

@@ -18,7 +18,10 @@ def check_stored_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_orphan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find postings and balances whose account is unknown, or not valid on their date."""
+    """Find postings and balances whose account is unknown, or not valid on their date.
+
+    The warehouse has no foreign keys, and such rows drop out of reports by account.
+    """
     inputs = TableFolder(spark, data_dir)
     return accounts.orphan_accounts(inputs.history(POSTINGS), inputs.history(BALANCES), inputs.history(ACCOUNTS))
 
@@ -31,7 +34,10 @@ def check_account_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_account_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find gaps, overlaps and reversed validity periods in the account history."""
+    """Find gaps, overlaps and reversed validity periods in the account history.
+
+    An upsert stores periods as they come and never closes the one before.
+    """
     return accounts.period_problems(TableFolder(spark, data_dir).history(ACCOUNTS))
 
 
@@ -41,14 +47,20 @@ def merge_account_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_double_booked_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find postings that are stored twice under different ids once the feed is loaded."""
+    """Find postings that are stored twice under different ids once the feed is loaded.
+
+    They arise when a file is sent again with shifted row numbers, and they inflate the turnover.
+    """
     inputs = TableFolder(spark, data_dir)
     loaded = merge_rows(inputs.history(POSTINGS), inputs.valid(POSTINGS), POSTINGS.key, latest_delivery_wins)
     return bookings.double_booked_postings(loaded)
 
 
 def find_missing_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the open accounts that have no usable balance at a month's end."""
+    """List the open accounts that have no usable balance at a month's end.
+
+    The month cannot be closed until they are delivered.
+    """
     inputs = TableFolder(spark, data_dir)
     return bookings.missing_closing_balances(inputs.history(ACCOUNTS), inputs.history(BALANCES))
 
@@ -60,6 +72,9 @@ def check_double_entry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_balances_with_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find balances that do not follow from the previous balance and the postings in between."""
+    """Find balances that do not follow from the previous balance and the postings in between.
+
+    Each points to a wrong balance, or to postings that are missing or doubled.
+    """
     inputs = TableFolder(spark, data_dir)
     return bookings.unexplained_balances(inputs.history(BALANCES), inputs.history(POSTINGS), inputs.history(ACCOUNTS))

@@ -16,12 +16,12 @@ from ledgerdock.loading.takeover import take_over_audit_trail
 from ledgerdock.loading.verdicts import Strictness, judge_expected_files
 from ledgerdock.operators.ordered import share_number
 from ledgerdock.plans.history import create_with_history, warehouse_with_history
+from ledgerdock.scratch import materialize, scratch_folder
 from ledgerdock.session import at_once, side_by_side
 from ledgerdock.sources.csv_files import CsvArchive, Dialect
 from ledgerdock.sources.table_folder import TableFolder
 from ledgerdock.sources.text_files import write_text_files
 from ledgerdock.storage.audit import Attempt, append_audit, audit_rows_of, new_run_id
-from ledgerdock.storage.scratch import materialize, scratch_folder
 from ledgerdock.storage.warehouse import MAX_ACTIVE_RUNS, Warehouse
 
 _GO_ON = LoadOptions(on_error="record")
@@ -39,7 +39,10 @@ def run_daily_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
 
 
 def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create all tables, take over the history, create them again as the next run would, and describe them."""
+    """Create all tables, take over the history, create them again as the next run would, and describe them.
+
+    Every run starts by creating what is absent, so doing it again must never drop, empty or alter a table.
+    """
     inputs = TableFolder(spark, data_dir)
     warehouse = warehouse_with_history(inputs, *FEEDS)
     take_over_audit_trail(warehouse, inputs.audit_history())
@@ -49,22 +52,34 @@ def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_ft_balance_f(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the balance files and return the balance table."""
+    """Load the balance files and return the balance table.
+
+    Later files correct earlier ones, and a refused file leaves no trace.
+    """
     return _target_after_load(TableFolder(spark, data_dir), BALANCES)
 
 
 def load_ft_posting_f(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the posting files, with the row number as id, and return the posting table."""
+    """Load the posting files, with the row number as id, and return the posting table.
+
+    The id is part of the key, so a posting that is sent again under another number becomes a new row.
+    """
     return _target_after_load(TableFolder(spark, data_dir), POSTINGS)
 
 
 def load_md_account_d(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the account files and return the account table."""
+    """Load the account files and return the account table.
+
+    All fields are required. Numbers and codes stay text, and no validity period is closed or repaired.
+    """
     return _target_after_load(TableFolder(spark, data_dir), ACCOUNTS)
 
 
 def load_md_currency_d(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the currency lists and return the currency table."""
+    """Load the currency lists and return the currency table.
+
+    Codes keep their leading zeros, and a code of spaces is a value like any other.
+    """
     return _target_after_load(TableFolder(spark, data_dir), CURRENCIES)
 
 
@@ -74,18 +89,28 @@ def load_md_exchange_rate_d(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_md_ledger_account_s(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the charts of accounts and return the chart table."""
+    """Load the charts of accounts and return the chart table.
+
+    Its Cyrillic names are measured in characters, not bytes.
+    """
     return _target_after_load(TableFolder(spark, data_dir), LEDGER_ACCOUNTS)
 
 
 def upsert_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the balance files without deduplication: one that holds a key twice is refused whole."""
+    """Load the balance files without deduplication: one that holds a key twice is refused whole.
+
+    This suits senders for whom a repeated key means that the extract went wrong.
+    """
     options = replace(_GO_ON, strictness=Strictness.UNIQUE_KEYS)
     return _target_after_load(TableFolder(spark, data_dir), BALANCES, options)
 
 
 def load_balance_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack the uploaded balance files into a folder, load them from there, and return the balance table."""
+    """Unpack the uploaded balance files into a folder, load them from there, and return the balance table.
+
+    Offices order and spell their headers differently, so each file is read by its own. Short records are padded
+    and long ones cut.
+    """
     inputs = TableFolder(spark, data_dir)
     warehouse, archive = at_once(
         spark, lambda: warehouse_with_history(inputs, BALANCES), lambda: _unpacked_uploads(inputs, BALANCES, _UNQUOTED)
@@ -114,20 +139,29 @@ def load_chart_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_typed_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the posting staging table with every delivered row, typed as far as it can be."""
+    """Replace the posting staging table with every delivered row, typed as far as it can be.
+
+    Faulty rows stay, with nulls in their faulty fields, so that one can see what a refused file held.
+    """
     delivery = TableFolder(spark, data_dir).delivery(POSTINGS)
     with staged_rows(Warehouse.temporary(spark), delivery) as staged:
         return staged.selectExpr("file_id", *POSTINGS.columns, "reasons IS NULL AS is_valid")
 
 
 def load_postings_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the sound postings of every file, set the faulty ones aside, and account for each line."""
+    """Load the sound postings of every file, set the faulty ones aside, and account for each line.
+
+    One bad line then no longer holds up a whole day's postings.
+    """
     inputs = TableFolder(spark, data_dir)
     return load_with_quarantine(warehouse_with_history(inputs, POSTINGS), inputs.delivery(POSTINGS))
 
 
 def append_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extend the audit trail by one row per expected file, judged by the rules of the daily load."""
+    """Extend the audit trail by one row per expected file, judged by the rules of the daily load.
+
+    Files that never came get a row too. No target is written.
+    """
     inputs, attempt = TableFolder(spark, data_dir), Attempt()
     warehouse = Warehouse.temporary(spark)
     take_over_audit_trail(warehouse, inputs.audit_history())
@@ -138,7 +172,10 @@ def append_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a restart: stop a posting load halfway, with the next file staged, and let a new attempt finish."""
+    """Rehearse a restart: stop a posting load halfway, with the next file staged, and let a new attempt finish.
+
+    The stored progress that it returns shows that no file was lost, half applied or audited twice.
+    """
     inputs, run_id = TableFolder(spark, data_dir), new_run_id()
     warehouse = warehouse_with_history(inputs, POSTINGS)
     delivery = inputs.delivery(POSTINGS)

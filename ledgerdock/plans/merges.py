@@ -20,14 +20,20 @@ from ledgerdock.storage.warehouse import DETAIL, LOGS, Warehouse
 
 
 def upsert_amount_only(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("balance_out",)) -> DataFrame:
-    """Upsert the current balances, correcting the amount of stored rows but keeping their currency."""
+    """Upsert the current balances, correcting the amount of stored rows but keeping their currency.
+
+    ``outcome`` tells whether a row was inserted, matched by the feed, or left untouched.
+    """
     inputs = TableFolder(spark, data_dir)
     merged = merge_rows(inputs.history(BALANCES), inputs.current(BALANCES), BALANCES.key, update_only(columns))
     return Warehouse.temporary(spark).replace(DETAIL, BALANCES.name, merged.select(*BALANCES.columns, "outcome"))
 
 
 def insert_ignore_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append only the postings whose key is new, and return the table with the file that inserted each row."""
+    """Append only the postings whose key is new, and return the table with the file that inserted each row.
+
+    This is for closed periods, in which a stored posting must never change.
+    """
     inputs = TableFolder(spark, data_dir)
     warehouse = warehouse_with_history(inputs, POSTINGS)
     insert_new_keys(warehouse, inputs.delivery(POSTINGS))
@@ -35,20 +41,29 @@ def insert_ignore_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_fail_on_conflict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the balance files under an enforced primary key, and tell what became of each."""
+    """Append the balance files under an enforced primary key, and tell what became of each.
+
+    A file that meets a stored key fails whole, as a plain insert into a database would.
+    """
     inputs = TableFolder(spark, data_dir)
     return append_files(warehouse_with_history(inputs, BALANCES), inputs.delivery(BALANCES))
 
 
 def upsert_touched_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the current postings, rewriting only the dates that they touch, and report the effect per date."""
+    """Upsert the current postings, rewriting only the dates that they touch, and report the effect per date.
+
+    It shows how far back a delivery reaches, and so which days' reports are out of date.
+    """
     inputs = TableFolder(spark, data_dir)
     target = warehouse_with_history(inputs, POSTINGS).target(POSTINGS)
     return changes.upsert_by_date(target, inputs.current(POSTINGS), POSTINGS, debet_total=total("debet_amount"))
 
 
 def publish_account_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the merged account table as a new version beside the old one, and list what changed."""
+    """Publish the merged account table as a new version beside the old one, and list what changed.
+
+    Readers switch in one step and never see a half-merged table.
+    """
     inputs = TableFolder(spark, data_dir)
     table = Warehouse.temporary(spark).table(SnapshotTable, DETAIL, ACCOUNTS.name, ACCOUNTS.columns, ACCOUNTS.key)
     before = table.publish(inputs.history(ACCOUNTS))
@@ -57,21 +72,30 @@ def publish_account_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give new postings serial numbers without gaps that continue after the highest stored id."""
+    """Give new postings serial numbers without gaps that continue after the highest stored id.
+
+    Row numbers restart in every file, so they cannot identify a posting on their own.
+    """
     inputs = TableFolder(spark, data_dir)
     order = ["oper_date", "id", "credit_account_rk", "debet_account_rk"]
     return number_new_keys(inputs.history(POSTINGS), inputs.valid(POSTINGS), POSTINGS.key, order)
 
 
 def balance_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write down what each balance file really inserted or changed, with the old and new values."""
+    """Write down what each balance file really inserted or changed, with the old and new values.
+
+    Consumers can follow this log instead of reading the whole table again.
+    """
     inputs = TableFolder(spark, data_dir)
     log = changes.change_log(inputs.history(BALANCES), inputs.valid(BALANCES), BALANCES)
     return Warehouse.temporary(spark).replace(LOGS, f"{BALANCES.name}_changes", log)
 
 
 def roll_back_balance_loads(spark: SparkSession, data_dir: str, cut_off: date = date(2024, 3, 5)) -> DataFrame:
-    """Rebuild the balance table without the runs after a date, and list the rows deleted and restored."""
+    """Rebuild the balance table without the runs after a date, and list the rows deleted and restored.
+
+    This is the way out when a sender reports that its files have been wrong since some day.
+    """
     inputs = TableFolder(spark, data_dir)
     early_files = inputs.expected_files().where(f"run_date <= DATE '{cut_off}'")
     rollback = changes.plan_rollback(inputs.history(BALANCES), inputs.valid(BALANCES), early_files, BALANCES)

@@ -16,12 +16,18 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the files whose content was delivered before."""
+    """Find the files whose content was delivered before.
+
+    Loading such a file wastes work and, as it counts as newer, reverts the corrections in between.
+    """
     return deliveries.resent_files(TableFolder(spark, data_dir).all_raw())
 
 
 def report_late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per business date how late its postings reach the warehouse."""
+    """Measure per business date how late its postings reach the warehouse.
+
+    That tells how long a date must stay open before its figures are final.
+    """
     inputs = TableFolder(spark, data_dir)
     return deliveries.posting_lateness(inputs.valid(POSTINGS), inputs.history(POSTINGS), inputs.expected_files())
 
@@ -32,17 +38,26 @@ def report_unrecovered_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise load attempts per Moscow calendar day and table."""
+    """Summarise load attempts per Moscow calendar day and table.
+
+    Older audit rows have no status, so their failures show only in the condition text.
+    """
     return audit_trail.daily_summary(TableFolder(spark, data_dir).audit_history())
 
 
 def audit_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find runs of consecutive failed loads of one path, and when each was mended."""
+    """Find runs of consecutive failed loads of one path, and when each was mended.
+
+    A single failure is routine; a run of them means that nobody is looking.
+    """
     return audit_trail.failure_streaks(TableFolder(spark, data_dir).audit_history())
 
 
 def audit_overlapping_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the loads that began while others were still working on the same table."""
+    """Find the loads that began while others were still working on the same table.
+
+    Where loads shared one staging table, these may have upserted each other's rows.
+    """
     return audit_trail.overlapping_attempts(TableFolder(spark, data_dir).audit_history())
 
 

@@ -39,7 +39,10 @@ def account_daily_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 def roll_forward_daily_balances(
     spark: SparkSession, data_dir: str, first_day: date = date(2023, 12, 1), last_day: date = date(2024, 1, 31)
 ) -> DataFrame:
-    """Write a closing balance for every account and day, from its opening balance and the postings since."""
+    """Write a closing balance for every account and day, from its opening balance and the postings since.
+
+    The feed has most accounts only at month ends.
+    """
     inputs = TableFolder(spark, data_dir)
     balances = turnover.daily_balances(
         inputs.history(BALANCES), inputs.history(POSTINGS), inputs.history(ACCOUNTS), first_day, last_day
@@ -64,7 +67,10 @@ def ledger_balance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_currency_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net assets against liabilities per date and currency, and value the position."""
+    """Net assets against liabilities per date and currency, and value the position.
+
+    A position without a rate stays in the result, unvalued, so that the gap is seen.
+    """
     inputs = TableFolder(spark, data_dir)
     rates = inputs.current(EXCHANGE_RATES)
     return positions.currency_positions(inputs.history(BALANCES), inputs.history(ACCOUNTS), rates)

@@ -40,7 +40,10 @@ def approx_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_existing_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a Bloom filter of the stored posting keys, and use it to tell surely new keys from possibly stored ones."""
+    """Store a Bloom filter of the stored posting keys, and use it to tell surely new keys from possibly stored ones.
+
+    The surely new ones can be appended without a look at the target.
+    """
     inputs = TableFolder(spark, data_dir)
     words = _stored("posting_key_filter", build_filter(inputs.history(POSTINGS), POSTINGS.key, "oper_date"))
     delivered_keys = inputs.valid(POSTINGS).select(*POSTINGS.key).distinct()
@@ -48,7 +51,10 @@ def approx_existing_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_postings_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable random sample of one percent of each day's stored postings."""
+    """Draw a repeatable random sample of one percent of each day's stored postings.
+
+    Auditors check these by hand, and get the same rows whenever they draw again.
+    """
     postings = TableFolder(spark, data_dir).history(POSTINGS)
     sample = sample_per_group(postings, "oper_date", POSTINGS.key, one_in=100)
     return sample.withColumnRenamed("group_rows", "date_rows")
@@ -66,7 +72,10 @@ def trace_orphan_funds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_incoming_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each account's usual posting size, and flag delivered amounts that lie far from it."""
+    """Store each account's usual posting size, and flag delivered amounts that lie far from it.
+
+    An amount in the wrong unit is well-formed, so no rule of the load would catch it.
+    """
     inputs = TableFolder(spark, data_dir)
     fitted = _stored("amount_models", models.fit_amount_models(inputs.history(POSTINGS)))
     return models.score_amounts(inputs.current(POSTINGS), fitted)
@@ -82,7 +91,10 @@ def check_volume_against_history(
 
 
 def suggest_account_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store which account numbers are assets and which liabilities, and suggest a type for each delivered line."""
+    """Store which account numbers are assets and which liabilities, and suggest a type for each delivered line.
+
+    It helps whoever mends a missing or doubtful type; delivered values are never changed.
+    """
     inputs = TableFolder(spark, data_dir)
     fitted = _stored("account_type_model", models.fit_account_types(inputs.history(ACCOUNTS)))
     return models.suggest_account_types(inputs.raw(ACCOUNTS), fitted)

@@ -15,7 +15,10 @@ from ledgerdock.streaming.postings import DailyTotalsStream, PendingPostingStrea
 
 
 def stream_upsert_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert balances as they land, and return the balance table with each row's last writer."""
+    """Upsert balances as they land, and return the balance table with each row's last writer.
+
+    An older file that lands late never overwrites a newer correction.
+    """
     inputs = TableFolder(spark, data_dir)
     job = UpsertStream(Streams(warehouse_with_history(inputs, BALANCES)), BALANCES)
     replay(job.start, [inputs.raw(BALANCES)], order="file_id")

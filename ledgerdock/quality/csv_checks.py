@@ -13,10 +13,10 @@ from ledgerdock.feeds import FEEDS, ORIGIN, Feed
 from ledgerdock.functions.sql import text_list, text_literal
 from ledgerdock.loading.verdicts import judge_files
 from ledgerdock.operators.conform import typed_rows
+from ledgerdock.scratch import materialize
 from ledgerdock.sources import delimited
 from ledgerdock.sources.csv_files import Dialect, split_lines
 from ledgerdock.sources.text_files import Lines
-from ledgerdock.storage.scratch import materialize
 
 _UPLOAD = ["upload_id", "table_name"]
 

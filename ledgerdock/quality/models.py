@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from ledgerdock.feeds import ACCOUNTS, POSTINGS
 from ledgerdock.functions.sql import named
 from ledgerdock.operators.lookup import look_up
-from ledgerdock.storage.scratch import materialize
+from ledgerdock.scratch import materialize
 
 MIN_POSTINGS_FOR_OWN_MODEL = 20
 OUTLIER_DEVIATIONS = 4

@@ -15,7 +15,7 @@ from ledgerdock.functions.field_types import DATE, Field, Text, is_day_first, ma
 from ledgerdock.functions.sql import named, text_literal
 from ledgerdock.operators.dedupe import first_per_key
 from ledgerdock.operators.merge import union_all
-from ledgerdock.storage.scratch import materialize
+from ledgerdock.scratch import materialize
 
 _FILE = ["table_name", "file_id"]
 _ROW_NUMBERS_PER_PAGE = 1024

@@ -8,7 +8,7 @@ from ledgerdock.functions.sql import named
 from ledgerdock.operators.components import connected_components
 from ledgerdock.operators.lookup import look_up
 from ledgerdock.operators.reachability import earliest_arrivals
-from ledgerdock.storage.scratch import materialize
+from ledgerdock.scratch import materialize
 
 
 def linked_groups(postings: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from ledgerdock.functions.accounting import LEDGER_ACCOUNT, at_rate
 from ledgerdock.functions.sql import named
 from ledgerdock.operators.as_of import blocks_of
 from ledgerdock.reports.relations import account_versions, chart_versions, currency_versions, rate_timeline
+from ledgerdock.scratch import materialize
 from ledgerdock.session import at_once, side_by_side
-from ledgerdock.storage.scratch import materialize
 
 
 def account_register(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerdock.functions.sql import named
 from ledgerdock.limits import BROADCAST_BYTES, BROADCAST_ROWS
-from ledgerdock.storage.files import SharedPath
+from ledgerdock.shared_path import SharedPath
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 

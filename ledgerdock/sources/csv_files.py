@@ -10,11 +10,11 @@ from pyspark.sql import SparkSession
 from ledgerdock.feeds import Feed
 from ledgerdock.functions.sql import named, no_rows, text_list, text_literal
 from ledgerdock.operators.conform import RECORD_FAULT
+from ledgerdock.scratch import materialize
+from ledgerdock.shared_path import SharedPath
 from ledgerdock.sources import delimited
 from ledgerdock.sources.delivery import Delivery
 from ledgerdock.sources.text_files import Lines, list_text_files, read_text_file, read_text_files
-from ledgerdock.storage.files import SharedPath
-from ledgerdock.storage.scratch import materialize
 
 _FILE_KEY = ["file_id"]
 _NO_HEADER = "'the file has no header'"

@@ -20,7 +20,7 @@ from ledgerdock.operators.dedupe import dedupe_by_key
 from ledgerdock.operators.lookup import look_up
 from ledgerdock.operators.merge import union_all
 from ledgerdock.operators.ordered import with_preceding
-from ledgerdock.storage.scratch import Materialized, materialize
+from ledgerdock.scratch import Materialized, materialize
 
 # Cutting bytes spares counting characters.
 _WITHOUT_CR = r"string(left(binary(line_text), octet_length(line_text) - int(endswith(line_text, '\r'))))"

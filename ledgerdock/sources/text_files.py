@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.functions.sql import Columns, no_rows, schema_text
 from ledgerdock.operators.ordered import stretch_shifts
-from ledgerdock.storage.files import SharedPath
-from ledgerdock.storage.scratch import materialize
+from ledgerdock.scratch import materialize
+from ledgerdock.shared_path import SharedPath
 
 _SCANNED = ("value AS line_text", "_metadata.file_name AS part", "_metadata.file_block_start AS split")
 _SCANNED_COLUMNS: Columns = {"line_text": "string", "part": "string", "split": "bigint"}

@@ -1 +1 @@
-"""The warehouse: its Parquet tables, audit trail, locks and scratch space."""
+"""The warehouse: its Parquet tables, audit trail and locks."""

@@ -17,7 +17,7 @@ from contextlib import contextmanager
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-from ledgerdock.storage.files import SharedPath
+from ledgerdock.shared_path import SharedPath
 
 logger = logging.getLogger(__name__)
 

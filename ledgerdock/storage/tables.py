@@ -20,7 +20,7 @@ from ledgerdock.limits import BROADCAST_ROWS, ROWS_PER_KEY
 from ledgerdock.operators import by_date
 from ledgerdock.operators.dedupe import dedupe_by_key
 from ledgerdock.operators.merge import MergeRule, merge_rows, rival_rows, rows_with_new_keys
-from ledgerdock.storage.files import SharedPath
+from ledgerdock.shared_path import SharedPath
 
 # Where Spark keeps the new partitions of an overwrite until it moves them into place.
 _UNCOMMITTED_PREFIX = ".spark-staging-"
@@ -32,7 +32,7 @@ class SchemaDriftError(RuntimeError):
 
 @dataclass
 class Table:
-    """A table that only grows.
+    """A folder of Parquet files that rows are appended to. The kinds below can change rows as well.
 
     Attributes:
         name: Its name in the catalog, with the namespace.
@@ -61,7 +61,7 @@ class Table:
             self._check_location()
             return
         if self.has_files():
-            self._check_columns(self.spark.read.parquet(self._data_folder()))
+            self._check_columns(self._some_files())
         self._register()
 
     def has_files(self) -> bool:
@@ -105,6 +105,10 @@ class Table:
             )
         )
 
+    def _some_files(self) -> DataFrame:
+        """Stored rows with the columns that their files have, whatever is declared."""
+        return self.spark.read.parquet(self._data_folder())
+
     def _check_columns(self, existing: DataFrame) -> None:
         found, declared = set(existing.dtypes), set(self.stored_columns.items())
         if found != declared:
@@ -230,6 +234,11 @@ class DatedTable(Table):
         folders = [f"{self.location}/{self._folder_name(day)}" for day in sorted(dates)]
         return self._reader().option("basePath", self.location).parquet(*folders).select(*self.stored_columns)
 
+    def _some_files(self) -> DataFrame:
+        dates = self.dates()
+        newest = f"{self.location}/{self._folder_name(max(dates))}" if dates else self.location
+        return self.spark.read.option("basePath", self.location).parquet(newest)
+
     def _count(self, rows: DataFrame) -> Counter[date]:
         return Counter(by_date.count_by_date(rows, self.date_column))
 

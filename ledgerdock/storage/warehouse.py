@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.feeds import FEEDS, ORIGIN, Feed
 from ledgerdock.functions.sql import Columns, named, text_literal
-from ledgerdock.storage.files import SharedPath
+from ledgerdock.scratch import at_end_of_scope, scratch_folder
+from ledgerdock.shared_path import SharedPath
 from ledgerdock.storage.locks import hold_any
-from ledgerdock.storage.scratch import at_end_of_scope, scratch_folder
 from ledgerdock.storage.tables import DatedTable, SchemaDriftError, SnapshotTable, Table
 
 logger = logging.getLogger(__name__)

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerdock.functions.sql import Columns, schema_text
 from ledgerdock.operators.ordered import share_number
-from ledgerdock.storage.files import SharedPath
-from ledgerdock.storage.scratch import scratch_folder, scratch_scope
+from ledgerdock.scratch import scratch_folder, scratch_scope
+from ledgerdock.shared_path import SharedPath
 from ledgerdock.storage.warehouse import Warehouse
 
 # How many published versions of a running result stay readable, for readers that are still on one.

@@ -13,7 +13,7 @@ from ledgerdock.functions.sql import Columns, named
 from ledgerdock.operators.conform import valid_rows
 from ledgerdock.operators.lookup import look_up
 from ledgerdock.operators.merge import batch_wins, union_all
-from ledgerdock.storage.scratch import measure
+from ledgerdock.scratch import measure
 from ledgerdock.storage.tables import DatedTable, SnapshotTable, Table
 from ledgerdock.storage.warehouse import MARTS, STAGING
 from ledgerdock.streaming.landing import VERSIONS_KEPT, Streams

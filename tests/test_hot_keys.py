@@ -12,7 +12,7 @@ from ledgerdock.operators.lookup import look_up
 from ledgerdock.quality.bookings import unbalanced_postings
 from ledgerdock.quality.models import fit_amount_models, score_amounts
 from ledgerdock.reports.registers import enriched_postings
-from ledgerdock.storage.scratch import materialize
+from ledgerdock.scratch import materialize
 from tests.support import bag
 
 # Tables of more than ten rows count as large, and Spark itself does nothing about skew.

@@ -11,13 +11,14 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
+from ledgerdock import scratch
 from ledgerdock.feeds import BALANCES, CURRENCIES
 from ledgerdock.limits import BROADCAST_BYTES, BROADCAST_ROWS, ROWS_PER_TASK
 from ledgerdock.operators import by_date
 from ledgerdock.operators.merge import batch_wins
 from ledgerdock.session import side_by_side
-from ledgerdock.storage import locks, scratch
-from ledgerdock.storage.files import SharedPath
+from ledgerdock.shared_path import SharedPath
+from ledgerdock.storage import locks
 from ledgerdock.storage.tables import DatedTable, SchemaDriftError, SnapshotTable
 from ledgerdock.storage.warehouse import DETAIL, MARTS, Warehouse
 from tests.balances import data_files
