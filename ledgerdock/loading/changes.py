@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from ledgerdock.feeds import Feed
 from ledgerdock.functions.sql import is_on_dates, named
 from ledgerdock.operators.dedupe import dedupe_by_key
+from ledgerdock.operators.lookup import look_up
 from ledgerdock.operators.merge import batch_wins, pair_by_key, union_all, upsert
 from ledgerdock.scratch import materialize
 from ledgerdock.storage.tables import DatedTable
@@ -106,8 +107,8 @@ def plan_rollback(stored: DataFrame, delivered: DataFrame, kept_files: DataFrame
     One pass leaves at most two rows per key: its latest kept row and its latest undone one. The latter
     is what the target holds now, unless the former came later still.
     """
-    kept = materialize(kept_files.selectExpr("file_id", "true AS is_kept")).join_side
-    rows = union_all([stored.selectExpr(*feed.columns, "true AS is_kept"), delivered.join(kept, "file_id", "left")])
+    kept = materialize(kept_files.selectExpr("file_id", "true AS is_kept"))
+    rows = union_all([stored.selectExpr(*feed.columns, "true AS is_kept"), look_up(delivered, kept, ["file_id"])])
     latest = materialize(dedupe_by_key(rows, [*feed.key, "is_kept"])).rows
     wanted, undone = latest.where("is_kept").drop("is_kept"), latest.where("is_kept IS NULL")
 

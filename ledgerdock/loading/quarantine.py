@@ -9,7 +9,8 @@ from ledgerdock.functions.sql import named
 from ledgerdock.loading.staging import staged_rows
 from ledgerdock.loading.verdicts import tally_files
 from ledgerdock.operators.dedupe import dedupe_by_key
-from ledgerdock.operators.merge import rule_of
+from ledgerdock.operators.lookup import look_up
+from ledgerdock.operators.merge import rule_of, union_all
 from ledgerdock.scratch import materialize
 from ledgerdock.sources.delivery import Delivery
 from ledgerdock.storage.audit import Attempt, append_audit
@@ -57,15 +58,15 @@ def _line_outcomes(staged: DataFrame, sound: DataFrame, stored: DataFrame, feed:
     winners = (
         dedupe_by_key(sound.select(*_LINE, *feed.key), feed.key)
         .join(stored.selectExpr(*feed.key, "true AS is_stored"), list(feed.key), "left")
-        .selectExpr(*_LINE, "if(is_stored, 'replaced', 'inserted') AS effect")
-    )
-    lines = staged.groupBy(*_LINE, "reasons").agg(*named(copies="count(*)"))
-    return lines.join(winners, _LINE, "left").selectExpr(
-        *_LINE, "copies", "if(reasons IS NULL, nvl(effect, 'superseded'), 'quarantined') AS outcome", "reasons"
+        .selectExpr(*_LINE, "if(is_stored, 'replaced', 'inserted') AS outcome")
     )
+    copies = named(copies="count(*)")
+    sound_lines = sound.groupBy(*_LINE).agg(*copies).join(winners, _LINE, "left").fillna("superseded", ["outcome"])
+    faulty_lines = staged.where("reasons IS NOT NULL").groupBy(*_LINE, "reasons").agg(*copies)
+    return union_all([sound_lines, faulty_lines.selectExpr("*", "'quarantined' AS outcome")])
 
 
 def _as_delivered(faulty_lines: DataFrame, delivery: Delivery) -> DataFrame:
     """Fetch the text of the lines that staging found faulty, which is cheaper than checking all text again."""
     raw = delivery.rows.selectExpr("*", "string(row_no) AS id") if delivery.feed.keeps_row_number else delivery.rows
-    return raw.join(materialize(faulty_lines.select(*_LINE, "reasons")).join_side, _LINE)
+    return look_up(raw, materialize(faulty_lines.select(*_LINE, "reasons")), _LINE, "inner")

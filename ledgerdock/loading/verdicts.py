@@ -63,7 +63,7 @@ def judge(delivery: Delivery, staged: DataFrame, strictness: Strictness) -> Judg
         rows_per_key=f"nvl(sum(if({passed}, most_copies, 0)), 0)",
     )
     sound = staged.where("reasons IS NULL").drop("reasons")
-    accepted = look_up(sound, verdicts.select("file_id", where=passed), {"file_id": "file_id"}, "left_semi")
+    accepted = look_up(sound, verdicts.select("file_id", where=passed), ["file_id"], "left_semi")
     return Judgement(verdicts.rows, accepted, **verdicts.measures)
 
 

@@ -35,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         final = replace(earlier, rows=_relabel(earlier.rows, final, "label"))
     labelled = materialize(final.rows).rows
     components = materialize(labelled.groupBy("label").agg(*named(lowest="min(node)", size="count(*)")))
-    return look_up(labelled, components, {"label": "label"}).select("node", "lowest", "size")
+    return look_up(labelled, components, ["label"]).select("node", "lowest", "size")
 
 
 def _choose_labels(edges: DataFrame, seed: int) -> Materialized:

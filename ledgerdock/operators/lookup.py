@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ BUCKETS_PER_PARTITION = 4
 def look_up(
     facts: DataFrame,
     table: Materialized,
-    on: Mapping[str, str],
+    on: Sequence[str] | Mapping[str, str],
     how: str = "left",
     condition: str = "true",
     skew_of: DataFrame | None = None,
@@ -24,13 +24,13 @@ def look_up(
     """Join facts with a table: by broadcast if it measured small, and else through a salted shuffle.
 
     Args:
-        on: Each key column of the table, with the SQL expression over the facts that it must equal.
-            Both have the same type. The result has only the table's other columns.
+        on: The key columns of both sides, or each of the table's with the SQL expression over the facts
+            that it must equal. Their types must agree. The result has only the table's other columns.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         condition: What else a fact and a row of the table must meet.
         skew_of: Rows with about the facts' keys that are cheaper to read; salting takes a pass over them.
     """
-    keys = {f"_on_{name}": expression for name, expression in on.items()}
+    keys = {f"_on_{name}": on[name] if isinstance(on, Mapping) else name for name in on}
     rows = table.join_side.withColumnsRenamed(dict(zip(on, keys)))
     if not table.is_small:
         salts = _Salts(facts if skew_of is None else skew_of, keys.values())

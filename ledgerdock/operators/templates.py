@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgerdock.functions.sql import named
+from ledgerdock.operators.lookup import look_up
 from ledgerdock.scratch import materialize
 
 # What is a value by its look alone, in the order of masking: a line that dumps rows, quoted text,
@@ -52,7 +53,7 @@ def learn_templates(messages: DataFrame) -> DataFrame:
         .where(f"variants >= if(has_mask, 2, {MIN_VARIANTS})")
     )
     values = (
-        places.join(materialize(open_frames).join_side, "frame", "left_semi")
+        look_up(places, materialize(open_frames), ["frame"], "left_semi")
         .groupBy("whole")
         .agg(*named(value_places="collect_list(place)"))
     )

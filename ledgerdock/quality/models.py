@@ -48,7 +48,7 @@ def score_amounts(postings: DataFrame, models: DataFrame) -> DataFrame:
     overall = models.where("debet_account_rk IS NULL").agg(*named(overall=f"first({model})")).scalar()
     own = materialize(models.where("debet_account_rk IS NOT NULL").selectExpr("debet_account_rk", f"{model} AS own"))
     return (
-        look_up(postings.where("debet_amount > 0"), own, {"debet_account_rk": "debet_account_rk"})
+        look_up(postings.where("debet_amount > 0"), own, ["debet_account_rk"])
         .withColumn("overall", overall)
         .selectExpr("*", "coalesce(own, overall) AS model")
         .selectExpr(
@@ -102,8 +102,7 @@ def suggest_account_types(raw_accounts: DataFrame, model: DataFrame) -> DataFram
         f"{_LEDGER_PART} AS ledger_part",
     )
     return (
-        lines.distinct()
-        .join(materialize(model).join_side, "ledger_part", "left")
+        look_up(lines.distinct(), materialize(model), ["ledger_part"], skew_of=lines)
         .fillna(0.5, ["asset_probability"])
         .selectExpr(
             "file_id",

@@ -83,8 +83,7 @@ def _joined_records(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
     )
     in_line_order = "array_sort(collect_list(struct(line_no, text))).text"
     joined = (
-        pieces.drop("malformed")
-        .join(spanning.join_side.where("NOT malformed"), record_key)
+        look_up(pieces.drop("malformed"), spanning.select("*", where="NOT malformed"), record_key, "inner")
         .groupBy(*record_key, "line_count", "malformed")
         .agg(*named(record_text=rf"array_join({in_line_order}, '\n')"))
     )
@@ -163,5 +162,5 @@ def field_under(name: str) -> str:
 
 def below_header(records: DataFrame, file_headers: Materialized, file_key: Sequence[str]) -> DataFrame:
     """The records that follow their file's header and are not empty, with that header's columns."""
-    joined = look_up(records, file_headers, {name: name for name in file_key}, "inner")
+    joined = look_up(records, file_headers, file_key, "inner")
     return joined.where("line_no > header_line AND NOT record_text <=> ''")
