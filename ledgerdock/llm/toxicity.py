@@ -44,13 +44,14 @@ _MARKER_SHARE = 0.9
 class Training:
     """How many grades and terms the model has, and the course of the descent.
 
-    A term is considered if its G statistic reaches ``min_evidence``. ``penalty`` is the L1 cost of a unit of weight.
+    A term is considered if its G statistic reaches ``min_evidence``. A unit of its weight then costs ``penalty``, and
+    less with the square of more evidence, so that a sure insult gets enough weight to count by itself.
     """
 
     grades: int = 4
     max_terms: int = 4_096
     min_evidence: float = 10.0
-    penalty: float = 0.3
+    penalty: float = 1.0
     steps: int = 600
     learning_rate: float = 0.3
     seed: int = 0
@@ -77,7 +78,7 @@ def fit_toxicity(
         sample = materialize(labelled_sample(docs, labels, bound, training.seed), flagged="count_if(label > 0)")
         if not sample.measures["flagged"]:
             return ToxicityModel(pa.array([], pa.string()), np.zeros(0), np.full(training.grades - 1, np.inf))
-        terms = _telling_terms(sample, training)
+        terms, evidence = _telling_terms(sample, training)
         held = per_slab(lambda texts: list_array(*_terms_held(texts, terms)[1:]), "array<bigint>", "text")
         examples = sample.rows.select("draw", "label", held.alias("held")).toArrow()
 
@@ -87,7 +88,8 @@ def fit_toxicity(
     grades = examples["label"].to_numpy().clip(0, training.grades - 1)
     if grades.max() == 1:
         grades = _graded_by_markers(held, bounds, grades, training.grades)
-    weights, thresholds = _descend(held, bounds, grades, len(terms), training)
+    penalties = training.penalty * (training.min_evidence / evidence) ** 2
+    weights, thresholds = _descend(held, bounds, grades, penalties, training)
     return ToxicityModel(terms.filter(pa.array(weights > 0)), weights[weights > 0], thresholds)
 
 
@@ -136,8 +138,8 @@ def _terms_held(texts: pa.Array, terms: pa.Array | None = None) -> tuple[pa.Arra
     return terms, pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(len(texts) + 1) << 32)
 
 
-def _telling_terms(sample: Materialized, training: Training) -> pa.Array:
-    """The terms that are most significantly more common in toxic examples."""
+def _telling_terms(sample: Materialized, training: Training) -> tuple[pa.Array, np.ndarray]:
+    """The terms that are most significantly more common in toxic examples, and their G statistics."""
 
     def tally(batch: pa.RecordBatch) -> Iterator[pa.Table]:
         for part in slabs(batch["text"]):
@@ -153,11 +155,12 @@ def _telling_terms(sample: Materialized, training: Training) -> pa.Array:
         map_batches(sample.rows, tally, "term string, toxic bigint, harmless bigint")
         .groupBy("term")
         .agg(*named(toxic="sum(toxic)", harmless="sum(harmless)"))
-        .where(f"toxic > {expected['toxic']} AND {evidence} >= {training.min_evidence}")
-        .orderBy(F.expr(evidence).desc(), "term")
-        .limit(training.max_terms)
+        .withColumn("evidence", F.expr(evidence))
+        .where(f"toxic > {expected['toxic']} AND evidence >= {training.min_evidence}")
+        .orderBy(F.desc("evidence"), "term")
+        .take(training.max_terms)
     )
-    return pa.array([row.term for row in best.collect()], pa.string())
+    return pa.array([row.term for row in best], pa.string()), np.array([row.evidence for row in best])
 
 
 def _graded_by_markers(held: np.ndarray, bounds: np.ndarray, flags: np.ndarray, grades: int) -> np.ndarray:
@@ -169,15 +172,15 @@ def _graded_by_markers(held: np.ndarray, bounds: np.ndarray, flags: np.ndarray,
 
 
 def _descend(
-    held: np.ndarray, bounds: np.ndarray, grades: np.ndarray, term_count: int, training: Training
+    held: np.ndarray, bounds: np.ndarray, grades: np.ndarray, penalties: np.ndarray, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of the greatest penalised likelihood, by projected descent with Adam's step sizes.
 
     The parameters are the weights and the gaps from 0 to each next threshold. Keeping all of them above a floor
     keeps the thresholds in order.
     """
-    owners, gaps = owners_of(bounds), slice(term_count, None)
-    floor = np.concatenate([np.zeros(term_count), np.full(training.grades - 1, 0.01)])
+    owners, gaps = owners_of(bounds), slice(len(penalties), None)
+    floor = np.concatenate([np.zeros_like(penalties), np.full(training.grades - 1, 0.01)])
     parameters = np.ceil(floor)
     momentum, scale = np.zeros_like(floor), np.zeros_like(floor)
 
@@ -189,14 +192,14 @@ def _descend(
         by_lower = _sigmoid(lower - latent) + narrowness
         by_upper = -_sigmoid(latent - upper) - narrowness
         by_edge = np.bincount(grades, by_lower, len(edges)) + np.bincount(grades + 1, by_upper, len(edges))
-        by_weight = training.penalty - np.bincount(held, (by_lower + by_upper)[owners], term_count)
+        by_weight = penalties - np.bincount(held, (by_lower + by_upper)[owners], len(penalties))
         gradient = np.concatenate([by_weight, by_edge[-2:0:-1].cumsum()[::-1]])
 
         momentum += (gradient - momentum) / min(step + 1, 10)
         scale += (gradient**2 - scale) / min(step + 1, 30)
         rate = training.learning_rate * (1 - step / training.steps)
         parameters = np.maximum(parameters - rate * momentum / (np.sqrt(scale) + 1e-9), floor)
-    return parameters[:term_count], parameters[gaps].cumsum()
+    return parameters[: len(penalties)], parameters[gaps].cumsum()
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
