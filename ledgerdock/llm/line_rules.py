@@ -61,13 +61,15 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     Lines end at line feeds, and those without a word stay as they are. A line is removed for the first of these:
 
     - navigation: it is a row of short entries between separators, or a menu entry by itself.
-    - boilerplate: it is a short notice, is mostly capitals, or says one word four times running.
-    - punctuation: it does not end like a sentence, or is crowded with marks.
+    - boilerplate: it is a short notice, is mostly capitals, or most of its words repeat the one before.
+    - punctuation: less than half of it is finished sentences, or it is crowded with marks.
 
     ``n_<rule>_lines`` count them, and ``lost_share`` is their share of the characters in lines with words. Of the
     text as given, there are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` that equal an earlier line,
     and ``n_repeat_words`` that lie in a run of five found twice. ``base_failed`` says that it has too few words or
     repeats too many. A document is kept if it neither failed so nor lost too much; a null or empty one is not.
+
+    Each row is judged alone, repeated or not, and a column of ``docs`` with one of these names is replaced.
     """
     measured = with_fields(docs, F.expr(let("whole", "nvl(string(text), '')", _measures(rules))))
     failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
@@ -105,16 +107,17 @@ def _measures(rules: LineRules) -> str:
 def _faults(rules: LineRules) -> dict[str, str]:
     """Each rule with the condition under which ``line`` breaks it."""
 
-    def has(pattern: str, text: str = "line") -> str:
-        return f"{text} RLIKE {text_literal(pattern)}"
+    def has(pattern: str) -> str:
+        return f"line RLIKE {text_literal(pattern)}"
 
     def count(pattern: str) -> str:
-        return f"regexp_count(line, {text_literal(pattern)})"
+        return f"regexp_count(' ' || line || ' ', {text_literal(pattern)})"
 
     def crowded(pattern: str, share: float) -> str:
         return f"{count(pattern)} - 3 > {share}D * length(line)"
 
-    separators = count(f" [{_MENU_SEPARATORS}] ")
+    separators, stutters = count(f" [{_MENU_SEPARATORS}] "), count(r" (\S++)(?= \1 )")
+    sentences = text_literal(f"(?s)^.*[{_SENTENCE_ENDS}][{_CLOSERS}]*+(?:{_SPACE}++|\\z)")
     conditions = {
         "navigation": [
             f"{separators} >= 2 AND 4 * {separators} >= regexp_count(line, {WORD})",
@@ -123,10 +126,10 @@ def _faults(rules: LineRules) -> dict[str, str]:
         "boilerplate": [
             f"length(line) <= {rules.max_notice_length} AND {has(f'(?iu){_any_of(rules.notices)}')}",
             crowded(r"\p{Lu}", rules.max_capitals),
-            has(r" (\S++)(?: \1){3} ", "' ' || line || ' '"),
+            f"{stutters} >= 3 AND 2 * {stutters} > regexp_count(line, {WORD})",
         ],
         "punctuation": [
-            "NOT " + has(f"[{_SENTENCE_ENDS}][{_CLOSERS}]*+{_SPACE}*+\\z"),
+            f"2 * length(regexp_extract(line, {sentences}, 0)) < length(line)",
             crowded(r"[\p{P}\p{S}]", rules.max_marks),
         ],
     }
@@ -139,7 +142,8 @@ def _any_of(phrases: Iterable[str]) -> str:
 
 def _repeated_words(words: str) -> str:
     """How many words lie in a window found twice. Sorting brings equal windows together, so no pairs are tried."""
-    windows = f"transform(sequence(1, size({words}) - {_WINDOW - 1}), at -> concat_ws(' ', slice({words}, at, {_WINDOW})))"
+    phrase = f"concat_ws(' ', slice({words}, at, {_WINDOW}))"
+    windows = f"transform(sequence(1, size({words}) - {_WINDOW - 1}), at -> {phrase})"
     ranked = "sort_array(transform(windows, (phrase, at) -> named_struct('phrase', phrase, 'at', at)))"
     twinned = "it.phrase = get(ranked, at - 1).phrase OR it.phrase = get(ranked, at + 1).phrase"
     reaches = f"transform(starts, (start, at) -> least(get(starts, at + 1) - start, {_WINDOW}))"
