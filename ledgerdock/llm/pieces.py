@@ -23,6 +23,9 @@ from ledgerdock.llm.arrays import binary_array, bounds_of, bytes_of, opens_run,
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
+MAX_PRE_TOKEN_BYTES = 1_024
+"""A longer run is cut anyway, which bounds the depth of the trie. All of it is spelled, but no piece spans the cut."""
+
 
 class Trie:
     """Distinct, non-empty byte strings by prefix. Node 0 is the root, and nodes are numbered level by level."""
@@ -128,12 +131,26 @@ class _Matcher:
         self.ending_bounds = bounds_of(np.array([len(numbers) for numbers in endings]))
         self.lengths = np.array([len(text) for text in spellings])
 
-        self.may_cut = np.ones((256, 256), bool)
-        self.may_cut[:, 0x80:0xC0] = False
+        self._may_cut = np.ones((256, 256), bool)
+        self._may_cut[:, 0x80:0xC0] = False
         for first, second in {pair for text in ids for pair in pairwise(text)}:
-            self.may_cut[first, second] = False
+            self._may_cut[first, second] = False
         self._build_automaton(fallbacks | ids)
 
+    def pre_token_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """Where to cut the bytes of some texts: between characters that no piece has side by side."""
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = self._may_cut.reshape(-1)[data[:-1].astype(np.intp) << 8 | data[1:]]
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+
+        long = np.flatnonzero(np.diff(cuts) > MAX_PRE_TOKEN_BYTES)
+        counts = (cuts[long + 1] - cuts[long] - 1) // MAX_PRE_TOKEN_BYTES
+        forced = np.repeat(cuts[long], counts) + MAX_PRE_TOKEN_BYTES * ranges(1, counts)
+        while np.any(within_character := data[forced] & 0xC0 == 0x80):
+            forced -= within_character
+        return np.insert(cuts, np.repeat(long + 1, counts), forced)
+
     def _build_automaton(self, ids: dict[bytes, int]) -> None:
         trie = Trie(pa.array(list(ids), pa.binary()))
         self.moves = np.zeros((len(trie), 256), np.min_scalar_type(len(trie)))
@@ -164,10 +181,7 @@ class Lattice:
         filled = np.diff(bounds) > 0
         data, self.text_bounds = np.insert(data, bounds[:-1][filled], ord(" ")), bounds + bounds_of(filled)
 
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = matcher.may_cut.reshape(-1)[data[:-1].astype(np.intp) << 8 | data[1:]]
-        is_cut[self.text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = matcher.pre_token_bounds(data, self.text_bounds)
         tokens = binary_array(data, cuts).dictionary_encode()
         self._trie = trie = Trie(tokens.dictionary)
         self.token_ends, self.token_bounds = cuts[1:], np.searchsorted(cuts, self.text_bounds)
