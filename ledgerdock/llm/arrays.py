@@ -23,7 +23,7 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 def slabs(texts: pa.Array, size: int = SLAB_BYTES) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of about ``size`` bytes, which bounds the memory that working on one takes."""
+    """Cut a batch into runs of whole texts of about ``size`` bytes, which bounds the working memory."""
     costs = pc.binary_length(texts).to_numpy().astype(np.int64) + _BYTES_PER_ROW
     firsts = run_starts(bounds_of(costs)[:-1] // size)
     return (slice(start, stop) for start, stop in pairwise([0, *firsts[1:].tolist(), len(texts)]))

@@ -60,8 +60,9 @@ def score_with_context_tree(
     common = with_fields(texts, _score_common_keys(model.where(is_common), depth)).drop("text")
     partial = materialize(common.withColumn("row", F.monotonically_increasing_id()))
     rare_keys = partial.rows.selectExpr("row", "explode(rare_tokens || rare_grams) AS key")
-    sums = named(rare_known="count_if(known)", rare_base="sum(if(key < 0, units, 0))", rare="sum(if(key < 0, 0, units))")
-    rare = rare_keys.join(model.where(~is_common), "key").groupBy("row").agg(*sums)
+    sums = named(rare_base="sum(if(key < 0, units, 0))", rare="sum(if(key < 0, 0, units))")
+    looked_up = rare_keys.join(model.where(~is_common), "key")
+    rare = looked_up.groupBy("row").agg(*sums, *named(rare_known="count_if(known)"))
     score = f"(units + nvl(rare, 0)) * {_UNIT!r}D"
     return partial.rows.join(rare, "row", "left").selectExpr(
         "doc_id",

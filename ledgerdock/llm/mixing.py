@@ -75,6 +75,7 @@ def mix_sources(
 
     The same documents give the same mix however they are partitioned. Null is a source like any other. Documents
     of size 0 and sources without a weight are never taken. More than `MAX_SOURCES` sources are an error.
+    An empty table gives an empty mix. All columns are carried along, but for any named ``epoch`` or ``shard``.
 
     Args:
         weights: By source, or a function that is given the sources in order of code points, null last.

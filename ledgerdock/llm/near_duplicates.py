@@ -66,6 +66,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     A document is kept if that id is its own. One without words has no shingles and is linked with nothing. Rows are
     linked by their texts alone, so two with one id can lie in different groups. A null id counts as the greatest.
+    A repeated row gives its result again, an empty table gives none, and no other column is read.
     """
     return _with_firsts(docs, similarity).selectExpr(
         "doc_id", "n_shingles", "first.doc_id AS component_id", "doc_id <=> first.doc_id AS kept"
@@ -245,7 +246,8 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
 def _likely_pairs(tile: pa.Table, similarity: Similarity) -> Iterator[np.ndarray]:
     """The pairs of rows whose registers allow a link. A pair that shares an earlier band is left to that one."""
-    on_left, on_right, labels, sizes = (tile[name].to_numpy() for name in ("on_left", "on_right", "label", "n_shingles"))
+    on_left, on_right = tile["on_left"].to_numpy(), tile["on_right"].to_numpy()
+    labels, sizes = tile["label"].to_numpy(), tile["n_shingles"].to_numpy()
     registers = bytes_of(tile["registers"].combine_chunks())[0].view(REGISTER).reshape(len(tile), -1)
     band, band_size = tile["band"].to_numpy().min(), similarity.band_size
     lefts, rights = np.flatnonzero(on_left)[:, None], np.flatnonzero(on_right)

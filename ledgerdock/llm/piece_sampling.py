@@ -32,9 +32,10 @@ def sample_segmentations(
 ) -> DataFrame:
     """Add each text's ``segmentations`` in the order drawn, and ``round_trip``: whether all decode to the text.
 
-    There are ``samples`` distinct ones, or all if there are fewer; a null or empty text has one without pieces. Each has
-    its ``piece_ids``, its ``log_prob`` and its ``log_inclusion``, the log probability of being in the sample. Weighing
-    by ``exp(log_prob - log_inclusion)`` gives unbiased means over all segmentations. Nothing is shuffled.
+    There are ``samples`` distinct ones, or all if there are fewer; a null or empty text has one without pieces.
+    Each has its ``piece_ids``, its ``log_prob`` and its ``log_inclusion``, the log probability of being in the sample.
+    Weighing by ``exp(log_prob - log_inclusion)`` gives unbiased means over all segmentations. Every row gives one,
+    columns of the two names are replaced, and nothing is shuffled.
 
     Args:
         alpha: The power to which probabilities are raised. A lower one gives more varied segmentations.
@@ -77,8 +78,8 @@ def _encode(vocabulary: Vocabulary, texts: pa.Array, keys: np.ndarray, samples:
         ids = lattice.pieces[path.edges].astype(np.int32)
         restored = pc.equal(vocabulary.spell(ids, path.bounds), texts.cast(pa.binary()))
         round_trip &= restored.to_numpy(zero_copy_only=False) | (path.priority == -np.inf)
-        inclusion = _log_chance_to_pass(path.log_prob - threshold)
-        drawn.append(struct_array(piece_ids=list_array(ids, path.bounds), log_prob=path.log_prob, log_inclusion=inclusion))
+        lists, inclusion = list_array(ids, path.bounds), _log_chance_to_pass(path.log_prob - threshold)
+        drawn.append(struct_array(piece_ids=lists, log_prob=path.log_prob, log_inclusion=inclusion))
     exists = np.column_stack([path.priority > -np.inf for path in paths])
     text, draw = np.nonzero(exists)
     by_text = pa.concat_arrays(drawn).take(draw * len(texts) + text)
@@ -145,7 +146,7 @@ class _Search:
     def _dive(self, edge_at: np.ndarray, nodes: np.ndarray, reach: np.ndarray) -> None:
         """Complete hypotheses that stand at ``nodes``, with their texts still to spell up to ``reach``.
 
-        Following the best child is drawing an edge by its chance. Pre-tokens are independent, so all are walked at once.
+        Following the best child is drawing an edge by its chance. All pre-tokens, being independent, go at once.
         """
         lattice, stream = self._lattice, self._new_stream()
         owners = owners_of(lattice.token_bounds)

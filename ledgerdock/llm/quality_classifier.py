@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerdock.llm.arrays import Words, bounds_of, code_points, owners_of, ranges, reduce_each, scramble, slabs
+from ledgerdock.llm.arrays import Words, bounds_of, code_points, ranges, reduce_each, scramble, slabs
 from ledgerdock.llm.columns import packed, per_slab, unpacked, with_fields
 from ledgerdock.llm.labelled import SampleBound, labelled_sample
 
@@ -65,8 +65,9 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
     """Add the ``score``, which is the probability of label 1, and ``predicted``: 1 from ``threshold`` on, else 0.
 
-    A text without words is scored by the bias alone. Nothing is shuffled: the softmax layer is linear, so it is
-    applied to the embeddings beforehand, and two numbers per bucket are broadcast.
+    A null or empty text is scored by the bias alone, and a long one whole. Every row gives one, and columns of these
+    names are replaced. Nothing is shuffled: the softmax layer is linear, so it is applied to the embeddings
+    beforehand, and two numbers per bucket are broadcast.
     """
     bucket_logits, bias = docs.sparkSession.sparkContext.broadcast(model.embeddings @ model.output), model.bias
 

@@ -17,8 +17,8 @@ _TRIE_BYTES = 4 * 2**20
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``n_tokens`` and the natural ``log_prob`` of each text's likeliest segmentation, and its ``n_pre_tokens``.
 
-    Of equally likely segmentations the shortest counts. All three are 0 for a null or empty text. Nothing is
-    shuffled, and only the vocabulary is broadcast.
+    Of equally likely segmentations the shortest counts. All three are 0 for a null or empty text. Every row gives
+    one, and columns of these names are replaced. Nothing is shuffled, and only the vocabulary is broadcast.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

@@ -97,7 +97,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     """Add the expected grade as ``severity``, the median ``grade``, ``toxic_probability`` and ``toxic``.
 
     A text is toxic if the probability of a grade above 0 reaches ``threshold``. One without any of the model's terms,
-    such as an empty one, has the latent value 0. Nothing is shuffled.
+    such as a null or empty one, has the latent value 0. Every row gives one, columns of these names are replaced,
+    and nothing is shuffled.
     """
 
     def grade(texts: pa.Array) -> pa.Array:

@@ -47,7 +47,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
     The longest rule that fits a page's own URL decides, and of equally long ones an allow. A page without a rule is
     blocked if a rule blocks one of its aliases and no rule allows one, whether or not these were crawled. All
-    other pages are allowed. ``reason`` is ``rule``, ``alias`` or ``default``, and a class is named by its least address.
+    other pages are allowed. ``reason`` is ``rule``, ``alias`` or ``default``. Its least address names a class.
 
     Addresses compare without scheme, fragment and tracking parameters. A URL that is null or lacks ``://`` has an
     empty host and path and no aliases. Every row gives one row, and no other column is read.
