@@ -27,6 +27,7 @@ from ledgerdock.sources.csv_files import CsvArchive, Dialect, LandingFolder
 from ledgerdock.sources.delivery import Source
 from ledgerdock.sources.export import export_files
 from ledgerdock.sources.table_folder import TableFolder
+from ledgerdock.storage.audit import judged_paths
 from ledgerdock.storage.warehouse import Warehouse
 
 Report = Callable[[Warehouse], DataFrame]
@@ -139,11 +140,14 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 
 
 def _source(warehouse: Warehouse, options: argparse.Namespace) -> Source:
-    dialect = Dialect(quoted=not options.no_quotes, allow_ragged=not options.refuse_ragged)
+    dialect = Dialect(
+        quoted=not options.no_quotes, allow_ragged=not options.refuse_ragged, inner_quotes=not options.strict_quotes
+    )
     if options.landing:
         return LandingFolder(warehouse.spark, options.landing, dialect).delivery
     if options.archive:
-        return CsvArchive(warehouse.spark, options.archive, dialect).delivery
+        done = None if options.again else judged_paths(warehouse)
+        return CsvArchive(warehouse.spark, options.archive, dialect, done).delivery
     return TableFolder(warehouse.spark, options.tables).expected_delivery
 
 
@@ -195,8 +199,10 @@ def _add_load_arguments(load: argparse.ArgumentParser) -> None:
     load.add_argument("--feed", action="append", choices=FEEDS_BY_NAME, help="load only this feed; may be repeated")
     load.add_argument("--strictness", choices=[level.value for level in Strictness], default=defaults.strictness.value)
     load.add_argument("--no-quotes", action="store_true", help="take double quotes as ordinary characters")
+    load.add_argument("--strict-quotes", action="store_true", help="refuse files with quotes inside unquoted fields")
+    load.add_argument("--again", action="store_true", help="also read the archived files that are audited already")
     load.add_argument("--refuse-ragged", action="store_true", help="refuse files with short or long records")
-    load.add_argument("--record-failures", action="store_true", help="audit files that fail, but exit with 0")
+    load.add_argument("--record-failures", action="store_true", help="exit with 0 if files are only refused or missing")
     load.add_argument("--retries", type=int, default=defaults.retries, help="repeats of an attempt that breaks off")
     load.add_argument("--retry-delay", type=float, default=defaults.retry_delay_seconds, help="seconds before one")
     load.add_argument("--preview", action="store_true", help="log the first rows of each feed")

@@ -26,5 +26,8 @@ BROADCAST_BYTES = Limit("spark.ledgerdock.maxBroadcastBytes", 32 * 1024 * 1024)
 # How many rows one task writes to a table that is stored by date.
 ROWS_PER_TASK = Limit("spark.ledgerdock.rowsPerTask", 2_000_000)
 
+# No task gathers the lines of a CSV record with more bytes than this. Its fields can still be read one by one.
+RECORD_BYTES = Limit("spark.ledgerdock.maxGatheredRecordBytes", 1024 * 1024)
+
 # A key with more rows than this is hot, and has to shrink in every task before its rows are brought together.
 ROWS_PER_KEY = Limit("spark.ledgerdock.maxRowsPerKey", 10_000)

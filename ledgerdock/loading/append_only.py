@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerdock.functions.sql import key_text, named, no_rows
+from ledgerdock.functions.sql import key_text, named
 from ledgerdock.loading.staging import staged_rows
 from ledgerdock.loading.verdicts import Strictness, judge, tally_files
 from ledgerdock.operators.dedupe import FIRST_DELIVERY
-from ledgerdock.operators.merge import union_all
 from ledgerdock.scratch import Materialized, materialize
 from ledgerdock.sources.delivery import Delivery
 from ledgerdock.storage.audit import LOADED, MISSING, WRITE_FAILED, Attempt, append_audit
@@ -19,6 +21,9 @@ from ledgerdock.storage.warehouse import Warehouse
 # Stored rows claim their keys as if they were a file that came before all others.
 _STORED = f"{-(2**63)}L"
 
+MAX_CLAIMS = 1_000_000
+"""How often, in all, the files of one delivery may be named in `_contests`."""
+
 
 def insert_new_keys(warehouse: Warehouse, delivery: Delivery) -> None:
     """Append the valid rows whose key the target lacks, each key as it was first delivered, and audit each file."""
@@ -48,9 +53,9 @@ def append_files(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
         with warehouse.locked(feed.name):
             rows_before = target.read().count()
             conflicts = _conflicts(_contests(target.read_rivals(offered), offered, feed.key))
-            target.append(offered.join(conflicts.join_side, "file_id", "left_anti"))
+            target.append(offered.join(conflicts, "file_id", "left_anti"))
 
-    outcomes = judgement.verdicts.join(conflicts.join_side, "file_id", "left").selectExpr(
+    outcomes = judgement.verdicts.join(conflicts, "file_id", "left").selectExpr(
         "table_name",
         "file_id",
         "csv_path",
@@ -77,44 +82,34 @@ def _contests(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> Mate
     """Reduce the rows to contests: the distinct sets of files that claim a key in common.
 
     An offered file holds a key at most once, so no set is larger than the number of files. Returns one
-    row per contest and ``file_id``, with the number of ``keys`` at stake and an ``example`` of them.
+    row per contest, with its ``files``, the number of ``keys`` at stake and an ``example`` of them.
     """
     claims = offered.select("file_id", *key).union(stored.selectExpr(_STORED, *key))
     claimants = claims.groupBy(*key).agg(*named(files="sort_array(collect_list(file_id))"))
     contests = claimants.where("size(files) > 1").groupBy("files")
-    return materialize(
-        contests.agg(*named(keys="count(*)", example=f"min({key_text(key)})")).selectExpr(
-            "example", "keys", "explode(files) AS file_id"
-        )
-    )
+    stakes = named(keys="count(*)", example=f"min({key_text(key)})")
+    return materialize(contests.agg(*stakes), claims="nvl(sum(size(files)), 0)")
 
 
-def _conflicts(contests: Materialized) -> Materialized:
+def _conflicts(contests: Materialized) -> DataFrame:
     """The files that meet a key of the target or of an earlier file that was itself appended.
 
-    A file that comes first in all its contests is certainly appended, and whoever comes after it
-    certainly fails. Taking the failed files out may bring others to the front, so this repeats, on
-    the contests alone, as often as the longest chain of overlapping files requires.
+    Each file's fate depends on those before it. Contests are about files and not rows, so they are settled in one
+    ordered pass outside Spark, however long the chain of overlapping files is.
     """
-    failed = [no_rows(contests.rows.sparkSession, {"file_id": "bigint"})]
-    undecided = contests
-    while undecided.row_count:
-        ranked = undecided.rows.selectExpr("file_id", "min(file_id) OVER (PARTITION BY example) AS leader")
-        behind = ranked.where("file_id > leader")
-        beaten = behind.join(behind.selectExpr("file_id AS leader"), "leader", "left_anti")
-        newly_failed = materialize(beaten.select("file_id").distinct())
-        failed.append(newly_failed.rows)
-        undecided = materialize(
-            undecided.rows.join(newly_failed.join_side, "file_id", "left_anti")
-            .selectExpr("example", "file_id", "count(*) OVER (PARTITION BY example) AS claimants")
-            .where("claimants > 1")
-        )
-
-    marked = contests.rows.join(union_all(failed).selectExpr("file_id", "true AS failed"), "file_id", "left")
-    holder = "min(if(failed, NULL, file_id)) OVER (PARTITION BY example)"
-    return materialize(
-        marked.selectExpr("*", f"{holder} AS holder")
-        .where("file_id > holder")
-        .groupBy("file_id")
-        .agg(*named(conflicting_keys="sum(keys)", conflicting_key="min(example)"))
-    )
+    if contests.measures["claims"] > MAX_CLAIMS:
+        raise ValueError(f"the files overlap in more than {MAX_CLAIMS} ways; append them in several deliveries")
+    contests_of = defaultdict(list)
+    for contest in contests.rows.collect():
+        for file_id in contest.files:
+            contests_of[file_id].append(contest)
+
+    won, conflicts = set(), []
+    for file_id, entered in sorted(contests_of.items()):
+        if lost := {contest.example: contest.keys for contest in entered if contest.example in won}:
+            conflicts.append({"file_id": file_id, "conflicting_keys": sum(lost.values()), "conflicting_key": min(lost)})
+        else:
+            won.update(contest.example for contest in entered)
+    schema = "array<struct<file_id: bigint, conflicting_keys: bigint, conflicting_key: string>>"
+    listed = F.inline(F.from_json(F.lit(json.dumps(conflicts)), schema))
+    return F.broadcast(contests.rows.sparkSession.range(1).select(listed))

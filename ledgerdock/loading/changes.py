@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from ledgerdock.feeds import Feed
-from ledgerdock.functions.sql import is_on_dates, named
+from ledgerdock.functions.sql import named
+from ledgerdock.operators.by_date import with_its_dates
 from ledgerdock.operators.dedupe import dedupe_by_key
 from ledgerdock.operators.lookup import look_up
-from ledgerdock.operators.merge import batch_wins, pair_by_key, union_all, upsert
+from ledgerdock.operators.merge import batch_wins, pair_by_key, union_all, update_only, upsert
 from ledgerdock.scratch import materialize
 from ledgerdock.storage.tables import DatedTable
 
@@ -19,12 +20,14 @@ def change_log(stored: DataFrame, delivered: DataFrame, feed: Feed) -> DataFrame
     """Replay valid rows over a target, and list each file's inserts and real updates.
 
     Returns ``file_id``, the key, ``change_type``, and an ``old_`` and a ``new_`` column per value. After
-    deduplication a key has at most one row per file, which bounds the window.
+    deduplication a key has at most one row per file, which bounds the window. Only the delivered dates of the
+    target are read, and only the delivered keys reach the window.
     """
-    kept = dedupe_by_key(delivered, ["file_id", *feed.key], "row_no")
+    kept, is_delivered_date = with_its_dates(dedupe_by_key(delivered, ["file_id", *feed.key], "row_no"), feed.key_date)
+    touched = stored.where(is_delivered_date).join(kept.join_side, list(feed.key), "left_semi")
     values = f"struct({', '.join(feed.value_names)})"
     replay = f"OVER (PARTITION BY {', '.join(feed.key)} ORDER BY file_id NULLS FIRST)"
-    steps = union_all([stored.select(*feed.columns), kept]).selectExpr(
+    steps = union_all([touched.select(*feed.columns), kept.rows]).selectExpr(
         "file_id", *feed.key, f"{values} AS new", f"lag({values}) {replay} AS old"
     )
     return steps.where("file_id IS NOT NULL AND NOT old <=> new").selectExpr(
@@ -62,9 +65,10 @@ def upsert_by_date(target: DatedTable, batch: DataFrame, feed: Feed, **totals: s
         "updated": "count_if(old IS NOT NULL AND NOT old <=> new)",
         "unchanged": "count_if(old <=> new)",
     }
-    pairs = pair_by_key(target.read_rivals(batch), batch, feed.key, feed.value_names, how="right")
-    effect = materialize(pairs.groupBy(feed.key_date).agg(*named(**counts)))
-    target.merge(batch, batch_wins, rows_per_key=1)
+    with target.locked():
+        pairs = pair_by_key(target.read_rivals(batch), batch, feed.key, feed.value_names, how="right")
+        effect = materialize(pairs.groupBy(feed.key_date).agg(*named(**counts)))
+        target.merge(batch, batch_wins, rows_per_key=1)
 
     after = target.read().groupBy(feed.key_date).agg(*named(rows_after="count(*)", **totals))
     return (
@@ -81,43 +85,71 @@ def upsert_by_date(target: DatedTable, batch: DataFrame, feed: Feed, **totals: s
     )
 
 
+def upsert_columns(target: DatedTable, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Upsert a batch with unique keys, changing only some ``columns`` of stored rows and only the batch's dates.
+
+    Returns the target's rows with their ``outcome``: ``inserted``, ``matched`` or ``untouched``.
+    """
+    key = list(target.key)
+    delivered, is_delivered_date = with_its_dates(batch, target.partition_column)
+    with target.locked():
+        stored = target.read_dates(delivered.measures["dates"]).selectExpr(*key, "'matched' AS outcome")
+        outcomes = materialize(delivered.rows.select(*key).join(stored, key, "left").fillna("inserted", ["outcome"]))
+        target.merge(delivered.rows, update_only(columns), rows_per_key=1)
+        rows = target.read()
+    may_be_touched = f"file_id IS NOT NULL AND {is_delivered_date}"
+    touched = rows.where(may_be_touched).join(outcomes.join_side, key, "left")
+    return union_all([touched, rows.where(f"NOT ({may_be_touched})")]).fillna("untouched", ["outcome"])
+
+
 def touched_dates_after(stored: DataFrame, batch: DataFrame, feed: Feed) -> DataFrame:
     """All rows of the dates that a batch with unique keys touches, as they are once it has been upserted."""
-    written = materialize(batch, dates=f"collect_set({feed.key_date})")
-    return upsert(stored.where(is_on_dates(feed.key_date, written.measures["dates"])), written.rows, feed.key)
+    delivered, is_delivered_date = with_its_dates(batch, feed.key_date)
+    return upsert(stored.where(is_delivered_date), delivered.rows, feed.key)
 
 
-@dataclass(frozen=True)
-class Rollback:
-    """The way back to an earlier state of a target.
+def all_rows_after(stored: DataFrame, batch: DataFrame, feed: Feed) -> DataFrame:
+    """Like `touched_dates_after`, with the rows of the other dates, which pass no join."""
+    delivered, is_delivered_date = with_its_dates(batch, feed.key_date)
+    touched = upsert(stored.where(is_delivered_date), delivered.rows, feed.key)
+    return touched.unionByName(stored.where(f"{feed.key_date} IS NULL OR NOT {is_delivered_date}"))
 
-    Attributes:
-        wanted: That state.
-        actions: The keys to ``delete`` or ``restore`` to get there, with the ``action``, the wanted
-            values, and the present ones as ``undone_`` columns.
-    """
 
-    wanted: DataFrame
-    actions: DataFrame
+def roll_back(target: DatedTable, history: DataFrame, delivered: DataFrame, kept_files: DataFrame) -> DataFrame:
+    """Undo, in a target, the upserts of all files but those whose ``file_id`` is among ``kept_files``.
 
+    Each row that an undone file wrote last gives way to its key's latest row in the kept files or in the
+    ``history``, and goes if there is none. Only the dates of such rows are rewritten. A second call changes nothing.
 
-def plan_rollback(stored: DataFrame, delivered: DataFrame, kept_files: DataFrame, feed: Feed) -> Rollback:
-    """Undo the upserts of all delivered files but those whose ``file_id`` is among ``kept_files``.
+    Args:
+        history: What the target held before the valid rows ``delivered`` were upserted.
 
-    One pass leaves at most two rows per key: its latest kept row and its latest undone one. The latter
-    is what the target holds now, unless the former came later still.
+    Returns:
+        The keys whose values changed, with the ``action`` (``delete`` or ``restore``), the values now,
+        and those before as ``undone_`` columns.
     """
-    kept = materialize(kept_files.selectExpr("file_id", "true AS is_kept"))
-    rows = union_all([stored.selectExpr(*feed.columns, "true AS is_kept"), look_up(delivered, kept, ["file_id"])])
-    latest = materialize(dedupe_by_key(rows, [*feed.key, "is_kept"])).rows
-    wanted, undone = latest.where("is_kept").drop("is_kept"), latest.where("is_kept IS NULL")
-
-    differs = " OR ".join(f"NOT old.{name} <=> new.{name}" for name in feed.value_names)
-    pairs = pair_by_key(undone, wanted, feed.key, ["file_id", *feed.value_names], how="left")
-    actions = pairs.where(f"new IS NULL OR (nvl(old.file_id > new.file_id, true) AND ({differs}))").selectExpr(
-        *feed.key,
+    key, values = list(target.key), [name for name in target.columns if name not in target.key]
+    kept = materialize(kept_files.select("file_id"))
+
+    def of_undone_files(rows: DataFrame) -> DataFrame:
+        return look_up(rows.where("file_id IS NOT NULL"), kept, ["file_id"], "left_anti")
+
+    with target.locked():
+        stored = target.read_rivals(of_undone_files(delivered))
+        undone, is_undone_date = with_its_dates(of_undone_files(stored), target.partition_column)
+        earlier = union_all([history, look_up(delivered, kept, ["file_id"], "left_semi")]).where(is_undone_date)
+        restored = materialize(dedupe_by_key(earlier.join(undone.join_side, key, "left_semi"), key)).rows
+        deletions = undone.rows.selectExpr(*key, "true AS deletes")
+        target.merge(union_all([restored, deletions]), _restore_or_delete, rows_per_key=2)
+
+    pairs = pair_by_key(undone.rows, restored, key, values, how="left")
+    return pairs.where("NOT old <=> new").selectExpr(
+        *key,
         "if(new IS NULL, 'delete', 'restore') AS action",
-        *(f"new.{name}" for name in feed.value_names),
-        *(f"old.{name} AS undone_{name}" for name in feed.value_names),
+        *(f"new.{name}" for name in values),
+        *(f"old.{name} AS undone_{name}" for name in values),
     )
-    return Rollback(wanted, actions)
+
+
+def _restore_or_delete(rivals: DataFrame, key: Sequence[str]) -> DataFrame:
+    return dedupe_by_key(rivals, key, "is_stored, deletes NULLS FIRST").where("deletes IS NULL")

@@ -24,7 +24,7 @@ from ledgerdock.sources.delivery import Delivery, Source
 from ledgerdock.storage import audit
 from ledgerdock.storage.audit import Attempt, append_audit, audit_rows_of, new_run_id
 from ledgerdock.storage.tables import SchemaDriftError
-from ledgerdock.storage.warehouse import Warehouse
+from ledgerdock.storage.warehouse import MixedFileIdsError, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -82,7 +82,8 @@ def load_all(
 ) -> DataFrame:
     """Create what is absent, load all feeds side by side, and return the `summarize_run`.
 
-    No feed's failure keeps another from loading.
+    No feed's failure keeps another from loading. A feed whose every attempt broke off raises `LoadError` afterwards,
+    whatever ``on_error`` says, since none of its files has a verdict.
     """
     run_id = run_id or new_run_id()
     warehouse.create(feeds)
@@ -97,7 +98,7 @@ def load_all(
         return None
 
     failures = [failure for failure in side_by_side(warehouse.spark, load, feeds) if failure]
-    if failures and options.on_error == "raise":
+    if failures:
         raise LoadError("\n".join(failures))
     return summarize_run(warehouse, run_id, feeds)
 
@@ -131,7 +132,7 @@ def _load_with_retries(
         except Exception as error:
             logger.exception("attempt %d to load %s broke off", attempt.number, feed.name)
             append_audit(warehouse, _aborted(warehouse, feed, error), attempt)
-            if attempt.number > options.retries:
+            if attempt.number > options.retries or isinstance(error, MixedFileIdsError | SchemaDriftError):
                 raise
         time.sleep(options.retry_delay_seconds)
         attempt = Attempt(run_id, attempt.number + 1)
@@ -146,8 +147,7 @@ def _load_once(warehouse: Warehouse, delivery: Delivery, options: LoadOptions, a
                 logger.info("%s: %s", feed.name, row)
         judgement = judge(delivery, staged, options.strictness)
         if judgement.key_count:
-            with warehouse.locked(feed.name):
-                target.merge(judgement.accepted, rule_of(feed), judgement.rows_per_key)
+            target.merge(judgement.accepted, rule_of(feed), judgement.rows_per_key)
     append_audit(warehouse, judgement.verdicts, attempt)
     logger.info("%s: upserted %d rows", feed.name, judgement.key_count)
     return judgement.verdicts

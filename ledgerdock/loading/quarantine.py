@@ -12,7 +12,7 @@ from ledgerdock.operators.dedupe import dedupe_by_key
 from ledgerdock.operators.lookup import look_up
 from ledgerdock.operators.merge import rule_of, union_all
 from ledgerdock.scratch import materialize
-from ledgerdock.sources.delivery import Delivery
+from ledgerdock.sources.delivery import UNSPLIT_COLUMNS, Delivery
 from ledgerdock.storage.audit import Attempt, append_audit
 from ledgerdock.storage.tables import Table
 from ledgerdock.storage.warehouse import LOGS, Warehouse
@@ -21,9 +21,12 @@ _LINE = list(ORIGIN)
 
 
 def quarantine_table(warehouse: Warehouse, feed: Feed) -> Table:
-    """The table of a feed's faulty lines, as delivered, with their ``reasons``."""
+    """The table of a feed's faulty lines, as delivered, with their ``reasons``.
+
+    Lines that make no proper record are kept whole as ``line_text``, with the ``first_line`` of that record.
+    """
     columns = {**feed.with_id_field().raw_columns, "reasons": "string"}
-    return warehouse.table(Table, LOGS, f"{feed.name}_quarantine", columns, _LINE)
+    return warehouse.table(Table, LOGS, f"{feed.name}_quarantine", columns, _LINE, bookkeeping=UNSPLIT_COLUMNS)
 
 
 def load_with_quarantine(warehouse: Warehouse, delivery: Delivery) -> DataFrame:

@@ -13,7 +13,7 @@ from ledgerdock.operators.merge import rows_with_new_keys, rule_of
 from ledgerdock.scratch import materialize
 from ledgerdock.shared_path import SharedPath
 from ledgerdock.sources.delivery import Delivery
-from ledgerdock.storage.audit import READ_FAILED, WRITE_FAILED, Attempt, append_audit
+from ledgerdock.storage.audit import READ_FAILED, WRITE_FAILED, Attempt, append_audit, audit_rows_of
 from ledgerdock.storage.tables import Table
 from ledgerdock.storage.warehouse import LOGS, Warehouse
 
@@ -87,7 +87,8 @@ class ResumableLoad:
         return next(n for n in itertools.count(1) if SharedPath(spark, f"{folder}/{n}").create_if_absent())
 
     def _finished(self) -> DataFrame:
-        return self._warehouse.audit_table().read().where(self._this_run).select("file_id", "attempt", "status")
+        audited = audit_rows_of(self._warehouse, self.attempt.run_id)
+        return audited.where(self._this_run).select("file_id", "attempt", "status")
 
     def _unfinished(self, files: str) -> Delivery:
         finished = materialize(self._finished().select("file_id")).join_side

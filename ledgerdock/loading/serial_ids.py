@@ -6,12 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ledgerdock.feeds import Feed
+from ledgerdock.operators.by_date import with_its_dates
 from ledgerdock.operators.merge import rows_with_new_keys
 from ledgerdock.operators.ordered import with_serial_numbers
 
 
-def number_new_keys(stored: DataFrame, delivered: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def number_new_keys(stored: DataFrame, delivered: DataFrame, feed: Feed, order: Sequence[str]) -> DataFrame:
     """The delivered keys that are not stored, with a ``serial_id`` that counts on from the highest stored ``id``."""
-    new_keys = rows_with_new_keys(stored, delivered.select(*key).distinct(), key)
+    keys, is_delivered_date = with_its_dates(delivered.select(*feed.key).distinct(), feed.key_date)
+    new_keys = rows_with_new_keys(stored.where(is_delivered_date), keys.rows, feed.key)
     highest = stored.agg({"id": "max"}).first()[0] or 0
     return with_serial_numbers(new_keys, order, "serial_id", first=highest + 1)

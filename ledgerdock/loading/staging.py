@@ -18,5 +18,7 @@ def staged_rows(warehouse: Warehouse, delivery: Delivery) -> Iterator[DataFrame]
 
     The text is parsed this once. The table stays behind, for a look at what a failed load read.
     """
+    if delivery.id_kind:
+        warehouse.claim_id_kind(delivery.feed, delivery.id_kind)
     with warehouse.staging_slot(delivery.feed) as slot:
         yield warehouse.replace(STAGING, slot, typed_rows(delivery.rows, delivery.feed))

@@ -10,6 +10,7 @@ from ledgerdock.feeds import ORIGIN, POSTINGS, Feed
 from ledgerdock.functions.accounting import total
 from ledgerdock.functions.sql import named, row_hash, text_list, text_literal
 from ledgerdock.loading.verdicts import judge_files
+from ledgerdock.operators.by_date import with_its_dates
 from ledgerdock.operators.conform import has_key, is_valid, typed_rows
 from ledgerdock.operators.merge import rows_with_new_keys, union_all
 from ledgerdock.operators.minhash import similar_sets
@@ -97,11 +98,10 @@ def nearly_resent_files(delivered: DataFrame, feed: Feed, threshold: float = NEA
 
 def posting_lateness(delivered: DataFrame, stored: DataFrame, expected_files: DataFrame) -> DataFrame:
     """Per business date: how many new postings first came with a run later than allowed, and how late."""
-    first_deliveries = delivered.groupBy(*POSTINGS.key).agg(
-        *named(file_id="min(file_id)", debet_amount="min_by(debet_amount, file_id)")
-    )
+    firsts = named(file_id="min(file_id)", debet_amount="min_by(debet_amount, file_id)")
+    first_deliveries, is_delivered_date = with_its_dates(delivered.groupBy(*POSTINGS.key).agg(*firsts), "oper_date")
     by_file = (
-        rows_with_new_keys(stored, first_deliveries, POSTINGS.key)
+        rows_with_new_keys(stored.where(is_delivered_date), first_deliveries.rows, POSTINGS.key)
         .groupBy("oper_date", "file_id")
         .agg(*named(row_count="count(*)", amount="sum(debet_amount)"))
         .join(expected_files, "file_id")

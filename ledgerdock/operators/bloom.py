@@ -1,12 +1,13 @@
 """A Bloom filter kept as a table, so that no machine has to hold all of it.
 
-Each key sets a few bits in one 64-bit word, and each word is a row. Building is an aggregation and
+Each key sets a few bits in one 64-bit word, and a block of words is a row. Building is an aggregation and
 probing is a join. At 16 bits per key, about one absent key in 250 passes for present.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -15,32 +16,46 @@ from ledgerdock.scratch import materialize
 
 KEYS_PER_WORD = 4
 BITS_SET_PER_KEY = 6
+WORDS_PER_BLOCK = 16
 
 
-def build_filter(rows: DataFrame, key: Sequence[str], section: str) -> DataFrame:
-    """Summarise keys as ``section``, ``word_count``, ``word`` and ``bits``.
+@dataclass(frozen=True)
+class BloomFilter:
+    """By section: the ``block_count`` in ``sizes``, and each ``block`` with its ``words`` in ``blocks``."""
+
+    sizes: DataFrame
+    blocks: DataFrame
+
+
+def build_filter(rows: DataFrame, key: Sequence[str], section: str) -> BloomFilter:
+    """Summarise keys.
 
     Each value of the key column ``section`` has its own filter, sized for its number of keys, so one
     section can be rebuilt or probed without the others.
     """
-    sizes = materialize(rows.groupBy(section).agg(*named(word_count=f"ceil(count(*) / {KEYS_PER_WORD})")))
-    marks = rows.join(sizes.join_side, section).selectExpr(section, "word_count", *_marks(key))
-    return marks.groupBy(section, "word_count", "word").agg(*named(bits="bit_or(mask)"))
+    block_count = f"ceil(count(*) / {KEYS_PER_WORD * WORDS_PER_BLOCK})"
+    sizes = materialize(rows.groupBy(section).agg(*named(block_count=block_count)))
+    marks = rows.join(sizes.join_side, section).selectExpr(section, *_marks(key))
+    words = ", ".join(f"bit_or(if(word = {word}, mask, 0))" for word in range(WORDS_PER_BLOCK))
+    return BloomFilter(sizes.rows, marks.groupBy(section, "block").agg(*named(words=f"array({words})")))
 
 
-def probe_filter(rows: DataFrame, words: DataFrame, key: Sequence[str], section: str, name: str) -> DataFrame:
+def probe_filter(rows: DataFrame, summary: BloomFilter, key: Sequence[str], section: str, name: str) -> DataFrame:
     """Add the column ``name``: false if the key is surely not in the filter, true if it may be."""
-    sizes = materialize(words.select(section, "word_count").distinct())
     return (
-        rows.join(sizes.join_side, section, "left")
+        rows.join(materialize(summary.sizes).join_side, section, "left")
         .selectExpr(*rows.columns, *_marks(key))
-        .join(words, [section, "word"], "left")
-        .selectExpr(*rows.columns, f"(bits & mask) <=> mask AS {name}")
+        .join(summary.blocks, [section, "block"], "left")
+        .selectExpr(*rows.columns, f"(words[word] & mask) <=> mask AS {name}")
     )
 
 
 def _marks(key: Sequence[str]) -> list[str]:
-    """A key's word and its bits in it. Keys of a section without a filter scatter, and so make no hot spot."""
+    """A key's block, word and bits. Keys of a section without a filter scatter, and so make no hot spot."""
     place, draw = row_hash(key), row_hash(key, seed=1)
     bits = (f"shiftleft(1L, int(shiftright({draw}, {6 * n}) & 63))" for n in range(BITS_SET_PER_KEY))
-    return [f"nvl(pmod({place}, word_count), {place}) AS word", f"{' | '.join(bits)} AS mask"]
+    return [
+        f"nvl(pmod({place}, block_count), {place}) AS block",
+        f"int(pmod(shiftright({draw}, {6 * BITS_SET_PER_KEY}), {WORDS_PER_BLOCK})) AS word",
+        f"{' | '.join(bits)} AS mask",
+    ]

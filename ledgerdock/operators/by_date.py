@@ -10,8 +10,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerdock.functions.sql import row_hash
+from ledgerdock.functions.sql import is_on_dates, row_hash
 from ledgerdock.limits import ROWS_PER_TASK
+from ledgerdock.scratch import Materialized, materialize
 
 # Even a small batch is shared among up to this many tasks, as each writes its dates one after the other.
 MAX_TASKS_FOR_FEW_ROWS = 32
@@ -26,6 +27,12 @@ def count_by_date(rows: DataFrame, column: str) -> dict[date, int]:
     return dict(rows.groupBy(column).count().collect())
 
 
+def with_its_dates(batch: DataFrame, column: str) -> tuple[Materialized, str]:
+    """A batch, computed once, and a predicate of its dates by which a scan of history skips all others."""
+    written = materialize(batch, dates=f"collect_set({column})")
+    return written, is_on_dates(column, written.measures["dates"])
+
+
 def spread_by_date(rows: DataFrame, column: str, key: Sequence[str], counts: Mapping[date, int]) -> DataFrame:
     """Shuffle rows into tasks of equal size, so that each date is in as few tasks as it fits in.
 

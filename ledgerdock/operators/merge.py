@@ -1,4 +1,4 @@
-"""Merging a batch with stored rows by key. Nothing is ever deleted."""
+"""Merging a batch with stored rows by key."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from ledgerdock.functions.sql import named
 from ledgerdock.operators.dedupe import LATEST_DELIVERY, dedupe_by_key
 
 MergeRule = Callable[[DataFrame, Sequence[str]], DataFrame]
-"""Takes `rival_rows` and their key, and returns the one row to store for each key."""
+"""Takes `rival_rows` and their key, and returns the one row to store for each key that is to stay."""
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

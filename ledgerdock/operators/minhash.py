@@ -1,8 +1,8 @@
 """Finding similar sets without comparing all pairs, by one-permutation MinHash and banding.
 
-Each element is hashed once, into one of `BINS` bins, and a set keeps only the lowest hash per bin. That
-is a plain aggregation: copies need no removing, and a huge set shrinks inside every task. See Li,
-Owen and Zhang, "One permutation hashing", NIPS 2012.
+Each element is hashed once, into one of `BINS` bins, and a set keeps only the lowest hash per bin, so a huge
+set shrinks inside every task. See Li, Owen and Zhang, "One permutation hashing", NIPS 2012. The sets that
+this pairs are compared by their `BINS` lowest hashes overall, which is exact for small sets.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerdock.functions.sql import named, row_hash
+from ledgerdock.operators.dedupe import first_per_key
 from ledgerdock.scratch import materialize
 
 # Estimates have a standard error of at most 0.023. Sets with a similarity of 0.7 share no band with a
@@ -26,14 +27,11 @@ def similar_sets(rows: DataFrame, set_id: str, element: Sequence[str], threshold
     Sets with equal sketches are searched as one, so copies multiply only the result and not the work.
     """
     members = materialize(_sketches(rows, set_id, element)).rows
-    sketches = members.select("sketch_id", "minima").distinct()
-
-    def bins(minima: str) -> str:
-        return f"transform({minima}, hash -> pmod(hash, {BINS}))"
-
-    similarity = f"size(array_intersect(xs, ys)) / size(array_union({bins('xs')}, {bins('ys')}))"
+    sketches = members.select("sketch_id", "lowest").distinct()
+    of_union = f"slice(sort_array(array_union(xs, ys)), 1, {BINS})"
+    similarity = f"size(array_intersect(array_intersect(xs, ys), {of_union})) / size({of_union})"
     alike = (
-        _sharing_a_band(sketches)
+        _sharing_a_band(members.select("sketch_id", "minima").distinct())
         .join(sketches.toDF("x", "xs"), "x")
         .join(sketches.toDF("y", "ys"), "y")
         .selectExpr("x", "y", f"{similarity} AS similarity")
@@ -48,21 +46,26 @@ def similar_sets(rows: DataFrame, set_id: str, element: Sequence[str], threshold
 
 
 def _sketches(rows: DataFrame, set_id: str, element: Sequence[str]) -> DataFrame:
-    return (
-        rows.selectExpr(f"{set_id} AS member", f"{row_hash(element)} AS hash")
-        .groupBy("member", *named(bin=f"pmod(hash, {BINS})"))
-        .agg(*named(hash="min(hash)"))
-        .groupBy("member")
-        .agg(*named(minima="sort_array(collect_list(hash))", sketch_id="bit_xor(hash)"))
-    )
+    hashes = rows.selectExpr(f"{set_id} AS member", f"{row_hash(element)} AS hash").distinct()
+    per_bin = hashes.groupBy("member", *named(bin=f"pmod(hash, {BINS})")).agg(*named(hash="min(hash)"))
+    listed = "sort_array(collect_list(hash))"
+    minima = per_bin.groupBy("member").agg(*named(minima=listed))
+    lowest = first_per_key(hashes, ["member"], "hash", BINS, "rank").groupBy("member").agg(*named(lowest=listed))
+    return minima.join(lowest, "member").selectExpr("*", "xxhash64(minima, lowest) AS sketch_id")
 
 
 def _sharing_a_band(sketches: DataFrame) -> DataFrame:
-    """The pairs ``x`` <= ``y`` of sketches that agree on all bins of some band."""
-    bands = (
+    """The pairs ``x`` <= ``y`` of sketches that agree on all bins of some band.
+
+    Near copies meet in most bands, so buckets are named by who is in them, and equal ones are paired up only once.
+    """
+    company = "bit_xor(sketch_id) OVER (PARTITION BY band, digest) AS company"
+    buckets = (
         sketches.selectExpr("sketch_id", "explode(minima) AS hash")
         .groupBy("sketch_id", *named(band=f"pmod(hash, {BINS}) div {BINS_PER_BAND}"))
         .agg(*named(digest="bit_xor(hash)"))
+        .selectExpr("sketch_id", company)
+        .distinct()
     )
-    pairs = bands.toDF("x", "band", "digest").join(bands.toDF("y", "band", "digest"), ["band", "digest"])
+    pairs = buckets.toDF("x", "company").join(buckets.toDF("y", "company"), "company")
     return pairs.where("x <= y").select("x", "y").distinct()

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.feeds import ACCOUNTS, BALANCES, CURRENCIES, LEDGER_ACCOUNTS, POSTINGS
-from ledgerdock.operators.merge import latest_delivery_wins, merge_rows, union_all
+from ledgerdock.loading.changes import all_rows_after
+from ledgerdock.operators.merge import union_all
 from ledgerdock.quality import accounts, bookings
 from ledgerdock.quality.constraints import constraint_breaches
 from ledgerdock.sources.table_folder import HISTORY_TABLES, TableFolder
@@ -52,8 +53,7 @@ def find_double_booked_postings(spark: SparkSession, data_dir: str) -> DataFrame
     They arise when a file is sent again with shifted row numbers, and they inflate the turnover.
     """
     inputs = TableFolder(spark, data_dir)
-    loaded = merge_rows(inputs.history(POSTINGS), inputs.valid(POSTINGS), POSTINGS.key, latest_delivery_wins)
-    return bookings.double_booked_postings(loaded)
+    return bookings.double_booked_postings(all_rows_after(inputs.history(POSTINGS), inputs.current(POSTINGS), POSTINGS))
 
 
 def find_missing_balances(spark: SparkSession, data_dir: str) -> DataFrame:

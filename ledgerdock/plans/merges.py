@@ -12,8 +12,9 @@ from ledgerdock.functions.accounting import total
 from ledgerdock.loading import changes
 from ledgerdock.loading.append_only import append_files, insert_new_keys
 from ledgerdock.loading.serial_ids import number_new_keys
-from ledgerdock.operators.merge import batch_wins, merge_rows, update_only
+from ledgerdock.operators.merge import batch_wins, latest_delivery_wins
 from ledgerdock.plans.history import warehouse_with_history
+from ledgerdock.scratch import materialize
 from ledgerdock.sources.table_folder import TableFolder
 from ledgerdock.storage.tables import SnapshotTable
 from ledgerdock.storage.warehouse import DETAIL, LOGS, Warehouse
@@ -25,8 +26,8 @@ def upsert_amount_only(spark: SparkSession, data_dir: str, columns: Sequence[str
     ``outcome`` tells whether a row was inserted, matched by the feed, or left untouched.
     """
     inputs = TableFolder(spark, data_dir)
-    merged = merge_rows(inputs.history(BALANCES), inputs.current(BALANCES), BALANCES.key, update_only(columns))
-    return Warehouse.temporary(spark).replace(DETAIL, BALANCES.name, merged.select(*BALANCES.columns, "outcome"))
+    target = warehouse_with_history(inputs, BALANCES).target(BALANCES)
+    return changes.upsert_columns(target, inputs.current(BALANCES), columns).select(*BALANCES.columns, "outcome")
 
 
 def insert_ignore_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def assign_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = TableFolder(spark, data_dir)
     order = ["oper_date", "id", "credit_account_rk", "debet_account_rk"]
-    return number_new_keys(inputs.history(POSTINGS), inputs.valid(POSTINGS), POSTINGS.key, order)
+    return number_new_keys(inputs.history(POSTINGS), inputs.valid(POSTINGS), POSTINGS, order)
 
 
 def balance_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,12 +93,13 @@ def balance_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roll_back_balance_loads(spark: SparkSession, data_dir: str, cut_off: date = date(2024, 3, 5)) -> DataFrame:
-    """Rebuild the balance table without the runs after a date, and list the rows deleted and restored.
+    """Load the balances, undo the runs after a date in the table, and list the rows deleted and restored.
 
     This is the way out when a sender reports that its files have been wrong since some day.
     """
     inputs = TableFolder(spark, data_dir)
     early_files = inputs.expected_files().where(f"run_date <= DATE '{cut_off}'")
-    rollback = changes.plan_rollback(inputs.history(BALANCES), inputs.valid(BALANCES), early_files, BALANCES)
-    Warehouse.temporary(spark).replace(DETAIL, BALANCES.name, rollback.wanted)
-    return rollback.actions.drop("undone_currency_rk")
+    target = warehouse_with_history(inputs, BALANCES).target(BALANCES)
+    delivered = materialize(inputs.valid(BALANCES)).rows
+    target.merge(delivered, latest_delivery_wins)
+    return changes.roll_back(target, inputs.history(BALANCES), delivered, early_files).drop("undone_currency_rk")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.feeds import ACCOUNTS, POSTINGS
 from ledgerdock.monitoring import activity, deliveries
-from ledgerdock.operators.bloom import build_filter, probe_filter
+from ledgerdock.operators.bloom import BloomFilter, build_filter, probe_filter
+from ledgerdock.operators.by_date import with_its_dates
 from ledgerdock.operators.quantiles import amount_quantiles
 from ledgerdock.operators.sampling import sample_per_group
 from ledgerdock.quality import models
@@ -42,12 +43,16 @@ def approx_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_existing_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a Bloom filter of the stored posting keys, and use it to tell surely new keys from possibly stored ones.
 
-    The surely new ones can be appended without a look at the target.
+    The surely new ones can be appended without a look at the target. Only the delivered dates of the filter are read.
     """
-    inputs = TableFolder(spark, data_dir)
-    words = _stored("posting_key_filter", build_filter(inputs.history(POSTINGS), POSTINGS.key, "oper_date"))
-    delivered_keys = inputs.valid(POSTINGS).select(*POSTINGS.key).distinct()
-    return probe_filter(delivered_keys, words, POSTINGS.key, "oper_date", "maybe_stored")
+    inputs, warehouse = TableFolder(spark, data_dir), Warehouse.temporary(spark)
+    built = build_filter(inputs.history(POSTINGS), POSTINGS.key, "oper_date")
+    sizes = warehouse.replace(MARTS, "posting_key_filter_sizes", built.sizes)
+    blocks = warehouse.refresh_mart("posting_key_filter", built.blocks, ["oper_date", "block"])
+
+    keys, is_delivered_date = with_its_dates(inputs.valid(POSTINGS).select(*POSTINGS.key).distinct(), "oper_date")
+    stored = BloomFilter(sizes.where(is_delivered_date), blocks.read_dates(keys.measures["dates"]))
+    return probe_filter(keys.rows, stored, POSTINGS.key, "oper_date", "maybe_stored")
 
 
 def sample_postings_for_review(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,14 +53,11 @@ def quoted_fields(uploads: DataFrame, feed: Feed, names: Sequence[str]) -> DataF
     """Read a feed's uploads with quoting: each record's place, whether it is malformed, and the named fields."""
     records = delimited.quoted_records(_of_feeds(uploads, [feed]), ["upload_id"])
     headers = materialize(
-        _headers(records, ["upload_id"]).select("upload_id", "header_line", *delimited.positions_of(names))
+        _headers(records.rows, ["upload_id"]).select("upload_id", "header_line", *delimited.positions_of(names))
     )
     record = ["upload_id", "line_no", "line_count", "malformed"]
-    return (
-        delimited.below_header(records, headers, ["upload_id"])
-        .selectExpr(*record, *(f"{delimited.field_under(name)} AS {name}" for name in names))
-        .selectExpr(*record, *(f"if({feed.field(name).is_present}, {name}, NULL) AS {name}" for name in names))
-    )
+    present = (f"if({feed.field(name).is_present}, {name}, NULL) AS {name}" for name in names)
+    return delimited.named_fields(records, headers, ["upload_id"], names).selectExpr(*record, *present)
 
 
 def upload_verdicts(uploads: DataFrame, feed: Feed, dialect: Dialect) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import copy
 import time
+from contextlib import closing
 from pathlib import Path
 
+from py4j.java_gateway import JavaClass
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -14,7 +17,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self) -> str:
@@ -27,28 +30,53 @@ class SharedPath:
 
     def child(self, name: str) -> SharedPath:
         """The path of a name in this folder."""
-        return SharedPath(self._spark, f"{self.absolute()}/{name}")
+        child = copy.copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
+
+    def listing(self, depth: int = 1) -> str:
+        """The paths so many levels below this folder, parted by NULs. However many there are, it is a few calls."""
+        if not self.exists():
+            return ""
+        paths = self._path
+        for _ in range(depth):
+            paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(paths))
+        return self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
 
     def child_names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
+        return self._names_below(depth=1)
+
+    def grandchild_names(self) -> list[str]:
+        """The names in this folder's subfolders, but for hidden ones."""
+        return [name for name in self._names_below(depth=2) if not name.startswith(("_", "."))]
+
+    def read_text(self) -> str:
+        """The content of a small file; empty if there is none."""
         if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+            return ""
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Make this a small file with that content."""
+        with closing(self._fs.create(self._path, True)) as stream:
+            stream.write(text.encode())
+
+    def modified_at(self) -> int:
+        """The time of the last change in milliseconds, which for a folder is that of its list of names."""
+        return self._fs.getFileStatus(self._path).getModificationTime()
 
     def size_in_bytes(self) -> int:
         """The size of everything at or below this path."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def subfolder_count(self) -> int:
-        """The number of folders at any depth below this one."""
-        return self._fs.getContentSummary(self._path).getDirectoryCount() - 1 if self.exists() else 0
-
     def age_in_seconds(self) -> float:
         """The time since the last modification; zero if the file is absent or vanishes meanwhile."""
         if not self.exists():
             return 0.0
         try:
-            return time.time() - self._fs.getFileStatus(self._path).getModificationTime() / 1000
+            return time.time() - self.modified_at() / 1000
         except Py4JJavaError as error:
             if "FileNotFound" not in _java_class(error):
                 raise
@@ -88,6 +116,12 @@ class SharedPath:
         """Have a folder that this process created removed when the application ends."""
         self._fs.deleteOnExit(self._path)
 
+    def _names_below(self, depth: int) -> list[str]:
+        return [path.rpartition("/")[2] for path in self.listing(depth).split("\0") if path]
+
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self._spark._jvm, class_name)
+
 
 def _java_class(error: Py4JJavaError) -> str:
     return error.java_exception.getClass().getSimpleName()

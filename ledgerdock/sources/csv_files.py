@@ -5,16 +5,19 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.feeds import Feed
 from ledgerdock.functions.sql import named, no_rows, text_list, text_literal
 from ledgerdock.operators.conform import RECORD_FAULT
+from ledgerdock.operators.lookup import look_up
+from ledgerdock.operators.merge import union_all
 from ledgerdock.scratch import materialize
 from ledgerdock.shared_path import SharedPath
 from ledgerdock.sources import delimited
-from ledgerdock.sources.delivery import Delivery
-from ledgerdock.sources.text_files import Lines, list_text_files, read_text_file, read_text_files
+from ledgerdock.sources.delimited import Quoting, Records
+from ledgerdock.sources.delivery import CLOCK_IDS, SENDER_IDS, Delivery
+from ledgerdock.sources.text_files import Lines, list_text_files, numbered_lines, read_text_file, scan_text_folders
 
 _FILE_KEY = ["file_id"]
 _NO_HEADER = "'the file has no header'"
@@ -31,10 +34,12 @@ class Dialect:
     Attributes:
         quoted: Whether double quotes enclose fields, or are ordinary characters.
         allow_ragged: Whether short records are padded and long ones cut, or fail their file.
+        inner_quotes: Whether a quote inside a field that does not start with one is plain text, or malformed.
     """
 
     quoted: bool = True
     allow_ragged: bool = True
+    inner_quotes: bool = False
 
 
 @dataclass(frozen=True)
@@ -42,42 +47,57 @@ class LandingFolder:
     """A folder that holds the latest file of each feed, as ``<feed>.csv``.
 
     Attributes:
-        file_id: Ranks these files against those loaded before. By default it is the current time in
-            microseconds, so that they correct all earlier ones.
+        file_id: Ranks these files against those loaded before. By default the time in microseconds does, so
+            that they correct all earlier ones. A target takes either given ids or those from the clock.
     """
 
     spark: SparkSession
     path: str
-    dialect: Dialect = Dialect()
-    file_id: int = field(default_factory=lambda: time.time_ns() // 1000)
+    dialect: Dialect = Dialect(inner_quotes=True)
+    file_id: int | None = None
+    _time: int = field(default_factory=lambda: time.time_ns() // 1000, init=False, repr=False)
 
     def delivery(self, feed: Feed) -> Delivery:
         """The feed's file, or the note that it is missing."""
-        return read_csv_file(self.spark, f"{self.path}/{feed.name}.csv", feed, self.file_id, self.dialect)
+        file_id, id_kind = (self._time, CLOCK_IDS) if self.file_id is None else (self.file_id, SENDER_IDS)
+        delivery = read_csv_file(self.spark, f"{self.path}/{feed.name}.csv", feed, file_id, self.dialect)
+        return replace(delivery, id_kind=delivery.id_kind and id_kind)
 
 
 @dataclass(frozen=True)
 class CsvArchive:
-    """A folder that holds any number of files of each feed, under ``<feed>/file_id=N/``."""
+    """A folder that holds any number of files of each feed, under ``<feed>/file_id=N/``.
+
+    Attributes:
+        done: The ``csv_path`` of files to leave out, such as the `storage.audit.judged_paths` of a warehouse.
+    """
 
     spark: SparkSession
     path: str
     dialect: Dialect = Dialect()
+    done: DataFrame | None = None
 
     def folder(self, feed: Feed) -> str:
         """Where the feed's files lie."""
-        return f"{self.path}/{feed.name}"
+        return f"{self.path.rstrip('/')}/{feed.name}"
 
     def delivery(self, feed: Feed) -> Delivery:
-        """All files of the feed, read in one scan. Files without any line are found by listing the folder."""
+        """The feed's files that are not done, read in one scan. Those before the first of them are not opened."""
         folder = self.folder(feed)
         csv_path = f"{text_literal(f'{folder}/file_id=')} || file_id"
-        delivery = split_lines(read_text_files(self.spark, folder), feed, self.dialect, folder, csv_path)
-        if delivery.files.count() == SharedPath(self.spark, folder).subfolder_count():
-            return delivery
-        without_lines = list_text_files(self.spark, folder).join(delivery.files, "file_id", "left_anti")
-        empty = without_lines.select("file_id", *named(csv_path=csv_path, arrived="true", file_fault=_NO_HEADER))
-        return replace(delivery, files=delivery.files.unionByName(empty))
+        listed = list_text_files(self.spark, folder).selectExpr("file_id", f"{csv_path} AS csv_path")
+        scanned = scan_text_folders(self.spark, folder, {"file_id": "bigint"}, "\n")
+        if self.done is not None:
+            due = materialize(listed.join(self.done, "csv_path", "left_anti"), first="min(file_id)")
+            recent = scanned.where(f"file_id >= {due.measures['first']}" if due.row_count else "false")
+            listed, lines = due.rows, numbered_lines(recent).of_files(due)
+        else:
+            lines = numbered_lines(scanned)
+
+        delivery = split_lines(lines, feed, self.dialect, folder, csv_path)
+        fault = f"if(arrived, file_fault, {_NO_HEADER}) AS file_fault"
+        files = listed.join(delivery.files.drop("csv_path"), "file_id", "left")
+        return replace(delivery, files=files.selectExpr("file_id", "csv_path", "true AS arrived", fault))
 
 
 def read_csv_file(spark: SparkSession, path: str, feed: Feed, file_id: int, dialect: Dialect = Dialect()) -> Delivery:
@@ -92,21 +112,18 @@ def read_csv_file(spark: SparkSession, path: str, feed: Feed, file_id: int, dial
         arrived=str(arrived),
         file_fault=_NO_HEADER if arrived else "string(NULL)",
     )
-    return Delivery(feed, no_rows(spark, feed.raw_columns), path, spark.range(1).select(*entry))
+    return Delivery(feed, no_rows(spark, feed.raw_columns), path, spark.range(1).select(*entry), id_kind=None)
 
 
 def split_lines(lines: Lines, feed: Feed, dialect: Dialect, path: str, csv_path: str) -> Delivery:
     """Turn lines into a delivery whose ``row_no`` is the line number, so that the earliest line wins.
 
+    A record that cannot be split gives one row for each of its lines, with the `UNSPLIT_COLUMNS`.
+
     Args:
         csv_path: A SQL expression over ``file_id`` for the path under which a file is audited.
     """
-    quoted = dialect.quoted and lines.has_quotes
-    records = (delimited.quoted_records if quoted else delimited.plain_records)(lines.rows, _FILE_KEY)
-    if quoted or lines.leading is None:
-        leading = delimited.leading_records(records, _FILE_KEY)
-    else:
-        leading = delimited.plain_records(lines.leading, _FILE_KEY)
+    records, leading = _records_and_leading(lines, dialect)
     headers = materialize(
         delimited.headers(leading, _FILE_KEY)
         .select("*", *delimited.compare_names(f"array({text_list(feed.field_names)})"))
@@ -119,14 +136,48 @@ def split_lines(lines: Lines, feed: Feed, dialect: Dialect, path: str, csv_path:
         )
     )
 
-    is_ragged = "false" if dialect.allow_ragged else "array_size(fields) != width"
+    is_ragged = "false" if dialect.allow_ragged else "field_count != width"
     record_fault = f"""CASE WHEN file_fault IS NOT NULL THEN 'bad_header'
                             WHEN malformed THEN 'malformed'
                             WHEN {is_ragged} THEN 'ragged' END"""
-    texts = {"id": "get(fields, 0)"} if feed.keeps_row_number else {}
-    texts |= {name: delimited.field_under(name) for name in feed.field_names}
-    rows = delimited.below_header(records, headers, _FILE_KEY).select(
-        "file_id", *named(row_no="line_no", **texts, **{RECORD_FAULT: record_fault})
+    rows = delimited.named_fields(records, headers, _FILE_KEY, feed.field_names).selectExpr(
+        "file_id",
+        "line_no AS row_no",
+        *(["leading_field AS id"] if feed.keeps_row_number else []),
+        *feed.field_names,
+        f"{record_fault} AS {RECORD_FAULT}",
+        f"nvl2({RECORD_FAULT}, line_no, NULL) AS first_line",
+        f"nvl2({RECORD_FAULT}, record_text, NULL) AS line_text",
     )
+    if records.loose_lines is not None:
+        rows = _with_loose_lines(rows, records.loose_lines)
     files = headers.rows.selectExpr("file_id", f"{csv_path} AS csv_path", "true AS arrived", "file_fault")
     return Delivery(feed.with_id_field(), rows, path, files)
+
+
+def _records_and_leading(lines: Lines, dialect: Dialect) -> tuple[Records, DataFrame]:
+    """All records, and some that include each file's header. What else is in the delivery changes only the plan."""
+    quoting = Quoting.LENIENT if dialect.inner_quotes else Quoting.STRICT
+
+    def one_per_line(rows: DataFrame) -> DataFrame:
+        if dialect.quoted:
+            return delimited.single_line_records(rows, _FILE_KEY, quoting)
+        return delimited.plain_records(rows, _FILE_KEY)
+
+    if dialect.quoted and lines.has_quotes:
+        records = delimited.quoted_records(lines.rows, _FILE_KEY, quoting)
+    else:
+        records = Records(one_per_line(lines.rows))
+    if records.loose_lines is None and lines.leading is not None:
+        return records, one_per_line(lines.leading)
+    return records, delimited.leading_records(records.rows, _FILE_KEY)
+
+
+def _with_loose_lines(rows: DataFrame, loose_lines: DataFrame) -> DataFrame:
+    """Put its lines in place of each faulty record that has no text."""
+    has_no_text = "first_line IS NOT NULL AND line_text IS NULL"
+    faults = materialize(rows.where(has_no_text).select("file_id", "first_line", RECORD_FAULT))
+    lines = loose_lines.selectExpr("file_id", "line_no AS row_no", "first_line", "line_text", "malformed")
+    faulty = look_up(lines, faults, ["file_id", "first_line"]).where(f"malformed OR {RECORD_FAULT} IS NOT NULL")
+    of_records_and_headers = faulty.drop("malformed").fillna("bad_header", [RECORD_FAULT])
+    return union_all([rows.where(f"NOT ({has_no_text})"), of_records_and_headers])

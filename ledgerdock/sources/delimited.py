@@ -10,12 +10,15 @@ Lines have ``line_no``, ``line_text`` and the columns that name their file. Reco
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.field_types import matches
 from ledgerdock.functions.sql import named, text_literal
+from ledgerdock.limits import RECORD_BYTES
 from ledgerdock.operators.dedupe import dedupe_by_key
 from ledgerdock.operators.lookup import look_up
 from ledgerdock.operators.merge import union_all
@@ -25,12 +28,50 @@ from ledgerdock.scratch import Materialized, materialize
 # Cutting bytes spares counting characters.
 _WITHOUT_CR = r"string(left(binary(line_text), octet_length(line_text) - int(endswith(line_text, '\r'))))"
 _QUOTE_PARITY = """((octet_length(line_text) - octet_length(replace(line_text, '"'))) & 1)"""
-_FIELD = '(?:"(?:[^"]++|"")*+"|[^";]*+)'
-_UNQUOTED_FIELDS = f"""
-    if(contains(record_text, '"'),
-       transform(regexp_extract_all(record_text || ';', r'({_FIELD});', 1),
-                 f -> if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)),
-       split(record_text, ';'))"""
+_OPEN_FIELD = '"(?:[^"]++|"")*+'
+
+
+class Quoting(Enum):
+    """How double quotes are used. Each value is the pattern of a field."""
+
+    STRICT = f'(?:{_OPEN_FIELD}"|[^";]*+)'
+    """Only around whole fields, and doubled inside such."""
+
+    LENIENT = f'(?:{_OPEN_FIELD}"|(?!")[^;]*+)'
+    """Also as plain text inside a field that does not start with one."""
+
+    def is_sound(self, text: str) -> str:
+        """Whether a text is UTF-8 and a row of such fields."""
+        well_quoted = matches(text, f"{self.value}(?:;{self.value})*+")
+        return f"""(is_valid_utf8({text}) AND (NOT contains({text}, '"') OR {well_quoted}))"""
+
+    def fields_of(self, text: str) -> str:
+        """The fields of a sound text, without their quoting."""
+        return f"""
+            if(contains({text}, '"'),
+               transform(regexp_extract_all({text} || ';', r'({self.value});', 1),
+                         f -> if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)),
+               split({text}, ';'))"""
+
+    @property
+    def opens_quote(self) -> str:
+        """Whether a ``line_text`` that begins a record ends inside quotes."""
+        return f"{_QUOTE_PARITY} = 1" if self is Quoting.STRICT else _ends_in_open_field("line_text")
+
+
+@dataclass(frozen=True)
+class Records:
+    """The records of some files.
+
+    Attributes:
+        rows: One that spans lines and is malformed or very long has neither text nor fields.
+        loose_lines: The lines of such records, if any may exist, with their ``first_line``, whether that record is
+            ``malformed``, and otherwise the ``fields`` or parts of fields that they hold.
+    """
+
+    rows: DataFrame
+    loose_lines: DataFrame | None = None
+    long_records: int = 0
 
 
 def plain_records(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
@@ -44,61 +85,70 @@ def plain_records(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
     ).selectExpr("*", "split(record_text, ';') AS fields")
 
 
-def quoted_records(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
-    """Records whose fields may be enclosed in double quotes, around ``;``, ``""`` and line breaks.
+def single_line_records(lines: DataFrame, file_key: Sequence[str], quoting: Quoting) -> DataFrame:
+    """The `quoted_records` of lines that leave no quote open."""
+    is_malformed = F.expr(f"NOT {quoting.is_sound('record_text')}")
+    return _with_fields(plain_records(lines, file_key).withColumn("malformed", is_malformed), quoting)
 
-    A record ends at the first line end at which it holds an even number of quotes. One that uses
-    quotes in any other way is ``malformed`` and has no text, so the lines that a stray quote
-    swallows, possibly the rest of the file, are counted but never gathered.
-
-    Unless some line leaves a quote open, each line is a record and nothing is shuffled.
-    """
-    if lines.where(f"{_QUOTE_PARITY} = 1").isEmpty():
-        records = plain_records(lines, file_key).withColumn("malformed", F.expr(f"NOT {_is_sound('record_text')}"))
-    else:
-        records = _joined_records(lines, file_key)
-    texts = records.selectExpr(
-        *file_key, "line_no", "line_count", "malformed", "if(malformed, NULL, record_text) AS record_text"
-    )
-    return texts.selectExpr("*", f"{_UNQUOTED_FIELDS} AS fields")
 
+def quoted_records(lines: DataFrame, file_key: Sequence[str], quoting: Quoting = Quoting.STRICT) -> Records:
+    """Records whose fields may be enclosed in double quotes, around ``;``, ``""`` and line breaks.
 
-def _is_sound(text: str) -> str:
-    """Whether a text is UTF-8 and has quotes only around whole fields, or doubled inside such."""
-    well_quoted = matches(text, f"{_FIELD}(?:;{_FIELD})*+")
-    return f"""(is_valid_utf8({text}) AND (NOT contains({text}, '"') OR {well_quoted}))"""
+    A record ends at the first line end outside quotes. One that breaks the rules of ``quoting`` is ``malformed``
+    and has no fields. The lines that a stray quote swallows, possibly the rest of the file, are never gathered.
 
+    Only the files in which some line leaves a quote open are shuffled.
+    """
+    open_files = materialize(lines.where(quoting.opens_quote).select(*file_key).distinct())
+    if not open_files.row_count:
+        return Records(single_line_records(lines, file_key, quoting))
+    simple = single_line_records(look_up(lines, open_files, file_key, "left_anti"), file_key, quoting)
+    marked = materialize(_mark_records(look_up(lines, open_files, file_key, "left_semi"), file_key, quoting)).rows
 
-def _joined_records(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
     record_key = [*file_key, "first_line"]
-    marked = materialize(_mark_records(lines, file_key)).rows
-    single = marked.where("NOT spans_lines").selectExpr(
-        *record_key, "1 AS line_count", "malformed", "text AS record_text"
-    )
-    pieces = marked.where("spans_lines")
-    spanning = materialize(
-        pieces.groupBy(*record_key).agg(
-            *named(line_count="int(count(*))", malformed="bool_or(malformed) OR bool_and(ends_inside)")
-        )
+    single, pieces = marked.where("NOT spans_lines"), marked.where("spans_lines")
+    single = single.selectExpr(*record_key, "1 AS line_count", "malformed", "text AS record_text")
+    summaries = named(
+        line_count="int(count(*))",
+        malformed="bool_or(malformed) OR bool_and(ends_inside)",
+        is_long=f"sum(octet_length(text) + 1) > {RECORD_BYTES.of(lines.sparkSession)}",
     )
+    spanning = materialize(pieces.groupBy(*record_key).agg(*summaries), long="count_if(is_long AND NOT malformed)")
+    placed = look_up(pieces.drop("malformed"), spanning, record_key, "inner")
     in_line_order = "array_sort(collect_list(struct(line_no, text))).text"
     joined = (
-        look_up(pieces.drop("malformed"), spanning.select("*", where="NOT malformed"), record_key, "inner")
+        placed.where("NOT (malformed OR is_long)")
         .groupBy(*record_key, "line_count", "malformed")
         .agg(*named(record_text=rf"array_join({in_line_order}, '\n')"))
     )
-    return union_all([single, joined, spanning.rows.where("malformed")]).withColumnRenamed("first_line", "line_no")
+    records = union_all([single, joined, spanning.rows.where("malformed OR is_long").drop("is_long")])
+    contents = "text AS line_text", f"if(malformed, NULL, {quoting.fields_of('completed')}) AS fields"
+    return Records(
+        simple.unionByName(_with_fields(records.withColumnRenamed("first_line", "line_no"), quoting)),
+        placed.where("malformed OR is_long").selectExpr(*record_key, "line_no", "malformed", *contents),
+        spanning.measures["long"],
+    )
+
+
+def _with_fields(records: DataFrame, quoting: Quoting) -> DataFrame:
+    return records.withColumn("fields", F.expr(f"if(malformed, NULL, {quoting.fields_of('record_text')})"))
+
 
+def _ends_in_open_field(text: str) -> str:
+    closed = f'(?:{_OPEN_FIELD}"|(?!"))[^;]*+;'
+    return f"""(contains({text}, '"') AND {matches(text, f"(?:{closed})*+{_OPEN_FIELD}")})"""
 
-def _mark_records(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
+
+def _mark_records(lines: DataFrame, file_key: Sequence[str], quoting: Quoting) -> DataFrame:
     """Tell for each line which record it belongs to and whether its own quoting is sound.
 
-    Lines with an odd number of quotes take turns to open and close a quoted text. So a line starts
-    inside quotes if an odd number of such lines precede it, and the last of them began its record.
+    Some lines, the ``odd`` ones, take turns to open and close a quoted text. So a line starts inside
+    quotes if an odd number of such lines precede it, and the last of them began its record.
     """
-    counted = lines.selectExpr(*file_key, "line_no", f"{_WITHOUT_CR} AS text", f"{_QUOTE_PARITY} AS odd")
+    is_strict = quoting is Quoting.STRICT
+    counted = lines.selectExpr("*", f"{_QUOTE_PARITY} AS odd") if is_strict else _with_turns(lines, file_key)
     placed = with_preceding(
-        counted,
+        counted.selectExpr(*file_key, "line_no", f"{_WITHOUT_CR} AS text", "odd"),
         file_key,
         "line_no",
         sums={"odd_lines": "odd"},
@@ -111,11 +161,29 @@ def _mark_records(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
         "text",
         "ends_inside",
         "starts_inside OR ends_inside AS spans_lines",
+        f"if(starts_inside OR ends_inside, {completed}, NULL) AS completed",
         "if(starts_inside, last_odd_line, line_no) AS first_line",
-        f"NOT {_is_sound(completed)} AS malformed",
+        f"NOT {quoting.is_sound(completed)} AS malformed",
     )
 
 
+def _with_turns(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
+    """Mark as ``odd`` the lines that open or close a quoted text, where counting quotes cannot tell.
+
+    Each line is read both as if it started outside quotes and inside. If it ends alike, it settles the state;
+    otherwise it keeps or flips it. A line's state follows from the last line that settled it and the flips since.
+    """
+    ends = named(
+        from_outside=f"int({_ends_in_open_field('line_text')})",
+        from_inside=f"""int({_ends_in_open_field("concat(chr(34), line_text)")})""",
+    )
+    flips = {"flips": "int(from_outside > from_inside)"}
+    counted = materialize(with_preceding(lines.select("*", *ends), file_key, "line_no", sums=flips)).rows
+    settled = {"settled": "if(from_outside = from_inside, 2 * line_no + ((from_outside + flips) & 1), NULL)"}
+    odd = "if(((nvl(settled, 0) + flips) & 1) = 1, 1 - from_inside, from_outside) AS odd"
+    return with_preceding(counted, file_key, "line_no", maxima=settled).selectExpr(*lines.columns, odd)
+
+
 def leading_records(records: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """Each file's first record with text, or its very first. Only line numbers are aggregated, and no text moves."""
     first_text = "nvl(min(if(record_text <=> '', NULL, line_no)), min(line_no))"
@@ -151,16 +219,40 @@ def compare_names(declared: str) -> list[Column]:
 
 
 def positions_of(names: Sequence[str]) -> list[Column]:
-    """Where a header has each name first, for `field_under`. Null for a name that it lacks."""
+    """Where a header has each name first, for `named_fields`. Null for a name that it lacks."""
     return named(**{f"_{name}_at": f"nullif(int(array_position(names, {text_literal(name)})), 0)" for name in names})
 
 
-def field_under(name: str) -> str:
-    """A record's field under a name of its header; null if the name is absent or the record short."""
-    return f"get(fields, _{name}_at)"
-
-
 def below_header(records: DataFrame, file_headers: Materialized, file_key: Sequence[str]) -> DataFrame:
     """The records that follow their file's header and are not empty, with that header's columns."""
     joined = look_up(records, file_headers, file_key, "inner")
     return joined.where("line_no > header_line AND NOT record_text <=> ''")
+
+
+def named_fields(
+    records: Records, file_headers: Materialized, file_key: Sequence[str], names: Sequence[str]
+) -> DataFrame:
+    """The records `below_header` with their ``field_count``, their ``leading_field`` and a column for each name.
+
+    The headers have the `positions_of` the names. A field is null if its name is absent or the record short or
+    malformed. Of a very long record, only these fields are gathered.
+    """
+    places = {"leading_field": "0"} | {name: f"_{name}_at" for name in names}
+    rows = below_header(records.rows, file_headers, file_key)
+    picked = named(field_count="array_size(fields)", **{name: f"get(fields, {at})" for name, at in places.items()})
+    if not records.long_records:
+        return rows.select("*", *picked)
+
+    record_key, is_long = [*file_key, "first_line"], "fields IS NULL AND NOT malformed"
+    lines = records.loose_lines.where("NOT malformed")
+    lines = with_preceding(lines, record_key, "line_no", sums={"passed": "size(fields) - 1"})
+    parts = look_up(lines, file_headers, file_key, "inner").selectExpr("*", "posexplode(fields) AS (place, part)")
+
+    def gathered(place: str) -> str:
+        wanted = f"collect_list(if(passed + place = {place}, struct(line_no, part), NULL))"
+        return rf"if(size({wanted}) > 0, array_join(array_sort({wanted}).part, '\n'), NULL)"
+
+    fields = named(field_count="int(max(passed + place) + 1)", **{name: gathered(at) for name, at in places.items()})
+    long_records = parts.groupBy(*record_key).agg(*fields).withColumnRenamed("first_line", "line_no")
+    whole = rows.where(f"NOT ({is_long})").select("*", *picked)
+    return whole.unionByName(rows.where(is_long).join(long_records, [*file_key, "line_no"]))

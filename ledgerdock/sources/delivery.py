@@ -12,6 +12,12 @@ from ledgerdock.functions.sql import Columns
 
 FILE_COLUMNS: Columns = {"file_id": "bigint", "csv_path": "string", "arrived": "boolean", "file_fault": "string"}
 
+# Rows that are no proper record may have these too: the line on which the record began, and the text as delivered.
+UNSPLIT_COLUMNS: Columns = {"first_line": "bigint", "line_text": "string"}
+
+SENDER_IDS = "sender"
+CLOCK_IDS = "clock"
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -23,12 +29,14 @@ class Delivery:
         path: Where the rows came from; audited for files that have no path of their own.
         files: What is known of the files beyond their rows, as `FILE_COLUMNS`: which were expected
             and never came, and which cannot be read at all.
+        id_kind: Where the file ids come from, if any file came. A target takes only one kind.
     """
 
     feed: Feed
     rows: DataFrame
     path: str
     files: DataFrame | None = None
+    id_kind: str | None = SENDER_IDS
 
     def narrowed(self, choose_files: Callable[[DataFrame], DataFrame]) -> Delivery:
         """The part of the delivery that a filter on ``file_id`` lets through."""

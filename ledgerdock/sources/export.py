@@ -6,43 +6,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerdock.feeds import Feed
-from ledgerdock.functions.field_types import Field, Text
-from ledgerdock.functions.sql import text_literal
 from ledgerdock.operators.ordered import with_group_numbers
-from ledgerdock.sources.text_files import scan_text_folders
+from ledgerdock.shared_path import SharedPath
+from ledgerdock.sources.text_files import numbered_lines, scan_text_folders
 
 LINES_PER_PART = 250_000
 
 _LINE_END = "\r\n"
+_CSV_OPTIONS = {
+    "header": True,
+    "sep": ";",
+    "lineSep": _LINE_END,
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def export_files(rows: DataFrame, feed: Feed, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write one CSV file per key date below a new folder, with the records in key order.
+    """Write the records in key order as CSV, in one folder per key date below a new folder.
 
-    The first column is the ``id`` if the target keeps one, and else numbers the records from 1. A date
-    with more than ``lines_per_part`` lines may be written by several tasks, as parts that form the file
-    when joined in name order.
+    The first column is the ``id`` if the target keeps one, and else numbers a date's records from 1. Every part is
+    a whole feed file with the header. Several tasks may share a date, each with a multiple of ``lines_per_part``.
     """
     day = feed.key_date
     numbered = with_group_numbers(rows, [day], [name for name in feed.key if name != day], "line_no")
-    cells = ["string(id)" if feed.keeps_row_number else "string(line_no)", *map(_cell, feed.fields)]
-    records = numbered.selectExpr(day, "line_no", f"concat_ws(';', {', '.join(cells)}) AS line_text")
-    header = text_literal(";".join(["", *feed.field_names]).upper())
-    lines = records.union(rows.select(day).distinct().selectExpr(day, "0L", header))
-    parts = lines.repartitionByRange(day, F.expr(f"line_no div {lines_per_part}"))
-    in_order = parts.sortWithinPartitions(day, "line_no").select(day, "line_text")
-    in_order.write.partitionBy(day).text(folder, lineSep=_LINE_END)
+    parts = numbered.repartitionByRange(day, F.expr(f"(line_no - 1) div {lines_per_part}"))
+    cells = [F.expr(field.type.spell(field.name)).alias(field.name.upper()) for field in feed.fields]
+    leading = F.col("id" if feed.keeps_row_number else "line_no").alias("")
+    in_order = parts.sortWithinPartitions(day, "line_no").select(F.col(day).alias("date"), leading, *cells)
+    in_order.write.partitionBy("date").csv(folder, **_CSV_OPTIONS)
 
-
-def read_exported_lines(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
-    """The lines of exported files: the key date, the first column as ``line_no`` (0 for a header), ``line_text``."""
-    return scan_text_folders(spark, folder, {feed.key_date: "date"}, _LINE_END).selectExpr(
-        feed.key_date, "nvl(bigint(nullif(substring_index(line_text, ';', 1), '')), 0) AS line_no", "line_text"
-    )
+    # Spark cannot name the folders after a column that the files hold too.
+    root = SharedPath(rows.sparkSession, folder)
+    for name in root.child_names():
+        if name.startswith("date="):
+            root.child(name).move_to(root.child(name.replace("date", day)))
 
 
-def _cell(field: Field) -> str:
-    text = f"nvl({field.type.spell(field.name)}, '')"
-    if not isinstance(field.type, Text):
-        return text
-    return rf"""if({text} RLIKE '[;"\r\n]', '"' || replace({text}, '"', '""') || '"', {text})"""
+def read_exported_lines(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
+    """The lines of exported files: the key date, the place in that date's file as ``line_no`` from 0, ``line_text``."""
+    day = feed.key_date
+    lines = numbered_lines(scan_text_folders(spark, folder, {day: "date"}, _LINE_END), day).rows
+    return lines.selectExpr(day, "line_no - 1 AS line_no", "line_text")

@@ -1,19 +1,21 @@
 """Text files as numbered lines, read and written by many tasks at once.
 
 A file may be a plain file, or a folder of parts that form it when joined in name order. Large files
-are written as parts, so that none has to pass through a single task.
+are written as parts, so that none has to pass through a single task. Parts that are named ``*.csv`` may each
+repeat the file's first line, which is read only once.
 """
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerdock.functions.sql import Columns, no_rows, schema_text
+from ledgerdock.operators.lookup import look_up
 from ledgerdock.operators.ordered import stretch_shifts
-from ledgerdock.scratch import materialize
+from ledgerdock.scratch import Materialized, materialize
 from ledgerdock.shared_path import SharedPath
 
 _SCANNED = ("value AS line_text", "_metadata.file_name AS part", "_metadata.file_block_start AS split")
@@ -25,7 +27,7 @@ class Lines:
     """The lines of some files, and what reading them showed on the way.
 
     Attributes:
-        rows: ``file_id``, ``line_no`` and ``line_text``.
+        rows: The column that names the file, ``line_no`` and ``line_text``.
         leading: A few of the rows, if known, among them each file's first with text or else its very first.
         has_quotes: False if no line has a double quote.
     """
@@ -34,6 +36,11 @@ class Lines:
     leading: DataFrame | None = None
     has_quotes: bool = True
 
+    def of_files(self, files: Materialized) -> Lines:
+        """The lines of the files with these values of ``file_id``."""
+        leading = self.leading and look_up(self.leading, files, ["file_id"], "left_semi")
+        return Lines(look_up(self.rows, files, ["file_id"], "left_semi"), leading, self.has_quotes)
+
 
 def write_text_files(lines: DataFrame, folder: str) -> None:
     """Write ``file_id``, ``line_no`` and ``line_text`` as the files ``file_id=N`` of a new folder."""
@@ -41,21 +48,16 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
     in_order.select("file_id", "line_text").write.partitionBy("file_id").text(folder)
 
 
-def read_text_files(spark: SparkSession, folder: str) -> Lines:
-    """The numbered lines of all files ``file_id=N`` in a folder."""
-    return _numbered(scan_text_folders(spark, folder, {"file_id": "bigint"}, "\n"))
-
-
 def list_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_id`` of all files ``file_id=N`` in a folder, also of those without a line."""
-    named_ids = (re.fullmatch(r"file_id=(-?[0-9]+)", name) for name in SharedPath(spark, folder).child_names())
-    file_ids = ", ".join(f"{found[1]}L" for found in named_ids if found)
-    return spark.range(1).selectExpr(f"explode(CAST(array({file_ids}) AS array<bigint>)) AS file_id")
+    """The ``file_id`` of all files ``file_id=N`` in a folder, also of those without a line, which no scan shows."""
+    listing = F.lit(SharedPath(spark, folder).listing())
+    ids = F.regexp_extract_all(listing, F.lit(r"/file_id=(-?[0-9]+)(?:\x00|\z)"))
+    return spark.range(1).select(F.explode(ids).alias("file_id")).selectExpr("bigint(file_id)")
 
 
 def read_text_file(spark: SparkSession, path: str, file_id: int) -> Lines:
     """The numbered lines of one file, which is given ``file_id``."""
-    return _numbered(spark.read.text(path, lineSep="\n").selectExpr(*_SCANNED, f"{file_id}L AS file_id"))
+    return numbered_lines(spark.read.text(path, lineSep="\n").selectExpr(*_SCANNED, f"{file_id}L AS file_id"))
 
 
 def scan_text_folders(spark: SparkSession, folder: str, partition: Columns, line_end: str) -> DataFrame:
@@ -66,8 +68,8 @@ def scan_text_folders(spark: SparkSession, folder: str, partition: Columns, line
     return reader.text(folder, lineSep=line_end).selectExpr(*_SCANNED, *partition)
 
 
-def _numbered(scanned: DataFrame) -> Lines:
-    """Number lines from 1 in each file, without shuffling them.
+def numbered_lines(scanned: DataFrame, file: str = "file_id") -> Lines:
+    """Number scanned lines from 1 within each value of the column ``file``, without shuffling them.
 
     A task reads a split's lines in order and so can count them, but cannot know how many lines the
     splits before it hold. The text is read once and kept; the splits' sizes then give the offsets.
@@ -75,11 +77,25 @@ def _numbered(scanned: DataFrame) -> Lines:
     counted = scanned.selectExpr("*", "length(part) AS name_length", "monotonically_increasing_id() AS counter")
     kept = materialize(counted, has_quotes="""any(contains(line_text, '"'))""")
     split = ["name_length", "part", "split"]
-    first_text = r"nvl(min(if(line_text IN ('', '\r'), NULL, counter)), min(counter))"
-    shifts = stretch_shifts(kept.rows, ["file_id"], split, "counter", first_text=first_text).join_side
-    numbered = ("file_id", "counter + _shift AS line_no", "line_text")
+    stretches = stretch_shifts(
+        kept.rows,
+        [file],
+        split,
+        "counter",
+        first_line="min(counter)",
+        first_text=r"nvl(min(if(line_text IN ('', '\r'), NULL, counter)), min(counter))",
+        heading="min_by(if(split = 0 AND endswith(part, '.csv'), xxhash64(line_text), NULL), counter)",
+    )
+    so_far = f"OVER (PARTITION BY {file} ORDER BY {', '.join(split)})"
+    repeats = f"(heading = first(heading) {so_far} AND count(*) {so_far} > 1) IS TRUE AS repeats"
+    without_repeats = "if(repeats, first_line, -1) AS repeated", f"_shift - count_if(repeats) {so_far} AS _shift"
+    shifts = stretches.select("*", repeats).select(file, *split, "first_text", *without_repeats).join_side
+
+    def numbered(placed: DataFrame) -> DataFrame:
+        return placed.where("counter != repeated").selectExpr(file, "counter + _shift AS line_no", "line_text")
+
     return Lines(
-        rows=kept.rows.join(shifts, ["file_id", *split]).selectExpr(*numbered),
-        leading=kept.rows.join(shifts.selectExpr("first_text AS counter", "_shift"), "counter").selectExpr(*numbered),
+        rows=numbered(kept.rows.join(shifts, [file, *split])),
+        leading=numbered(kept.rows.join(shifts.selectExpr("first_text AS counter", "repeated", "_shift"), "counter")),
         has_quotes=bool(kept.measures["has_quotes"]),
     )

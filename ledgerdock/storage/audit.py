@@ -8,8 +8,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
-from ledgerdock.functions.sql import named, text_literal
-from ledgerdock.storage.warehouse import AUDIT_TABLE, Warehouse
+from ledgerdock.functions.sql import named
+from ledgerdock.storage.warehouse import Warehouse
 
 # What became of a file.
 LOADED = "loaded"
@@ -57,22 +57,26 @@ def append_audit(warehouse: Warehouse, outcomes: DataFrame, attempt: Attempt) ->
     """
     ended_at = utc_now()
     table = warehouse.audit_table()
-    with warehouse.locked(AUDIT_TABLE):
-        last_id = table.read().agg({"id": "max"}).first()[0] or 0
+    with table.locked():
         stamps = named(
-            id=f"{last_id} + 1L + monotonically_increasing_id()",
-            run_id=text_literal(attempt.run_id),
+            id=f"{table.last_id()} + 1L + monotonically_increasing_id()",
             attempt=str(attempt.number),
             time_start_load=_utc_literal(attempt.started_at or ended_at.replace(microsecond=0)),
             time_end_load=_utc_literal(ended_at),
             condition_text=_CONDITION_TEXT,
         )
-        table.append(outcomes.orderBy("file_id", "table_name").select("*", *stamps))
+        table.append(outcomes.orderBy("file_id", "table_name").select("*", *stamps), attempt.run_id)
 
 
 def audit_rows_of(warehouse: Warehouse, run_id: str) -> DataFrame:
     """The audit rows that one run wrote, in all its attempts."""
-    return warehouse.audit_table().read().where(f"run_id = {text_literal(run_id)}")
+    return warehouse.audit_table().read_run(run_id)
+
+
+def judged_paths(warehouse: Warehouse) -> DataFrame:
+    """The ``csv_path`` of every file that a load has taken or refused."""
+    judged = f"status IN ('{LOADED}', '{READ_FAILED}', '{WRITE_FAILED}')"
+    return warehouse.audit_table().read().where(judged).select("csv_path")
 
 
 def _utc_literal(moment: datetime) -> str:

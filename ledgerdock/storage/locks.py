@@ -1,8 +1,9 @@
 """Locks between load runs, which may be threads or separate applications.
 
 Parquet tables have no transactions, so writers take turns. A lock is a folder, and holding it means
-having created a ticket file there. The holder keeps its ticket fresh and removes it when done. The
-ticket of a run that died goes stale and is stepped over; nobody removes another run's ticket.
+having created its current ticket. The holder keeps the ticket fresh and removes it when done. A ticket
+that goes stale is revoked for good, and the next number becomes current. So a run that only stalled can
+always tell that it has lost the lock, and nobody removes another run's ticket.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ import threading
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -27,40 +30,96 @@ _FIRST_PAUSE_SECONDS = 0.02
 _LONGEST_PAUSE_SECONDS = 5.0
 
 
+class LockLostError(RuntimeError):
+    """A run stalled for so long that another took over its lock. What it read meanwhile may be out of date."""
+
+
+class Ticket:
+    """One numbered claim to the lock ``name``."""
+
+    def __init__(self, folder: SharedPath, name: str, number: int) -> None:
+        self.name = name
+        self.file = folder.child(f"{name}/ticket-{number}")
+        self.revocation = folder.child(f"{name}/revoked-{number}")
+
+    def confirm(self) -> None:
+        """Make sure, just before a commit, that the lock is still held and stays so for a while."""
+        self.file.touch()
+        if self.revocation.exists():
+            raise LockLostError(f"another run has taken over the lock {self.name}")
+
+
+_held: ContextVar[tuple[tuple[Lock, Ticket], ...]] = ContextVar("held_locks", default=())
+
+
+@dataclass(frozen=True)
+class Lock:
+    """The lock ``name`` in a folder."""
+
+    folder: str
+    name: str
+
+    @contextmanager
+    def held(self, spark: SparkSession) -> Iterator[Ticket]:
+        """Wait for the lock and hold it, unless the caller does so already."""
+        if ticket := dict(_held.get()).get(self):
+            yield ticket
+            return
+        with _hold(spark, self.folder, [self.name]) as ticket:
+            before = _held.set((*_held.get(), (self, ticket)))
+            try:
+                yield ticket
+            finally:
+                _held.reset(before)
+
+
 @contextmanager
 def hold_any(spark: SparkSession, folder: str, names: Sequence[str]) -> Iterator[str]:
     """Wait until one of the named locks in ``folder`` is free, hold it, and yield its name."""
-    name, ticket = _wait_for_ticket(spark, folder, names)
+    with _hold(spark, folder, names) as ticket:
+        yield ticket.name
+
+
+@contextmanager
+def _hold(spark: SparkSession, folder: str, names: Sequence[str]) -> Iterator[Ticket]:
+    ticket = _wait_for_ticket(SharedPath(spark, folder), names)
     released = threading.Event()
 
     def keep_fresh() -> None:
         while not released.wait(_REFRESH_SECONDS):
             try:
-                ticket.touch()
+                ticket.file.touch()
             except Py4JJavaError:
-                logger.warning("could not refresh the lock %s; trying again", name, exc_info=True)
+                logger.warning("could not refresh the lock %s; trying again", ticket.name, exc_info=True)
 
-    refresher = threading.Thread(target=keep_fresh, name=f"lock-{name}", daemon=True)
+    refresher = threading.Thread(target=keep_fresh, name=f"lock-{ticket.name}", daemon=True)
     refresher.start()
     try:
-        yield name
+        yield ticket
     finally:
         released.set()
         refresher.join()
-        ticket.delete()
+        ticket.file.delete()
 
 
-def _wait_for_ticket(spark: SparkSession, folder: str, names: Sequence[str]) -> tuple[str, SharedPath]:
+def _wait_for_ticket(folder: SharedPath, names: Sequence[str]) -> Ticket:
     pause = _FIRST_PAUSE_SECONDS
     while True:
         for name in names:
-            if ticket := _take_ticket(spark, f"{folder}/{name}"):
-                return name, ticket
+            if ticket := _take_ticket(folder, name):
+                return ticket
         time.sleep(pause)
         pause = min(pause * 1.1, _LONGEST_PAUSE_SECONDS)
 
 
-def _take_ticket(spark: SparkSession, lock: str) -> SharedPath | None:
-    tickets = (SharedPath(spark, f"{lock}/ticket-{number}") for number in itertools.count())
-    ticket = next(ticket for ticket in tickets if ticket.age_in_seconds() < STALE_AFTER_SECONDS)
-    return ticket if ticket.create_if_absent() else None
+def _take_ticket(folder: SharedPath, name: str) -> Ticket | None:
+    tickets = (Ticket(folder, name, number) for number in itertools.count())
+    ticket = next(ticket for ticket in tickets if not ticket.revocation.exists())
+    if not ticket.file.create_if_absent():
+        if ticket.file.age_in_seconds() >= STALE_AFTER_SECONDS:
+            ticket.revocation.create_if_absent()
+        return None
+    if ticket.revocation.exists():
+        ticket.file.delete()
+        return None
+    return ticket

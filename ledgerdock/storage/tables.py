@@ -6,13 +6,18 @@ other's work even without a shared metastore. The catalog entry is kept in step
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from datetime import date
+from functools import cached_property
+from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.sql import Columns, is_on_dates, no_rows, schema_text, text_literal
@@ -21,13 +26,12 @@ from ledgerdock.operators import by_date
 from ledgerdock.operators.dedupe import dedupe_by_key
 from ledgerdock.operators.merge import MergeRule, merge_rows, rival_rows, rows_with_new_keys
 from ledgerdock.shared_path import SharedPath
-
-# Where Spark keeps the new partitions of an overwrite until it moves them into place.
-_UNCOMMITTED_PREFIX = ".spark-staging-"
+from ledgerdock.storage.locks import Lock, Ticket
+from ledgerdock.storage.partitions import PartitionFolders
 
 
 class SchemaDriftError(RuntimeError):
-    """A table exists with other columns than declared, or in another folder. It is never migrated."""
+    """A table exists with other columns or partitions than declared, or in another folder. It is never migrated."""
 
 
 @dataclass
@@ -37,6 +41,7 @@ class Table:
     Attributes:
         name: Its name in the catalog, with the namespace.
         location: Its folder.
+        lock: What its writers take turns by.
         columns: The declared columns.
         key: The columns that identify a row.
         bookkeeping: Further columns for the loads' own use; null where a writer has none.
@@ -45,6 +50,7 @@ class Table:
     spark: SparkSession
     name: str
     location: str
+    lock: Lock
     columns: Columns
     key: Sequence[str] = ()
     bookkeeping: Columns = field(default_factory=dict)
@@ -54,20 +60,29 @@ class Table:
         """The declared columns, then the bookkeeping ones."""
         return {**self.columns, **self.bookkeeping}
 
+    @property
+    def partition_column(self) -> str | None:
+        """The column by which the files are put into folders, if any."""
+        return None
+
+    def locked(self) -> AbstractContextManager[Ticket]:
+        """Wait to be the only run that changes the table. Methods that need to do so themselves."""
+        return self.lock.held(self.spark)
+
     def create(self) -> None:
         """Create the table if absent, taking over any files that are in its folder already."""
+        self._check_partitions({name.rpartition("=")[0] or None for name in self._stored_names()})
         if self.spark.catalog.tableExists(self.name):
             self._check_columns(self.spark.table(self.name))
-            self._check_location()
+            self._check_catalog_entry()
             return
-        if self.has_files():
+        if self._stored_names():
             self._check_columns(self._some_files())
         self._register()
 
     def has_files(self) -> bool:
         """Whether a write has ever been committed. The leftovers of one that broke off do not count."""
-        names = SharedPath(self.spark, self._data_folder()).child_names()
-        return any(not name.startswith(("_", ".")) for name in names)
+        return bool(self._stored_names())
 
     def read(self) -> DataFrame:
         """The rows as they are now. Read again after every change of the table."""
@@ -84,7 +99,8 @@ class Table:
 
     def append_new(self, batch: DataFrame, order: str | None = None) -> None:
         """Add the rows whose key is not stored: of each such key, the first by the SQL sort ``order``, if given."""
-        self.append(self._new_rows(self.read(), batch, order))
+        with self.locked():
+            self.append(self._new_rows(self.read(), batch, order))
 
     def _new_rows(self, stored: DataFrame, batch: DataFrame, order: str | None) -> DataFrame:
         unique = dedupe_by_key(batch, self.key, order) if order else batch.dropDuplicates(list(self.key))
@@ -93,6 +109,10 @@ class Table:
     def _data_folder(self) -> str:
         return self.location
 
+    def _stored_names(self) -> list[str]:
+        names = SharedPath(self.spark, self._data_folder()).child_names()
+        return [name for name in names if not name.startswith(("_", "."))]
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.schema(schema_text(self.stored_columns))
 
@@ -117,67 +137,143 @@ class Table:
                 f"{self.name} lacks ({schema_text(lacking)}) and has ({schema_text(surplus)}) instead"
             )
 
-    def _check_location(self) -> None:
-        details = {name: value for name, value, _ in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
-        found = SharedPath(self.spark, unquote(details["Location"])).absolute()
+    def _check_partitions(self, found: set[str | None]) -> None:
+        for column in found - {self.partition_column}:
+            raise SchemaDriftError(
+                f"{self.name} is partitioned by {column or 'nothing'}, not by {self.partition_column or 'nothing'}"
+            )
+
+    def _check_catalog_entry(self) -> None:
+        names, values, _ = zip(*self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect())
+        self._check_partitions({names[names.index("# col_name") + 1] if "# col_name" in names else None})
+        found = SharedPath(self.spark, unquote(values[names.index("Location")])).absolute()
         if not f"{found}/".startswith(f"{self.location}/"):
             raise SchemaDriftError(f"{self.name} lies in {found}, not in {self.location}; choose another prefix")
 
-    def _partitioning(self) -> str:
-        return ""
-
     def _register(self) -> None:
         folder = self._data_folder()
         SharedPath(self.spark, folder).make_folder()
+        partitioning = f"PARTITIONED BY ({self.partition_column})" if self.partition_column else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({schema_text(self.stored_columns)}) "
-            f"USING parquet {self._partitioning()} LOCATION {text_literal(folder)}"
+            f"USING parquet {partitioning} LOCATION {text_literal(folder)}"
         )
+        if self.partition_column:
+            self._register_partitions(self._stored_names())
+
+    def _register_partitions(self, added: Iterable[str], dropped: Iterable[str] = ()) -> None:
+        """Tell the catalog of partitions, by the names of their folders."""
+        for action, separator, names in (("ADD IF NOT EXISTS", " ", added), ("DROP IF EXISTS", ", ", dropped)):
+            if partitions := separator.join("PARTITION ({} = '{}')".format(*name.split("=")) for name in names):
+                self.spark.sql(f"ALTER TABLE {self.name} {action} {partitions}")
+        self.spark.catalog.refreshTable(self.name)
+
+
+class RunLog(Table):
+    """A table that runs append to, with a rising ``id``. Neither that nor reading one run's rows opens older files.
+
+    It needs the bookkeeping columns ``run_id`` and ``run_key``.
+    """
+
+    partition_column = "run_key"
+
+    def last_id(self) -> int:
+        """The highest id, or 0. It is noted after each append, and sought only if the last one broke off."""
+        noted = self._note().read_text()
+        if noted.endswith("\n"):
+            return int(noted)
+        return self.read().selectExpr("nvl(max(id), 0)").first()[0] if self.has_files() else 0
+
+    def read_run(self, run_id: str) -> DataFrame:
+        """The rows of one run."""
+        folder = f"{self.location}/{self._folder_name(run_id)}"
+        if not SharedPath(self.spark, folder).exists():
+            return no_rows(self.spark, self.stored_columns)
+        return self._reader().option("basePath", self.location).parquet(folder)
+
+    def append(self, rows: DataFrame, run_id: str | None = None) -> None:
+        """Add the rows of a run, or rows that were taken over."""
+        folder, observed = self._folder_name(run_id), Observation()
+        stamps = {"run_key": F.lit(folder.partition("=")[2])} | ({} if run_id is None else {"run_id": F.lit(run_id)})
+        writer = self._conform(rows.withColumns(stamps)).observe(observed, F.max("id").alias("id")).write
+        with self.locked() as ticket:
+            last_id = self.last_id()
+            ticket.confirm()
+            self._note().write_text("")
+            writer.mode("append").partitionBy("run_key").parquet(self.location)
+            self._note().write_text(f"{max(last_id, observed.get['id'] or 0)}\n")
+        self._register_partitions([folder])
+
+    def _folder_name(self, run_id: str | None) -> str:
+        return f"run_key={'none' if run_id is None else 'r' + hashlib.sha256(run_id.encode()).hexdigest()[:32]}"
+
+    def _note(self) -> SharedPath:
+        return SharedPath(self.spark, f"{self.location}/_last_id")
 
 
 class DatedTable(Table):
     """A table partitioned by the date in its key, so that a change costs only the dates it touches.
 
-    New rows are counted by date before they are written, and so read more than once. Stage costly ones first.
+    A change takes effect on all its dates or on none; see `storage.partitions`. New rows are counted by date
+    before they are written, and so read more than once. Stage costly ones first.
     """
 
     @property
-    def date_column(self) -> str:
-        """The partition column."""
+    def partition_column(self) -> str:
         return next(name for name in self.key if self.columns[name] == "date")
 
     def dates(self) -> set[date]:
-        """The dates that have rows."""
-        return self._dates_among(SharedPath(self.spark, self.location).child_names())
+        """The dates that have rows. A commit that is under way is waited for, and one that broke off is finished."""
+        while (names := self._folders.listed()) is None:
+            with self.locked():
+                self._folders.finish_pending()
+                self._register_partitions(self._stored_names())
+        return {date.fromisoformat(name.partition("=")[2]) for name in names}
 
-    def read(self) -> DataFrame:
-        return super().read().select(*self.stored_columns)
+    def create(self) -> None:
+        super().create()
+        self.dates()
+
+    def has_files(self) -> bool:
+        return bool(self.dates())
 
-    def read_dates(self, dates: Iterable[date]) -> DataFrame:
-        """The rows of some dates. The folders of other dates are not even listed."""
-        return self._read_folders(self.dates() & set(dates))
+    def read(self) -> DataFrame:
+        return self.read_dates(None)
+
+    def read_dates(self, dates: Iterable[date] | None) -> DataFrame:
+        """The rows of some dates, or of all. Only their folders are listed, and anew if a commit came in between."""
+        root, wanted = self._folders.root, None if dates is None else set(dates)
+        while True:
+            before = root.modified_at()
+            try:
+                rows = self._read_folders(self.dates() if wanted is None else self.dates() & wanted)
+                if root.modified_at() == before:
+                    return rows
+            except AnalysisException:
+                if root.modified_at() == before:
+                    raise
 
     def read_rivals(self, batch: DataFrame) -> DataFrame:
         return self.read_dates(self._count(batch))
 
     def append(self, rows: DataFrame) -> None:
         if counts := self._count(rows):
-            self._write(self._spread(rows, counts), "append", counts)
+            self._commit(self._spread(rows, counts))
 
     def append_new(self, batch: DataFrame, order: str | None = None) -> None:
         if counts := self._count(batch):
-            self._write(self._spread(self._new_rows(self.read_dates(counts), batch, order), counts), "append", counts)
+            with self.locked():
+                self._commit(self._spread(self._new_rows(self.read_dates(counts), batch, order), counts))
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace the dates that occur in ``rows``, which are read only once. Other dates stay as they are."""
-        self._write(rows.hint("rebalance", self.date_column), "overwrite")
+        self._commit(rows.hint("rebalance", self.partition_column), replaced=())
 
     def merge(self, batch: DataFrame, rule: MergeRule, rows_per_key: int | None = None) -> set[date]:
-        """Merge a batch into the dates that it touches, and return those dates.
+        """Merge a batch into the dates that it touches, and return those. One that the rule leaves empty disappears.
 
-        A batch is typically one large new date and a few corrections of stored ones. While those
-        corrections count few enough, their keys are broadcast, and all stored rows with other keys
-        are copied across without a shuffle.
+        A batch is typically a large date or two and a few corrections of others. The keys of the least corrected
+        dates are broadcast, as many as may be, and those dates' other rows are copied across without a shuffle.
 
         Args:
             rows_per_key: The most rows that the batch can hold of one key, if that is known. If it rules
@@ -187,46 +283,33 @@ class DatedTable(Table):
         counts = self._count(batch)
         if not counts:
             return set()
-        revisited = self._repaired_dates() & counts.keys()
-        stored, unaffected = self._read_folders(revisited), no_rows(self.spark, self.stored_columns)
-        if sum(counts[day] for day in revisited) <= BROADCAST_ROWS.of(self.spark):
-            keys = F.broadcast(batch.where(is_on_dates(self.date_column, revisited)).select(*self.key))
+        with self.locked():
+            revisited = sorted(self.dates() & counts.keys(), key=counts.get)
+            totals, limit = accumulate(map(counts.get, revisited)), BROADCAST_ROWS.of(self.spark)
+            corrected = {day for day, total in zip(revisited, totals) if total <= limit}
+            keys = F.broadcast(batch.where(is_on_dates(self.partition_column, corrected)).select(*self.key))
+            stored = self._read_folders(corrected)
             stored, unaffected = (stored.join(keys, list(self.key), how) for how in ("left_semi", "left_anti"))
-        else:
-            counts += self._count(stored)
-
-        rivals = rival_rows(stored, batch)
-        # A task holds few dates, so its sort is quicker if it looks at the rest of the key first.
-        key = sorted(self.key, key=lambda name: name == self.date_column)
-        if rows_per_key is not None and rows_per_key <= ROWS_PER_KEY.of(self.spark):
-            merged = rule(self._spread(rivals, counts), [*key, by_date.TASK])
-        else:
-            merged = self._spread(rule(rivals, key), counts)
-        self._write(self._conform(merged).unionByName(unaffected), "overwrite", counts)
+            if resent := set(revisited) - corrected:
+                stored = stored.unionByName(whole_dates := self._read_folders(resent))
+                counts += self._count(whole_dates)
+
+            rivals = rival_rows(stored, batch)
+            # A task holds few dates, so its sort is quicker if it looks at the rest of the key first.
+            key = sorted(self.key, key=lambda name: name == self.partition_column)
+            if rows_per_key is not None and rows_per_key <= ROWS_PER_KEY.of(self.spark):
+                merged = rule(self._spread(rivals, counts), [*key, by_date.TASK])
+            else:
+                merged = self._spread(rule(rivals, key), counts)
+            self._commit(self._conform(merged).unionByName(unaffected), replaced=revisited)
         return set(counts)
 
-    def _repaired_dates(self) -> set[date]:
-        """Like `dates`, after putting back any that a dead writer had removed and not yet replaced.
-
-        An overwrite commits date by date, deleting the old folder and then moving the new one in. If the
-        application dies in between, the new folder is the only copy of that date's rows.
-        """
-        root = SharedPath(self.spark, self.location)
-        names = root.child_names()
-        dates = self._dates_among(names)
-        leftovers = [root.child(name) for name in names if name.startswith(_UNCOMMITTED_PREFIX)]
-        for leftover in sorted(leftovers, key=SharedPath.age_in_seconds):
-            for day in self._dates_among(leftover.child_names()) - dates:
-                leftover.child(self._folder_name(day)).move_to(root.child(self._folder_name(day)))
-                dates.add(day)
-        return dates
+    @cached_property
+    def _folders(self) -> PartitionFolders:
+        return PartitionFolders(SharedPath(self.spark, self.location), self.partition_column)
 
     def _folder_name(self, day: date) -> str:
-        return f"{self.date_column}={day}"
-
-    def _dates_among(self, names: Iterable[str]) -> set[date]:
-        prefix = f"{self.date_column}="
-        return {date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
+        return f"{self.partition_column}={day}"
 
     def _read_folders(self, dates: set[date]) -> DataFrame:
         if not dates:
@@ -235,33 +318,25 @@ class DatedTable(Table):
         return self._reader().option("basePath", self.location).parquet(*folders).select(*self.stored_columns)
 
     def _some_files(self) -> DataFrame:
-        dates = self.dates()
-        newest = f"{self.location}/{self._folder_name(max(dates))}" if dates else self.location
-        return self.spark.read.option("basePath", self.location).parquet(newest)
+        return self.spark.read.option("basePath", self.location).parquet(f"{self.location}/{max(self._stored_names())}")
 
     def _count(self, rows: DataFrame) -> Counter[date]:
-        return Counter(by_date.count_by_date(rows, self.date_column))
+        counts = Counter(by_date.count_by_date(rows, self.partition_column))
+        if None in counts:
+            raise ValueError(f"{counts[None]} rows for {self.name} have no {self.partition_column} in their key")
+        return counts
 
     def _spread(self, rows: DataFrame, counts: Mapping[date, int]) -> DataFrame:
-        return by_date.spread_by_date(rows, self.date_column, self.key, counts)
-
-    def _write(self, rows: DataFrame, mode: str, dates: Iterable[date] | None = None) -> None:
-        """Write rows, and make their ``dates`` known to the catalog, or else all that the folder has."""
-        writer = self._conform(rows).write.mode(mode).partitionBy(self.date_column)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.location)
-        self._register_dates(self.dates() if dates is None else dates)
+        return by_date.spread_by_date(rows, self.partition_column, self.key, counts)
 
-    def _partitioning(self) -> str:
-        return f"PARTITIONED BY ({self.date_column})"
-
-    def _register(self) -> None:
-        super()._register()
-        self._register_dates(self.dates())
-
-    def _register_dates(self, dates: Iterable[date]) -> None:
-        if partitions := " ".join(f"PARTITION ({self.date_column} = '{day}')" for day in dates):
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
-        self.spark.catalog.refreshTable(self.name)
+    def _commit(self, rows: DataFrame, replaced: Iterable[date] | None = None) -> None:
+        """Add rows or, if ``replaced`` is given, put them in place of their dates and of those."""
+        writer = self._conform(rows).write.partitionBy(self.partition_column)
+        names = None if replaced is None else set(map(self._folder_name, replaced))
+        with self.locked() as ticket:
+            self.dates()
+            written = self._folders.commit(writer.parquet, ticket, names)
+            self._register_partitions(written, dropped=(names or set()) - written)
 
 
 @dataclass
@@ -287,25 +362,29 @@ class SnapshotTable(Table):
 
     def publish(self, rows: DataFrame) -> int:
         """Write a new version, switch readers to it once it is complete, and return its number."""
-        version = max(self._started_versions(), default=0) + 1
-        folder = self._version_folder(version)
-        self._conform(rows).write.parquet(folder)
-        self._marker(version).create_if_absent()
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {text_literal(folder)}")
+        with self.locked() as ticket:
+            version = max(self._started_versions(), default=0) + 1
+            folder = self._version_folder(version)
+            self._conform(rows).write.parquet(folder)
+            ticket.confirm()
+            self._marker(version).create_if_absent()
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {text_literal(folder)}")
         self._own_folders.append(folder)
         if self.versions_kept and len(self._own_folders) > self.versions_kept:
             SharedPath(self.spark, self._own_folders.pop(0)).delete()
         return version
 
     def append(self, rows: DataFrame) -> None:
-        self.publish(self.read().unionByName(self._conform(rows)))
+        with self.locked():
+            self.publish(self.read().unionByName(self._conform(rows)))
 
     def merge(self, batch: DataFrame, rule: MergeRule, rows_per_key: int | None = None) -> int:
         """Publish the current version merged with a batch, and return the new version's number.
 
         That takes one shuffle whatever ``rows_per_key`` is; see `DatedTable.merge`.
         """
-        return self.publish(merge_rows(self.read(), batch, self.key, rule))
+        with self.locked():
+            return self.publish(merge_rows(self.read(), batch, self.key, rule))
 
     def _data_folder(self) -> str:
         return self._version_folder(self.version())

@@ -16,8 +16,8 @@ from ledgerdock.feeds import FEEDS, ORIGIN, Feed
 from ledgerdock.functions.sql import Columns, named, text_literal
 from ledgerdock.scratch import at_end_of_scope, scratch_folder
 from ledgerdock.shared_path import SharedPath
-from ledgerdock.storage.locks import hold_any
-from ledgerdock.storage.tables import DatedTable, SchemaDriftError, SnapshotTable, Table
+from ledgerdock.storage.locks import Lock, Ticket, hold_any
+from ledgerdock.storage.tables import DatedTable, RunLog, SchemaDriftError, SnapshotTable, Table
 
 logger = logging.getLogger(__name__)
 
@@ -49,9 +49,14 @@ AUDIT_DETAILS: Columns = {
     "rows_read": "bigint",
     "rows_written": "bigint",
     "rows_quarantined": "bigint",
+    "run_key": "string",
 }
 
 
+class MixedFileIdsError(RuntimeError):
+    """A delivery's file ids cannot be ranked against those that the target's rows came with."""
+
+
 class Warehouse:
     """Tables under one root folder. Each is created, if absent, when it is first asked for.
 
@@ -121,7 +126,7 @@ class Warehouse:
         with self._creating:
             if (layer, name) not in self._tables:
                 full_name = f"{self.namespace(layer)}.{name}"
-                table = kind(self.spark, full_name, self.folder(layer, name), columns, key, **options)
+                table = kind(self.spark, full_name, self.folder(layer, name), self._lock(name), columns, key, **options)
                 table.create()
                 self._tables[layer, name] = table
             return self._tables[layer, name]
@@ -131,9 +136,22 @@ class Warehouse:
         kind = DatedTable if feed.stored_by_date else SnapshotTable
         return self.table(kind, DETAIL, feed.name, feed.columns, feed.key, bookkeeping=ORIGIN)
 
-    def audit_table(self) -> Table:
+    def claim_id_kind(self, feed: Feed, kind: str) -> None:
+        """Note what kind of file id ranks a target's rows, and refuse any other from then on.
+
+        Ids from the clock are so much higher than a sender's that no later correction under those would take effect.
+        """
+        claims = SharedPath(self.spark, f"{self.root}/_file_ids/{feed.name}")
+        if claims.child(kind).exists():
+            return
+        with self.locked(feed.name):
+            for other in set(claims.child_names()) - {kind}:
+                raise MixedFileIdsError(f"{feed.name} is ranked by file ids from the {other}, not from the {kind}")
+            claims.child(kind).create_if_absent()
+
+    def audit_table(self) -> RunLog:
         """The table with one row per attempt to load a file."""
-        return self.table(Table, LOGS, AUDIT_TABLE, AUDIT_COLUMNS, ["id"], bookkeeping=AUDIT_DETAILS)
+        return self.table(RunLog, LOGS, AUDIT_TABLE, AUDIT_COLUMNS, ["id"], bookkeeping=AUDIT_DETAILS)
 
     def read(self, feed: Feed) -> DataFrame:
         """The declared columns of a feed's target."""
@@ -148,17 +166,16 @@ class Warehouse:
     def refresh_mart(self, name: str, rows: DataFrame, key: Sequence[str]) -> DatedTable:
         """Replace, in a derived table that is stored by its key date, the dates that ``rows`` hold."""
         table = self.table(DatedTable, MARTS, name, dict(rows.dtypes), key)
-        with self.locked(name):
-            table.replace_dates(rows)
+        table.replace_dates(rows)
         return table
 
     def folder(self, layer: str, name: str) -> str:
         """Where a table of a layer keeps its files."""
         return f"{self.root}/{layer}/{name}"
 
-    def locked(self, name: str) -> AbstractContextManager[str]:
+    def locked(self, name: str) -> AbstractContextManager[Ticket]:
         """Wait to be the only run that changes the named table."""
-        return hold_any(self.spark, f"{self.root}/_locks/tables", [name])
+        return self._lock(name).held(self.spark)
 
     def staging_slot(self, feed: Feed) -> AbstractContextManager[str]:
         """Wait for a staging table that no other run is using, and yield its name.
@@ -168,6 +185,9 @@ class Warehouse:
         further = [f"{feed.name}_{slot}" for slot in range(2, MAX_ACTIVE_RUNS + 1)]
         return hold_any(self.spark, f"{self.root}/_locks/staging", [feed.name, *further])
 
+    def _lock(self, name: str) -> Lock:
+        return Lock(f"{self.root}/_locks/tables", name)
+
     def _describe(self, layer: str, name: str, table: Table) -> DataFrame:
         stored = self.spark.table(table.name)
         return stored.agg(

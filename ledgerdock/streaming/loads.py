@@ -13,6 +13,7 @@ from ledgerdock.feeds import ORIGIN, Feed
 from ledgerdock.functions.sql import named, text_literal
 from ledgerdock.operators.conform import invalid_rows, typed_rows, valid_rows
 from ledgerdock.operators.merge import rule_of
+from ledgerdock.sources.delivery import SENDER_IDS
 from ledgerdock.storage.audit import LOADED, Attempt, append_audit, audit_rows_of
 from ledgerdock.storage.tables import DatedTable, Table
 from ledgerdock.storage.warehouse import DETAIL, LOGS, STAGING
@@ -36,11 +37,11 @@ class UpsertStream:
 
     def apply(self, typed: DataFrame, batch_id: int) -> None:
         """Load one batch. Loading it again changes neither the target nor the audit trail."""
-        warehouse, attempt = self._streams.warehouse, Attempt(run_id=self.name)
+        warehouse, attempt = self._streams.warehouse, Attempt(run_id=f"{self.name}-{batch_id}")
+        warehouse.claim_id_kind(self._feed, SENDER_IDS)
         staged = warehouse.replace(STAGING, self.name, typed)
-        with warehouse.locked(self._feed.name):
-            self.target.merge(staged.where("reasons IS NULL").drop("reasons"), rule_of(self._feed))
-        if audit_rows_of(warehouse, self.name).where(f"batch_id = {batch_id}").isEmpty():
+        self.target.merge(staged.where("reasons IS NULL").drop("reasons"), rule_of(self._feed))
+        if audit_rows_of(warehouse, attempt.run_id).isEmpty():
             outcome = named(
                 table_name=text_literal(self._feed.name),
                 batch_id=str(batch_id),

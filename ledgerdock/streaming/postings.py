@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerdock.feeds import ACCOUNTS, POSTINGS
@@ -12,8 +13,8 @@ from ledgerdock.functions.accounting import total
 from ledgerdock.functions.sql import Columns, named
 from ledgerdock.operators.conform import valid_rows
 from ledgerdock.operators.lookup import look_up
-from ledgerdock.operators.merge import batch_wins, union_all
-from ledgerdock.scratch import measure
+from ledgerdock.operators.merge import batch_wins, rows_with_new_keys, union_all
+from ledgerdock.scratch import Materialized, materialize, measure
 from ledgerdock.storage.tables import DatedTable, SnapshotTable, Table
 from ledgerdock.storage.warehouse import MARTS, STAGING
 from ledgerdock.streaming.landing import VERSIONS_KEPT, Streams
@@ -78,9 +79,7 @@ class PendingPostingStream:
         self._streams = streams
         warehouse = streams.warehouse
         self._known = warehouse.table(Table, MARTS, "known_accounts", {"account_rk": "bigint"}, ["account_rk"])
-        self.pending = warehouse.table(
-            SnapshotTable, MARTS, self.name, _PENDING_COLUMNS, POSTINGS.key, versions_kept=VERSIONS_KEPT
-        )
+        self.pending = warehouse.table(DatedTable, MARTS, self.name, _PENDING_COLUMNS, POSTINGS.key)
 
     def add_known_accounts(self, accounts: DataFrame) -> None:
         """Make accounts known, such as those that were stored before the stream began."""
@@ -93,17 +92,36 @@ class PendingPostingStream:
         return [self._streams.for_each_batch(self.name, arrivals, self.apply)]
 
     def apply(self, arrivals: DataFrame, batch_id: int) -> None:
-        """Take in a batch's accounts, then check its postings and those still pending against all known ones."""
+        """Check a batch's postings against all accounts, and those still pending against its new accounts only.
+
+        Only the dates on which something changes are rewritten. The new accounts are noted last, so that they
+        are still new to a batch that is repeated after it broke off.
+        """
         staged = self._streams.warehouse.replace(STAGING, self.name, arrivals)
-        self.add_known_accounts(staged)
         known = measure(self._known.read(), self._known.location)
-        checked = postings = union_all([self.pending.read(), staged.where("account_rk IS NULL")])
-        for side in ("debet", "credit"):
-            flags = known.select("account_rk", f"true AS {side}_known")
-            checked = look_up(checked, flags, {"account_rk": f"{side}_account_rk"}, skew_of=postings)
-        unknown_side = "CASE WHEN debet_known THEN 'credit' WHEN credit_known THEN 'debet' ELSE 'both' END"
-        self.pending.publish(
-            checked.where("debet_known IS NULL OR credit_known IS NULL")
-            .groupBy(*POSTINGS.key, *named(unknown_side=unknown_side))
-            .agg(*named(first_file_id="min(first_file_id)"))
-        )
+        accounts = staged.select("account_rk").dropna().distinct()
+        new = materialize(rows_with_new_keys(known.rows, accounts, ["account_rk"]))
+        postings = staged.where("account_rk IS NULL").drop("account_rk").withColumn("unknown_side", F.lit("both"))
+        changed = _checked(postings, known).where("unknown_side IS NOT NULL")
+        if new.row_count:
+            waiting = union_all([changed, self.pending.read().selectExpr("*", "unknown_side AS stored_side")])
+            changed = _checked(waiting, new).where("NOT unknown_side <=> stored_side").drop("stored_side")
+        self.pending.merge(materialize(changed).rows, _still_pending)
+        if new.row_count:
+            self._known.append(new.rows)
+
+
+def _checked(postings: DataFrame, accounts: Materialized) -> DataFrame:
+    """Narrow each posting's ``unknown_side`` by some accounts, to null if it has none left."""
+    checked = postings
+    for side, other in (("debet", "credit"), ("credit", "debet")):
+        flags = accounts.select("account_rk", "true AS known")
+        left = f"CASE unknown_side WHEN 'both' THEN '{other}' WHEN '{other}' THEN '{other}' END"
+        found = look_up(checked, flags, {"account_rk": f"{side}_account_rk"}, skew_of=postings)
+        checked = found.withColumn("unknown_side", F.expr(f"if(known, {left}, unknown_side)")).drop("known")
+    return checked
+
+
+def _still_pending(rivals: DataFrame, key: Sequence[str]) -> DataFrame:
+    merged = named(unknown_side="min_by(unknown_side, is_stored)", first_file_id="min(first_file_id)")
+    return rivals.groupBy(*key).agg(*merged).where("unknown_side IS NOT NULL")

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from ledgerdock.session import build_session
 from ledgerdock.storage.warehouse import Warehouse
 from tests.odd_tables import write_empty_tables, write_odd_tables
+from tests.support import planned, watching_writes
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.wholeStage": "false",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.ui.explainMode": "simple",
@@ -62,11 +64,23 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), prefix=f"test_{uuid.uuid4().hex[:8]}_")
 
 
+@pytest.fixture
+def written_plans() -> Iterator[list[str]]:
+    """The physical plan of each write that the test makes, in scratch space or elsewhere."""
+    plans = []
+    with watching_writes(lambda rows: plans.append(planned(rows))):
+        yield plans
+
+
+class _TableFolders(dict):
+    """Only the tests that ask for the sample need ``TEST_DATA_DIR``."""
+
+    def __missing__(self, name: str) -> Path:
+        return {"sample": Path(os.environ["TEST_DATA_DIR"], "sf0.001")}[name]
+
+
 @pytest.fixture(scope="session")
 def table_folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, Path]:
     """Folders of input tables: a realistic sample, a hostile one, and one without any rows."""
-    return {
-        "sample": Path(os.environ["TEST_DATA_DIR"]) / "sf0.001",
-        "odd": write_odd_tables(tmp_path_factory.mktemp("odd")),
-        "empty": write_empty_tables(tmp_path_factory.mktemp("empty")),
-    }
+    odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
+    return _TableFolders(odd=write_odd_tables(odd), empty=write_empty_tables(empty))

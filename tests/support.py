@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -47,6 +49,25 @@ def run_sql(folder: Path, query: str) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
+def planned(rows: DataFrame) -> str:
+    """The physical plan of a query, before it is run."""
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
+@contextmanager
+def watching_writes(see: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show every DataFrame that is about to be written, in any thread, to ``see``."""
+    begin = DataFrameWriter.__init__
+
+    def begin_watched(writer: DataFrameWriter, rows: DataFrame) -> None:
+        see(rows)
+        begin(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", begin_watched)
+        yield
+
+
 def executed_plan(result: DataFrame) -> str:
     """Run a query that shuffles or joins, and return the physical plan that adaptive execution ended up with."""
     result.collect()

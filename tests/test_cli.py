@@ -65,6 +65,26 @@ def test_a_days_files_are_loaded_past_a_missing_one_and_can_be_exported(command,
     assert exported.read_bytes() == b";ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT\r\n1;09.01.2018;7;35;120.50\r\n"
 
 
+def test_an_archive_is_read_once_and_cannot_be_mixed_with_a_landing_folder(command, warehouse, tmp_path, capsys):
+    def deliver(name, amount):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(f";ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT\n1;09.01.2018;7;35;{amount}\n")
+
+    archive = "load", "--archive", tmp_path / "in", "--feed", BALANCES.name
+    for file_id in (1, 2):
+        deliver(f"in/{BALANCES.name}/file_id={file_id}/a.csv", file_id)
+        assert command(*archive) == 0
+        # Plain text under this name fails any scan that opens it.
+        deliver(f"in/{BALANCES.name}/file_id={file_id}/b.csv.gz", 0)
+    assert command(*archive) == 0
+    assert audited(warehouse, "file_id") == [(1,), (2,)]
+
+    deliver(f"{BALANCES.name}.csv", 3)
+    assert command("load", "--landing", tmp_path, "--feed", BALANCES.name, "--record-failures") == 1
+    assert "ranked by file ids from the sender, not from the clock" in capsys.readouterr().err
+    assert amounts(warehouse) == [(7, "2.00")]
+
+
 def test_every_report_runs_on_a_loaded_warehouse(spark, command, table_folders, tmp_path):
     assert command("create", "--history", table_folders["odd"]) == 0
     assert command("load", "--tables", table_folders["odd"], "--record-failures") == 0

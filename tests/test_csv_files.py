@@ -13,17 +13,19 @@ import pytest
 
 from ledgerdock.feeds import BALANCES, POSTINGS, Feed
 from ledgerdock.functions.field_types import DATE, INT, Field, Text
-from ledgerdock.loading.quarantine import load_with_quarantine
+from ledgerdock.limits import RECORD_BYTES
+from ledgerdock.loading.quarantine import load_with_quarantine, quarantine_table
 from ledgerdock.loading.verdicts import judge_files
 from ledgerdock.operators.conform import typed_rows, valid_rows
 from ledgerdock.sources.csv_files import CsvArchive, Dialect, LandingFolder, read_csv_file
-from ledgerdock.sources.delimited import quoted_records
-from ledgerdock.sources.export import export_files
+from ledgerdock.sources.delimited import Quoting, quoted_records
+from ledgerdock.sources.export import export_files, read_exported_lines
 from ledgerdock.sources.text_files import read_text_file
 from tests.balances import amounts, audited
 from tests.support import bag, frame
 
 HEADER = "\t;ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT\r\n"
+LINES = {"file_id": "int", "line_no": "bigint", "line_text": "string"}
 DAY = date(2018, 1, 9)
 NOTES = Feed("notes", (Field("day", DATE), Field("number", INT), Field("note", Text(40))), ("day", "number"))
 
@@ -33,7 +35,7 @@ def archive(spark, tmp_path):
     def write(files, dialect=Dialect()):
         for file_id, content in enumerate(files):
             folder = tmp_path / BALANCES.name / f"file_id={file_id}"
-            folder.mkdir(parents=True)
+            folder.mkdir(parents=True, exist_ok=True)
             (folder / "balances.csv").write_bytes(content if isinstance(content, bytes) else content.encode())
         return CsvArchive(spark, str(tmp_path), dialect).delivery(BALANCES)
 
@@ -97,6 +99,28 @@ def test_rows_under_a_bad_header_are_never_loaded_singly(archive, warehouse):
     assert audited(warehouse, "status", "rows_quarantined") == [("loaded", 0), ("read_failed", 1)]
 
 
+def test_a_files_verdict_does_not_depend_on_the_other_files(archive):
+    not_utf8 = b"\xff" + f"{HEADER}1;09.01.2018;1;35;5".encode()
+    (alone,) = verdicts(archive([not_utf8]))
+    for amount in ('"5"', '"5\n'):
+        assert verdicts(archive([not_utf8, f"{HEADER}1;09.01.2018;1;35;{amount}"]))[0] == alone
+
+
+def test_every_line_of_a_malformed_record_is_quarantined_with_its_text(archive, warehouse):
+    lines = ["1;09.01.2018;1;35;5", '2;09.01.2018;2;"3"5;5', "3;short", '4;"09.01.2018', "", "6;09.01.2018;6;35;5"]
+    files = archive([HEADER + "\n".join(lines), f'"{HEADER}{lines[0]}'], Dialect(allow_ragged=False))
+    load_with_quarantine(warehouse, files)
+    quarantined = quarantine_table(warehouse, BALANCES).read()
+    assert sorted(bag(quarantined.select("file_id", "row_no", "first_line", "line_text", "reasons"))) == [
+        (0, 3, 3, lines[1], "record:malformed"),
+        (0, 4, 4, lines[2], "record:ragged"),
+        *((0, number, 5, lines[number - 2], "record:malformed") for number in (5, 6, 7)),
+        (1, 1, 1, f'"{HEADER.rstrip()}', "record:bad_header"),
+        (1, 2, 1, lines[0], "record:bad_header"),
+    ]
+    assert audited(warehouse, "rows_written", "rows_quarantined") == [(1, 5), (0, 2)]
+
+
 def test_absent_and_empty_files_in_the_landing_folder(spark, tmp_path):
     (tmp_path / "ft_posting_f.csv").touch()
     landing = LandingFolder(spark, str(tmp_path))
@@ -117,20 +141,35 @@ def test_lines_are_numbered_through_all_splits_of_a_file(spark, tmp_path, tiny_s
     assert bag(numbered.rows) == bag((3, number, line) for number, line in enumerate(lines, 1))
 
 
-def test_quoted_text_is_read_as_the_csv_module_wrote_it_across_splits(spark, tmp_path, tiny_splits):
+@pytest.mark.parametrize("inner_quotes", [False, True], ids=["strict", "lenient"])
+@pytest.mark.parametrize("record_bytes", ["1000", "30"], ids=["gathered whole", "gathered by field"])
+def test_quoted_text_is_read_as_the_csv_module_wrote_it_across_splits(
+    spark, tmp_path, tiny_splits, settings, inner_quotes, record_bytes
+):
+    settings({RECORD_BYTES.name: record_bytes})
     chance = random.Random(3)
     notes = ["".join(chance.choices('aЖ ;"\n', k=chance.randint(1, 30))) for _ in range(120)]
     content = io.StringIO()
     records = [(number, DAY, number, note) for number, note in enumerate(notes)]
     csv.writer(content, delimiter=";").writerows([("", "DAY", "NUMBER", "NOTE"), *records])
     (tmp_path / "notes.csv").write_bytes(content.getvalue().encode())
-    assert sound_rows(LandingFolder(spark, str(tmp_path)).delivery(NOTES)) == bag(record[1:] for record in records)
+    landing = LandingFolder(spark, str(tmp_path), Dialect(inner_quotes=inner_quotes))
+    assert sound_rows(landing.delivery(NOTES)) == bag(record[1:] for record in records)
+
+
+def test_quotes_inside_unquoted_fields_are_plain_text_as_for_the_csv_module(spark):
+    chance = random.Random(4)
+    fields = ["a", "", 'ООО "Ромашка"', '5" disk', '"x;y"', '"one\ntwo"', '"a""\n;b""\n\nc"', '"\n"']
+    text = "\n".join(";".join(chance.choices(fields, k=3)) for _ in range(300))
+    lines = frame(spark, LINES, [(1, 1_000 * number, line) for number, line in enumerate(text.split("\n"))])
+    records = quoted_records(lines, ["file_id"], Quoting.LENIENT).rows.orderBy("line_no").collect()
+    assert [record.fields for record in records] == list(csv.reader(io.StringIO(text), delimiter=";"))
 
 
 def test_a_stray_quote_swallows_the_rest_of_its_file_only(spark):
     lines = [(1, 1, "a;b"), (1, 2, 'c;"d'), (1, 3, "e;f"), (1, 900_000, "g;h"), (2, 1, '"i;j";""')]
-    source = frame(spark, {"file_id": "int", "line_no": "bigint", "line_text": "string"}, lines)
-    records = quoted_records(source, ["file_id"]).selectExpr("line_no", "line_count", "malformed", "string(fields)")
+    records = quoted_records(frame(spark, LINES, lines), ["file_id"]).rows
+    records = records.selectExpr("line_no", "line_count", "malformed", "string(fields)")
     assert bag(records) == bag([(1, 1, False, "[a, b]"), (2, 3, True, None), (1, 1, False, "[i;j, ]")])
 
 
@@ -138,7 +177,7 @@ def test_a_stray_quote_swallows_the_rest_of_its_file_only(spark):
     ("feed", "rows"),
     [
         (POSTINGS, [(7, DAY, 1, 2, None, Decimal("-0.05")), (7, DAY, 2, 1, Decimal("999999999999999999.99"), 0)]),
-        (NOTES, [(DAY, -1, 'a;"b"\nc '), (DAY, 2, "   "), (DAY, 3, None), (DAY, 4, "036")]),
+        (NOTES, [(DAY, -1, 'a;"b"\nc '), (DAY, 2, "   "), (DAY, 3, None), (DAY, 4, "036"), (DAY, 5, "\\\r")]),
     ],
     ids=["postings", "quoted text"],
 )
@@ -147,11 +186,18 @@ def test_exported_files_are_read_back_without_loss(spark, tmp_path, feed, rows):
     assert sound_rows(read_csv_file(spark, f"{tmp_path}/out/{feed.key_date}={DAY}", feed, file_id=1)) == bag(rows)
 
 
-def test_a_large_date_is_exported_as_parts_that_join_into_the_file(spark, tmp_path, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = frame(spark, BALANCES.columns, [(DAY, 10 * number, None, Decimal("0.5")) for number in range(60, 0, -1)])
-    export_files(rows, BALANCES, str(tmp_path / "out"), lines_per_part=10)
-    parts = sorted((tmp_path / "out" / f"on_date={DAY}").glob("part-*"))
-    records = "".join(f"{number};09.01.2018;{10 * number};;0.50\r\n" for number in range(1, 61))
+def test_a_large_date_is_exported_as_parts_that_are_feed_files_alone_and_together(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "150"})
+    rows = [(DAY, 10 * number, None, Decimal("0.5")) for number in range(60, 0, -1)]
+    export_files(frame(spark, BALANCES.columns, rows), BALANCES, str(tmp_path / "out"), lines_per_part=10)
+    folder, header = tmp_path / "out" / f"on_date={DAY}", HEADER.strip()
+    records = [f"{number};09.01.2018;{10 * number};;0.50" for number in range(1, 61)]
+
+    parts = [part.read_bytes().decode().split("\r\n") for part in sorted(folder.glob("part-*.csv"))]
     assert len(parts) > 1
-    assert b"".join(part.read_bytes() for part in parts).decode() == HEADER.lstrip("\t") + records
+    assert {(part[0], part[-1]) for part in parts} == {(header, "")}
+    assert [line for part in parts for line in part[1:-1]] == records
+    assert spark.read.csv(str(folder), sep=";", header=True).count() == 60
+    assert sound_rows(read_csv_file(spark, str(folder), BALANCES, file_id=1)) == bag(rows)
+    lines = read_exported_lines(spark, BALANCES, str(tmp_path / "out"))
+    assert bag(lines) == bag((DAY, number, line) for number, line in enumerate([header, *records]))

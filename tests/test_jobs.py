@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import importlib
 import math
+import re
 from bisect import bisect_left, bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
@@ -16,12 +17,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.limits import BROADCAST_ROWS, ROWS_PER_KEY
 from ledgerdock.plans import file_checks_sql, loads_sql, monitoring_sql, screening_sql
 from ledgerdock.plans.catalog import JOBS
-from tests.support import run_sql
+from tests.support import planned, run_sql, watching_writes
 
 JOBS_AT_ONCE = 6
 
@@ -46,7 +47,7 @@ def _of_job(*names: str) -> pytest.MarkDecorator:
 @dataclass(frozen=True)
 class Outcome:
     table: pa.Table
-    plan: str
+    plans: list[str]
 
 
 @pytest.fixture(scope="module")
@@ -54,19 +55,24 @@ def outcomes(
     request: pytest.FixtureRequest, spark: SparkSession, table_folders: dict[str, Path]
 ) -> Iterator[dict[tuple[str, str], Future[Outcome]]]:
     """The jobs of the selected tests, run side by side, since one small job cannot keep the machine busy."""
+    plans = defaultdict(list)
+
+    def note_plan(rows: DataFrame) -> None:
+        plans[rows.sparkSession.conf.get("test.case", None)].append(planned(rows))
 
     def run(job: str, tables: str) -> Outcome:
         session = spark.newSession()
-        for name, value in SETTINGS_BY_TABLES[tables].items():
+        for name, value in {**SETTINGS_BY_TABLES[tables], "test.case": f"{job} {tables}"}.items():
             session.conf.set(name, value)
         result = JOBS[job](session, str(table_folders[tables]))
-        return Outcome(result.toArrow(), result._jdf.queryExecution().executedPlan().toString())
+        return Outcome(result.toArrow(), [*plans[f"{job} {tables}"], planned(result)])
 
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
     cases = dict.fromkeys((params["job"], params["tables"]) for params in selected)
     pool = ThreadPoolExecutor(JOBS_AT_ONCE)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with watching_writes(note_plan):
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
@@ -103,9 +109,15 @@ def test_result_equals_sql(outcome, rows, job, tables, table_folders):
 
 
 @_of_job(*JOBS)
-def test_final_plan_stays_in_the_jvm_and_pairs_rows_only_by_key(outcome):
+def test_every_write_and_the_result_stay_in_the_jvm_and_pair_rows_only_by_key(outcome):
     for operator in ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert operator not in outcome.plan
+        assert not [plan for plan in outcome.plans if operator in plan]
+
+
+@_of_job("balance_change_log", "assign_surrogate_ids", "report_late_postings", "find_double_booked_postings")
+def test_history_is_scanned_by_the_delivered_dates(outcome, tables):
+    scans = re.findall(r"FileScan .*/ds_\w+\.parquet.* PushedFilters: (.*) ReadSchema", "\n".join(outcome.plans))
+    assert tables == "empty" or scans and all(re.search(r"In\((oper|on)_date", pushed) for pushed in scans)
 
 
 @_of_job("append_load_audit")

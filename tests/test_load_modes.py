@@ -10,7 +10,8 @@ import pytest
 from ledgerdock.feeds import BALANCES
 from ledgerdock.loading import resumable
 from ledgerdock.loading.append_only import append_files, insert_new_keys
-from ledgerdock.loading.changes import plan_rollback
+from ledgerdock.loading.changes import roll_back, upsert_columns
+from ledgerdock.loading.loader import load_feed
 from ledgerdock.loading.quarantine import load_with_quarantine, quarantine_table
 from ledgerdock.loading.resumable import ResumableLoad
 from ledgerdock.loading.takeover import take_over_history
@@ -45,7 +46,7 @@ def test_faulty_rows_are_set_aside_as_delivered_and_only_once(spark, stocked):
 
     load_with_quarantine(stocked, files)
     assert amounts(stocked) == [(1, "1.00"), (2, "2.00"), (3, "1.00")]
-    set_aside = (2, 2, "09.02.2024", "03", "34", "2,5", "balance_out:bad_number")
+    set_aside = (2, 2, "09.02.2024", "03", "34", "2,5", "balance_out:bad_number", None, None)
     assert bag(quarantine_table(stocked, BALANCES).read()) == bag([set_aside])
 
 
@@ -77,6 +78,17 @@ def test_only_appended_files_block_later_ones(spark, stocked):
     assert conditions[6].endswith("key 2024-02-09|7 occurs more than once")
 
 
+def test_a_long_chain_of_overlapping_files_takes_no_more_steps_than_a_short_one(spark, warehouse, written_plans):
+    def steps_for(file_ids):
+        written_plans.clear()
+        files = delivery(spark, {n: [balance(n, 1), balance(n + 1, 1)] for n in file_ids})
+        appended = append_files(warehouse, files).where("status = 'appended'")
+        assert bag(appended.select("file_id")) == bag(zip(file_ids[::2]))
+        return len(written_plans)
+
+    assert steps_for(range(4)) == steps_for(range(100, 160))
+
+
 @pytest.mark.parametrize(
     ("owner", "step"),
     [(resumable, "judge"), (DatedTable, "merge"), (resumable, "append_audit")],
@@ -103,10 +115,39 @@ def test_a_load_that_dies_at_any_step_resumes_with_the_right_counts(spark, stock
     assert audited(stocked, "file_id") == [(1,), (2,), (3,)]
 
 
-def test_rollback_spares_keys_that_a_kept_file_corrected_later(spark, history):
-    files = {1: [balance(1, 1), balance(2, 1), balance(3, 1)], 2: [balance(3, 2), balance(4, 2)], 3: [balance(4, 2)]}
-    delivered = valid_rows(delivery(spark, files).rows, BALANCES)
-    rollback = plan_rollback(history, delivered, frame(spark, {"file_id": "bigint"}, [(2,)]), BALANCES)
-    assert bag(rollback.wanted.select("account_rk", "balance_out")) == bag([(1, 100), (3, 2), (4, 2)])
-    actions = rollback.actions.select("account_rk", "action", "balance_out", "undone_balance_out")
-    assert bag(actions) == bag([(1, "restore", 100, 1), (2, "delete", None, 1)])
+def test_rollback_changes_the_live_target_only_where_undone_files_wrote_last(spark, stocked, history):
+    records = {
+        1: [balance(1, 1), balance(2, 1), balance(3, 1)],
+        2: [balance(3, 2), balance(4, 2), balance(5, 2, "10.02.2024")],
+        3: [balance(4, 2), balance(6, 3, "11.02.2024")],
+    }
+    files, target = delivery(spark, records), stocked.target(BALANCES)
+    load_feed(stocked, BALANCES, lambda _: files)
+    before = data_files(target)
+
+    def undo():
+        kept_files = frame(spark, {"file_id": "bigint"}, [(2,)])
+        actions = roll_back(target, history, valid_rows(files.rows, BALANCES), kept_files)
+        return bag(actions.select("account_rk", "action", "balance_out", "undone_balance_out"))
+
+    assert undo() == bag([(1, "restore", 100, 1), (2, "delete", None, 1), (6, "delete", None, 3)])
+    assert not undo()
+    assert target.dates() == {date(2024, 2, 9), date(2024, 2, 10)}
+    assert {path.parent.name for path, _ in before.items() & data_files(target).items()} == {"on_date=2024-02-10"}
+
+    load_feed(stocked, BALANCES, lambda _: delivery(spark, {4: [balance(9, 4)]}))
+    assert amounts(stocked) == [(1, "100.00"), (3, "2.00"), (4, "2.00"), (9, "4.00"), (5, "2.00")]
+    assert spark.table(target.name).count() == 5
+
+
+def test_a_partial_upsert_leaves_a_target_that_later_loads_can_use(spark, stocked):
+    load_feed(stocked, BALANCES, lambda _: delivery(spark, {1: [balance(2, 1), balance(3, 1, "10.02.2024")]}))
+    target = stocked.target(BALANCES)
+    before = data_files(target)
+    batch = valid_rows(delivery(spark, {2: ["09.02.2024;1;35;7", "09.02.2024;4;35;7"]}).rows, BALANCES)
+    merged = upsert_columns(target, batch, ["balance_out"]).select("account_rk", "currency_rk", "outcome")
+    assert bag(merged) == bag([(1, 34, "matched"), (2, 34, "untouched"), (3, 34, "untouched"), (4, 35, "inserted")])
+    assert {path.parent.name for path, _ in before.items() & data_files(target).items()} == {"on_date=2024-02-10"}
+
+    load_feed(stocked, BALANCES, lambda _: delivery(spark, {3: [balance(2, 3)]}))
+    assert amounts(stocked) == [(1, "7.00"), (2, "3.00"), (4, "7.00"), (3, "1.00")]

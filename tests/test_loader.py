@@ -18,7 +18,8 @@ from ledgerdock.monitoring.audit_trail import daily_summary, in_local_time
 from ledgerdock.operators.conform import typed_rows
 from ledgerdock.plans.loads import run_daily_load
 from ledgerdock.session import side_by_side
-from ledgerdock.storage.audit import Attempt, append_audit
+from ledgerdock.shared_path import SharedPath
+from ledgerdock.storage.audit import Attempt, append_audit, audit_rows_of
 from ledgerdock.storage.warehouse import STAGING
 from tests.balances import amounts, audited, balance, data_files, delivery
 from tests.support import bag
@@ -107,14 +108,15 @@ def test_an_attempt_that_breaks_off_is_audited_and_retried(warehouse, caplog):
     assert sum("balance_out=" in message for message in caplog.messages) == 5
 
 
-def test_one_failing_feed_does_not_stop_the_others(warehouse):
+@pytest.mark.parametrize("on_error", ["raise", "record"])
+def test_a_feed_that_breaks_off_fails_the_run_but_does_not_stop_the_others(warehouse, on_error):
     def source(feed):
         if feed is EXCHANGE_RATES:
             raise OSError("share is offline")
         return delivery(warehouse.spark, {1: ["34;2024-01-01;;036;   "]}, feed)
 
     with pytest.raises(LoadError, match="md_exchange_rate_d: OSError: share is offline"):
-        load_all(warehouse, source, LoadOptions(retries=0), [EXCHANGE_RATES, CURRENCIES])
+        load_all(warehouse, source, LoadOptions(on_error=on_error, retries=0), [EXCHANGE_RATES, CURRENCIES])
     assert bag(warehouse.read(CURRENCIES).select("currency_code", "code_iso_char")) == bag([("036", "   ")])
     assert sorted(audited(warehouse, "status")) == [("aborted",), ("loaded",)]
 
@@ -138,6 +140,25 @@ def test_a_second_daily_run_changes_no_target(spark, warehouse, table_folders):
     assert len(set(audited(warehouse, "id"))) == 2 * files
 
 
+def test_auditing_opens_no_earlier_file_and_ids_rise_after_an_append_that_broke_off(spark, warehouse, monkeypatch):
+    def append(run_id):
+        columns = named(table_name="'t'", file_id="id", csv_path="'/in'", status="'loaded'", reason="''")
+        append_audit(warehouse, spark.range(3).select(*columns), Attempt(run_id))
+        return [row.id for row in audit_rows_of(warehouse, run_id).orderBy("file_id").collect()]
+
+    first = append("first")
+    with monkeypatch.context() as patch:
+        write_text = SharedPath.write_text
+        patch.setattr(SharedPath, "write_text", lambda path, text: write_text(path, text[:1]))
+        broken = append("broken / off")
+    third = append("third")
+    for path in data_files(warehouse.audit_table()):
+        path.write_text("made unreadable for the test")
+    ids = first + broken + third + append("fourth")
+    assert len(ids) == 12
+    assert ids == sorted(set(ids))
+
+
 def test_audit_times_are_stored_in_utc_and_the_start_defaults_to_the_current_second(warehouse):
     outcome = warehouse.spark.range(1).select(
         *named(table_name="'t'", file_id="1L", csv_path="'/in'", status="'loaded'", reason="string(NULL)")

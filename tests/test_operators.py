@@ -126,6 +126,11 @@ def test_similar_sets_are_found_with_their_similarity(spark):
     assert found == pytest.approx({(1, 2): 1, (1, 3): 27 / 33, (2, 3): 27 / 33, (5, 6): 1}, abs=0.06)
 
 
+def test_the_similarity_of_small_sets_is_exact(spark):
+    rows = spark.range(2_000 * 7).selectExpr("id div 7 * 2 + int(id % 7 > 2) AS s", "id div 7 * 4 + (id % 7) % 4 AS x")
+    assert bag(similar_sets(rows, "s", ["x"], 0.55)) == bag((first, first + 1, 0.75) for first in range(0, 4_000, 2))
+
+
 def test_quantiles_keep_digits_that_a_double_would_lose(spark):
     amounts = [Decimal("99999999999999000") + Decimal(cents * 7) / 100 for cents in range(2000)]
     rows = frame(spark, {"g": "int", "amount": "decimal(20,2)"}, [(1, amount) for amount in [*amounts, None]])

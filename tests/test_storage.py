@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import threading
 import time
+from contextlib import ExitStack
 from datetime import date
 from decimal import Decimal
 
@@ -12,13 +13,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from ledgerdock import scratch
-from ledgerdock.feeds import BALANCES, CURRENCIES
+from ledgerdock.feeds import BALANCES, CURRENCIES, ORIGIN
 from ledgerdock.limits import BROADCAST_BYTES, BROADCAST_ROWS, ROWS_PER_TASK
 from ledgerdock.operators import by_date
 from ledgerdock.operators.merge import batch_wins
 from ledgerdock.session import side_by_side
 from ledgerdock.shared_path import SharedPath
 from ledgerdock.storage import locks
+from ledgerdock.storage.partitions import SPARE
 from ledgerdock.storage.tables import DatedTable, SchemaDriftError, SnapshotTable
 from ledgerdock.storage.warehouse import DETAIL, MARTS, Warehouse
 from tests.balances import data_files
@@ -97,6 +99,43 @@ def test_repeating_a_merge_that_died_within_its_commit_loses_no_stored_row(spark
     assert bag(table.read()) == bag(STORED[:2] + BATCH)
 
 
+def test_one_large_resent_date_does_not_shuffle_the_dates_with_few_corrections(spark, warehouse, settings):
+    def noting(rivals, key):
+        competing.update(bag(rivals.where("is_stored").select(*KEY)))
+        return batch_wins(rivals, key)
+
+    settings({BROADCAST_ROWS.name: "10"})
+    table, competing = stocked(warehouse, DatedTable), set()
+    resent = [(MONDAY, k, 1, 1) for k in range(2, 50)]
+    table.merge(frame(spark, COLUMNS, resent + BATCH), noting)
+    assert competing == {(MONDAY, 1), (TUESDAY, 2)}
+    assert bag(table.read()) == bag(STORED[:2] + resent + BATCH)
+
+
+def test_replaced_dates_are_removed_only_by_the_run_that_wrote_them(spark, warehouse):
+    table = stocked(warehouse, DatedTable)
+    table.merge(frame(spark, COLUMNS, BATCH), batch_wins)
+    before = data_files(table)
+    assert not [path for path in before if SPARE in path.parts]
+    next_run = Warehouse(spark, warehouse.root, warehouse.prefix).table(DatedTable, MARTS, "things", COLUMNS, KEY)
+    next_run.merge(frame(spark, COLUMNS, BATCH), batch_wins)
+    assert {path.name for path in before} < {path.name for path in data_files(table)}
+    assert bag(table.read()) == bag(spark.read.parquet(table.location).select(*COLUMNS)) == bag(STORED[:2] + BATCH)
+
+
+def test_rows_without_their_key_date_are_refused_in_plain_words(spark, warehouse):
+    with pytest.raises(ValueError, match="1 rows for .*things have no day"):
+        stocked(warehouse, DatedTable).append(frame(spark, COLUMNS, [*BATCH, (None, 1, 1, 1)]))
+
+
+def test_an_unpartitioned_target_is_reported_as_drift(spark, warehouse):
+    rows = frame(spark, {**BALANCES.columns, **ORIGIN}, [(FRIDAY, 1, 34, Decimal(5), 1, 1)])
+    warehouse.replace(DETAIL, BALANCES.name, rows)
+    for prefix in (warehouse.prefix, f"other_{warehouse.prefix}"):
+        (drift,) = Warehouse(spark, warehouse.root, prefix).create([BALANCES])
+        assert "is partitioned by nothing, not by on_date" in str(drift)
+
+
 def test_a_reader_keeps_its_snapshot_while_the_next_is_published(spark, warehouse):
     table = stocked(warehouse, SnapshotTable)
     reader = table.read()
@@ -165,6 +204,27 @@ def test_the_ticket_of_a_dead_run_is_stepped_over_but_not_removed(spark, tmp_pat
     assert list(tmp_path.rglob("ticket-*")) == [ticket]
 
 
+def test_a_stalled_run_that_finishes_late_lets_no_third_run_in(spark, tmp_path):
+    with ExitStack() as stalled:
+        stalled.enter_context(locks.hold_any(spark, str(tmp_path), ["a"]))
+        os.utime(tmp_path / "a" / "ticket-0", (0, 0))
+        with locks.hold_any(spark, str(tmp_path), ["a"]):
+            stalled.close()
+            with locks.hold_any(spark, str(tmp_path), ["a", "b"]) as name:
+                assert name == "b"
+
+
+@pytest.mark.parametrize("kind", [DatedTable, SnapshotTable])
+def test_a_run_that_lost_its_lock_cannot_commit(spark, warehouse, tmp_path, kind):
+    table = stocked(warehouse, kind)
+    with table.locked(), pytest.raises(locks.LockLostError):
+        os.utime(next(tmp_path.rglob("ticket-0")), (0, 0))
+        with locks.hold_any(spark, table.lock.folder, [table.lock.name]):
+            pass
+        table.merge(frame(spark, COLUMNS, BATCH), batch_wins)
+    assert bag(table.read()) == bag(STORED)
+
+
 def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     result = scratch.materialize(spark.range(10), highest="max(id)")
     assert (result.row_count, result.measures) == (10, {"highest": 9})

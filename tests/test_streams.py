@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerdock.feeds import BALANCES
+from ledgerdock.feeds import BALANCES, POSTINGS
 from ledgerdock.plans import streams_sql
 from ledgerdock.plans.catalog import JOBS
 from ledgerdock.session import side_by_side
 from ledgerdock.streaming import landing, loads
 from ledgerdock.streaming.landing import Streams, read_landing
-from tests.balances import amounts, audited, balance, raw_lines
-from tests.support import arrow_table, bag, run_sql
+from ledgerdock.streaming.postings import PendingPostingStream
+from tests.balances import amounts, audited, balance, data_files, raw_lines
+from tests.support import arrow_table, bag, frame, run_sql
 
 
 def rows_of(table):
@@ -67,6 +69,22 @@ def test_a_stream_that_dies_within_a_batch_resumes_without_loss(spark, warehouse
     assert audited(warehouse, "batch_id", "rows_read", "rows_written") == [(0, 2, 1)]
 
 
+def test_pending_postings_are_rewritten_only_on_the_dates_that_a_batch_changes(spark, warehouse):
+    job, days = PendingPostingStream(Streams(warehouse)), [date(2024, 2, day) for day in (1, 2, 3)]
+    columns = {name: POSTINGS.columns.get(name, "bigint") for name in (*POSTINGS.key, "first_file_id", "account_rk")}
+
+    def untouched_by(postings, accounts):
+        before = data_files(job.pending)
+        rows = [(1, day, credit, debet, 1, None) for day, credit, debet in postings]
+        job.apply(frame(spark, columns, rows + [(*[None] * 5, account) for account in accounts]), batch_id=0)
+        return {path.parent.name for path, _ in before.items() & data_files(job.pending).items()}
+
+    untouched_by([(days[0], 1, 2), (days[1], 3, 4)], accounts=[1])
+    assert untouched_by([(days[2], 5, 1)], accounts=[1]) == {f"oper_date={day}" for day in days[:2]}
+    assert untouched_by([], accounts=[2, 3]) == {f"oper_date={days[2]}"}
+    assert bag(job.pending.read().select("oper_date", "unknown_side")) == bag([(days[1], "debet"), (days[2], "credit")])
+
+
 def test_a_running_stream_keeps_a_correction_against_a_late_older_file(spark, warehouse, tmp_path):
     land(tmp_path / "in", "new.parquet", {2: [balance(1, 2)]})
     raw = read_landing(spark, str(tmp_path / "in"), BALANCES.raw_columns, max_files=1)
