@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.llm.arrays import Words, bounds_of, code_points, ranges, reduce_each, scramble, slabs
-from ledgerdock.llm.columns import packed, per_slab, unpacked, with_fields
+from ledgerdock.llm.columns import packed, per_slab, share_package, unpacked, with_fields
 from ledgerdock.llm.labelled import SampleBound, labelled_sample
 
 CHARACTER_GRAMS = (2, 3, 4)
@@ -53,13 +53,24 @@ def fit_quality(
 ) -> QualityModel:
     """Learn by stochastic gradient descent from a `labelled_sample` within ``bound``, where label 1 marks quality.
 
-    Without examples the model scores every text 0.5.
+    The descent runs in one task, and only the model is collected. Without examples it scores every text 0.5.
     """
-    sample = labelled_sample(docs, labels, bound, training.seed).toArrow()
-    sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
-    texts = sample["text"].combine_chunks()
-    examples = [example for part in slabs(texts) for example in _examples(texts[part], training.buckets)]
-    return _descend(examples, (sample["label"].to_numpy() == 1).astype(int), training)
+    shapes = {"embeddings": (training.buckets, training.dimensions), "output": (training.dimensions, 2), "bias": (2,)}
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
+        texts = sample["text"].combine_chunks()
+        examples = [example for part in slabs(texts) for example in _examples(texts[part], training.buckets)]
+        model = _descend(examples, (sample["label"].to_numpy() == 1).astype(int), training)
+        return pa.table({name: [getattr(model, name).tobytes()] for name in shapes})
+
+    share_package(docs.sparkSession)
+    sample = labelled_sample(docs, labels, bound, training.seed)
+    fitted = sample.groupBy().applyInArrow(fit, ", ".join(f"{name} binary" for name in shapes)).toArrow()
+    if not len(fitted):
+        return QualityModel(*(np.zeros(shape, np.float32) for shape in shapes.values()))
+    weights = {name: np.frombuffer(fitted[name][0].as_buffer(), np.float32) for name in shapes}
+    return QualityModel(*(weights[name].reshape(shape) for name, shape in shapes.items()))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
@@ -147,7 +158,7 @@ def _descend(examples: list[_Example], classes: np.ndarray, training: Training)
     embeddings = np.zeros((training.buckets, training.dimensions), np.float32)
     output = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
-    epochs = max(training.epochs, -(-training.min_steps // max(len(examples), 1)))
+    epochs = max(training.epochs, -(-training.min_steps // len(examples)))
     order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
 
     for step, number in enumerate(order):
