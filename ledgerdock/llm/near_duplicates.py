@@ -4,7 +4,7 @@ Documents with equal sets become one node, and nodes that agree in a band of reg
 ever expanded into pairs, and none is capped. Its links are settled in three steps:
 
 1. Each member is compared with the bucket's most central one. That joins a group of copies in linear time.
-2. In buckets that stay crowded, members with too many shingles of their own to link with any other are set aside.
+2. The members of buckets that stay crowded are bucketed anew by their rarest shingles, which loses no link.
 3. What is still apart is cut into blocks, and every two blocks that may hold a new link meet in one task.
 
 A comparison first estimates the similarity from the registers by likelihood, and then confirms it on the full sets.
@@ -29,6 +29,7 @@ from ledgerdock.llm.columns import map_batches, packed, per_slab, unpacked, whol
 from ledgerdock.llm.set_sketch import REGISTER, JointLikelihood, shingle_sets, sketch
 from ledgerdock.operators.components import connected_components
 from ledgerdock.operators.lookup import look_up
+from ledgerdock.operators.merge import union_all
 from ledgerdock.scratch import Materialized, materialize
 
 # A row is found again by these, also if its id is null or repeated.
@@ -139,7 +140,8 @@ def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
     labelled = look_up(others, materialize(hubs), ["node"], skew_of=members)
     apart = _unsettled(labelled.selectExpr("bucket", "band", "node", "n_shingles", "greatest(rank, hub) AS label"))
     if apart.measures["crowded"]:
-        apart = _unsettled(_without_loners(apart.rows, candidates, similarity))
+        spread = _by_rare_shingles(apart.rows.where("crowded"), candidates, similarity)
+        apart = _unsettled(union_all([apart.rows.where("NOT crowded"), spread]))
     return spokes.unionByName(_compare(_block_tiles(apart.rows), candidates, similarity))
 
 
@@ -174,11 +176,12 @@ def _unsettled(members: DataFrame) -> Materialized:
     return materialize(placed, crowded="count_if(crowded)")
 
 
-def _without_loners(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out the members of crowded buckets that provably link with no other.
+def _by_rare_shingles(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """New buckets in which any two linked members of crowded buckets meet again, by prefix filtering.
 
-    A shingle that only one of all those members has is in no intersection. That bounds a member's overlap with any
-    other, and rules out pages that share just a template as well as copies that were edited too much.
+    Two sets overlap in no more than their rarest common shingle and the commoner ones. So a set only needs the buckets
+    of the shingles that leave it enough for a link. For a page on a template or a much edited copy, few others have
+    those. Shingles with the same holders make one bucket. See Bayardo et al., "Scaling up all pairs similarity search".
     """
 
     def shingles_of(batch: pa.RecordBatch) -> Iterator[pa.Table]:
@@ -187,13 +190,16 @@ def _without_loners(members: DataFrame, candidates: DataFrame, similarity: Simil
             holders = np.repeat(batch["node"][part].to_numpy(), np.diff(bounds))
             yield pa.table({"shingle": shingles.view(np.int64), "node": holders})
 
-    crowd = look_up(candidates, materialize(members.where("crowded").select("node").distinct()), ["node"], "left_semi")
-    shingles = map_batches(crowd.select("node", "text"), shingles_of, "shingle bigint, node bigint")
-    holders = shingles.groupBy("shingle").agg(*named(node="min(node)", holders="count(*)"))
-    private = materialize(holders.where("holders = 1").groupBy("node").agg(*named(private="count(*)")))
-    overlap = "(n_shingles - nvl(private, 0))"
-    may_link = f"100 * {overlap} >= {similarity.percent} * (n_shingles + greatest(smallest - {overlap}, 0))"
-    return look_up(members, private, ["node"]).where(f"NOT crowded OR {may_link}")
+    crowd = materialize(members.groupBy("node", "n_shingles", "label").agg(*named(smallest="min(smallest)")))
+    texts = look_up(candidates.select("node", "text"), crowd.select("node"), ["node"], "left_semi")
+    shingles = materialize(map_batches(texts, shingles_of, "shingle bigint, node bigint")).rows
+    counted = shingles.groupBy("shingle").agg(*named(holders="count(*)", bucket="bit_xor(xxhash64(node))"))
+    shared = look_up(shingles, materialize(counted.where("holders > 1")), ["shingle"], "inner")
+    from_commonest = "row_number() OVER (PARTITION BY node ORDER BY holders DESC, bucket)"
+    ranked = shared.selectExpr("*", f"bigint({from_commonest}) AS most")
+    may_link = f"100 * most >= {similarity.percent} * (n_shingles + greatest(smallest - most, 0))"
+    rarest = ranked.join(crowd.join_side, "node").where(may_link)
+    return rarest.selectExpr("bucket", "0 AS band", "node", "n_shingles", "label").distinct()
 
 
 def _star_tiles(members: DataFrame) -> DataFrame:
