@@ -15,7 +15,7 @@ from ledgerdock.functions.sql import named
 from ledgerdock.llm.columns import WORD_COUNT
 from ledgerdock.llm.line_rules import clean_lines
 from ledgerdock.llm.lm_scoring import score_with_context_tree
-from ledgerdock.llm.mixing import Source, mix_sources
+from ledgerdock.llm.mixing import Source, each_copy, mix_sources
 from ledgerdock.llm.near_duplicates import Similarity, near_duplicate_groups
 from ledgerdock.llm.piece_sampling import sample_segmentations
 from ledgerdock.llm.pieces import Vocabulary
@@ -49,9 +49,11 @@ def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_to_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Mix the sources by `rotating_weights`, and tell for each document how many of its words the shards took."""
-    columns = named(size=WORD_COUNT, text_hash="xxhash64(text)", number="monotonically_increasing_id()")
-    docs = materialize(read_documents(spark, folder).select("doc_id", "source", *columns)).rows
-    mix = mix_sources(docs, rotating_weights, size="size", identity=("doc_id", "text_hash"))
+    in_place_of_text = named(size=WORD_COUNT, text_hash="xxhash64(text)")
+    sized = read_documents(spark, folder).select("doc_id", "source", *in_place_of_text)
+    counted = sized.groupBy(*sized.columns).agg(*named(copies="count(*)"))
+    docs = materialize(each_copy(counted).withColumn("number", F.monotonically_increasing_id())).rows
+    mix = mix_sources(docs, rotating_weights, size="size", identity=("doc_id", "text_hash", "copy"))
     takings = mix.rows.groupBy("number").agg(*named(taken="sum(size)"))
     targets = F.broadcast(mix.targets.withColumnRenamed("source", "targeted"))
     return (

@@ -23,7 +23,7 @@ from ledgerdock.functions.sql import named, row_hash
 from ledgerdock.llm.arrays import ranges, scramble
 from ledgerdock.llm.columns import WORD_COUNT, map_batches, packed, unpacked
 from ledgerdock.operators.lookup import look_up
-from ledgerdock.operators.ordered import with_preceding
+from ledgerdock.operators.ordered import CHUNK_SIZE, with_preceding
 from ledgerdock.scratch import materialize
 
 MAX_SOURCES = 100_000
@@ -80,25 +80,37 @@ def mix_sources(
     Args:
         weights: By source, or a function that is given the sources in order of code points, null last.
         size: The SQL expression for a document's size.
-        identity: Rows of a source that agree in these columns are one document, and are taken or left together.
+        identity: Rows of a source that agree in these columns are copies. Each is drawn by itself, and any of them
+            may stand for the others in the mix.
     """
     spark = docs.sparkSession
     keys = {"source_key": row_hash(["source"]), "key": row_hash(["source", *identity], recipe.seed)}
     sized = docs.select(*named(source="string(source)", size=size, **keys))
-    units = materialize(sized.groupBy("source", *keys).agg(*named(size="nvl(sum(size), 0)")))
-    sources = _plan_sources(units.rows, weights, recipe)
+    counted = sized.groupBy("source", *keys).agg(*named(size="bigint(nvl(max(size), 0))", copies="count(*)"))
+    distinct = materialize(counted, has_copies="any(copies > 1)")
+    units = each_copy(distinct.rows)
+    sources = _plan_sources(units, weights, recipe)
     targets = spark.createDataFrame(sources)
 
-    numbered = units.rows.alias("unit").join(F.broadcast(targets.alias("own")), F.expr("unit.source <=> own.source"))
+    numbered = units.alias("unit").join(F.broadcast(targets.alias("own")), F.expr("unit.source <=> own.source"))
     slots = _slots(numbered.where("size > 0").drop("source"), recipe)
     draws = _draws(spark, sources["quota"].to_numpy(), recipe)
     taken = materialize(slots.join(draws, ["source_no", "slot"]).select(*keys, "epoch", "shard"))
 
-    dealt = look_up(packed(docs, *named(**keys)), taken, list(keys), "inner").repartition("shard")
+    keyed = packed(docs, *named(**keys))
+    originals = keyed.dropDuplicates(list(keys)) if distinct.measures["has_copies"] else keyed
+    dealt = look_up(originals, taken, list(keys), "inner").repartition("shard")
     shuffled = dealt.sortWithinPartitions("shard", F.xxhash64("key", "epoch"))
     return Mix(unpacked(shuffled, "epoch", "shard"), targets.select("source", "source_size", "target"))
 
 
+def each_copy(counted: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` say, numbered by ``copy``. Two steps keep a huge count out of one array."""
+    firsts = counted.selectExpr("*", f"explode(sequence(1L, copies, {CHUNK_SIZE})) AS first_copy")
+    numbers = f"explode(sequence(first_copy, least(first_copy + {CHUNK_SIZE - 1}, copies))) AS copy"
+    return firsts.selectExpr("*", numbers).drop("first_copy", "copies")
+
+
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], recipe: Recipe) -> list[Fraction]:
     """Share the mix by weight. What a source cannot give in its epochs is shared among the others in turn."""
     if any(weight < 0 for weight in weights):
@@ -194,11 +206,12 @@ def _plan_sources(units: DataFrame, weights: Weights, recipe: Recipe) -> pa.Tabl
 def _slots(units: DataFrame, recipe: Recipe) -> DataFrame:
     """Each taking of a document, with the ``slot`` of its block in the source's quota. A document goes by its middle.
 
-    Keys are uniform hashes, so equal ranges of them spread even the largest source evenly over the tasks.
+    Places are uniform hashes, so equal ranges of them spread even the largest source evenly over the tasks.
     """
     chunks = 4 * int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = units.withColumn("place", F.xxhash64("key", "copy"))
     return (
-        with_preceding(units, ["source_no"], "key", sums={"start": "size"}, chunk_size=2**64 // chunks)
+        with_preceding(placed, ["source_no"], "place", sums={"start": "size"}, chunk_size=2**64 // chunks)
         .selectExpr("*", "start + size div 2 AS middle", "explode(sequence(0, int(epochs))) AS epoch")
         .where("epoch < epochs OR middle < rest")
         .selectExpr("*", f"epoch * blocks + middle div {recipe.block_size} AS slot")

@@ -73,7 +73,7 @@ def test_shards_meet_the_targets_with_whole_documents_in_any_partitioning(spark)
     left = sizes.total() - 3 * sizes[None]
     targets = {"web": left / 4, "books": 3 * left / 4, "Code": 0, None: 3 * sizes[None], "silent": 0}
     assert bag(mix.targets) == bag((source, sizes[source], target) for source, target in targets.items())
-    assert all(abs(taken[source] - target) <= 30 for source, target in targets.items())
+    assert all(abs(taken[source] - target) <= 16 for source, target in targets.items())
     for epoch in range(3):
         assert bag(row[:3] for row in mixed if row.epoch == epoch) <= bag(rows)
     assert {row.epoch for row in mixed} == {0, 1, 2}
@@ -84,5 +84,11 @@ def test_shards_meet_the_targets_with_whole_documents_in_any_partitioning(spark)
     assert bag(mix_sources(docs.repartition(5), weights, recipe).rows) == bag(mixed)
 
 
+def test_a_row_that_is_repeated_very_often_is_taken_in_part_and_spread_over_the_shards(spark):
+    docs = spark.range(70_000).selectExpr("1L AS doc_id", "'two words' AS text", "'web' AS source")
+    shards = mix_sources(docs, {"web": 1}, Recipe(share=0.5, block_size=10, shards=7)).rows.groupBy("shard").count()
+    assert bag(shards) == bag((shard, 5_000) for shard in range(7))
+
+
 def test_weights_rotate_over_the_sources():
     assert rotating_weights(["Z", "a", "b", None]) == {"Z": 1, "a": 2, "b": 3, None: 1}
