@@ -22,7 +22,7 @@ from ledgerdock.sources.delimited import Quoting, quoted_records
 from ledgerdock.sources.export import export_files, read_exported_lines
 from ledgerdock.sources.text_files import read_text_file
 from tests.balances import amounts, audited
-from tests.support import bag, frame
+from tests.support import bag, frame, watching_writes
 
 HEADER = "\t;ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT\r\n"
 LINES = {"file_id": "int", "line_no": "bigint", "line_text": "string"}
@@ -166,6 +166,14 @@ def test_quotes_inside_unquoted_fields_are_plain_text_as_for_the_csv_module(spar
     assert [record.fields for record in records] == list(csv.reader(io.StringIO(text), delimiter=";"))
 
 
+def test_only_the_files_with_an_open_quote_are_copied_to_find_their_records(spark):
+    lines = [(1, 1, '"a'), (1, 2, 'b"'), *((2, number, '"c;d"') for number in range(50))]
+    written = []
+    with watching_writes(lambda rows: written.extend(rows.select("file_id").collect())):
+        assert quoted_records(frame(spark, LINES, lines), ["file_id"]).rows.count() == 51
+    assert set(written) == {(1,)}
+
+
 def test_a_stray_quote_swallows_the_rest_of_its_file_only(spark):
     lines = [(1, 1, "a;b"), (1, 2, 'c;"d'), (1, 3, "e;f"), (1, 900_000, "g;h"), (2, 1, '"i;j";""')]
     records = quoted_records(frame(spark, LINES, lines), ["file_id"]).rows

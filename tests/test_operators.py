@@ -21,6 +21,7 @@ from ledgerdock.operators.ordered import with_group_numbers, with_preceding, wit
 from ledgerdock.operators.quantiles import amount_quantiles
 from ledgerdock.operators.sampling import sample_per_group
 from ledgerdock.operators.templates import learn_templates, masked
+from ledgerdock.plans.screening import approx_existing_key_screen
 from tests.support import bag, frame
 
 
@@ -119,6 +120,13 @@ def test_bloom_filter_has_no_false_negatives_and_few_false_positives(spark):
     assert passed[False] < 0.01 * 20_000
 
 
+def test_the_stored_key_filter_is_read_only_for_the_delivered_dates(spark, table_folders):
+    screened = approx_existing_key_screen(spark, str(table_folders["sample"]))
+    read = {path.split("/")[-2] for path in screened.inputFiles() if "/posting_key_filter/" in path}
+    assert read
+    assert read <= {f"oper_date={row.oper_date}" for row in screened.collect()}
+
+
 def test_similar_sets_are_found_with_their_similarity(spark):
     sets = {1: range(3000), 2: range(3000), 3: range(300, 3300), 4: range(2000, 5000), 5: [-1], 6: [-1, -1], 7: [None]}
     rows = frame(spark, {"s": "int", "x": "int"}, [(s, x) for s, elements in sets.items() for x in elements])
