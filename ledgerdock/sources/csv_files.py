@@ -96,8 +96,8 @@ class CsvArchive:
 
         delivery = split_lines(lines, feed, self.dialect, folder, csv_path)
         fault = f"if(arrived, file_fault, {_NO_HEADER}) AS file_fault"
-        files = listed.join(delivery.files.drop("csv_path"), "file_id", "left")
-        return replace(delivery, files=files.selectExpr("file_id", "csv_path", "true AS arrived", fault))
+        files = listed.join(delivery.files, "file_id", "full")
+        return replace(delivery, files=files.selectExpr("file_id", f"{csv_path} AS csv_path", "true AS arrived", fault))
 
 
 def read_csv_file(spark: SparkSession, path: str, feed: Feed, file_id: int, dialect: Dialect = Dialect()) -> Delivery:

@@ -38,7 +38,7 @@ class Lines:
 
     def of_files(self, files: Materialized) -> Lines:
         """The lines of the files with these values of ``file_id``."""
-        leading = self.leading and look_up(self.leading, files, ["file_id"], "left_semi")
+        leading = None if self.leading is None else look_up(self.leading, files, ["file_id"], "left_semi")
         return Lines(look_up(self.rows, files, ["file_id"], "left_semi"), leading, self.has_quotes)
 
 

@@ -201,8 +201,10 @@ class RunLog(Table):
             ticket.confirm()
             self._note().write_text("")
             writer.mode("append").partitionBy("run_key").parquet(self.location)
-            self._note().write_text(f"{max(last_id, observed.get['id'] or 0)}\n")
-        self._register_partitions([folder])
+            highest = observed.get["id"]
+            self._note().write_text(f"{max(last_id, highest or 0)}\n")
+        if highest is not None:
+            self._register_partitions([folder])
 
     def _folder_name(self, run_id: str | None) -> str:
         return f"run_key={'none' if run_id is None else 'r' + hashlib.sha256(run_id.encode()).hexdigest()[:32]}"

@@ -20,7 +20,7 @@ from ledgerdock.plans.loads import run_daily_load
 from ledgerdock.session import side_by_side
 from ledgerdock.shared_path import SharedPath
 from ledgerdock.storage.audit import Attempt, append_audit, audit_rows_of
-from ledgerdock.storage.warehouse import STAGING
+from ledgerdock.storage.warehouse import STAGING, Warehouse
 from tests.balances import amounts, audited, balance, data_files, delivery
 from tests.support import bag
 
@@ -159,6 +159,12 @@ def test_auditing_opens_no_earlier_file_and_ids_rise_after_an_append_that_broke_
     assert ids == sorted(set(ids))
 
 
+def test_a_first_load_without_files_leaves_a_warehouse_that_the_next_application_can_open(spark, warehouse):
+    load(warehouse, {})
+    assert Warehouse(spark, warehouse.root, f"next_{warehouse.prefix}").create([BALANCES]) == []
+    assert not warehouse.audit_table().has_files()
+
+
 def test_audit_times_are_stored_in_utc_and_the_start_defaults_to_the_current_second(warehouse):
     outcome = warehouse.spark.range(1).select(
         *named(table_name="'t'", file_id="1L", csv_path="'/in'", status="'loaded'", reason="string(NULL)")
