@@ -219,7 +219,10 @@ def _slots(units: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _draws(spark: SparkSession, quotas: np.ndarray, recipe: Recipe) -> DataFrame:
-    """The ``shard`` that draws each ``slot`` of each source."""
+    """The ``shard`` that draws each ``slot`` of each source.
+
+    Spark would judge their size by the number of shards and broadcast them, so they are marked for a shuffle.
+    """
     shards = recipe.shards or max(math.isqrt(int(quotas.sum())), 1)
     source_keys = scramble(np.array([recipe.seed]), np.arange(len(quotas)))
 
@@ -230,4 +233,4 @@ def _draws(spark: SparkSession, quotas: np.ndarray, recipe: Recipe) -> DataFrame
             slots = permuted(ranges(firsts, counts), quotas[sources], source_keys[sources])
             yield pa.table({"source_no": sources, "slot": slots, "shard": np.full(len(slots), shard, np.int32)})
 
-    return map_batches(spark.range(shards), draw, "source_no bigint, slot bigint, shard int")
+    return map_batches(spark.range(shards), draw, "source_no bigint, slot bigint, shard int").hint("merge")
