@@ -29,8 +29,8 @@ _END_KEY = -1
 # Log probabilities are added as whole multiples of this, so that no sum depends on the order of its terms.
 _UNIT = 2.0**-32
 
-# The counts of so much text are added up before they leave Python.
-_TALLY_BYTES = 2**24
+# Counts are added up in Python until there are so many keys.
+_TALLY_KEYS = 1_000_000
 
 
 def score_with_context_tree(
@@ -98,21 +98,37 @@ def _keys_of(texts: pa.Array, depth: int) -> tuple[_Keys, _Keys]:
     return tokens, _Keys(coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp), bounds)
 
 
+class _Totals:
+    """Running sums by key, in sorted arrays, which take far less memory than a hash table."""
+
+    def __init__(self) -> None:
+        self.columns = {name: np.zeros(0, np.int64) for name in ("key", "count", "uses")}
+
+    def add(self, key: np.ndarray, **amounts: np.ndarray) -> None:
+        """Add to the sums of some distinct keys."""
+        order = np.argsort(key)
+        places, ends = (np.searchsorted(self.columns["key"], key[order], side) for side in ("left", "right"))
+        is_new = places == ends
+        for name, values in amounts.items():
+            self.columns[name][places[~is_new]] += values[order[~is_new]]
+        for name, values in {"key": key, **amounts}.items():
+            self.columns[name] = np.insert(self.columns[name], places[is_new], values[order[is_new]])
+
+
 def _count_keys(texts: DataFrame, depth: int) -> Materialized:
     """Each ``key`` of any text with its ``count`` in training and its ``uses`` in all texts."""
 
-    def tally_slabs(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+    def tally(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+        totals = _Totals()
         for part in slabs(batch["text"]):
             held_out = batch["held_out"][part].to_numpy(zero_copy_only=False)
-            for keys, index, bounds in _keys_of(batch["text"][part], depth):
-                uses = np.bincount(index, minlength=len(keys))
-                unlearned = np.bincount(index[np.repeat(held_out, np.diff(bounds))], minlength=len(keys))
-                yield pa.table({"key": keys, "count": uses - unlearned, "uses": uses})
-
-    def tally(batch: pa.RecordBatch) -> Iterator[pa.Table]:
-        for part in slabs(batch["text"], _TALLY_BYTES):
-            together = pa.concat_tables(tally_slabs(batch[part])).group_by("key", use_threads=False)
-            yield together.aggregate([("count", "sum"), ("uses", "sum")]).rename_columns(["key", "count", "uses"])
+            for keys in _keys_of(batch["text"][part], depth):
+                uses = np.bincount(keys.index, minlength=len(keys.distinct))
+                unlearned = np.bincount(keys.index[np.repeat(held_out, np.diff(keys.bounds))], minlength=len(uses))
+                totals.add(key=keys.distinct, count=uses - unlearned, uses=uses)
+            if len(totals.columns["key"]) > _TALLY_KEYS or part.stop == len(batch):
+                yield pa.table(totals.columns)
+                totals = _Totals()
 
     tallies = map_batches(texts.drop("doc_id"), tally, "key bigint, count bigint, uses bigint")
     return materialize(
