@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.feeds import ACCOUNTS, BALANCES, POSTINGS
 from ledgerdock.functions.accounting import total
+from ledgerdock.functions.sql import named
 from ledgerdock.loading import changes
 from ledgerdock.loading.append_only import append_files, insert_new_keys
 from ledgerdock.loading.serial_ids import number_new_keys
-from ledgerdock.operators.merge import batch_wins, latest_delivery_wins
+from ledgerdock.operators.conform import current_rows
+from ledgerdock.operators.merge import batch_wins, latest_delivery_wins, union_all
+from ledgerdock.operators.ordered import share_number
 from ledgerdock.plans.history import warehouse_with_history
 from ledgerdock.scratch import materialize
 from ledgerdock.sources.table_folder import TableFolder
-from ledgerdock.storage.tables import SnapshotTable
+from ledgerdock.storage.tables import DatedTable, SnapshotTable
 from ledgerdock.storage.warehouse import DETAIL, LOGS, Warehouse
 
 
@@ -103,3 +106,54 @@ def roll_back_balance_loads(spark: SparkSession, data_dir: str, cut_off: date =
     delivered = materialize(inputs.valid(BALANCES)).rows
     target.merge(delivered, latest_delivery_wins)
     return changes.roll_back(target, inputs.history(BALANCES), delivered, early_files).drop("undone_currency_rk")
+
+
+def compact_posting_table(spark: SparkSession, data_dir: str, file_bytes: int = 128 * 2**20) -> DataFrame:
+    """Append the new postings in three lots, merge the small files that this leaves, and report on each date.
+
+    Late postings add a tiny file to many dates every day, which slows every later scan.
+    """
+    inputs, lots = TableFolder(spark, data_dir), 3
+    target = warehouse_with_history(inputs, POSTINGS).target(POSTINGS)
+    delivered = materialize(inputs.current(POSTINGS)).rows
+    lot = share_number(delivered, "file_id", lots)
+    for number in range(lots):
+        target.append_new(delivered.where(f"{lot} = {number}"))
+
+    def files_now() -> str:
+        entries = ", ".join(f"DATE '{day}', {files}L" for day, files in target.file_counts().items())
+        return f"map({entries})[oper_date]" if entries else "0L"
+
+    before = files_now()
+    target.compact(file_bytes)
+    return _control_totals(target).select("*", *named(files_before=before, files_after=files_now()))
+
+
+def recover_interrupted_commit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse an upsert that crashes before its commit and then just after it, followed by another writer.
+
+    The control totals that a new reader finds after each phase show all of the upsert or none of it.
+    """
+    inputs = TableFolder(spark, data_dir)
+    warehouse, raw = warehouse_with_history(inputs, POSTINGS), inputs.raw(POSTINGS)
+    is_last_file = raw.file_id == raw.agg({"file_id": "max"}).first()[0]
+    batch = materialize(current_rows(raw.where(~is_last_file), POSTINGS)).rows
+
+    def reopened() -> DatedTable:
+        return Warehouse(spark, warehouse.root, warehouse.prefix).target(POSTINGS)
+
+    def as_read(phase: str) -> DataFrame:
+        return materialize(_control_totals(reopened()).selectExpr(f"'{phase}' AS phase", "*")).rows
+
+    phases = []
+    for phase, step in (("aborted", "written"), ("committed", "committed")):
+        with (target := reopened()).crashing_after(step):
+            target.merge(batch, batch_wins, rows_per_key=1)
+        phases.append(as_read(phase))
+    reopened().append_new(current_rows(raw.where(is_last_file), POSTINGS))
+    return union_all([*phases, as_read("continued")])
+
+
+def _control_totals(postings: DatedTable) -> DataFrame:
+    totals = named(row_count="count(*)", credit_total=total("credit_amount"), debet_total=total("debet_amount"))
+    return postings.read().groupBy("oper_date").agg(*totals)

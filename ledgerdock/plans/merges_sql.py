@@ -107,3 +107,25 @@ SELECT on_date, account_rk, if(w.on_date IS NULL, 'delete', 'restore') AS action
 FROM present p LEFT JOIN wanted w USING (on_date, account_rk)
 WHERE w.on_date IS NULL OR p.currency_rk IS DISTINCT FROM w.currency_rk
    OR p.balance_out IS DISTINCT FROM w.balance_out"""
+
+_POSTING_KEY = ", ".join(POSTINGS.key)
+_CONTROL_TOTALS = f"""oper_date, count(*) AS row_count,
+       {total("credit_amount")} AS credit_total, {total("debet_amount")} AS debet_total"""
+
+TOTALS_AFTER_APPENDING = f"""
+WITH {current(POSTINGS)}
+SELECT {_CONTROL_TOTALS}
+FROM (FROM ds_posting UNION ALL BY NAME FROM current_ft_posting_f ANTI JOIN ds_posting USING ({_POSTING_KEY}))
+GROUP BY oper_date"""
+
+RECOVER_INTERRUPTED_COMMIT = f"""
+WITH {typed(POSTINGS)},
+sound AS (
+    SELECT DISTINCT {", ".join(POSTINGS.columns)}, file_id, file_id = (SELECT max(file_id) FROM ft_posting_f) AS is_last
+    FROM typed_ft_posting_f WHERE valid),
+merged AS ({upserted(POSTINGS, batch="(FROM sound WHERE NOT is_last)", history="ds_posting")})
+SELECT phase, {_CONTROL_TOTALS} FROM (
+    SELECT 'aborted' AS phase, * FROM ds_posting
+    UNION ALL BY NAME SELECT unnest(['committed', 'continued']) AS phase, * FROM merged
+    UNION ALL BY NAME SELECT 'continued' AS phase, * FROM sound ANTI JOIN merged USING ({_POSTING_KEY}) WHERE is_last)
+GROUP BY phase, oper_date"""

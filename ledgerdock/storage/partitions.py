@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable
+from typing import Literal
 
 from ledgerdock.shared_path import SharedPath
 from ledgerdock.storage.locks import Ticket
@@ -23,11 +24,19 @@ _EMPTIED = "_emptied."
 _SPARK_STAGING, _SPARK_UNFINISHED = ".spark-staging-", "_temporary"
 
 
+Step = Literal["written", "committed"]
+
+
+class RehearsedCrash(BaseException):
+    """It stops a write and, like the end of the process, passes every handler by."""
+
+
 class PartitionFolders:
     """The folders ``column=value`` below a table's ``root``. Only `listed` may be called without the table's lock."""
 
     def __init__(self, root: SharedPath, column: str) -> None:
         self.root, self._prefix = root, f"{column}="
+        self.crash_after: Step | None = None
         self._own_files: set[str] = set()
 
     def listed(self) -> set[str] | None:
@@ -56,7 +65,9 @@ class PartitionFolders:
             draft.delete()
             raise
         self._own_files.update(draft.grandchild_names())
+        self._reached("written")
         draft.move_to(self.root.child(name))
+        self._reached("committed")
         self._finish(name)
         outcast = self.root.child(f"{SPARE}/{name}")
         if self._own_files.issuperset(outcast.grandchild_names()):
@@ -71,6 +82,10 @@ class PartitionFolders:
             elif name.startswith(_SPARK_STAGING):
                 self._restore_missing(name)
 
+    def _reached(self, step: Step) -> None:
+        if step == self.crash_after:
+            raise RehearsedCrash
+
     def _finish(self, name: str) -> None:
         """Move a commit's partitions into place. Every step is one rename, and repeating it all is harmless."""
         pending, stored = self.root.child(name), self._among(self.root.child_names())

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
@@ -20,14 +20,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerdock.functions.sql import Columns, is_on_dates, no_rows, schema_text, text_literal
+from ledgerdock.functions.sql import Columns, is_on_dates, no_rows, row_hash, schema_text, text_literal
 from ledgerdock.limits import BROADCAST_ROWS, ROWS_PER_KEY
 from ledgerdock.operators import by_date
 from ledgerdock.operators.dedupe import dedupe_by_key
 from ledgerdock.operators.merge import MergeRule, merge_rows, rival_rows, rows_with_new_keys
 from ledgerdock.shared_path import SharedPath
 from ledgerdock.storage.locks import Lock, Ticket
-from ledgerdock.storage.partitions import PartitionFolders
+from ledgerdock.storage.partitions import PartitionFolders, RehearsedCrash, Step
 
 
 class SchemaDriftError(RuntimeError):
@@ -306,6 +306,40 @@ class DatedTable(Table):
             self._commit(self._conform(merged).unionByName(unaffected), replaced=revisited)
         return set(counts)
 
+    def file_counts(self) -> dict[date, int]:
+        """The number of data files of each date."""
+        names = {day: self._folder(day).child_names() for day in self.dates()}
+        return {day: sum(not name.startswith(("_", ".")) for name in found) for day, found in names.items()}
+
+    def compact(self, file_bytes: int = 128 * 2**20) -> None:
+        """Rewrite the dates whose rows would fit into fewer files of that size, and leave the others alone.
+
+        Merged files can be smaller than their parts, so this repeats until a further call would change nothing.
+        """
+        with self.locked():
+            while True:
+                counts = self.file_counts()
+                needed = {day: -(-self._folder(day).size_in_bytes() // file_bytes) for day in counts if counts[day] > 1}
+                if not (parts := {day: files for day, files in needed.items() if files < counts[day]}):
+                    return
+                *firsts, tasks = accumulate(parts.values(), initial=0)
+                spans = ", ".join(f"DATE '{day}', array({first}, {parts[day]})" for day, first in zip(parts, firsts))
+                span = f"map({spans})[{self.partition_column}]"
+                task = F.expr(f"int({span}[0] + pmod({row_hash(self.key)}, {span}[1]))")
+                self._commit(self._read_folders(set(parts)).repartitionById(tasks, task), replaced=parts)
+                if self.file_counts() == counts:
+                    return
+
+    @contextmanager
+    def crashing_after(self, step: Step) -> Iterator[None]:
+        """To rehearse a recovery: end the block at that step of its first write, and leave the files as they lie."""
+        self._folders.crash_after = step
+        try:
+            with suppress(RehearsedCrash):
+                yield
+        finally:
+            self._folders.crash_after = None
+
     @cached_property
     def _folders(self) -> PartitionFolders:
         return PartitionFolders(SharedPath(self.spark, self.location), self.partition_column)
@@ -313,6 +347,9 @@ class DatedTable(Table):
     def _folder_name(self, day: date) -> str:
         return f"{self.partition_column}={day}"
 
+    def _folder(self, day: date) -> SharedPath:
+        return self._folders.root.child(self._folder_name(day))
+
     def _read_folders(self, dates: set[date]) -> DataFrame:
         if not dates:
             return no_rows(self.spark, self.stored_columns)

@@ -20,7 +20,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.limits import BROADCAST_ROWS, ROWS_PER_KEY
-from ledgerdock.plans import file_checks_sql, loads_sql, monitoring_sql, screening_sql
+from ledgerdock.plans import file_checks_sql, loads_sql, merges_sql, monitoring_sql, screening_sql
 from ledgerdock.plans.catalog import JOBS
 from tests.support import planned, run_sql, watching_writes
 
@@ -135,6 +135,13 @@ def test_each_upload_gets_a_verdict_and_each_refusal_a_reason(rows, exact):
     assert _comparable(rows) == _comparable(exact(file_checks_sql.BALANCE_UPLOAD_VERDICTS))
 
 
+@_of_job("compact_posting_table")
+def test_compacting_leaves_one_file_per_small_date_and_the_same_totals(rows, exact):
+    for row in rows:
+        assert row.pop("files_before") >= row.pop("files_after") == 1
+    assert _comparable(rows) == _comparable(exact(merges_sql.TOTALS_AFTER_APPENDING))
+
+
 @_of_job("group_audit_errors")
 def test_each_failure_has_one_cause_without_values(rows, exact):
     failures = exact(monitoring_sql.FAILED_ATTEMPTS)

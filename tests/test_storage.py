@@ -123,6 +123,22 @@ def test_replaced_dates_are_removed_only_by_the_run_that_wrote_them(spark, wareh
     assert bag(table.read()) == bag(spark.read.parquet(table.location).select(*COLUMNS)) == bag(STORED[:2] + BATCH)
 
 
+def test_compacting_rewrites_only_the_dates_whose_files_can_be_merged_and_only_once(spark, warehouse):
+    table, late = stocked(warehouse, DatedTable), [(TUESDAY, 3, 0, 0)]
+    table.append(frame(spark, COLUMNS, late))
+    before = data_files(table)
+    table.compact(file_bytes=100)
+    assert data_files(table) == before
+
+    table.compact()
+    after = data_files(table)
+    table.compact()
+    assert data_files(table) == after
+    assert [path.parent.name for path in after if path not in before] == [f"day={TUESDAY}"]
+    assert len(after) == 2
+    assert bag(table.read()) == bag(STORED + late)
+
+
 def test_rows_without_their_key_date_are_refused_in_plain_words(spark, warehouse):
     with pytest.raises(ValueError, match="1 rows for .*things have no day"):
         stocked(warehouse, DatedTable).append(frame(spark, COLUMNS, [*BATCH, (None, 1, 1, 1)]))
