@@ -203,8 +203,11 @@ def _by_rare_shingles(members: DataFrame, candidates: DataFrame, similarity: Sim
 
 
 def _star_tiles(members: DataFrame) -> DataFrame:
-    """Tiles in which a centre meets a block of the members of its buckets, each of them once."""
-    blocks = f"int(ceil(max(load) / {BLOCK_LOAD}))"
+    """Tiles in which a centre meets a block of the members of its buckets, each of them once.
+
+    A further block costs only one more copy of the centre, and may draw on several buckets, so these blocks are small.
+    """
+    blocks = f"int(ceil(max(load) / {BLOCK_LOAD // 8}))"
     spokes = members.groupBy(F.col("centre.node").alias("owner"), "node").agg(*named(low=blocks))
     placed = spokes.selectExpr("owner", "low", "int(pmod(xxhash64(node), low)) AS high", "node")
     centres = placed.drop("node").distinct().withColumn("node", F.col("owner"))
