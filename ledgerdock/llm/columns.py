@@ -70,12 +70,12 @@ def per_slab(
 
 
 def streamed_per_slab(function: Callable[..., pa.Array], returns: str, text: Column | str, other: Column) -> Column:
-    """Like `per_slab` for results much larger than their texts: each slab's goes back to Spark as it is done."""
+    """Like `per_slab` for results much larger than their texts: slabs are smaller, and go back one by one."""
     share_package(SparkSession.active())
 
     def compute(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, others in batches:
-            yield from (function(texts[part], others[part]) for part in slabs(texts))
+            yield from (function(texts[part], others[part]) for part in slabs(texts, SLAB_BYTES // 4))
 
     return F.arrow_udf(compute, returns)(whole_text(text), other)
 
