@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import uuid
 from collections.abc import Callable, Iterator
@@ -64,7 +65,9 @@ def per_slab(
 
     def compute(*batch: pa.Array) -> pa.Array:
         parts = slabs(batch[0], slab_bytes)
-        return pa.concat_arrays([function(*(column[part] for column in batch)) for part in parts])
+        results = pa.concat_arrays([function(*(column[part] for column in batch)) for part in parts])
+        _release_memory()
+        return results
 
     return F.arrow_udf(compute, returns)(whole_text(text), *others)
 
@@ -76,6 +79,7 @@ def streamed_per_slab(function: Callable[..., pa.Array], returns: str, text: Col
     def compute(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, others in batches:
             yield from (function(texts[part], others[part]) for part in slabs(texts, SLAB_BYTES // 4))
+            _release_memory()
 
     return F.arrow_udf(compute, returns)(whole_text(text), other)
 
@@ -88,5 +92,13 @@ def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterator[p
         for batch in batches:
             for table in function(batch):
                 yield from table.to_batches(max_chunksize=100_000)
+            _release_memory()
 
     return rows.mapInArrow(compute, schema)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and both allocators would keep their peak for good."""
+    pa.default_memory_pool().release_unused()
+    if os.name == "posix" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

@@ -41,10 +41,12 @@ class Training:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """One embedding per hash bucket, and the softmax layer over the classes 0 and 1."""
+    """Each hash bucket's embedding times the softmax layer, and that layer's bias, for the classes 0 and 1.
 
-    embeddings: np.ndarray
-    output: np.ndarray
+    The layer is linear, so applying it before the mean gives the same scores from a much smaller model.
+    """
+
+    logits: np.ndarray
     bias: np.ndarray
 
 
@@ -55,7 +57,7 @@ def fit_quality(
 
     The descent runs in one task, and only the model is collected. Without examples it scores every text 0.5.
     """
-    shapes = {"embeddings": (training.buckets, training.dimensions), "output": (training.dimensions, 2), "bias": (2,)}
+    shapes = {"logits": (training.buckets, 2), "bias": (2,)}
 
     def fit(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
@@ -77,10 +79,9 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7)
     """Add the ``score``, which is the probability of label 1, and ``predicted``: 1 from ``threshold`` on, else 0.
 
     A null or empty text is scored by the bias alone, and a long one whole. Every row gives one, and columns of these
-    names are replaced. Nothing is shuffled: the softmax layer is linear, so it is applied to the embeddings
-    beforehand, and two numbers per bucket are broadcast.
+    names are replaced. Nothing is shuffled, and two numbers per bucket are broadcast.
     """
-    bucket_logits, bias = docs.sparkSession.sparkContext.broadcast(model.embeddings @ model.output), model.bias
+    bucket_logits, bias = docs.sparkSession.sparkContext.broadcast(model.logits), model.bias
 
     def probability(texts: pa.Array) -> pa.Array:
         return pa.array(_softmax(_mean_vectors(texts, bucket_logits.value) + bias)[:, 1])
@@ -172,7 +173,7 @@ def _descend(examples: list[_Example], classes: np.ndarray, training: Training)
             embeddings[buckets] = vectors - np.outer(shares * (rate / (shares @ shares)), output @ error)
         output -= rate * np.outer(mean, error)
         bias -= rate * error
-    return QualityModel(embeddings, output, bias)
+    return QualityModel(embeddings @ output, bias)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -52,7 +52,7 @@ def test_quality_is_learned_for_texts_that_were_held_out(spark):
     assert all(row["predicted"] == (row["score"] >= 0.7) for row in scored)
     kept = [row["doc_id"] for row in scored if row["predicted"]]
     assert [row["doc_id"] for row in in_order(drop_low_quality(docs, model))] == kept
-    assert np.array_equal(fit_quality(docs.repartition(5), given, training=SMALL_MODEL).embeddings, model.embeddings)
+    assert np.array_equal(fit_quality(docs.repartition(5), given, training=SMALL_MODEL).logits, model.logits)
 
 
 def test_the_end_of_a_long_text_counts_as_much_as_its_start(spark):
