@@ -37,8 +37,8 @@ class Quoting(Enum):
     STRICT = f'(?:{_OPEN_FIELD}"|[^";]*+)'
     """Only around whole fields, and doubled inside such."""
 
-    LENIENT = f'(?:{_OPEN_FIELD}"|(?!")[^;]*+)'
-    """Also as plain text inside a field that does not start with one."""
+    LENIENT = f'(?:{_OPEN_FIELD}"|(?!"))[^;]*+'
+    """Only a quote that starts a field opens quoting. All outside it is text, also after the closing quote."""
 
     def is_sound(self, text: str) -> str:
         """Whether a text is UTF-8 and a row of such fields."""
@@ -47,10 +47,15 @@ class Quoting(Enum):
 
     def fields_of(self, text: str) -> str:
         """The fields of a sound text, without their quoting."""
+        if self is Quoting.STRICT:
+            unquoted = """replace(substr(f, 2, length(f) - 2), '""', '"')"""
+        else:
+            parts = """r'(?s)"((?:[^"]++|"")*+)"(.*)'"""
+            unquoted = f"""replace(regexp_extract(f, {parts}, 1), '""', '"') || regexp_extract(f, {parts}, 2)"""
         return f"""
             if(contains({text}, '"'),
                transform(regexp_extract_all({text} || ';', r'({self.value});', 1),
-                         f -> if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)),
+                         f -> if(startswith(f, '"'), {unquoted}, f)),
                split({text}, ';'))"""
 
     @property

@@ -160,6 +160,7 @@ def test_quoted_text_is_read_as_the_csv_module_wrote_it_across_splits(
 def test_quotes_inside_unquoted_fields_are_plain_text_as_for_the_csv_module(spark):
     chance = random.Random(4)
     fields = ["a", "", 'ООО "Ромашка"', '5" disk', '"x;y"', '"one\ntwo"', '"a""\n;b""\n\nc"', '"\n"']
+    fields += ['"Ромашка" ООО', '"ООО "Ромашка""', '"x\ny"z"', '""a']
     text = "\n".join(";".join(chance.choices(fields, k=3)) for _ in range(300))
     lines = frame(spark, LINES, [(1, 1_000 * number, line) for number, line in enumerate(text.split("\n"))])
     records = quoted_records(lines, ["file_id"], Quoting.LENIENT).rows.orderBy("line_no").collect()
