@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.feeds import ACCOUNTS, BALANCES, CURRENCIES, EXCHANGE_RATES, FEEDS, LEDGER_ACCOUNTS, POSTINGS, Feed
 from ledgerdock.loading.loader import LoadError, LoadOptions, load_all
+from ledgerdock.loading.new_files import load_new_files
 from ledgerdock.loading.takeover import take_over_audit_trail
 from ledgerdock.loading.verdicts import Strictness
 from ledgerdock.monitoring import audit_trail
@@ -26,6 +27,7 @@ from ledgerdock.session import build_session
 from ledgerdock.sources.csv_files import CsvArchive, Dialect, LandingFolder
 from ledgerdock.sources.delivery import Source
 from ledgerdock.sources.export import export_files
+from ledgerdock.sources.landing_zone import LandingZone
 from ledgerdock.sources.table_folder import TableFolder
 from ledgerdock.storage.audit import judged_paths
 from ledgerdock.storage.warehouse import Warehouse
@@ -95,10 +97,15 @@ def _load(options: argparse.Namespace) -> int:
     )
     feeds = [feed for feed in FEEDS if not options.feed or feed.name in options.feed]
     try:
-        load_all(warehouse, _source(warehouse, options), how, feeds).show(truncate=False)
+        if options.zone:
+            zone = LandingZone(warehouse.spark, options.zone, _dialect(options))
+            summary = load_new_files(warehouse, zone, how, feeds)
+        else:
+            summary = load_all(warehouse, _source(warehouse, options), how, feeds)
     except LoadError as error:
         print(error, file=sys.stderr)
         return 1
+    summary.show(truncate=False)
     return 0
 
 
@@ -139,10 +146,14 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(options), options.warehouse, options.prefix)
 
 
-def _source(warehouse: Warehouse, options: argparse.Namespace) -> Source:
-    dialect = Dialect(
+def _dialect(options: argparse.Namespace) -> Dialect:
+    return Dialect(
         quoted=not options.no_quotes, allow_ragged=not options.refuse_ragged, inner_quotes=not options.strict_quotes
     )
+
+
+def _source(warehouse: Warehouse, options: argparse.Namespace) -> Source:
+    dialect = _dialect(options)
     if options.landing:
         return LandingFolder(warehouse.spark, options.landing, dialect).delivery
     if options.archive:
@@ -195,6 +206,7 @@ def _add_load_arguments(load: argparse.ArgumentParser) -> None:
     source = load.add_mutually_exclusive_group(required=True)
     source.add_argument("--landing", help="a folder with the latest file of each feed, as FEED.csv")
     source.add_argument("--archive", help="a folder with any number of files of each feed, under FEED/file_id=N/")
+    source.add_argument("--zone", help="a folder with files under FEED/batch=B/file_id=N/, where the last load wins")
     source.add_argument("--tables", help="a folder with the files already split into fields, as FEED.parquet")
     load.add_argument("--feed", action="append", choices=FEEDS_BY_NAME, help="load only this feed; may be repeated")
     load.add_argument("--strictness", choices=[level.value for level in Strictness], default=defaults.strictness.value)

@@ -178,3 +178,25 @@ chart_records AS (
            [if(f[1] = '"', replace(f[2:-2], '""', '"'), f)
             FOR f IN regexp_extract_all(record || ';', '("(?:[^"]|"")*"|[^";]*);', 1)] AS fields
     FROM joined)"""
+
+_LENIENT_FIELD = r'(?:"(?:[^"]|"")*")?(?:[^";\n][^;\n]*)?'
+_LENIENT_RECORD = rf"{_LENIENT_FIELD}(?:;{_LENIENT_FIELD})*\n"
+_QUOTED_AND_REST = r'(?s)^(?:"((?:[^"]|"")*)")?(.*)'
+
+# Only a quote that starts a field opens quoting. An upload that leaves one open has no records.
+LENIENT_RECORDS = f"""{UPLOADS},
+whole_uploads AS (
+    SELECT upload_id, table_name, string_agg(content || chr(10), '' ORDER BY line_no) AS content
+    FROM upload_texts GROUP BY upload_id, table_name),
+lenient_records AS (
+    SELECT upload_id, table_name, record_no,
+           [replace(regexp_extract(f, '{_QUOTED_AND_REST}', 1), '""', '"') || regexp_extract(f, '{_QUOTED_AND_REST}', 2)
+            FOR f IN regexp_extract_all(record, '({_LENIENT_FIELD})[;\\n]', 1)] AS fields
+    FROM (SELECT upload_id, table_name, unnest(records) AS record, generate_subscripts(records, 1) AS record_no
+          FROM (SELECT *, regexp_extract_all(content, '{_LENIENT_RECORD}') AS records
+                FROM whole_uploads WHERE regexp_full_match(content, '(?:{_LENIENT_RECORD})*')))
+    WHERE record <> chr(10)),
+lenient_headers AS (
+    SELECT DISTINCT ON (upload_id, table_name) upload_id, table_name, record_no AS header_no,
+           [lower(f) FOR f IN fields[2:]] AS header_names
+    FROM lenient_records ORDER BY record_no)"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerdock.feeds import ACCOUNTS, BALANCES, CURRENCIES, EXCHANGE_RATES, FEEDS, LEDGER_ACCOUNTS, POSTINGS, Feed
 from ledgerdock.functions.sql import text_literal
 from ledgerdock.loading.loader import LoadOptions, load_all, load_feed
+from ledgerdock.loading.new_files import load_new_files, with_surviving_rows
 from ledgerdock.loading.quarantine import load_with_quarantine
 from ledgerdock.loading.resumable import ResumableLoad
 from ledgerdock.loading.staging import staged_rows
 from ledgerdock.loading.takeover import take_over_audit_trail
 from ledgerdock.loading.verdicts import Strictness, judge_expected_files
+from ledgerdock.operators.merge import union_all
 from ledgerdock.operators.ordered import share_number
 from ledgerdock.plans.history import create_with_history, warehouse_with_history
 from ledgerdock.scratch import materialize, scratch_folder
 from ledgerdock.session import at_once, side_by_side
 from ledgerdock.sources.csv_files import CsvArchive, Dialect
+from ledgerdock.sources.export import delivered_lines
+from ledgerdock.sources.landing_zone import SENDER_ID, LandingZone
 from ledgerdock.sources.table_folder import TableFolder
 from ledgerdock.sources.text_files import write_text_files
-from ledgerdock.storage.audit import Attempt, append_audit, audit_rows_of, new_run_id
+from ledgerdock.storage.audit import LOADED, Attempt, append_audit, audit_rows_of, new_run_id
 from ledgerdock.storage.warehouse import MAX_ACTIVE_RUNS, Warehouse
 
 _GO_ON = LoadOptions(on_error="record")
@@ -138,6 +143,35 @@ def load_chart_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(LEDGER_ACCOUNTS)
 
 
+def load_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all feeds from one landing zone in two runs, and tell how many rows of each file are still stored.
+
+    The offices' uploads arrive before the first run and the bank's files before the second. Each run knows only what
+    the warehouse has stored and takes only the new files. The last load wins, whatever its id.
+    """
+    inputs, zone = TableFolder(spark, data_dir), LandingZone(spark, scratch_folder(spark, "landing"))
+    warehouse = warehouse_with_history(inputs, *FEEDS)
+
+    def deliver_and_load(run_no: int, lines_of: Callable[[Feed], DataFrame]) -> DataFrame:
+        side_by_side(spark, lambda feed: write_text_files(lines_of(feed), zone.batch_folder(feed, run_no)), FEEDS)
+        reopened, run_id = Warehouse(spark, warehouse.root, warehouse.prefix), new_run_id()
+        load_new_files(reopened, zone, _GO_ON, run_id=run_id)
+        return audit_rows_of(reopened, run_id).selectExpr("*", f"{run_no} AS run_no")
+
+    runs = [
+        deliver_and_load(1, lambda feed: _uploaded_lines(inputs, feed)),
+        deliver_and_load(2, lambda feed: delivered_lines(inputs.raw(feed), feed)),
+    ]
+    return with_surviving_rows(warehouse, union_all(runs)).selectExpr(
+        "run_no",
+        "table_name",
+        f"{SENDER_ID} AS file_id",
+        f"if(status = '{LOADED}', status, 'rejected') AS status",
+        "rows_written",
+        "rows_surviving",
+    )
+
+
 def stage_typed_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the posting staging table with every delivered row, typed as far as it can be.
 
@@ -216,6 +250,9 @@ def _target_after_load(inputs: TableFolder, feed: Feed, options: LoadOptions = _
 
 def _unpacked_uploads(inputs: TableFolder, feed: Feed, dialect: Dialect) -> CsvArchive:
     archive = CsvArchive(inputs.spark, scratch_folder(inputs.spark, "uploads"), dialect)
-    uploads = inputs.uploads().where(f"table_name = {text_literal(feed.name)}")
-    write_text_files(uploads.withColumnRenamed("upload_id", "file_id"), archive.folder(feed))
+    write_text_files(_uploaded_lines(inputs, feed), archive.folder(feed))
     return archive
+
+
+def _uploaded_lines(inputs: TableFolder, feed: Feed) -> DataFrame:
+    return inputs.uploads().where(f"table_name = {text_literal(feed.name)}").withColumnRenamed("upload_id", "file_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from ledgerdock.feeds import ACCOUNTS, BALANCES, CURRENCIES, EXCHANGE_RATES, LEDGER_ACCOUNTS, POSTINGS, Feed
 from ledgerdock.plans.feeds_sql import (
     CHART_RECORDS,
+    LENIENT_RECORDS,
     UPLOADS,
     current,
     fields_by_name,
@@ -44,6 +45,35 @@ def _run_summary(feed: Feed) -> str:
     FROM files_{feed.name} FULL JOIN (SELECT * FROM feed_files WHERE table_name = '{feed.name}') USING (file_id)"""
 
 
+def _landed(feed: Feed) -> str:
+    """The uploads and then the feed's own files, judged under a ``file_id`` that is the list of run and id."""
+    rows = f"""(SELECT [1, upload_id] AS file_id, record_no AS row_no, fields[1] AS id, {fields_by_name(feed)}
+                FROM lenient_records JOIN lenient_headers USING (upload_id, table_name)
+                WHERE table_name = '{feed.name}' AND record_no > header_no
+                  AND list_sort(header_names) = {sorted(feed.field_names)}
+                UNION ALL
+                SELECT [2, file_id], row_no, row_no::VARCHAR, {", ".join(feed.field_names)} FROM {feed.name})"""
+    return judged(feed.with_id_field(), rows)
+
+
+def _landed_outcomes(feed: Feed) -> str:
+    name = feed.name
+    return f"""
+    SELECT file_id[1]::INT AS run_no, '{name}' AS table_name, file_id[2] AS file_id,
+           if(readable AND rejected IS NOT TRUE, 'loaded', 'rejected') AS status,
+           if(status = 'loaded', coalesce(key_count, 0), 0) AS rows_written, coalesce(stored, 0) AS rows_surviving
+    FROM (SELECT [1, upload_id] AS file_id, list_sort(header_names) = {sorted(feed.field_names)} AS readable
+          FROM whole_uploads LEFT JOIN lenient_headers USING (upload_id, table_name) WHERE table_name = '{name}'
+          UNION SELECT [2, file_id], true FROM {name})
+    LEFT JOIN files_{name} USING (file_id)
+    LEFT JOIN (SELECT file_id, count(*) AS stored
+               FROM (SELECT max(file_id) AS file_id FROM kept_{name} JOIN files_{name} USING (file_id)
+                     WHERE NOT rejected GROUP BY {", ".join(feed.key)})
+               GROUP BY file_id) USING (file_id)"""
+
+
+LOAD_LANDING_FOLDER = f"WITH {LENIENT_RECORDS}, {for_all_feeds(_landed)} {union_of_feeds(_landed_outcomes)}"
+
 RUN_DAILY_LOAD = f"WITH {for_all_feeds(judged)} {union_of_feeds(_run_summary)}"
 
 CREATE_WAREHOUSE_TABLES = """

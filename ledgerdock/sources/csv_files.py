@@ -34,7 +34,7 @@ class Dialect:
     Attributes:
         quoted: Whether double quotes enclose fields, or are ordinary characters.
         allow_ragged: Whether short records are padded and long ones cut, or fail their file.
-        inner_quotes: Whether a quote inside a field that does not start with one is plain text, or malformed.
+        inner_quotes: Whether quotes that enclose no field, and text after a closing one, are text or malformed.
     """
 
     quoted: bool = True
@@ -93,11 +93,16 @@ class CsvArchive:
             listed, lines = due.rows, numbered_lines(recent).of_files(due)
         else:
             lines = numbered_lines(scanned)
+        return with_listed_files(split_lines(lines, feed, self.dialect, folder, csv_path), listed)
 
-        delivery = split_lines(lines, feed, self.dialect, folder, csv_path)
-        fault = f"if(arrived, file_fault, {_NO_HEADER}) AS file_fault"
-        files = listed.join(delivery.files, "file_id", "full")
-        return replace(delivery, files=files.selectExpr("file_id", f"{csv_path} AS csv_path", "true AS arrived", fault))
+
+def with_listed_files(delivery: Delivery, listed: DataFrame) -> Delivery:
+    """Give the files their listed ``csv_path``, and add the listed files without any line as faulty."""
+    files = listed.selectExpr("file_id", "csv_path AS listed_path").join(delivery.files, "file_id", "full")
+    entry = named(
+        csv_path="nvl(listed_path, csv_path)", arrived="true", file_fault=f"if(arrived, file_fault, {_NO_HEADER})"
+    )
+    return replace(delivery, files=files.select("file_id", *entry))
 
 
 def read_csv_file(spark: SparkSession, path: str, feed: Feed, file_id: int, dialect: Dialect = Dialect()) -> Delivery:

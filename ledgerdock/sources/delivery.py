@@ -17,6 +17,7 @@ UNSPLIT_COLUMNS: Columns = {"first_line": "bigint", "line_text": "string"}
 
 SENDER_IDS = "sender"
 CLOCK_IDS = "clock"
+LOAD_ORDER_IDS = "load-order"
 
 
 @dataclass(frozen=True)

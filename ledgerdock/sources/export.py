@@ -1,4 +1,4 @@
-"""Writing a target back out as feed files that a load reads without loss."""
+"""Writing rows back out as feed files that a load reads without loss."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerdock.feeds import Feed
+from ledgerdock.functions.sql import named, text_literal
 from ledgerdock.operators.ordered import with_group_numbers
 from ledgerdock.shared_path import SharedPath
 from ledgerdock.sources.text_files import numbered_lines, scan_text_folders
@@ -50,3 +51,19 @@ def read_exported_lines(spark: SparkSession, feed: Feed, folder: str) -> DataFra
     day = feed.key_date
     lines = numbered_lines(scan_text_folders(spark, folder, {day: "date"}, _LINE_END), day).rows
     return lines.selectExpr(day, "line_no - 1 AS line_no", "line_text")
+
+
+def delivered_lines(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Delivered rows as the lines of their files, for `write_text_files`. A header's ``line_no`` is null, so it leads.
+
+    A line break inside a field is written as CRLF. Readers drop that CR, and so spare one that is part of the text.
+    """
+
+    def cell(name: str) -> str:
+        quoted = rf"""'"' || replace(replace({name}, '"', '""'), '\n', '\r\n') || '"'"""
+        return rf"""if({name} RLIKE '[;"\r\n]', {quoted}, nvl({name}, ''))"""
+
+    header = text_literal(";".join(["", *feed.field_names]).upper())
+    record = f"concat_ws(';', string(row_no), {', '.join(map(cell, feed.field_names))})"
+    headers = raw.select("file_id").distinct().select("*", *named(line_no="bigint(NULL)", line_text=header))
+    return headers.unionByName(raw.select("file_id", *named(line_no="row_no", line_text=record)))

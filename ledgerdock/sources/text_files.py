@@ -7,8 +7,10 @@ repeat the file's first line, which is read only once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,11 +50,13 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
     in_order.select("file_id", "line_text").write.partitionBy("file_id").text(folder)
 
 
-def list_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_id`` of all files ``file_id=N`` in a folder, also of those without a line, which no scan shows."""
-    listing = F.lit(SharedPath(spark, folder).listing())
-    ids = F.regexp_extract_all(listing, F.lit(r"/file_id=(-?[0-9]+)(?:\x00|\z)"))
-    return spark.range(1).select(F.explode(ids).alias("file_id")).selectExpr("bigint(file_id)")
+def list_text_files(spark: SparkSession, folder: str, levels: Sequence[str] = ("file_id",)) -> DataFrame:
+    """The numbers of all files in nested folders ``level=N``, also of those without a line, which no scan shows."""
+    listing = F.lit(SharedPath(spark, folder).listing(len(levels)))
+    place = "".join(f"/{level}=(-?[0-9]+)" for level in levels)
+    places = F.explode(F.regexp_extract_all(listing, F.lit(rf"{place}(?=\x00|\z)"), 0)).alias("place")
+    numbers = (F.regexp_extract("place", place, at).cast("bigint").alias(level) for at, level in enumerate(levels, 1))
+    return spark.range(1).select(places).select(*numbers)
 
 
 def read_text_file(spark: SparkSession, path: str, file_id: int) -> Lines:
@@ -62,10 +66,15 @@ def read_text_file(spark: SparkSession, path: str, file_id: int) -> Lines:
 
 def scan_text_folders(spark: SparkSession, folder: str, partition: Columns, line_end: str) -> DataFrame:
     """The lines below a folder that is partitioned by a column, with the part and split of each."""
-    if not any("=" in name for name in SharedPath(spark, folder).child_names()):
-        return no_rows(spark, {**_SCANNED_COLUMNS, **partition})
     reader = spark.read.schema(f"value string, {schema_text(partition)}")
-    return reader.text(folder, lineSep=line_end).selectExpr(*_SCANNED, *partition)
+    try:
+        if any("=" in name for name in SharedPath(spark, folder).child_names()):
+            return reader.text(folder, lineSep=line_end).selectExpr(*_SCANNED, *partition)
+    except AnalysisException as error:
+        # If all folders are empty, Spark finds no partitions and takes their columns for those of the text.
+        if error.getCondition() != "UNSUPPORTED_DATA_TYPE_FOR_DATASOURCE":
+            raise
+    return no_rows(spark, {**_SCANNED_COLUMNS, **partition})
 
 
 def numbered_lines(scanned: DataFrame, file: str = "file_id") -> Lines:
