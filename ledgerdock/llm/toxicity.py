@@ -42,14 +42,13 @@ _MARKER_SHARE = 0.9
 
 @dataclass(frozen=True)
 class Training:
-    """How many grades and terms the model has, and the course of the descent.
+    """How many grades the model has, which terms it considers, and the course of the descent.
 
     A term is considered if its G statistic reaches ``min_evidence``. A unit of its weight then costs ``penalty``, and
     less with the square of more evidence, so that a sure insult gets enough weight to count by itself.
     """
 
     grades: int = 4
-    max_terms: int = 4_096
     min_evidence: float = 10.0
     penalty: float = 1.0
     steps: int = 600
@@ -140,7 +139,7 @@ def _terms_held(texts: pa.Array, terms: pa.Array | None = None) -> tuple[pa.Arra
 
 
 def _telling_terms(sample: Materialized, training: Training) -> tuple[pa.Array, np.ndarray]:
-    """The terms that are most significantly more common in toxic examples, and their G statistics."""
+    """All terms that are significantly more common in toxic examples, and their G statistics."""
 
     def tally(batch: pa.RecordBatch) -> Iterator[pa.Table]:
         for part in slabs(batch["text"]):
@@ -152,16 +151,17 @@ def _telling_terms(sample: Materialized, training: Training) -> tuple[pa.Array,
     share = sample.measures["flagged"] / (sample.row_count + 1)
     expected = {"toxic": f"{share!r}D * (toxic + harmless)", "harmless": f"{1 - share!r}D * (toxic + harmless)"}
     evidence = " + ".join(f"if({seen} = 0, 0, 2 * {seen} * ln({seen} / ({due})))" for seen, due in expected.items())
-    best = (
+    telling = (
         map_batches(sample.rows, tally, "term string, toxic bigint, harmless bigint")
         .groupBy("term")
         .agg(*named(toxic="sum(toxic)", harmless="sum(harmless)"))
         .withColumn("evidence", F.expr(evidence))
         .where(f"toxic > {expected['toxic']} AND evidence >= {training.min_evidence}")
-        .orderBy(F.desc("evidence"), "term")
-        .take(training.max_terms)
+        .select("term", "evidence")
+        .toArrow()
+        .sort_by([("evidence", "descending"), ("term", "ascending")])
     )
-    return pa.array([row.term for row in best], pa.string()), np.array([row.evidence for row in best])
+    return telling["term"].combine_chunks().cast(pa.string()), telling["evidence"].to_numpy()
 
 
 def _graded_by_markers(held: np.ndarray, bounds: np.ndarray, flags: np.ndarray, grades: int) -> np.ndarray:

@@ -97,3 +97,16 @@ def test_flags_become_grades_and_no_length_of_text_hides_an_insult(spark):
     empty, clean, mild, severe = in_order(score_toxicity(new, model))
     assert empty["severity"] <= clean["severity"] < 0.2 < mild["severity"] < severe["severity"] - 1
     assert [row["doc_id"] for row in in_order(drop_toxic(new, model))] == [0, 1]
+
+
+def test_hundreds_of_near_copies_of_a_long_toxic_text_crowd_out_no_insult(spark):
+    chance, insults = random.Random(5), [word for words in INSULTS_BY_GRADE.values() for word in words]
+    flags = [int(chance.random() < 0.15) for _ in range(1_500)]
+    texts = [insulting(chance, chance.sample(insults, flag)) for flag in flags]
+    long_text = " ".join("".join(invented_words(chance, 2)) for _ in range(5_000))
+    docs = documents(spark, [*texts, *(f"{long_text} dolt {number}" for number in range(200))])
+    model = fit_toxicity(docs, labels(spark, list(enumerate(flags + [1] * 200))[300:]))
+
+    scored = in_order(score_toxicity(docs, model))
+    assert [int(row["toxic"]) for row in scored[:300]] == flags[:300]
+    assert all(row["toxic"] for row in scored[1_500:])
