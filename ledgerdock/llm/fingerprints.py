@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerdock.llm.arrays import binary_array, bounds_of, code_points, ranges
+from ledgerdock.llm.arrays import SLAB_BYTES, binary_array, bounds_of, code_points, ranges
 from ledgerdock.llm.columns import per_slab, whole_text
 
 # Each prime modulus with the base of its polynomial.
@@ -45,6 +45,18 @@ class PrefixHashes:
             rows.append(at_end * pow(base, -self._size, prime) % prime)
         return np.array(rows)
 
+    def of_windows(self, length: int) -> np.ndarray:
+        """Both hashes in one number, for the span of this length from each place. They compare only with each other."""
+        keys = np.zeros(max(self._size - length + 1, 0), np.int64)
+        for sums, powers, (prime, _) in zip(self._sums, self._powers, POLYNOMIALS):
+            spans = sums[length:] - sums[:-length]
+            spans -= spans // prime * prime
+            spans *= powers[self._size : length - 1 : -1]
+            spans -= spans // prime * prime
+            keys <<= 31
+            keys |= spans
+        return keys
+
     def equal(self, first: np.ndarray, second: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Whether the spans from two places are equal."""
         return (self.of_spans(first, lengths) == self.of_spans(second, lengths)).all(axis=0)
@@ -72,7 +84,7 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     """From two fingerprints, the share of the longer text that lies in a common prefix or suffix.
 
     It is 1 only for equal texts, and null if a fingerprint is. Both ends are found by binary search and rounded down to
-    a marked length, which loses less than a ninth.
+    a marked length, which loses less than a ninth. With the texts at hand, `overlap` counts what lies between too.
     """
 
     def compare(pair: Column) -> Column:
@@ -83,6 +95,24 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return F.transform(F.array(F.array(F.unhex(first), F.unhex(second))), compare)[0]
 
 
+def overlap(first: Column | str, second: Column | str, min_span: int = 16) -> Column:
+    """From two texts, exactly the share of the longer that they have in common. Null is empty, and equal texts give 1.
+
+    A code point is shared if it lies in the common prefix or suffix, or in a span of ``min_span`` or more that the
+    other text has anywhere. The text with fewer shared code points counts, so repeating a passage gains nothing.
+    """
+    if min_span < 1:
+        raise ValueError("min_span must be at least 1")
+
+    def compare(*columns: pa.Array) -> pa.Array:
+        hashes = PrefixHashes(pa.concat_arrays(columns))
+        shared = _shared_points(hashes, min_span).min(axis=0)
+        longer = np.diff(hashes.bounds).reshape(2, -1).max(axis=0)
+        return pa.array(np.where(longer > 0, shared / longer.clip(1), 1.0))
+
+    return per_slab(compare, "double", first, whole_text(second), slab_bytes=SLAB_BYTES // 4)
+
+
 def common_extension(first: Column | str, first_start: Column, second: Column | str, second_start: Column) -> Column:
     """For exactly how many code points two texts agree from these places on; 0 from a null place or one outside."""
 
@@ -133,6 +163,42 @@ def _common_end(pair: Column, end: int) -> Column:
     return F.expr(f"array(0L, {', '.join(map(str, _MARKS))})")[F.aggregate(strides, F.lit(0), advance)]
 
 
+def _shared_points(hashes: PrefixHashes, min_span: int) -> np.ndarray:
+    """For two columns laid end to end, a row each: how many code points of a text its partner shares."""
+    starts, ends = hashes.bounds[:-1].reshape(2, -1), hashes.bounds[1:].reshape(2, -1)
+    keys, spans = hashes.of_windows(min_span), np.zeros(hashes.bounds[-1] + 1, np.int32)
+    room = (ends - starts).min(axis=0)
+    for pair in np.flatnonzero(room >= min_span):
+        first, second = (slice(start, end - min_span + 1) for start, end in zip(starts[:, pair], ends[:, pair]))
+        spans[first], spans[second] = _among(keys[first], keys[second]), _among(keys[second], keys[first])
+    spans *= min_span
+
+    # Longer common ends are covered by the spans already.
+    most = room.clip(max=min_span)
+    tails = np.minimum(np.arange(min_span + 1)[:, None], most)
+    suffix = (tails * hashes.equal(ends[0] - tails, ends[1] - tails, tails)).max(axis=0)
+    for places, lengths in ((starts, hashes.common_extension(*starts, most)), (ends - suffix, suffix)):
+        np.maximum.at(spans, places.ravel(), np.tile(lengths, 2))
+
+    places = np.flatnonzero(spans)
+    reach = np.maximum.accumulate(places + spans[places])
+    gains = np.minimum(np.diff(reach, prepend=0), spans[places])
+    return np.diff(bounds_of(gains)[np.searchsorted(places, hashes.bounds)]).reshape(2, -1)
+
+
+def _among(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether each hash is one of ``others``. These go into a table by their low bits, and the rest into a list."""
+    mask = 2 ** (len(others).bit_length() + 1) - 1
+    table, slots = np.full(mask + 1, -1), others & mask
+    table[slots] = others
+    found = table[keys & mask] == keys
+    if len(rest := np.sort(others[table[slots] != others])):
+        table[rest & mask] = -2
+        unsure = np.flatnonzero(table[keys & mask] == -2)
+        found[unsure] |= rest.take(np.searchsorted(rest, keys[unsure]), mode="clip") == keys[unsure]
+    return found
+
+
 def _two_places(
     first: pa.Array, second: pa.Array, first_start: pa.Array, second_start: pa.Array
 ) -> tuple[PrefixHashes, np.ndarray, np.ndarray]:

@@ -9,7 +9,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from ledgerdock.llm.fingerprints import POLYNOMIALS, PrefixHashes, common_extension, fingerprint, likeness, spans_equal
+from ledgerdock.llm.fingerprints import (
+    POLYNOMIALS,
+    PrefixHashes,
+    common_extension,
+    fingerprint,
+    likeness,
+    overlap,
+    spans_equal,
+)
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.support import frame
 
@@ -56,3 +64,21 @@ def test_likeness_is_just_below_the_share_of_the_common_ends(spark):
             shared = min(len(commonprefix([a, b])) + len(commonprefix([a[::-1], b[::-1]])), len(a), len(b))
             assert 8 / 9 * shared - 1e-6 <= near * max(len(a), len(b)) <= shared + 1e-6
     assert printed.select(likeness("x", F.lit(None))).first()[0] is None
+
+
+def test_overlap_counts_exactly_what_two_texts_share_anywhere(spark):
+    def shared(own, other):
+        spans = [range(start, start + 16) for start in range(len(own) - 15) if own[start : start + 16] in other]
+        prefix, suffix = len(commonprefix([own, other])), len(commonprefix([own[::-1], other[::-1]]))
+        return len(set().union(range(prefix), range(len(own) - suffix, len(own)), *spans))
+
+    chance = random.Random(3)
+    body = prose(chance, 40)
+    texts = [*ODD_TEXTS, *("".join(chance.choices("a😀", (9, 1), k=chance.randint(1, 60))) for _ in range(20))]
+    pairs = [(f"<{body}>", f"[[{body}]"), (body, f"{body[900:]}§{body[:900]}"), (body, body * 3)]
+    pairs += [(a, b) for a in texts for b in texts]
+    rows = frame(spark, PAIR, pairs).select("*", overlap("a", "b")).collect()
+    for a, b, found in rows:
+        a, b = a or "", b or ""
+        assert found == (min(shared(a, b), shared(b, a)) / max(len(a), len(b)) if a or b else 1)
+    assert {(a, b): found for a, b, found in rows}[pairs[0]] > 0.99
