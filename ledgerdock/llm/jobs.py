@@ -22,7 +22,6 @@ from ledgerdock.llm.pieces import Vocabulary
 from ledgerdock.llm.quality_classifier import fit_quality, score_quality
 from ledgerdock.llm.token_counts import count_tokens
 from ledgerdock.llm.toxicity import fit_toxicity, score_toxicity
-from ledgerdock.scratch import materialize
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,18 +47,21 @@ def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_to_weights(spark: SparkSession, folder: str) -> DataFrame:
-    """Mix the sources by `rotating_weights`, and tell for each document how many of its words the shards took."""
-    in_place_of_text = named(size=WORD_COUNT, text_hash="xxhash64(text)")
-    sized = read_documents(spark, folder).select("doc_id", "source", *in_place_of_text)
-    counted = sized.groupBy(*sized.columns).agg(*named(copies="count(*)"))
-    docs = materialize(each_copy(counted).withColumn("number", F.monotonically_increasing_id())).rows
-    mix = mix_sources(docs, rotating_weights, size="size", identity=("doc_id", "text_hash", "copy"))
-    takings = mix.rows.groupBy("number").agg(*named(taken="sum(size)"))
+    """Mix the sources by `rotating_weights`, and tell for each document how many of its words the shards took.
+
+    The words are counted in the texts that the shards hold. Equal rows share their takings evenly, as in the mix.
+    """
+    docs = read_documents(spark, folder).select("doc_id", "text", "source")
+    mix = mix_sources(docs, rotating_weights)
+    measures = named(document="struct(doc_id, source, xxhash64(text) AS text_hash)", size=WORD_COUNT)
+    given = docs.select(*measures).groupBy("document", "size").agg(*named(copies="count(*)", sharers="count(*)"))
+    takings = mix.rows.select(*measures).groupBy("document").agg(*named(words="first(size)", takings="count(*)"))
     targets = F.broadcast(mix.targets.withColumnRenamed("source", "targeted"))
+    taken = "nvl(words * ((takings + sharers - copy) div sharers), 0) AS taken"
     return (
-        docs.join(takings, "number", "left")
-        .join(targets, F.expr("source <=> targeted"))
-        .selectExpr("doc_id", "size", "source_size", "target", "nvl(taken, 0) AS taken", "source")
+        each_copy(given.join(takings, "document", "left"))
+        .join(targets, F.expr("document.source <=> targeted"))
+        .selectExpr("document.doc_id", "size", "source_size", "target", taken, "document.source")
     )
 
 

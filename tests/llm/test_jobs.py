@@ -14,8 +14,9 @@ import pytest
 
 import corpus_pipeline
 from ledgerdock.llm import jobs, jobs_sql
+from ledgerdock.llm.mixing import mix_sources
 from ledgerdock.scratch import materialize
-from tests.llm.corpus import ODD_TEXTS, prose
+from tests.llm.corpus import ODD_TEXTS, prose, words_of
 from tests.support import arrow_table, bag, run_sql
 
 JOBS = [
@@ -114,6 +115,21 @@ def test_the_mix_comes_near_every_target(results):
     assert all(abs(taken[source] - target) <= largest[source] + 1 for source, target in targets.items())
 
 
+def test_the_words_taken_are_those_of_the_texts_in_the_shards(spark, tmp_path, monkeypatch):
+    def remembered(*arguments, **options):
+        mixes.append(mix_sources(*arguments, **options))
+        return mixes[-1]
+
+    chance, mixes, in_shards, taken = random.Random(2), [], Counter(), Counter()
+    write_tables(tmp_path, [*(prose(chance) for _ in range(60)), *ODD_TEXTS])
+    monkeypatch.setattr(jobs, "mix_sources", remembered)
+    for row in jobs.mix_to_weights(spark, str(tmp_path)).collect():
+        taken[row.doc_id, row.source] += row.taken
+    for row in mixes[-1].rows.collect():
+        in_shards[row.doc_id, row.source] += len(words_of(row.text))
+    assert taken == in_shards
+
+
 def test_each_stage_passes_on_unchanged_rows_of_the_one_before(results):
     documents, harmless, good, distinct, mixed, encoded = results(stage_by_stage)
     assert documents.schema == harmless.schema == good.schema == distinct.schema == mixed.schema
