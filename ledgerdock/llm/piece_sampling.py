@@ -11,6 +11,7 @@ siblings along the way behind. All texts of a slab pop and dive together.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -109,9 +110,7 @@ class _Search:
 
     def __init__(self, lattice: Lattice, edge_scores: np.ndarray, keys: np.ndarray) -> None:
         self._lattice, self._keys, self._streams = lattice, keys, 0
-        forward = np.zeros(lattice.node_count)
-        for nodes, edges, firsts in lattice.levels():
-            forward[nodes] = np.logaddexp.reduceat(forward[lattice.sources[edges]] + edge_scores[edges], firsts)
+        forward = _forward_scores(lattice, edge_scores)
         log_chances = np.minimum(forward[lattice.sources] + edge_scores - forward[lattice.targets], 0)
         self._units, self._chances = np.rint(log_chances / _UNIT).astype(np.int64), np.exp(log_chances)
 
@@ -154,17 +153,29 @@ class _Search:
         texts = np.concatenate([owners[open_tokens], inside])
         places = np.concatenate([lattice.token_ends[open_tokens], reach[inside]])
         nodes = np.concatenate([lattice.terminals[open_tokens], nodes[inside]])
+        chained = nodes >= lattice.first_chained
+        for text, place, node in zip(texts[chained], places[chained], nodes[chained]):
+            back = np.arange(lattice.chain_depths[node - lattice.first_chained])
+            edges = self._draw_edges(node - back, stream[[text]], place - back - lattice.text_bounds[text])
+            steps = _walk(lattice.lengths[edges])
+            edge_at[place - steps] = edges[steps]
+
+        texts, places, nodes = texts[~chained], places[~chained], nodes[~chained]
         while len(nodes):
-            luck = uniform(scramble(stream[texts], places - lattice.text_bounds[texts]))
-            edges = lattice.edge_bounds[nodes]
-            passing = np.flatnonzero(luck < self._after[edges])
-            while len(passing):
-                edges[passing] += 1
-                passing = passing[luck[passing] < self._after[edges[passing]]]
+            edges = self._draw_edges(nodes, stream[texts], places - lattice.text_bounds[texts])
             edge_at[places] = edges
             going = np.flatnonzero(nodes := lattice.sources[edges])
             texts, places, nodes = texts[going], places[going] - lattice.lengths[edges[going]], nodes[going]
 
+    def _draw_edges(self, nodes: np.ndarray, streams: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """An edge of each node by its chance, with the luck of that place in its text."""
+        luck, edges = uniform(scramble(streams, places)), self._lattice.edge_bounds[nodes]
+        passing = np.flatnonzero(luck < self._after[edges])
+        while len(passing):
+            edges[passing] += 1
+            passing = passing[luck[passing] < self._after[edges[passing]]]
+        return edges
+
     def _expand(self, edge_at: np.ndarray, reach: np.ndarray, priority: np.ndarray) -> _Path:
         """The path that a dive completed, with an offer for the siblings of each step that the dive took."""
         ends = np.flatnonzero(edge_at >= 0)
@@ -214,6 +225,28 @@ class _Search:
         return first + slot
 
 
+def _forward_scores(lattice: Lattice, edge_scores: np.ndarray) -> np.ndarray:
+    """For each node, the log of the summed weights of all its segmentations."""
+    forward = np.zeros(lattice.node_count)
+    for nodes, edges, firsts in lattice.levels():
+        forward[nodes] = np.logaddexp.reduceat(forward[lattice.sources[edges]] + edge_scores[edges], firsts)
+
+    forward_at = memoryview(forward)
+    for node, steps in lattice.chained(edge_scores):
+        best = max(offers := [forward_at[source] + score for source, score in steps])
+        forward_at[node] = best + math.log(sum([math.exp(offer - best) for offer in offers]))
+    return forward
+
+
+def _walk(strides: np.ndarray) -> np.ndarray:
+    """The places that are reached from 0, by going on from each as far as its stride says."""
+    stride_at, place, places = memoryview(strides), 0, []
+    while place < len(stride_at):
+        places.append(place)
+        place += stride_at[place]
+    return np.array(places)
+
+
 def _gumbel(bits: np.ndarray) -> np.ndarray:
     return -np.log(-np.log(uniform(bits)))
 

@@ -2,7 +2,8 @@
 
 Texts are cut into pre-tokens wherever no piece could span the cut. The distinct pre-tokens go into a trie, and the
 lattice is laid over that trie: a node is a prefix, and its edges are the pieces that can end it. Whatever is computed
-for a node thus serves every pre-token with that prefix.
+for a node thus serves every pre-token with that prefix. A pre-token too long for the trie is a chain of nodes of its
+own, one for each byte, with the same edges.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from ledgerdock.llm.arrays import binary_array, bounds_of, bytes_of, opens_run,
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-MAX_PRE_TOKEN_BYTES = 1_024
-"""A longer run is cut anyway, which bounds the depth of the trie. All of it is spelled, but no piece spans the cut."""
+MAX_TRIE_DEPTH = 1_024
+"""Longer pre-tokens become chains, since levels of a few nodes are slow as arrays. No result depends on it."""
 
 
 class Trie:
@@ -142,14 +143,15 @@ class _Matcher:
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = self._may_cut.reshape(-1)[data[:-1].astype(np.intp) << 8 | data[1:]]
         is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        return np.flatnonzero(is_cut)
 
-        long = np.flatnonzero(np.diff(cuts) > MAX_PRE_TOKEN_BYTES)
-        counts = (cuts[long + 1] - cuts[long] - 1) // MAX_PRE_TOKEN_BYTES
-        forced = np.repeat(cuts[long], counts) + MAX_PRE_TOKEN_BYTES * ranges(1, counts)
-        while np.any(within_character := data[forced] & 0xC0 == 0x80):
-            forced -= within_character
-        return np.insert(cuts, np.repeat(long + 1, counts), forced)
+    def states_along(self, data: np.ndarray, depths: np.ndarray) -> np.ndarray:
+        """The state after each byte of some pre-tokens. None depends on more bytes than the longest piece has."""
+        states = np.zeros(len(data), np.intp)
+        for distance in reversed(range(self.lengths.max())):
+            places = np.flatnonzero(depths > distance)
+            states[places] = self.moves[states[places], data[places - distance]]
+        return states
 
     def _build_automaton(self, ids: dict[bytes, int]) -> None:
         trie = Trie(pa.array(list(ids), pa.binary()))
@@ -173,6 +175,7 @@ class Lattice:
         token_bounds: The bounds of the texts among the pre-tokens, and ``terminals`` the node of each pre-token.
         edge_bounds: The bounds of the nodes among the edges. An edge leads from one of the ``sources`` by one of
             the ``pieces``, and a node's longest piece comes first.
+        first_chained: The first node behind those of the trie. From there on, nodes are ``chain_depths`` bytes long.
     """
 
     def __init__(self, vocabulary: Vocabulary, texts: pa.Array) -> None:
@@ -183,23 +186,38 @@ class Lattice:
 
         cuts = matcher.pre_token_bounds(data, self.text_bounds)
         tokens = binary_array(data, cuts).dictionary_encode()
-        self._trie = trie = Trie(tokens.dictionary)
+        is_long = pc.binary_length(tokens.dictionary).to_numpy() > MAX_TRIE_DEPTH
+        self._trie = trie = Trie(tokens.dictionary.filter(~is_long))
+        chains, chain_bounds = bytes_of(tokens.dictionary.filter(is_long))
+        self.first_chained, self.chain_depths = len(trie), ranges(1, np.diff(chain_bounds))
+        terminals = np.empty(len(is_long), np.intp)
+        terminals[~is_long], terminals[is_long] = trie.terminals, len(trie) + chain_bounds[1:] - 1
         self.token_ends, self.token_bounds = cuts[1:], np.searchsorted(cuts, self.text_bounds)
-        self.terminals = trie.terminals[tokens.indices.to_numpy()]
+        self.terminals = terminals[tokens.indices.to_numpy()]
 
         states = np.zeros(len(trie), np.intp)
         for level in trie.levels():
             states[level] = matcher.moves[states[trie.parents[level]], trie.last_bytes[level]]
-        longest = matcher.longest[states[1:]]
+        longest = matcher.longest[np.append(states[1:], matcher.states_along(chains, self.chain_depths))]
         degrees = np.diff(matcher.ending_bounds)[longest]
-        self.node_count = len(trie)
+        self.node_count = len(trie) + len(chains)
         self.edge_bounds = np.append(0, bounds_of(degrees))
         self.pieces = matcher.endings[ranges(matcher.ending_bounds[longest], degrees)]
         self.targets, self.lengths = owners_of(self.edge_bounds), matcher.lengths[self.pieces]
-        self.sources = trie.ancestors(self.targets, self.lengths)
+
+        split = self.edge_bounds[len(trie)]
+        targets, lengths = self.targets[split:], self.lengths[split:]
+        in_chains = np.where(lengths < self.chain_depths[targets - len(trie)], targets - lengths, 0)
+        self.sources = np.append(trie.ancestors(self.targets[:split], self.lengths[:split]), in_chains)
 
     def levels(self) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """In an order fit for a forward pass: some nodes, their edges, and where among these each node's begin."""
+        """In an order fit for a forward pass: some trie nodes, their edges, and where among these each node's begin."""
         for nodes in self._trie.levels():
             first, last = self.edge_bounds[nodes.start], self.edge_bounds[nodes.stop]
             yield nodes, slice(first, last), self.edge_bounds[nodes] - first
+
+    def chained(self, edge_scores: np.ndarray) -> Iterator[tuple[int, Iterator[tuple[int, float]]]]:
+        """The rest of a forward pass: each node of the chains, with the source and the score of each of its edges."""
+        bounds, sources, scores = map(memoryview, (self.edge_bounds, self.sources, edge_scores))
+        for node, (first, last) in enumerate(pairwise(bounds[self.first_chained :]), self.first_chained):
+            yield node, zip(sources[first:last], scores[first:last])

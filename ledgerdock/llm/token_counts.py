@@ -36,7 +36,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _best_by_prefix(lattice: Lattice, edge_scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each node of the trie, the forward score of its best segmentation and the number of tokens in that."""
+    """For each node of the lattice, the forward score of its best segmentation and the number of tokens in that."""
     scores, counts = np.zeros(lattice.node_count), np.zeros(lattice.node_count, np.int64)
     for nodes, edges, firsts in lattice.levels():
         sources = lattice.sources[edges]
@@ -44,4 +44,9 @@ def _best_by_prefix(lattice: Lattice, edge_scores: np.ndarray) -> tuple[np.ndarr
         scores[nodes] = np.maximum.reduceat(offers, firsts)
         is_best = offers == scores[lattice.targets[edges]]
         counts[nodes] = np.minimum.reduceat(np.where(is_best, counts[sources], lattice.node_count), firsts) + 1
+
+    score_at, count_at = memoryview(scores), memoryview(counts)
+    for node, steps in lattice.chained(edge_scores):
+        cost, count = min([(-(score_at[source] + score), count_at[source]) for source, score in steps])
+        score_at[node], count_at[node] = -cost, count + 1
     return scores, counts

@@ -8,6 +8,7 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -108,6 +109,25 @@ def test_every_sample_decodes_to_its_text_and_depends_on_the_row_alone(spark, vo
     assert [restored for _, restored in decoded] == [text or "" for text, _ in decoded]
 
 
+def test_long_runs_are_counted_and_sampled_among_all_their_segmentations(spark, vocabulary, model):
+    ids = {model.id_to_piece(number).replace("▁", " "): number for number in range(len(model))}
+    runs = ["-" * 3_001, "information" * 300, "то" * 1_500, f"a {'there' * 250} b {'=' * 1_025} {'there' * 250}"]
+    docs = documents(spark, runs).coalesce(1)
+    for row in in_order(sample_segmentations(count_tokens(docs, vocabulary), vocabulary, samples=3, alpha=0.5)):
+        text, best, totals = f" {row['text']}", [(0, 0)], [0]
+        for end in range(1, len(text) + 1):
+            starts = [start for start in range(max(end - 32, 0), end) if text[start:end] in ids]
+            steps = [(start, vocabulary.log_probs[ids[text[start:end]]]) for start in starts]
+            best.append(min((best[start][0] - score, best[start][1] + 1) for start, score in steps))
+            totals.append(np.logaddexp.reduce([totals[start] + 0.5 * score for start, score in steps]))
+        assert (-row["log_prob"], row["n_tokens"]) == pytest.approx(best[-1])
+        assert row["round_trip"]
+        assert len({tuple(sample["piece_ids"]) for sample in row["segmentations"]}) == 3
+        for sample in row["segmentations"]:
+            score = 0.5 * vocabulary.log_probs[sample["piece_ids"]].sum()
+            assert sample["log_prob"] == pytest.approx(score - totals[-1])
+
+
 def test_ids_that_spell_no_text_are_decoded_without_an_error(spark, vocabulary, model):
     word, lone_byte = model.piece_to_id("▁the"), model.piece_to_id("<0xC3>")
     lists = spark.sql(f"SELECT explode(array(NULL, array(1, NULL, {word}, -5, 99999, 2), array({lone_byte}))) AS ids")
